@@ -6,36 +6,38 @@ they combine on the map side, so a key with billions of readings sends one row p
 """
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions.exact import fraction
+from stationlake.functions.measures import TENTHS
 
 
-def element_total(element: str) -> tuple[Column, Column]:
-    """Aggregates: the sum and the number of one element's non-null values."""
-    value = F.when(F.col("element") == element, F.col("value"))
-    return F.sum(value), F.count(value)
+class Measure(NamedTuple):
+    """An element, and what its raw values are divided by to give its unit."""
+
+    element: str
+    divisor: int | None = TENTHS
 
 
 def pivot_mean(
-    readings: DataFrame,
-    keys: Sequence[str],
-    divisors: Mapping[str, int | None],
-    exact: bool = False,
+    readings: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure], exact: bool = False
 ) -> DataFrame:
-    """One row per key, with a lower-case column for the mean of each element in ``divisors``.
+    """One row per key, with the mean of each measure in the column that it is listed under.
 
     A mean is null if the element has no values, or its divisor is missing or zero. Integers
     are summed first and divided once, so means that are equal as fractions are equal as
-    doubles. With ``exact``, ``<element>_exact`` also carries each fraction.
+    doubles. With ``exact``, ``<column>_exact`` also carries each fraction.
     """
+    if not measures:
+        return readings.select(*keys).distinct()
     means, fractions = [], []
-    for element, divisor in divisors.items():
-        total, count = element_total(element)
-        denominator = count * F.lit(divisor).cast("bigint")
-        means.append(F.try_divide(total, denominator).alias(element.lower()))
+    for name, (element, divisor) in measures.items():
+        value = F.when(F.col("element") == element, F.col("value"))
+        total, denominator = F.sum(value), F.count(value) * F.lit(divisor).cast("bigint")
+        means.append(F.try_divide(total, denominator).alias(name))
         if exact:
-            fractions.append(fraction(total, denominator).alias(f"{element.lower()}_exact"))
+            fractions.append(fraction(total, denominator).alias(f"{name}_exact"))
     return readings.groupBy(*keys).agg(*means, *fractions)

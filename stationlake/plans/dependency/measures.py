@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stationlake.functions.statistics import corr_strength, pearson
 from stationlake.operators.correlation import pairwise_pearson, pearson_matrix, spearman_matrix
+from stationlake.operators.pivot import Measure
 from stationlake.plans.preparation.daily_records import MEASURE_LABELS, MEASURES, read_clean_records
 from stationlake.plans.preparation.station_days import TEMPERATURES, daily_means, station_days
 from stationlake.sources.tables import read_table
@@ -44,9 +45,9 @@ def correlate_elements(observations: DataFrame, catalog: DataFrame) -> DataFrame
     aggregated side by side, so no row is ever written per pair and day.
     """
     elements = sorted(row.element for row in catalog.select("element").collect())
-    wide = daily_means(observations, dict.fromkeys(elements, 1))
-    pairs = pairwise_pearson(wide, {element.lower(): element for element in elements})
-    return pairs.withColumnRenamed("shared_rows", "shared_days")
+    labels = {f"element_{index}": element for index, element in enumerate(elements)}
+    wide = daily_means(observations, {name: Measure(code, 1) for name, code in labels.items()})
+    return pairwise_pearson(wide, labels).withColumnRenamed("shared_rows", "shared_days")
 
 
 def screen_predictors(records: DataFrame) -> DataFrame:

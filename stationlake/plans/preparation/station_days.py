@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.functions.measures import TENTHS, scale_tenths
+from stationlake.functions.measures import scale_tenths
 from stationlake.functions.parsing import parse_date
 from stationlake.operators.filters import (
     TEMPERATURE_ELEMENTS,
@@ -14,7 +14,7 @@ from stationlake.operators.filters import (
     quality_filter,
     require,
 )
-from stationlake.operators.pivot import pivot_mean
+from stationlake.operators.pivot import Measure, pivot_mean
 from stationlake.operators.series import gaps
 from stationlake.sources.tables import read_table
 
@@ -26,7 +26,7 @@ CORE_ELEMENTS = ("TMAX", "TMIN", "TAVG", "PRCP", "SNOW", "WIND", "SUNM")
 COLDEST_PLAUSIBLE = -90
 HOTTEST_PLAUSIBLE = 60
 
-_IN_DEGREES = dict.fromkeys(TEMPERATURE_ELEMENTS, TENTHS)
+_IN_DEGREES = {element.lower(): Measure(element) for element in TEMPERATURE_ELEMENTS}
 
 
 def usable_readings(observations: DataFrame, elements: Sequence[str]) -> DataFrame:
@@ -45,12 +45,12 @@ def with_real_date(table: DataFrame) -> DataFrame:
 
 
 def daily_means(
-    observations: DataFrame, divisors: Mapping[str, int | None], exact: bool = False
+    observations: DataFrame, measures: Mapping[str, Measure], exact: bool = False
 ) -> DataFrame:
-    """The mean usable reading of each element, per station and real date that has any."""
-    readings = usable_readings(observations, list(divisors))
+    """The mean usable reading of each measure, per station and real date that has any."""
+    readings = usable_readings(observations, [measure.element for measure in measures.values()])
     # A date has one spelling, so it can be parsed after grouping, when there are fewer rows.
-    wide = pivot_mean(readings, ["station_id", "date_int"], divisors, exact)
+    wide = pivot_mean(readings, ["station_id", "date_int"], measures, exact)
     return with_real_date(wide).select(*DAY_KEY, *wide.columns[2:])
 
 
@@ -87,8 +87,9 @@ def pivot_elements(
     observations: DataFrame, catalog: DataFrame, elements: Sequence[str] = CORE_ELEMENTS
 ) -> DataFrame:
     """A column per element in its catalogued unit, even for one that is never reported."""
-    listed = dict(element_filter(catalog, elements).select("element", "divisor").collect())
-    return daily_means(observations, {element: listed.get(element) for element in elements})
+    divisors = dict(element_filter(catalog, elements).select("element", "divisor").collect())
+    measures = {element.lower(): Measure(element, divisors.get(element)) for element in elements}
+    return daily_means(observations, measures)
 
 
 def interpolate_gaps(days: DataFrame, max_gap_days: int = 3) -> DataFrame:
