@@ -47,7 +47,7 @@ class Ratio:
         )
 
     def __sub__(self, other: Ratio) -> Ratio:
-        return self + other * -1
+        return self + Ratio(-other.numerator, other.denominator, -other.approximation)
 
     def __mul__(self, factor: int | Fraction) -> Ratio:
         return Ratio(
@@ -56,12 +56,16 @@ class Ratio:
             self.approximation * float(factor),
         )
 
-    def exceeds(self, limit: float) -> Column:
-        """Whether the fraction is strictly above ``limit``. Only close calls pay for decimals."""
+    def beyond(self, limit: float) -> Column:
+        """1 strictly above ``limit``, -1 strictly below minus ``limit``, otherwise 0.
+
+        Only close calls pay for decimal arithmetic.
+        """
         bound = Fraction(str(limit))
-        margin = self.approximation - limit
-        exactly = self.numerator * bound.denominator > self.denominator * bound.numerator
-        return F.when(F.abs(margin) > _SAFE_MARGIN, margin > 0).otherwise(exactly)
+        margin = F.abs(self.approximation) - limit
+        exactly = F.abs(self.numerator) * bound.denominator > self.denominator * bound.numerator
+        outside = F.when(F.abs(margin) > _SAFE_MARGIN, margin > 0).otherwise(exactly)
+        return F.when(outside, F.signum(self.approximation).cast("int")).otherwise(0)
 
     def whole_multiples_of(self, unit: Ratio) -> Column:
         """How often a positive ``unit`` fits into this non-negative fraction; null if it is 0."""

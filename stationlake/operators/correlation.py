@@ -1,7 +1,6 @@
 """Correlation matrices, returned as one row per cell."""
 
 from collections.abc import Mapping
-from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import DataFrame
@@ -11,11 +10,6 @@ from stationlake.functions.literals import stack_rows
 from stationlake.functions.statistics import pearson
 from stationlake.operators.filters import drop_missing
 from stationlake.operators.ordering import mean_ranks
-from stationlake.sources.scratch import materialise
-from stationlake.sources.tables import empty_table
-
-# More pairs than this make one aggregation too wide to compile well.
-PAIRS_PER_PASS = 45
 
 
 def pearson_matrix(table: DataFrame, labels: Mapping[str, str]) -> DataFrame:
@@ -47,32 +41,22 @@ def spearman_matrix(table: DataFrame, labels: Mapping[str, str]) -> DataFrame:
     return pearson_matrix(mean_ranks(complete, list(labels)), labels)
 
 
-def pairwise_pearson(
-    table: DataFrame, labels: Mapping[str, str], pairs_per_pass: int = PAIRS_PER_PASS
-) -> DataFrame:
+def pairwise_pearson(table: DataFrame, labels: Mapping[str, str]) -> DataFrame:
     """``x, y, shared_rows, pearson`` for each pair of columns, over the rows that have both.
 
-    Pairs come in the order of ``labels``; those that share no row are left out. With many
-    columns, the table is stored once and each pass reads only the columns it needs.
+    This is the upper half of the matrix for sparse columns, in the order of ``labels``; pairs
+    that share no row are left out. A row updates only the cells of its filled columns, inside
+    the task that reads it, and nothing but the cells is shuffled.
     """
-    pairs = list(combinations(labels, 2))
-    if not pairs:
-        return empty_table(table.sparkSession, "x string, y string, shared_rows long, pearson double")
-    if len(pairs) > pairs_per_pass:
-        table = materialise(table.select(*labels))
-
-    cells = [
-        F.struct(
-            F.lit(labels[x]).alias("x"),
-            F.lit(labels[y]).alias("y"),
-            F.regr_count(x, y).alias("shared_rows"),
-            pearson(F.col(x), F.col(y)).alias("pearson"),
-        )
-        for x, y in pairs
-    ]
-    passes = [
-        table.agg(F.array(*cells[start : start + pairs_per_pass]).alias("cells"))
-        for start in range(0, len(cells), pairs_per_pass)
-    ]
-    everything = reduce(lambda first, second: first.unionByName(second), passes)
-    return everything.select(F.inline("cells")).where(F.col("shared_rows") > 0)
+    values = F.array(*labels).cast("array<double>")
+    names = F.lit(list(labels.values())).cast("array<string>")
+    return (
+        table.select(values.alias("values"))
+        .select("values", F.posexplode("values").alias("i", "a"))
+        .where(F.col("a").isNotNull())
+        .select("i", "a", F.posexplode("values").alias("j", "b"))
+        .where(F.col("b").isNotNull() & (F.col("i") < F.col("j")))
+        .groupBy("i", "j")
+        .agg(F.count("*").alias("shared_rows"), pearson(F.col("a"), F.col("b")).alias("pearson"))
+        .select(F.get(names, "i").alias("x"), F.get(names, "j").alias("y"), "shared_rows", "pearson")
+    )

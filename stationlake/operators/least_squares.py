@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from itertools import combinations, combinations_with_replacement
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,10 +24,18 @@ from stationlake.sources.tables import literal_table
 # A predictor is redundant if the ones before it leave less than this share of its variance.
 REDUNDANT_SHARE = 1e-12
 
+# Below this share, squaring has cost so many digits that a second pass is worth its time.
+_SHAKY_SHARE = 1e-6
+
+# A spread below this share of a column's summed squares lies in the last bits of its values.
+_LAST_BITS_SHARE = 1e-26
+
 # A residual below this share of the label's variance is floating-point noise.
 _NOISE_SHARE = 1e-14
 
-_MODEL_SCHEMA = "features array<string>, coefficients array<double>, intercept double, unique boolean"
+_MODEL_SCHEMA = (
+    "features array<string>, coefficients array<double>, intercept double, unique boolean"
+)
 
 
 @dataclass(frozen=True)
@@ -43,10 +52,9 @@ class LinearModel:
         terms = (F.col(name) * weight for name, weight in zip(self.features, self.coefficients))
         return sum(terms, F.lit(self.intercept))
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model as a one-row Parquet table at a new path."""
-        if not write_if_absent(literal_table(spark, [asdict(self)], _MODEL_SCHEMA), path):
-            raise FileExistsError(f"A model is saved at {path} already")
+    def save(self, spark: SparkSession, path: str) -> bool:
+        """Store the model as a one-row Parquet table; false if a saved one is there already."""
+        return write_if_absent(literal_table(spark, [asdict(self)], _MODEL_SCHEMA), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LinearModel:
@@ -55,11 +63,30 @@ class LinearModel:
 
 
 def fit_linear(table: DataFrame, features: Sequence[str], label: str) -> LinearModel | None:
-    """One model for the whole table, or ``None`` without rows."""
-    fit = fit_groups(table, features, label).first()
+    """One model for the whole table, or ``None`` without rows.
+
+    One huge stand-in value in two predictors makes them look like copies of each other. The fit
+    is then repeated on what the first pass left of each predictor, which tells the two apart.
+    """
+    size = len(features)
+    fit = _solve(moments(table, [*features, label]), size).first()
     if fit.rows == 0:
         return None
-    return LinearModel(list(features), fit.coefficients, fit.intercept, fit.unique)
+    if all(fit[f"pivot_{i}"] > _SHAKY_SHARE * fit[f"initial_{i}"] for i in range(size)):
+        return LinearModel(list(features), fit.coefficients, fit.intercept)
+
+    mixing = np.eye(size)
+    for i, j in combinations(range(size), 2):
+        mixing[i, j] = fit[f"slope_{i}_{j}"]
+    unmixing = np.linalg.inv(mixing)
+    rests = {
+        f"rest_{i}": LinearModel(list(features), weights, 0.0).score()
+        for i, weights in enumerate(unmixing.T.tolist())
+    }
+    floors = [F.lit(fit[f"floor_{i}"]) for i in range(size)]
+    fit = _solve(moments(table.withColumns(rests), [*rests, label]), size, floors).first()
+    coefficients = (unmixing @ fit.coefficients).tolist()
+    return LinearModel(list(features), coefficients, fit.intercept, fit.rank == size)
 
 
 def predict(table: DataFrame, model: LinearModel | None) -> DataFrame:
@@ -107,7 +134,7 @@ def fit_groups(
 def moments(
     table: DataFrame, columns: Sequence[str], by: Sequence[str] = (), **measures: Column
 ) -> DataFrame:
-    """``rows``, ``mean_<i>`` and ``scatter_<i>_<j>`` (i <= j) of the complete rows of each group."""
+    """``rows``, ``mean_<i>`` and ``scatter_<i>_<j>`` (i <= j) of each group's complete rows."""
     values = [F.col(name).cast("double") for name in columns]
     return (
         drop_missing(table, columns)
@@ -192,22 +219,30 @@ def _training_moments(trials: DataFrame, fold: str, size: int) -> DataFrame:
     return trials.withColumns(origins).withColumns(pooled)
 
 
-def _solve(table: DataFrame, size: int) -> DataFrame:
-    """Solve each row's normal equations by elimination; column ``size`` is the label."""
-    table = table.withColumns({f"initial_{i}": F.col(_cell(i, i)) for i in range(size + 1)})
+def _solve(table: DataFrame, size: int, floors: Sequence[Column] = ()) -> DataFrame:
+    """Solve each row's normal equations by elimination; column ``size`` is the label.
+
+    A predictor is skipped if the spread left to it is redundant or below its noise floor.
+    """
+    floors = floors or [
+        _LAST_BITS_SHARE * (F.abs(_cell(i, i)) + F.col("rows") * F.pow(f"mean_{i}", 2))
+        for i in range(size)
+    ]
+    table = table.withColumns(
+        {f"initial_{i}": F.col(_cell(i, i)) for i in range(size + 1)}
+        | {f"floor_{i}": floor for i, floor in enumerate(floors)}
+    )
     for step in range(size):
-        pivot = F.col(_cell(step, step))
-        usable = (pivot > 0) & (pivot > REDUNDANT_SHARE * F.col(f"initial_{step}"))
-        slopes = {
-            j: F.when(usable, F.try_divide(_cell(step, j), pivot)).otherwise(0.0)
-            for j in range(step + 1, size + 1)
-        }
+        left = F.col(_cell(step, step))
+        needed = F.greatest(f"floor_{step}", REDUNDANT_SHARE * F.col(f"initial_{step}"))
+        pivot = F.when(left > needed, left)
+        slopes = {j: F.zeroifnull(F.col(_cell(step, j)) / pivot) for j in range(step + 1, size + 1)}
         remainder = {
             _cell(i, j): F.col(_cell(i, j)) - F.col(_cell(step, i)) * slopes[j]
             for i, j in combinations_with_replacement(slopes, 2)
         }
         kept = {f"slope_{step}_{j}": slope for j, slope in slopes.items()}
-        table = table.withColumns({**remainder, **kept, f"usable_{step}": usable.cast("int")})
+        table = table.withColumns({**remainder, **kept, f"pivot_{step}": F.zeroifnull(pivot)})
 
     weights = [F.col(f"weight_{i}") for i in range(size)]
     for step in reversed(range(size)):
@@ -220,7 +255,7 @@ def _solve(table: DataFrame, size: int) -> DataFrame:
         {
             "coefficients": F.array(*weights),
             "intercept": F.col(f"mean_{size}") - at_the_means,
-            "rank": sum(F.col(f"usable_{i}") for i in range(size)),
+            "rank": sum((F.col(f"pivot_{i}") > 0).cast("int") for i in range(size)),
             "residual_squares": F.when(residual > _NOISE_SHARE * total, residual).otherwise(0.0),
             "total_squares": total,
         }

@@ -52,23 +52,39 @@ def nearest_neighbours(
     )
 
 
-def with_neighbour_values(
-    days: DataFrame, neighbours: DataFrame, columns: list[str]
-) -> DataFrame:
-    """One row per station-day and neighbour that reported that day, with ``neighbour_<column>``.
+def with_neighbour_values(days: DataFrame, neighbours: DataFrame, value: Column) -> DataFrame:
+    """``station_id, obs_date, own, nearby``: a station-day's value beside its neighbours'.
 
-    Each station looks up its few neighbours by id and date. Joined the other way, a station that
-    is everyone's neighbour would be fanned out by a single task.
+    ``nearby`` holds ``neighbour_id, theirs`` for each neighbour that reported that day; where
+    there is none, the day may be missing. Days travel packed by month, so the joins move a
+    thirtieth of the rows. Each station asks for its neighbours' months: joined the other way,
+    a station that is everyone's neighbour would be fanned out by a single task.
     """
-    theirs = days.select(
-        F.col("station_id").alias("neighbour_id"),
-        "obs_date",
-        *(F.col(name).alias(f"neighbour_{name}") for name in columns),
+    block = ["station_id", "month_start"]
+    packed = materialise(
+        days.withColumn("month_start", F.trunc("obs_date", "month"))
+        .repartition(*block)
+        .groupBy(*block)
+        .agg(F.map_from_entries(F.collect_list(F.struct("obs_date", value))).alias("series"))
+    )
+    gathered = (
+        packed.select(*block)
+        .join(neighbours, "station_id")
+        .join(packed.withColumnRenamed("station_id", "neighbour_id"), ["neighbour_id", "month_start"])
+        .repartition(*block)
+        .groupBy(*block)
+        .agg(F.collect_list(F.struct("neighbour_id", "series")).alias("others"))
     )
+
+    def that_day(other: Column) -> Column:
+        theirs = F.try_element_at(other["series"], F.col("obs_date"))
+        return F.struct(other["neighbour_id"].alias("neighbour_id"), theirs.alias("theirs"))
+
+    nearby = F.filter(F.transform("others", that_day), lambda entry: entry["theirs"].isNotNull())
     return (
-        days.select("station_id", "obs_date", *columns)
-        .join(neighbours.select("station_id", "neighbour_id"), "station_id")
-        .join(theirs, ["neighbour_id", "obs_date"])
+        packed.join(gathered, block)
+        .select("station_id", "others", F.explode("series").alias("obs_date", "own"))
+        .select("station_id", "obs_date", "own", nearby.alias("nearby"))
     )
 
 

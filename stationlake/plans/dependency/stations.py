@@ -8,8 +8,7 @@ from stationlake.functions.statistics import corr_strength, pearson
 from stationlake.operators.neighbours import nearest_neighbours, with_neighbour_values
 from stationlake.operators.ordering import mean_rank_within
 from stationlake.operators.series import days_between, with_day_number
-from stationlake.plans.preparation.station_days import DAY_KEY, TEMPERATURES, station_days
-from stationlake.sources.scratch import materialise
+from stationlake.plans.preparation.station_days import TEMPERATURES, station_days
 from stationlake.sources.tables import read_table
 
 
@@ -48,13 +47,13 @@ def autocorrelate(days: DataFrame, column: str = "tmax", max_lag_days: int = 7)
 def correlate_neighbours(days: DataFrame, neighbours: DataFrame) -> DataFrame:
     """Each pair of neighbours with its shared days and the correlation of their highs."""
     pair = ["station_id", "neighbour_id"]
-    highs = materialise(days.select(*DAY_KEY, "tmax"))
     agreement = (
-        with_neighbour_values(highs, neighbours, ["tmax"])
+        with_neighbour_values(days, neighbours, F.col("tmax"))
+        .select("station_id", "own", F.inline_outer("nearby"))
         .groupBy(*pair)
         .agg(
             F.count("*").alias("shared_days"),
-            pearson(F.col("tmax"), F.col("neighbour_tmax")).alias("pearson"),
+            pearson(F.col("own"), F.col("theirs")).alias("pearson"),
         )
     )
     return neighbours.join(agreement, pair, "left").fillna({"shared_days": 0})

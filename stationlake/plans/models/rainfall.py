@@ -64,12 +64,14 @@ def write_rainfall_report(spark: SparkSession, daily: str, output: str) -> DataF
     """Clean, split, fit, predict and evaluate, writing each result under the output folder.
 
     The tables are ``cleaning_counts``, ``statistics``, ``coefficients``, ``holdout`` and
-    ``predictions``, which is returned. A folder belongs to one report: running again into it
-    only completes what is missing.
+    ``predictions``, which is returned; ``model`` can score a stream later. A folder belongs to
+    one report: running again into it only completes what is missing.
     """
     raw = scan_parquet(spark, daily)
     records = clean_records(raw)
     model, scored = fit_and_score(records)
+    if model:
+        model.save(spark, child(output, "model"))
     reports = {
         "cleaning_counts": count_cleaning_losses(raw),
         "statistics": describe_columns(records, MEASURE_LABELS),

@@ -40,8 +40,9 @@ def with_real_date(table: DataFrame) -> DataFrame:
     A generator does both with one parse, right here. Spark would push a filter on the parsed
     date down to the scan, and so parse every raw reading once more.
     """
-    date = F.array_compact(F.array(parse_date(F.col("date_int"))))
-    return table.withColumn("obs_date", F.explode(date))
+    parsed = table.withColumn("obs_date", parse_date(F.col("date_int")))
+    if_real = F.when(F.col("obs_date").isNotNull(), F.array("obs_date"))
+    return parsed.withColumn("obs_date", F.explode(if_real))
 
 
 def daily_means(

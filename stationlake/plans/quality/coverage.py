@@ -55,17 +55,17 @@ def list_gaps(days: DataFrame) -> DataFrame:
 def estimate_reporting_stations(observations: DataFrame) -> DataFrame:
     """Exact readings and estimated stations of each element per month, per year and overall.
 
-    Only months are sketched from the readings. The longer periods merge those sketches.
+    Only days are sketched from the readings. All three periods merge those sketches.
     """
     readings = require(quality_filter(observations), "station_id", "element", "value")
     year, month = F.substring("date_int", 1, 4), F.substring("date_int", 5, 2)
     # Ids are hashed first because the sketch would overlook an empty one.
     stations = F.hll_sketch_agg(F.xxhash64("station_id"), _HLL_PRECISION)
-    periods = F.array(F.concat_ws("-", "year", "month"), "year", F.lit("all"))
+    periods = F.array(F.concat_ws("-", year, month), year, F.lit("all"))
     return (
-        with_real_date(readings)
-        .groupBy("element", year.alias("year"), month.alias("month"))
+        readings.groupBy("date_int", "element")
         .agg(F.count("*").alias("readings"), stations.alias("stations"))
+        .transform(with_real_date)
         .withColumn("period", F.explode(periods))
         .groupBy("element", "period")
         .agg(

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationlake.functions.literals import stack_rows
+from stationlake.functions.measures import pair_mean
 from stationlake.functions.statistics import middle_pair
 from stationlake.operators.neighbours import nearest_neighbours, with_neighbour_values
 from stationlake.plans.preparation.station_days import (
@@ -55,13 +56,12 @@ def detect_level_shifts(
     """``station_id, element, shift_date, shift, score, witnesses`` for each lasting shift.
 
     ``shift`` is the new level minus the old in degrees, from the week starting on ``shift_date``.
-    The days are read twice, so materialise them first if they are expensive.
     """
     steps = _pair_steps(_weekly_differences(days, neighbours), criteria)
     verdicts = (
         steps.groupBy("station_id", "element", "week")
         .agg(
-            F.median("step").alias("shift"),
+            pair_mean(*middle_pair(F.sort_array(F.collect_list("step")))).alias("shift"),
             _majority_score(F.sort_array(F.collect_list("score"))).alias("score"),
             F.count("*").cast("int").alias("witnesses"),
         )
@@ -83,15 +83,15 @@ def detect_level_shifts(
 
 def _weekly_differences(days: DataFrame, neighbours: DataFrame) -> DataFrame:
     """Each pair's trimmed mean difference per element and week, which a lone spike cannot move."""
-    shared = with_neighbour_values(plausible_days(days), neighbours, TEMPERATURES)
-    # A station has few neighbours and one row per day with each, so this one shuffle is even,
-    # and it serves every later step.
-    differences = shared.repartition("station_id").select(
+    compared = with_neighbour_values(plausible_days(days), neighbours, F.struct(*TEMPERATURES))
+    # A station has one row per day, so this shuffle is even, and it serves every later step.
+    pairs = compared.repartition("station_id").select("*", F.inline_outer("nearby"))
+    differences = pairs.where("neighbour_id IS NOT NULL").select(
         "station_id",
         "neighbour_id",
         F.floor(F.unix_date("obs_date") / 7).alias("week"),
         stack_rows(
-            {"element": name.upper(), "gap": F.col(name) - F.col(f"neighbour_{name}")}
+            {"element": name.upper(), "gap": F.col(f"own.{name}") - F.col(f"theirs.{name}")}
             for name in TEMPERATURES
         ),
     )
@@ -105,17 +105,32 @@ def _weekly_differences(days: DataFrame, neighbours: DataFrame) -> DataFrame:
 
 def _pair_steps(weekly: DataFrame, criteria: ShiftCriteria) -> DataFrame:
     """The step in a pair's difference at the start of each week, and its t-statistic."""
+    sides = weekly.withColumns(
+        {"before": _stretch(-criteria.window_weeks, 0), "after": _stretch(0, criteria.window_weeks)}
+    )
+    step = F.col("after.mean") - F.col("before.mean")
+    error = F.sqrt(F.col("before.uncertainty") + F.col("after.uncertainty"))
+    long_enough = F.least("before.weeks", "after.weeks") >= criteria.min_weeks
+    return sides.where(long_enough).withColumns({"step": step, "score": step / error})
+
+
+def _stretch(start: int, stop: int) -> Column:
+    """A pair's ``weeks``, ``mean`` and the mean's variance from ``start`` up to ``stop`` weeks on.
+
+    Differences of running totals cost the same for any length, whereas Spark would add a sliding
+    frame up afresh for every row.
+    """
     pair = Window.partitionBy("station_id", "neighbour_id", "element").orderBy("week")
-    before = pair.rangeBetween(-criteria.window_weeks, -1)
-    after = pair.rangeBetween(0, criteria.window_weeks - 1)
-    weeks = [F.count("*").over(side) for side in (before, after)]
-    variances = [
-        F.greatest(F.var_samp("gap").over(side), F.lit(_MIN_VARIANCE)) for side in (before, after)
-    ]
-    step = F.avg("gap").over(after) - F.avg("gap").over(before)
-    score = step / F.sqrt(sum(map(F.try_divide, variances, weeks)))
-    tested = weekly.withColumns({"step": step, "score": score, "weeks": F.least(*weeks)})
-    return tested.where(F.col("weeks") >= criteria.min_weeks)
+    to_start, to_stop = (pair.rangeBetween(Window.unboundedPreceding, n - 1) for n in (start, stop))
+    gap = F.col("gap")
+    weeks, total, squares = (
+        F.sum(term).over(to_stop) - F.zeroifnull(F.sum(term).over(to_start))
+        for term in (F.lit(1), gap, gap * gap)
+    )
+    mean = F.try_divide(total, weeks)
+    variance = F.greatest(F.try_divide(squares - total * mean, weeks - 1), F.lit(_MIN_VARIANCE))
+    uncertainty = F.try_divide(variance, weeks)
+    return F.struct(weeks.alias("weeks"), mean.alias("mean"), uncertainty.alias("uncertainty"))
 
 
 def _majority_score(ascending: Column) -> Column:
@@ -158,8 +173,8 @@ def homogenise(spark: SparkSession, archive: str, stations: str, output: str) ->
 
 def station_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lasting steps in each station's highs and lows that its neighbours do not share."""
-    days = materialise(station_days(spark, data_dir).select(*DAY_KEY, *TEMPERATURES))
-    return detect_level_shifts(days, nearest_neighbours(read_table(spark, data_dir, "stations")))
+    neighbours = nearest_neighbours(read_table(spark, data_dir, "stations"))
+    return detect_level_shifts(station_days(spark, data_dir), neighbours)
 
 
 def homogenise_station_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,9 @@ from stationlake.functions.measures import scale_tenths
 from stationlake.operators.filters import TEMPERATURE_ELEMENTS
 from stationlake.plans.preparation.station_days import usable_readings, with_real_date
 from stationlake.sources.folders import child
+from stationlake.sources.formats import scan_parquet
 from stationlake.sources.publish import publish
-from stationlake.sources.tables import read_table
+from stationlake.sources.tables import table_path
 from stationlake.sources.versioned import CommitLog
 from stationlake.streaming.runner import for_each_batch, run_once, watch_table
 
@@ -42,15 +43,16 @@ def alert_log(spark: SparkSession, target: str) -> CommitLog:
 
 
 def start_record_alerts(
-    feed: DataFrame, archive: DataFrame, target: str, interval: str | None = None
+    feed: DataFrame, archive: str, target: str, interval: str | None = None
 ) -> StreamingQuery:
     """Log each message that strictly beats a record, once, however often it is delivered.
 
     The records are taken from the archive at the first start and never move. Alerts are rare,
     so the log itself serves to recognise repeats and the stream needs no state.
     """
-    records = publish(monthly_records(archive), child(target, "records"))
-    log = alert_log(feed.sparkSession, target)
+    spark = feed.sparkSession
+    records = publish(monthly_records(scan_parquet(spark, archive)), child(target, "records"))
+    log = alert_log(spark, target)
     temperature, record = F.col("temperature"), F.col("record_temperature")
 
     def update(readings: DataFrame, number: int) -> None:
@@ -70,5 +72,5 @@ def start_record_alerts(
 def stream_record_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live readings that beat their station's archived record for that calendar month."""
     feed = watch_table(spark, data_dir, "observation_feed")
-    archive = read_table(spark, data_dir, "observations")
+    archive = table_path(data_dir, "observations")
     return alert_log(spark, run_once(start_record_alerts, feed, archive=archive)).read()
