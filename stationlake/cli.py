@@ -101,7 +101,7 @@ def _parser() -> argparse.ArgumentParser:
 
     for name, (_, start) in STREAMING_JOBS.items():
         command = commands.add_parser(name, help=_summary(start), description=inspect.getdoc(start))
-        required = [key for key, value in _parameters(start).items() if value.default is value.empty]
+        required = [p.name for p in _parameters(start).values() if p.default is p.empty]
         for path in ("source", *required):
             command.add_argument(path)
         command.add_argument("--interval", help='keep running, with a batch every, say, "1 minute"')

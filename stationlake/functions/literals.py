@@ -12,6 +12,14 @@ def vector_literal(values: Iterable[float]) -> Column:
     return F.from_json(F.lit(json.dumps([float(value) for value in values])), "array<double>")
 
 
+def once(value: Column) -> Column:
+    """A generator that yields just ``value``, for a costly column that later filters depend on.
+
+    Spark would otherwise copy the column's whole expression into each of those filters.
+    """
+    return F.explode(F.array(value))
+
+
 def stack_rows(rows: Iterable[Mapping[str, object]]) -> Column:
     """A generator that turns each input row into the given rows of columns or constants.
 

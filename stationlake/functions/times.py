@@ -11,13 +11,18 @@ def duration(length: timedelta) -> Column:
     return F.expr(f"INTERVAL {_microseconds(length)} MICROSECONDS")
 
 
+def epoch_microseconds(time: Column) -> Column:
+    """The microseconds from the start of 1970 to a time."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), time)
+
+
 def floor_time(time: Column, step: timedelta) -> Column:
     """The start of the slot that holds a time, with slots of ``step`` counted from 1970.
 
     ``date_trunc`` would pass through the session's zone, in which some hours do not exist.
     """
-    elapsed = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), time)
-    return time - duration(timedelta(microseconds=1)) * F.pmod(elapsed, F.lit(_microseconds(step)))
+    into_slot = F.pmod(epoch_microseconds(time), F.lit(_microseconds(step)))
+    return time - duration(timedelta(microseconds=1)) * into_slot
 
 
 def _microseconds(length: timedelta) -> int:

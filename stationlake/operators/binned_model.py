@@ -44,14 +44,14 @@ class BinnedModel:
         """Add ``prediction``; ``unseen`` where even the coarsest bin had no training rows."""
         keys = _keys(self.levels)
         scored = table.withColumns({**keys, "prediction": F.lit(unseen)})
+        total, rows, inherited = F.col("cell_total"), F.col("cell_rows"), F.col("prediction")
         for depth in range(len(keys)):
             cell = list(keys)[: depth + 1]
             totals = self.cells.groupBy(*cell).agg(
-                F.sum("cell_total").alias("cell_total"), F.sum("cell_rows").alias("cell_rows")
+                F.sum(total).alias("cell_total"), F.sum(rows).alias("cell_rows")
             )
             weight = self.parent_weight if depth else 0
-            inherited = F.col("prediction")
-            blend = F.try_divide(F.col("cell_total") + weight * inherited, F.col("cell_rows") + weight)
+            blend = F.try_divide(total + weight * inherited, rows + weight)
             scored = (
                 scored.join(F.broadcast(totals), cell, "left")
                 .withColumn("prediction", F.coalesce(blend, inherited))

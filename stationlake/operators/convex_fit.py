@@ -5,6 +5,7 @@ predictors that takes far fewer passes than MLlib's L-BFGS. It also allows a fix
 threshold, and reveals when a logistic fit does not exist.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -14,7 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.operators.filters import drop_missing
-from stationlake.operators.least_squares import REDUNDANT_SHARE, LinearModel, moments
+from stationlake.operators.least_squares import (
+    REDUNDANT_SHARE,
+    LinearModel,
+    means_and_covariance,
+    moments,
+)
+
+log = logging.getLogger(__name__)
 
 GRADIENT_TOLERANCE = 1e-10
 MAX_PASSES = 300
@@ -89,13 +97,12 @@ def _fit(table: DataFrame, features: Sequence[str], label: str, loss: Loss) -> C
         summary = moments(examples, features, mean_label=F.avg(label)).first()
         if summary.rows == 0:
             return None
-        size = range(len(features))
-        means = np.array([summary[f"mean_{i}"] for i in size])
-        scatter = np.array([[summary[f"scatter_{min(i, j)}_{max(i, j)}"] for j in size] for i in size])
-        if not (np.isfinite(scatter).all() and np.isfinite([*means, summary.mean_label]).all()):
-            raise ValueError("Cannot fit a model to infinite values")
+        means, covariance = means_and_covariance(summary, len(features))
+        if not np.isfinite([*means, *covariance.flat, summary.mean_label]).all():
+            log.warning("No model of %s has a finite loss: some values are infinite", label)
+            return None
 
-        basis = _whitening_basis(scatter / summary.rows)
+        basis = _whitening_basis(covariance)
         centred = examples.withColumns(
             {name: F.col(name) - mean for name, mean in zip(features, means.tolist())}
         )

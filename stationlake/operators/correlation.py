@@ -58,5 +58,6 @@ def pairwise_pearson(table: DataFrame, labels: Mapping[str, str]) -> DataFrame:
         .where(F.col("b").isNotNull() & (F.col("i") < F.col("j")))
         .groupBy("i", "j")
         .agg(F.count("*").alias("shared_rows"), pearson(F.col("a"), F.col("b")).alias("pearson"))
-        .select(F.get(names, "i").alias("x"), F.get(names, "j").alias("y"), "shared_rows", "pearson")
+        .withColumns({"x": F.get(names, "i"), "y": F.get(names, "j")})
+        .select("x", "y", "shared_rows", "pearson")
     )

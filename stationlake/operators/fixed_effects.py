@@ -45,28 +45,30 @@ def period_levels(panel: DataFrame, unit: str, period: str, value: str) -> DataF
             F.sum(F.col("share") * F.col("unit_mean")).alias("shared_means"),
         )
     )
-    summary = periods.orderBy("period").limit(MAX_PERIODS + 1).collect()
-    first, last = (summary[0].period, summary[-1].period) if summary else (0, 0)
-    if last - first >= MAX_PERIODS:
-        raise ValueError(f"The panel spans more than {MAX_PERIODS} periods")
+    summary = periods.orderBy("period").take(MAX_PERIODS + 1)
+    if len(summary) > MAX_PERIODS:
+        raise ValueError(f"The panel has more than {MAX_PERIODS} periods")
 
     def vector(name: str) -> np.ndarray:
-        values = np.zeros(last - first + 1)
-        values[[row.period - first for row in summary]] = [row[name] for row in summary]
-        return values
+        return np.array([row[name] for row in summary], dtype=float)
 
-    slots = F.transform("entries", lambda item: item["period"] - first)
-    patterns = materialise(units.groupBy(slots.alias("slots")).agg(F.count("*").alias("units")))
-    counts = vector("units")
-    levels = _solve_levels(patterns, counts, vector("excess"))
+    def slot(number: Column) -> Column:
+        return F.array_position(vector_literal(vector("period")), number).cast("int") - 1
+
+    patterns = materialise(
+        units.groupBy(F.col("entries.period").alias("periods"))
+        .agg(F.count("*").alias("units"))
+        .select(F.transform("periods", slot).alias("slots"), "units")
+    )
+    levels = _solve_levels(patterns, vector("units"), vector("excess"))
 
     # A unit's offset is its mean value minus its mean level. Shift each set until they cancel.
-    sets = _linked_sets(patterns, counts > 0)
+    sets = _linked_sets(patterns, len(summary))
     shares = vector("shares")
     offsets = np.bincount(sets, vector("shared_means") - shares * levels)
-    levels += (offsets / np.maximum(np.bincount(sets, shares), 1))[sets]
+    levels += offsets[sets] / np.bincount(sets, shares)[sets]
 
-    level = vector_literal(levels)[F.col("period") - first]
+    level = vector_literal(levels)[slot(F.col("period"))]
     return periods.select(F.col("period").alias(period), "units", "raw_mean", level.alias("level"))
 
 
@@ -77,9 +79,8 @@ def _solve_levels(patterns: DataFrame, counts: np.ndarray, excess: np.ndarray) -
         total = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
         return F.col("units") * total / F.size("slots")
 
-    scale = np.maximum(counts, 1)
     levels, residual = np.zeros_like(excess), excess.copy()
-    direction = residual / scale
+    direction = residual / counts
     progress = residual @ direction
     goal = RESIDUAL_TOLERANCE**2 * max(progress, counts.sum())
     for _ in range(2 * len(excess) + 10):
@@ -92,19 +93,19 @@ def _solve_levels(patterns: DataFrame, counts: np.ndarray, excess: np.ndarray) -
             return levels
         levels += progress / curvature * direction
         residual -= progress / curvature * response
-        previous, progress = progress, residual @ (residual / scale)
-        direction = residual / scale + progress / previous * direction
+        previous, progress = progress, residual @ (residual / counts)
+        direction = residual / counts + progress / previous * direction
     raise RuntimeError("The period levels did not converge")
 
 
-def _linked_sets(patterns: DataFrame, present: np.ndarray) -> np.ndarray:
+def _linked_sets(patterns: DataFrame, periods: int) -> np.ndarray:
     """Name each period after the earliest one that a chain of units links it to."""
-    names = np.arange(len(present))
-    while names[present].any():
+    names = np.arange(periods)
+    while names.any():
         reached = _spread(patterns, names, F.array_min, F.min).astype(int)
-        if (reached == names)[present].all():
+        if (reached == names).all():
             break
-        np.minimum.at(names, names[present], reached[present])
+        np.minimum.at(names, names.copy(), reached)
         while (names[names] != names).any():
             names = names[names]
     return names

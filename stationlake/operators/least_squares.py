@@ -12,7 +12,7 @@ from dataclasses import asdict, dataclass
 from itertools import combinations, combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationlake.functions.literals import stack_rows
@@ -148,6 +148,14 @@ def moments(
     )
 
 
+def means_and_covariance(summary: Row, columns: int) -> tuple[np.ndarray, np.ndarray]:
+    """A row of :func:`moments` as a vector and a matrix."""
+    covariance = np.zeros((columns, columns))
+    for i, j in _pairs(columns):
+        covariance[i, j] = covariance[j, i] = summary[_cell(i, j)] / summary.rows
+    return np.array([summary[f"mean_{i}"] for i in range(columns)]), covariance
+
+
 def cross_validate(table: DataFrame, labels: Mapping[str, str], label: str, fold: str) -> DataFrame:
     """The held-out error of every non-empty subset of the labelled features, fold by fold.
 

@@ -67,10 +67,11 @@ def with_neighbour_values(days: DataFrame, neighbours: DataFrame, value: Column)
         .groupBy(*block)
         .agg(F.map_from_entries(F.collect_list(F.struct("obs_date", value))).alias("series"))
     )
+    offered = packed.withColumnRenamed("station_id", "neighbour_id")
     gathered = (
         packed.select(*block)
         .join(neighbours, "station_id")
-        .join(packed.withColumnRenamed("station_id", "neighbour_id"), ["neighbour_id", "month_start"])
+        .join(offered, ["neighbour_id", "month_start"])
         .repartition(*block)
         .groupBy(*block)
         .agg(F.collect_list(F.struct("neighbour_id", "series")).alias("others"))
@@ -94,7 +95,9 @@ def _nearest_to_spots(sites: DataFrame, wanted: int, max_km: float) -> DataFrame
     contenders = top_per_group(sites, _SPOT, ["station_id"], wanted)
     position = dict(zip(_AXES, cartesian_km(F.col("latitude"), F.col("longitude"))))
     spots = (
-        contenders.groupBy(*_SPOT).agg(F.collect_list("station_id").alias("ids")).withColumns(position)
+        contenders.groupBy(*_SPOT)
+        .agg(F.collect_list("station_id").alias("ids"))
+        .withColumns(position)
     )
     every_level = F.explode(F.sequence(F.lit(0), F.lit(_FINEST_LEVEL)))
     indexed = _with_cubes(spots.withColumn("level", every_level), max_km)
@@ -114,8 +117,9 @@ def _nearest_to_spots(sites: DataFrame, wanted: int, max_km: float) -> DataFrame
     candidates = (
         probes.join(targets, _CUBE)
         .where(chord <= _side(max_km))
-        .select(*_SPOT, distance.alias("distance_km"), F.explode(other["ids"]).alias("neighbour_id"))
+        .withColumn("distance_km", distance)
         .where(F.col("distance_km") <= max_km)
+        .select(*_SPOT, "distance_km", F.explode(other["ids"]).alias("neighbour_id"))
     )
     nearest_first = [F.rint(F.col("distance_km") * 10**_TIE_DECIMALS), "neighbour_id"]
     entry = F.struct("place", "neighbour_id", "distance_km")

@@ -27,7 +27,11 @@ def top_per_group(
 
 def sum_before(table: DataFrame, by: Sequence[str], order: str, value: str, name: str) -> DataFrame:
     """Add the total of ``value`` over the earlier rows of each row's group; 0 for the first."""
-    return _scan(table, by, order, value, name, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
+
+    def add(first: Column, second: Column) -> Column:
+        return F.zeroifnull(first) + F.zeroifnull(second)
+
+    return _scan(table, by, order, value, name, F.sum, add)
 
 
 def max_before(table: DataFrame, by: Sequence[str], order: str, value: str, name: str) -> DataFrame:
@@ -80,7 +84,7 @@ def mean_ranks(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     table is read twice, so materialise it first if it is expensive.
     """
     cells = table.select(
-        stack_rows({"variable": column, "value": F.col(column).cast("double")} for column in columns)
+        stack_rows({"variable": name, "value": F.col(name).cast("double")} for name in columns)
     )
     counts = cells.groupBy("variable", "value").agg(F.count("value").alias("ties"))
     placed = sum_before(counts, ["variable"], "value", "ties", "below")

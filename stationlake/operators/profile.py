@@ -87,22 +87,17 @@ def histogram(table: DataFrame, column: str, bins: int = 30, exact: str | None =
     else:
         below = F.floor(F.try_divide((point.value - low.value) * bins, high.value - low.value))
     own_bin = F.least(F.coalesce(below, F.lit(0)) + 1, F.lit(bins)).cast("int")
-
-    filled = (
-        spanned.groupBy(low.value.alias("low"), high.value.alias("high"), own_bin.alias("bin"))
-        .agg(F.sum(point.rows).alias("rows"))
-        .groupBy("low", "high")
-        .agg(F.map_from_entries(F.collect_list(F.struct("bin", "rows"))).alias("rows"))
-    )
+    # The lowest point also opens every other bin, so that empty ones get a row.
+    opened = F.when(point == low, F.sequence(F.lit(1), F.lit(bins))).otherwise(F.array("own_bin"))
 
     def edge(index: Column) -> Column:
-        inner = F.col("low") + (F.col("high") - F.col("low")) * index / bins
-        return F.when(index == bins, F.col("high")).otherwise(inner)
+        inner = low.value + (high.value - low.value) * index / bins
+        return F.when(index == bins, high.value).otherwise(inner)
 
     number = F.col("bin")
-    return filled.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins)))).select(
-        number,
-        edge(number - 1).alias("lower_edge"),
-        edge(number).alias("upper_edge"),
-        F.coalesce(F.try_element_at("rows", number), F.lit(0)).alias("row_count"),
+    return (
+        spanned.withColumn("own_bin", own_bin)
+        .withColumn("bin", F.explode(opened))
+        .groupBy(number, edge(number - 1).alias("lower_edge"), edge(number).alias("upper_edge"))
+        .agg(F.sum(F.when(number == F.col("own_bin"), point.rows).otherwise(0)).alias("row_count"))
     )

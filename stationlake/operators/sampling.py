@@ -35,7 +35,10 @@ def sample_rows(
 
 
 def split_rows(
-    table: DataFrame, keys: Sequence[str], train_share: float = TRAIN_SHARE, seed: int = DEFAULT_SEED
+    table: DataFrame,
+    keys: Sequence[str],
+    train_share: float = TRAIN_SHARE,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Add ``split``: ``'train'`` with chance ``train_share``, otherwise ``'test'``.
 

@@ -10,7 +10,7 @@ from stationlake.plans.climate.seasons import seasonal_means
 from stationlake.plans.preparation.station_days import build_station_days, station_days
 from stationlake.sources.folders import child
 from stationlake.sources.formats import scan_parquet
-from stationlake.sources.publish import publish
+from stationlake.sources.publish import publish, publish_all
 from stationlake.sources.scratch import materialise, scratch_path, scratch_scope
 from stationlake.sources.tables import table_path
 
@@ -57,7 +57,7 @@ def write_dependency_report(spark: SparkSession, archive: str, output: str) -> D
             "tmax_histogram": histogram_of_highs(days),
             "monthly_means": seasonal_means(days),
         }
-        stored = {name: publish(table, child(output, name)) for name, table in charts.items()}
+        stored = publish_all(spark, charts, output)
         findings = dependency_findings(stored["pearson"], stored["spearman"], days.count())
         return publish(findings, child(output, "findings"))
 

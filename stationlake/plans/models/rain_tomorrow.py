@@ -24,12 +24,11 @@ def forecast_latest_year(records: DataFrame) -> tuple[ConvexFit | None, DataFram
 
 
 def evaluate_forecasts(forecasts: DataFrame, usual_chance: float) -> DataFrame:
-    """The exact AUC and Brier score of forecasts, and the Brier score of a constant one.
+    """Per year, the exact AUC and Brier score of forecasts, and the Brier score of a constant one.
 
-    Every score follows from the wet and dry days at each distinct probability. Without
-    forecasts there is no row.
+    Every score follows from the wet and dry days at each distinct probability.
     """
-    tallies = forecasts.groupBy("probability").agg(
+    tallies = forecasts.groupBy(F.year("obs_date").alias("year"), "probability").agg(
         F.count_if(F.col(LABEL) == 1).alias("wet"), F.count_if(F.col(LABEL) == 0).alias("dry")
     )
     wet, dry = F.col("wet"), F.col("dry")
@@ -40,14 +39,14 @@ def evaluate_forecasts(forecasts: DataFrame, usual_chance: float) -> DataFrame:
         return F.sum(wet * F.pow(1 - chance, 2) + dry * F.pow(chance, 2)) / days
 
     return (
-        sum_before(tallies, [], "probability", "dry", "dry_below")
+        sum_before(tallies, ["year"], "probability", "dry", "dry_below")
+        .groupBy("year")
         .agg(
             days.alias("test_days"),
             F.try_divide(ordered_pairs, F.sum(wet).cast("double") * F.sum(dry)).alias("auc"),
             brier(F.col("probability")).alias("brier"),
             brier(F.lit(usual_chance)).alias("baseline_brier"),
         )
-        .where(F.col("test_days") > 0)
     )
 
 
@@ -60,4 +59,4 @@ def rain_tomorrow_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def rain_tomorrow_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rain model's skill in the latest year against always forecasting the usual chance."""
     fit, forecasts = forecast_latest_year(read_clean_records(spark, data_dir))
-    return evaluate_forecasts(forecasts, fit.mean_label if fit else 0.0)
+    return evaluate_forecasts(forecasts, fit.mean_label if fit else 0.0).drop("year")

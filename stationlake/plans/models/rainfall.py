@@ -28,7 +28,7 @@ from stationlake.plans.preparation.daily_records import (
 )
 from stationlake.sources.folders import child
 from stationlake.sources.formats import scan_parquet
-from stationlake.sources.publish import publish
+from stationlake.sources.publish import publish, publish_all
 from stationlake.sources.scratch import scratch_path
 from stationlake.sources.tables import literal_table, table_path
 
@@ -78,7 +78,7 @@ def write_rainfall_report(spark: SparkSession, daily: str, output: str) -> DataF
         "coefficients": model_coefficients(spark, model, PREDICTOR_LABELS),
         "holdout": summarise_holdout(scored),
     }
-    stored = {name: publish(table, child(output, name)) for name, table in reports.items()}
+    stored = publish_all(spark, reports, output)
     test_rmse = F.lit(stored["holdout"].first().rmse).cast("double").alias("test_rmse")
     predictions = scored.select(
         "row_id", "rainfall", "rain_tomorrow_binary", "split", "prediction", test_rmse

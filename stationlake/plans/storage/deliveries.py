@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stationlake.functions.parsing import parse_date, parse_integer
 from stationlake.sources.csv_text import field_count, parse_lines, split_lines, with_integers
 from stationlake.sources.formats import scan_parquet
-from stationlake.sources.publish import publish, write_if_absent
+from stationlake.sources.publish import publish
 from stationlake.sources.schemas import OBSERVATION_LINES, OBSERVATIONS, READING_KEY
 from stationlake.sources.scratch import materialise, scratch_path
 from stationlake.sources.tables import read_table, table_path
@@ -26,15 +26,21 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     return with_integers(split_lines(lines).withColumn("reason", reason), OBSERVATIONS)
 
 
-def quarantine(spark: SparkSession, lines: str, accepted: str, rejected: str) -> DataFrame:
-    """Store good lines as typed readings, and set bad lines aside with their reason.
+def quarantine(spark: SparkSession, lines: str, output: str) -> DataFrame:
+    """Store good lines as typed readings, and set bad lines aside with their text and reason.
 
-    Returns the lines set aside.
+    One pass fills the folders ``verdict=accepted`` and ``verdict=quarantined`` under the output,
+    and they appear together, so no line can be in both or neither. Returns the lines set aside.
     """
-    checked = validate_lines(scan_parquet(spark, lines))
-    good = F.col("reason").isNull()
-    write_if_absent(checked.where(good).select(*OBSERVATIONS.names), accepted)
-    return publish(checked.where(~good).select(*OBSERVATION_LINES.names, "reason"), rejected)
+    bad = F.col("reason").isNotNull()
+    judged = validate_lines(scan_parquet(spark, lines)).withColumns(
+        {
+            "verdict": F.when(bad, "quarantined").otherwise("accepted"),
+            "line": F.when(bad, F.col("line")),
+        }
+    )
+    stored = publish(judged, output, partition_by=["verdict"])
+    return stored.where("verdict = 'quarantined'").select(*OBSERVATION_LINES.names, "reason")
 
 
 def check_line_counts(lines: DataFrame, notices: DataFrame) -> DataFrame:
@@ -95,8 +101,8 @@ def reconcile(lines: DataFrame, archive: DataFrame) -> DataFrame:
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered lines that cannot be loaded, each with the reason."""
-    outputs = scratch_path(spark, "accepted"), scratch_path(spark, "quarantine")
-    return quarantine(spark, table_path(data_dir, "observation_lines"), *outputs)
+    lines = table_path(data_dir, "observation_lines")
+    return quarantine(spark, lines, scratch_path(spark, "validated"))
 
 
 def delivery_row_count_check(spark: SparkSession, data_dir: str) -> DataFrame:

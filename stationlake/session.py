@@ -8,6 +8,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Readings compress to a few bytes each, so even a small file is worth several tasks.
+    "spark.sql.files.openCostInBytes": "256k",
+    # Sketches and collected lists are all small here. Keep many in memory before sorting instead.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384",
     # Recording the call site of every column expression dominates the planning of wide queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

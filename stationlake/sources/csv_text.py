@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from stationlake.functions.literals import once
 from stationlake.functions.parsing import parse_integer
 from stationlake.sources.schemas import OBSERVATIONS
 
@@ -43,12 +44,10 @@ def field_count(line: Column) -> Column:
 
 
 def split_lines(lines: DataFrame, schema: StructType = OBSERVATIONS) -> DataFrame:
-    """Skip blank rows of the ``line`` column and add the others' fields, integers still as text.
-
-    The generator keeps later filters from being inlined into, and so repeating, the parse.
-    """
+    """Skip blank rows of the ``line`` column and add the others' fields, integers still as text."""
     fields = F.from_csv("line", integers_as_text(schema).toDDL(), DIALECT)
-    return lines.where(F.col("line").rlike(r"[^\x00-\x20]")).select("*", F.inline(F.array(fields)))
+    filled = lines.where(F.col("line").rlike(r"[^\x00-\x20]"))
+    return filled.withColumn("fields", once(fields)).select(*lines.columns, "fields.*")
 
 
 def parse_lines(lines: DataFrame, schema: StructType = OBSERVATIONS) -> DataFrame:

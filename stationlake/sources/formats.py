@@ -12,6 +12,8 @@ FORMATS = ("csv", "parquet", "orc")
 # A gzip file cannot be split. Above this size, one task should not also parse and encode it.
 LARGE_GZIP_BYTES = 32 * 1024**2
 
+_LINES_PER_BLOCK = 16_384
+
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType = OBSERVATIONS) -> DataFrame:
     """Read headerless CSV files, plain or compressed, with a declared schema."""
@@ -28,7 +30,8 @@ def scan_csv_evenly(
     """The rows of :func:`scan_csv`, spread over the cluster even if one gzip file dominates.
 
     A file dominates if it is large and holds more than one core's share of the delivery. The
-    lines are then dealt out straight after unzipping; otherwise nothing is shuffled.
+    lines are then dealt out straight after unzipping; otherwise nothing is shuffled. They go in
+    blocks, which keeps related rows together and is the same whenever a file is read again.
     """
     zipped = F.when(F.col("path").endswith(".gz"), F.col("length"))
     files = spark.read.format("binaryFile").load(path)
@@ -37,7 +40,9 @@ def scan_csv_evenly(
     if largest is None or largest <= max(large_bytes, total / cores):
         return scan_csv(spark, path, schema)
     lines = spark.read.text(path).withColumnRenamed("value", "line")
-    return parse_lines(lines.repartition(max(cores, total // large_bytes)), schema).drop("line")
+    block = F.floor(F.monotonically_increasing_id() / _LINES_PER_BLOCK)
+    spread = lines.repartition(max(cores, total // LARGE_GZIP_BYTES), block)
+    return parse_lines(spread, schema).drop("line")
 
 
 def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
@@ -55,7 +60,7 @@ def scan_by_format(
 ) -> DataFrame:
     """Read one of :data:`FORMATS` by name. Only CSV needs the schema."""
     if file_format == "csv":
-        return scan_csv(spark, path, schema)
+        return scan_csv_evenly(spark, path, schema)
     if file_format == "parquet":
         return scan_parquet(spark, path)
     if file_format == "orc":

@@ -6,11 +6,13 @@ Structured Streaming's checkpoints, the file system must rename atomically.
 
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from stationlake.sources.folders import Folder, OwnFolder
+from stationlake.sources.folders import Folder, OwnFolder, child
 
 log = logging.getLogger(__name__)
 
@@ -56,7 +58,20 @@ def write_if_absent(
         staging.remove()
 
 
-def publish(table: DataFrame, path: str) -> DataFrame:
+def publish(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a table once as Parquet and return what is stored at ``path``."""
-    write_if_absent(table, path)
+    write_if_absent(table, path, partition_by=partition_by)
     return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def publish_all(
+    spark: SparkSession, tables: Mapping[str, DataFrame], folder: str
+) -> dict[str, DataFrame]:
+    """Publish tables side by side under their names, so that small jobs share the cluster."""
+
+    def publish_one(name: str) -> DataFrame:
+        return publish(tables[name], child(folder, name))
+
+    with ThreadPoolExecutor(len(tables)) as pool:
+        jobs = [pool.submit(inheritable_thread_target(spark)(publish_one), n) for n in tables]
+    return {name: job.result() for name, job in zip(tables, jobs)}

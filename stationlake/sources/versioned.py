@@ -19,6 +19,9 @@ from stationlake.sources.tables import as_struct, empty_table
 COMMIT = "commit"
 DELETED = "deleted"
 
+# A lookup names at most this many values in a filter on the stored files.
+_MAX_FILTER_VALUES = 2000
+
 
 def _with_field(schema: StructType, name: str, data_type: str) -> StructType:
     return StructType(list(schema.fields)).add(name, data_type)
@@ -118,7 +121,7 @@ class KeyedTable:
 
     A commit holds only the changed rows, so its cost does not grow with the table. Reading
     lays the newest changes over a snapshot, which is renewed every ``compact_every`` commits.
-    Null is a key value like any other.
+    Snapshots are sorted by the key. Null is a key value like any other.
     """
 
     def __init__(
@@ -143,7 +146,7 @@ class KeyedTable:
             changes = changes.withColumn(DELETED, F.lit(False))
         number = self._changes.append(changes, number)
         if number - max(self._snapshots.numbers(), default=0) >= self._compact_every:
-            self._snapshots.append(self.read(before=number + 1), number)
+            self._snapshots.append(self.read(before=number + 1).orderBy(*self.key), number)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before commit ``before``."""
@@ -162,6 +165,21 @@ class KeyedTable:
         same_key = [base[name].eqNullSafe(changes[name]) for name in self.key]
         return base.join(changes, same_key, "left_anti").unionByName(self._surviving(newest))
 
+    def lookup(self, wanted: DataFrame, on: Sequence[str], before: int | None = None) -> DataFrame:
+        """The rows that equal some wanted row in the leading key columns ``on``.
+
+        If the first of them takes few values, Parquet's statistics let the scan skip the files
+        that hold none of these. ``wanted`` is read twice.
+        """
+        rows = self.read(before)
+        if not self._changes.numbers(before) and not self._snapshots.numbers(before):
+            return rows
+        leading, kind = F.col(on[0]), rows.schema[on[0]].dataType
+        values = wanted.select(leading.cast("string")).distinct().take(_MAX_FILTER_VALUES + 1)
+        if len(values) <= _MAX_FILTER_VALUES:
+            rows = rows.where(leading.isin([F.lit(text).cast(kind) for (text,) in values]))
+        return rows.join(wanted, list(on), "left_semi")
+
     def superseded(self) -> list[str]:
         """The folders that neither a read nor a replay of the last commit needs."""
         last = max(self._changes.numbers(), default=0)

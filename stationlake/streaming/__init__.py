@@ -5,5 +5,5 @@ query. The checkpoint lies inside the target, so the two stay together: start a
 same target and it resumes without losing or doubling anything. With ``interval=None`` a job
 works off what has arrived and stops; with an interval such as ``"1 minute"`` it keeps running.
 
-No job has a watermark, because a correction counts however late it comes.
+No job has a watermark unless asked to, because a correction counts however late it comes.
 """

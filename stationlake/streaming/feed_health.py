@@ -12,6 +12,7 @@ from stationlake.operators.filters import require
 from stationlake.operators.ordering import max_before
 from stationlake.sources.folders import child
 from stationlake.sources.versioned import DELETED, CommitLog, KeyedTable
+from stationlake.streaming.messages import drop_repeats
 from stationlake.streaming.runner import for_each_batch, run_once, watch_table
 
 _SESSION = ["station_id", "first_sent"]
@@ -27,9 +28,12 @@ def hourly_counts(spark: SparkSession, target: str) -> KeyedTable:
 
 
 def start_hourly_quality(
-    feed: DataFrame, target: str, interval: str | None = None
+    feed: DataFrame, target: str, interval: str | None = None, horizon: str | None = None
 ) -> StreamingQuery:
-    """Count messages, flags, withdrawals and malformed keys per hour of sending and source."""
+    """Count messages, flags, withdrawals and malformed keys per hour of sending and source.
+
+    For ``horizon``, see :func:`~stationlake.streaming.messages.drop_repeats`.
+    """
     keyless = F.col("station_id").isNull() | F.col("element").isNull()
     faults = {
         "flagged": F.col("q_flag").isNotNull(),
@@ -38,8 +42,8 @@ def start_hourly_quality(
     }
     counts = (
         feed.withColumns({"hour_start": floor_time(F.col("sent_at"), timedelta(hours=1)), **faults})
-        .select("message_id", "hour_start", "s_flag", *faults)
-        .dropDuplicates(["message_id"])
+        .select("message_id", "sent_at", "hour_start", "s_flag", *faults)
+        .transform(drop_repeats, horizon)
         .groupBy("hour_start", "s_flag")
         .agg(F.count("*").alias("messages"), *(F.count_if(name).alias(name) for name in faults))
     )
@@ -57,12 +61,15 @@ def start_reporting_sessions(
     target: str,
     interval: str | None = None,
     max_silence: timedelta = timedelta(hours=48),
+    horizon: str | None = None,
 ) -> StreamingQuery:
     """Keep each station's spells of sending, which a silence longer than ``max_silence`` ends.
 
     Spark's session windows either wait for a watermark or emit every session with each batch.
     Here new messages are merged into the stored sessions of their stations instead, so open
     sessions show at once and a late message can still unite two.
+
+    For ``horizon``, see :func:`~stationlake.streaming.messages.drop_repeats`.
     """
     table = reporting_sessions(feed.sparkSession, target)
 
@@ -77,21 +84,22 @@ def start_reporting_sessions(
             )
             .drop("slot")
         )
-        known = table.read(before=number).join(bursts, "station_id", "left_semi")
+        known = table.lookup(bursts, ["station_id"], before=number)
         merged = _merge_spells(known.unionByName(bursts), max_silence)
         absorbed = known.join(merged, _SESSION, "left_anti").withColumn(DELETED, F.lit(True))
         grown = merged.join(known, merged.columns, "left_anti").withColumn(DELETED, F.lit(False))
         table.apply(grown.unionByName(absorbed), number)
 
     messages = require(feed, "station_id").select("message_id", "station_id", "sent_at")
-    return for_each_batch(messages.dropDuplicates(["message_id"]), update, target, interval)
+    return for_each_batch(drop_repeats(messages, horizon), update, target, interval)
 
 
 def _merge_spells(spells: DataFrame, max_silence: timedelta) -> DataFrame:
     in_order = Window.partitionBy("station_id").orderBy("first_sent")
     heard_until = F.max("last_sent").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    after_silence = F.col("first_sent") > heard_until + duration(max_silence)
     return (
-        spells.withColumn("after_silence", F.col("first_sent") > heard_until + duration(max_silence))
+        spells.withColumn("after_silence", after_silence)
         .withColumn("session", F.count_if("after_silence").over(in_order))
         .groupBy("station_id", "session")
         .agg(

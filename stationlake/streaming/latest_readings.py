@@ -32,9 +32,9 @@ def start_latest_readings(
     history = KeyedTable(spark, child(target, "history"), _SCHEMA, _READING)
 
     def update(changed: DataFrame, number: int) -> None:
-        shown = current.read(before=number).join(changed, _SENSOR, "left_semi")
+        shown = current.lookup(changed, _SENSOR, before=number)
         taken_back = changed.where(DELETED).join(shown, _READING, "left_semi")
-        fallbacks = history.read(before=number).join(taken_back, _SENSOR, "left_semi")
+        fallbacks = history.lookup(taken_back, _SENSOR, before=number)
         unchanged = shown.unionByName(fallbacks).join(changed, _READING, "left_anti")
         contenders = changed.unionByName(unchanged.withColumn(DELETED, F.lit(False)))
         # A deletion comes first only if nothing stands, and then removes the sensor's row.

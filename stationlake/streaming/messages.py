@@ -9,11 +9,28 @@ it stays in the state so that an older message cannot take its place.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationlake.functions.times import epoch_microseconds
 from stationlake.operators.filters import TEMPERATURE_ELEMENTS, element_filter, require
 from stationlake.plans.preparation.station_days import DAY_KEY, with_real_date
 from stationlake.sources.versioned import DELETED
 
 
+def drop_repeats(feed: DataFrame, horizon: str | None = None) -> DataFrame:
+    """Let each message through once, for jobs that count messages.
+
+    By default every id is remembered, which is exact however late a message is. A ``horizon``
+    such as ``"7 days"`` bounds that state, and drops what comes further behind than that.
+    """
+    if horizon is None:
+        return feed.dropDuplicates(["message_id"])
+    return (
+        feed.withColumn("sent_instant", F.timestamp_micros(epoch_microseconds(F.col("sent_at"))))
+        .withWatermark("sent_instant", horizon)
+        .dropDuplicates(["message_id", "sent_instant"])
+        .drop("sent_instant")
+    )
+
+
 def _claim() -> Column:
     """What a message says about its reading, ordered so that the winner is the greatest."""
     stands = ~F.col("withdrawn") & F.col("q_flag").isNull()

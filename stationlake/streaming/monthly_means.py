@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stationlake.functions.measures import scale_tenths
 from stationlake.functions.statistics import correlation_from_scatter
-from stationlake.plans.preparation.station_days import DAY_KEY
 from stationlake.sources.folders import child
 from stationlake.sources.versioned import DELETED, KeyedTable
 from stationlake.streaming.messages import settle_days
@@ -20,6 +19,7 @@ from stationlake.streaming.runner import for_each_batch, run_once, watch_table
 FIGURES = ["year", "month", "station_days", "avg_tmax", "avg_tmin", "pearson"]
 
 _MONTH = ["year", "month"]
+_DAY = ["obs_date", "station_id"]
 _EXACT = "decimal(38, 0)"
 _PRODUCTS = (("tmax", "tmax"), ("tmin", "tmin"), ("tmax", "tmin"))
 _SUMS = ["sum_tmax", "sum_tmin", *(f"sum_{x}_{y}" for x, y in _PRODUCTS)]
@@ -41,10 +41,10 @@ def start_monthly_means(
     """Keep each month's number of station-days, mean high and low, and their correlation."""
     spark = feed.sparkSession
     months = live_months(spark, target)
-    counted = KeyedTable(spark, child(target, "days"), _DAYS_SCHEMA, DAY_KEY)
+    counted = KeyedTable(spark, child(target, "days"), _DAYS_SCHEMA, _DAY)
 
     def update(changed: DataFrame, number: int) -> None:
-        replaced = counted.read(before=number).join(changed, DAY_KEY, "left_semi")
+        replaced = counted.lookup(changed, _DAY, before=number)
         terms = _terms(replaced, -1).unionByName(_terms(changed.where(~F.col(DELETED)), 1))
         sums = (
             terms.unionByName(months.read(before=number).select(*terms.columns))

@@ -143,9 +143,10 @@ def _feed(chance):
     # The clocks of the tests' time zone skip an hour on 10 March 2024.
     opening = datetime(2024, 2, 1, 2)
     days = [date_int(date(2023, 12, 29) + timedelta(offset)) for offset in range(8)]
+    regulars = ["A"] * 6 + ["B", "a", "", "flat", "new", None]
     rows = []
     for number in range(900):
-        station = chance.choice(["A"] * 6 + ["B", "a", "", "flat", "new", None, f"rare{number % 9}"])
+        station = chance.choice([*regulars, f"rare{number % 9}"])
         sent = opening + timedelta(
             days=2 * chance.randrange(25),
             hours=chance.choice([0, 0, 1]),
@@ -154,8 +155,8 @@ def _feed(chance):
         day = chance.choice(BAD_DATES + RARE_DATES if chance.random() < 0.1 else days)
         element = chance.choice(["TMAX", "TMAX", "TMIN", "TMIN", "PRCP", "tmax", None])
         value = chance.choice([-151, -152, 0, 1, 101, 351, 500, INT_MAX * (number % 9 == 0)])
-        key = (station, day, element)
-        rows.append((7 * number - 99, sent, chance.random() < 0.2, *key, *_measurement(chance, value)))
+        envelope = (7 * number - 99, sent, chance.random() < 0.2)
+        rows.append((*envelope, station, day, element, *_measurement(chance, value)))
         if chance.random() < 0.15:
             rows.append(chance.choice(rows))
     return rows

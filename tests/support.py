@@ -101,5 +101,10 @@ def _close(a, b, tolerance):
 def executed_plan(frame):
     """The physical plan that a DataFrame ends up running, as text."""
     frame.collect()
-    text = frame._jdf.queryExecution().executedPlan().toString()
-    return text.rsplit("== Initial Plan ==", 1)[0]
+    kept, discarded_indent = [], None
+    for line in frame._jdf.queryExecution().executedPlan().toString().splitlines():
+        indent = len(line) - len(line.lstrip(" :+-"))
+        if discarded_indent is None or indent < discarded_indent:
+            discarded_indent = indent if "== Initial Plan ==" in line else None
+            kept.append(line)
+    return "\n".join(kept)

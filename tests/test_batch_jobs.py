@@ -66,7 +66,9 @@ def test_copies_are_lossless_and_made_only_once(spark, tmp_path, delivery, awkwa
         ingest.load_csv(spark, f"{delivery}/absent", parquet)
 
 
-@pytest.mark.parametrize("job", [ingest.copy_to_orc, write_dependency_report, write_rainfall_report])
+@pytest.mark.parametrize(
+    "job", [ingest.copy_to_orc, write_dependency_report, write_rainfall_report]
+)
 def test_a_job_without_input_fails_and_writes_nothing(spark, tmp_path, job):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         job(spark, str(tmp_path / "absent"), str(tmp_path / "output"))
@@ -141,15 +143,19 @@ def test_the_rainfall_report_stores_every_step(spark, tmp_path, awkward_dir):
 def test_every_line_is_skipped_accepted_or_quarantined(spark, tmp_path, awkward_dir):
     lines = f"{awkward_dir}/observation_lines.parquet"
 
-    deliveries.quarantine(spark, lines, str(tmp_path / "good"), str(tmp_path / "bad"))
+    deliveries.quarantine(spark, lines, str(tmp_path / "out"))
 
     good = f"""
         SELECT {", ".join(OBSERVATIONS.names)}
         FROM ({sql_for("delivered_fields")})
         ANTI JOIN ({sql_for("quarantine_bad_lines")}) USING (line_id)
     """
-    assert_same_rows(pq.read_table(tmp_path / "good"), run_sql(awkward_dir, good))
-    assert_same_rows(pq.read_table(tmp_path / "bad"), expected(awkward_dir, "quarantine_bad_lines"))
+    for verdict, wanted in {
+        "accepted": run_sql(awkward_dir, good),
+        "quarantined": expected(awkward_dir, "quarantine_bad_lines"),
+    }.items():
+        stored = pq.read_table(tmp_path / "out" / f"verdict={verdict}", columns=wanted.column_names)
+        assert_same_rows(stored, wanted)
 
 
 def test_a_month_can_be_replaced_alone(spark, tmp_path, awkward_dir):

@@ -79,10 +79,11 @@ def test_a_saved_model_comes_back_bit_for_bit(spark, tmp_path):
 def test_cross_validation_gives_no_error_where_the_other_folds_fix_no_fit(spark):
     rows = [(0.1, float(n), float(n), 1 + n % 2) for n in range(6)]
     rows += [(5.0, 1.0, 3.0, 0), (7.0, 2.0, 0.0, 0)]
+    folded = table(spark, rows, f"{PLANE}, fold int")
 
-    errors = cross_validate(table(spark, rows, f"{PLANE}, fold int"), {"a": "A", "b": "B"}, "y", "fold")
+    errors = cross_validate(folded, {"a": "A", "b": "B"}, "y", "fold").where("fold = 0")
 
-    assert_same_rows(errors.where("fold = 0"), [("A", 0, 2, None), ("A+B", 0, 2, None), ("B", 0, 2, 2.0)])
+    assert_same_rows(errors, [("A", 0, 2, None), ("A+B", 0, 2, None), ("B", 0, 2, 2.0)])
 
 
 def logistic_by_brute_force(examples):
@@ -121,8 +122,8 @@ def test_rain_scores_match_counting_every_pair(spark, filled_dir):
 
 
 def test_the_auc_counts_ties_half_and_needs_both_outcomes(spark):
-    rows = [(0.2, 0), (0.5, 0), (0.5, 1), (0.9, 1)]
-    forecasts = table(spark, rows, "probability double, rain_tomorrow_binary int")
+    rows = [(date(2024, 1, 1), *row) for row in [(0.2, 0), (0.5, 0), (0.5, 1), (0.9, 1)]]
+    forecasts = table(spark, rows, "obs_date date, probability double, rain_tomorrow_binary int")
 
     assert rain_tomorrow.evaluate_forecasts(forecasts, 0.5).first().auc == 3.5 / 4
     assert rain_tomorrow.evaluate_forecasts(forecasts.limit(2), 0.5).first().auc is None
@@ -205,7 +206,8 @@ def test_the_nonlinear_model_ignores_layout_and_the_labels_it_is_tested_on(spark
 
     altered = rainfall.predict_latest_year(records.withColumn("rainfall", hidden).repartition(5))
 
-    assert_same_rows(altered.drop("rainfall"), rainfall.predict_latest_year(records).drop("rainfall"))
+    original = rainfall.predict_latest_year(records)
+    assert_same_rows(altered.drop("rainfall"), original.drop("rainfall"))
 
 
 def test_the_nonlinear_model_gives_zero_for_negative_means_and_unseen_bands(spark):

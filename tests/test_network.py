@@ -59,7 +59,7 @@ def test_a_full_panel_needs_no_adjustment(spark):
 
     levels = period_levels(table(spark, rows, PANEL), "unit", "period", "value").collect()
 
-    assert [row.level for row in levels] == pytest.approx([row.raw_mean for row in levels], abs=1e-9)
+    assert [row.level - row.raw_mean for row in levels] == pytest.approx([0] * 4, abs=1e-9)
 
 
 def test_every_station_is_nearest_to_its_own_climate(spark, data_dir):

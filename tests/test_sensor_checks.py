@@ -65,7 +65,7 @@ def test_a_heat_wave_must_lie_strictly_above_the_threshold(spark):
 def test_a_high_exactly_ten_degrees_from_the_median_is_no_outlier(spark):
     rows = readings("A", [161, 162, 900]) + readings("B", [0] * 3) + readings("C", [60] * 3)
     rows += readings("D", [62, 62]) + readings("E", [999, 999])
-    neighbours = table(spark, [("A", other) for other in "BCDE"], "station_id string, neighbour_id string")
+    neighbours = table(spark, zip("AAAA", "BCDE"), "station_id string, neighbour_id string")
 
     outliers = find_spatial_outliers(days_from(spark, rows), neighbours)
 
@@ -96,7 +96,7 @@ def district(spark, tmp_path_factory):
             for series in (highs + high_fault, lows + low_fault)
         ]
         rows += readings(station, *observed, START)
-    register = [(name, None, None, 50 + chance.random() / 5, 8 + chance.random() / 5) for name in faults]
+    register = [(name, None, None, *((50, 8) + chance.random(2) / 5)) for name in faults]
     folder = write_tables(tmp_path_factory.mktemp("district"), observations=rows, stations=register)
     series = homogenise(
         spark, f"{folder}/observations.parquet", f"{folder}/stations.parquet", f"{folder}/out"
@@ -141,7 +141,7 @@ def test_homogenising_keeps_every_day_and_applies_just_the_listed_shifts(spark,
     assert_same_rows(
         series.select("station_id", "obs_date", "adjusted_tmax", "adjusted_tmin"),
         [
-            (station, day, adjusted(station, "TMAX", day, high), adjusted(station, "TMIN", day, low))
-            for station, day, high, low, *_ in tuples(expected(data_dir, "station_days"))
+            (name, day, adjusted(name, "TMAX", day, high), adjusted(name, "TMIN", day, low))
+            for name, day, high, low, *_ in tuples(expected(data_dir, "station_days"))
         ],
     )

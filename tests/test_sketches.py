@@ -36,7 +36,8 @@ def test_station_counts_are_close_and_reading_counts_exact(spark, data_dir):
         FROM (
             SELECT *, unnest([date_int[:4] || '-' || date_int[5:6], date_int[:4], 'all']) AS period
             FROM ({sql_for("dated_observations")})
-            WHERE q_flag IS NULL AND COLUMNS(['station_id', 'element', 'value', 'obs_date']) NOT NULL
+            WHERE q_flag IS NULL
+              AND COLUMNS(['station_id', 'element', 'value', 'obs_date']) NOT NULL
         )
         GROUP BY element, period
         """,
@@ -74,7 +75,8 @@ def assert_heavy_stations_found(estimates, counts):
 
 def test_heavy_stations_are_all_found(spark, data_dir):
     counts = run_sql(
-        data_dir, "SELECT station_id, count(*) FROM observations WHERE station_id NOT NULL GROUP BY 1"
+        data_dir,
+        "SELECT station_id, count(*) FROM observations WHERE station_id NOT NULL GROUP BY 1",
     )
 
     estimates = dict(tuples(approx_heavy_stations(spark, data_dir)))

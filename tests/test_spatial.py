@@ -51,8 +51,9 @@ def test_neighbours_are_exact_at_every_density(spark, as_if_large, count, max_km
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain = [(n, n + 1) for n in range(1500)]
     star = [(-1, -n) for n in range(2, 60)] * 2
+    edges = table(spark, [*chain, *star, (9999, 9999)], "a long, b long")
 
-    labels = tuples(connected_components(table(spark, [*chain, *star, (9999, 9999)], "a long, b long")))
+    labels = tuples(connected_components(edges))
 
     assert sorted(Counter(label for _, label in labels).values()) == [59, 1501]
     assert all((node < 0) == (label < 0) for node, label in labels)

@@ -56,7 +56,10 @@ def test_mean_ranks_are_right_across_blocks(spark, as_if_large):
 
 def test_running_aggregates_split_a_hot_group_and_stay_exact(spark, as_if_large):
     chance = random.Random(6)
-    rows = [(chance.choice(["hot", "hot", f"g{n % 40}"]), n, chance.randrange(-9, n + 1)) for n in range(900)]
+    rows = [
+        (chance.choice(["hot", "hot", f"g{n % 40}"]), n, chance.randrange(-9, n + 1))
+        for n in range(900)
+    ]
     frame = table(spark, rows, "key string, position int, value int")
     earlier = [[v for k, _, v in rows[:n] if k == key] for key, n, _ in rows]
 

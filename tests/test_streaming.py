@@ -163,7 +163,20 @@ def test_a_late_message_unites_two_sessions(spark, tmp_path):
     assert tuples(united) == [("A", NOON, NOON + timedelta(hours=96), 3)]
 
 
-def test_csv_files_are_archived_once_across_restarts_and_a_lost_commit(spark, tmp_path, awkward_dir):
+def test_a_horizon_bounds_the_remembered_ids_and_still_counts_repeats_once(spark, tmp_path):
+    job = LiveFeed(spark, tmp_path, "stream_hourly_quality", horizon="1 day")
+    old, new = message(1, "TMAX", 1), message(2, "TMAX", 1, hours=100)
+    job.deliver([old, old, new]).run()
+
+    query = job.deliver([old, new, message(3, "TMAX", 1, hours=99)]).start()
+    query.awaitTermination()
+
+    assert tuples(job.result().select("messages")) == [(1,)] * 3
+    [ids] = [state for state in query.lastProgress.stateOperators if state.operatorName == "dedupe"]
+    assert ids.numRowsTotal == 2
+
+
+def test_csv_files_are_archived_once_despite_restarts_and_a_crash(spark, tmp_path, awkward_dir):
     lines = [line for *_, line in awkward_tables()["observation_lines"]]
     inbox, target = tmp_path / "inbox", tmp_path / "archive"
     inbox.mkdir()
@@ -172,10 +185,12 @@ def test_csv_files_are_archived_once_across_restarts_and_a_lost_commit(spark, tm
         (inbox / f"{part}.csv.gz").write_bytes(gzip.compress("\n".join(lines[part::3]).encode()))
         start_archiving(watch_csv(spark, str(inbox)), str(target)).awaitTermination()
         if part == 1:
+            # As if the job had died after writing the batch but before recording that.
             for record in ("1", ".1.crc"):
                 (target / "_checkpoint" / "commits" / record).unlink(missing_ok=True)
 
-    assert_same_rows(spark.read.parquet(str(target)), expected(awkward_dir, "ingest_csv_to_parquet"))
+    archived = spark.read.parquet(str(target))
+    assert_same_rows(archived, expected(awkward_dir, "ingest_csv_to_parquet"))
 
 
 def test_records_are_scored_once_across_restarts(spark, tmp_path, awkward_dir):
@@ -194,7 +209,9 @@ def test_records_are_scored_once_across_restarts(spark, tmp_path, awkward_dir):
 
 
 def test_state_is_kept_on_disk_without_changing_the_session(spark, tmp_path):
-    query = LiveFeed(spark, tmp_path, "stream_station_days").deliver([message(1, "TMAX", 1)]).start()
+    job = LiveFeed(spark, tmp_path, "stream_station_days")
+
+    query = job.deliver([message(1, "TMAX", 1)]).start()
     query.awaitTermination()
 
     assert "rocksdbGetCount" in query.lastProgress.stateOperators[0].customMetrics
