@@ -1,5 +1,7 @@
 """Row-level conversions of weather measurements."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,3 +27,17 @@ def binary_label(text: Column, positive: str = "Yes") -> Column:
 def is_missing(value: Column) -> Column:
     """Whether a number is null or NaN."""
     return value.isNull() | F.isnan(value)
+
+
+def feature_array(columns: Sequence[str]) -> Column:
+    """Numeric columns packed in order as doubles. A missing value fails the job by name.
+
+    ``pyspark.ml.functions.array_to_vector`` turns the result into MLlib's input.
+    """
+    features = (
+        F.when(is_missing(F.col(name)), F.raise_error(f"The feature {name} is missing"))
+        .otherwise(F.col(name))
+        .cast("double")
+        for name in columns
+    )
+    return F.array(*features)

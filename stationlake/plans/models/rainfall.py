@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationlake.functions.measures import feature_array
 from stationlake.functions.statistics import rmse
 from stationlake.operators.binned_model import Bins, fit_binned
 from stationlake.operators.convex_fit import fit_huber
@@ -125,7 +126,7 @@ def predict_latest_year(records: DataFrame) -> DataFrame:
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's features and label for each clean day, split 80 to 20, repeatably."""
     sides = split_rows(read_clean_records(spark, data_dir), ["row_id"])
-    return sides.select("row_id", F.array(*PREDICTORS).alias("features"), "rainfall", "split")
+    return sides.select("row_id", feature_array(PREDICTORS).alias("features"), "rainfall", "split")
 
 
 def rainfall_regression(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,10 +74,13 @@ def reconcile(lines: DataFrame, archive: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("rows"))
     )
     delivered_keys = materialise(delivered.select(*READING_KEY).distinct())
+    # Repeats go first, so a hot key shrinks before any shuffle. If the delivered keys are few
+    # enough to broadcast, Spark moves the join down to the scan by itself.
     archived = materialise(
-        archive.join(delivered_keys, READING_KEY, "left_semi")
-        .select(*READING_KEY, version)
+        archive.select(*READING_KEY, "value", "q_flag")
         .distinct()
+        .join(delivered_keys, READING_KEY, "left_semi")
+        .select(*READING_KEY, version)
     )
     archived_keys = materialise(archived.select(*READING_KEY).distinct())
     outcome = (

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stationlake.functions.draws import key_digest, uniform
 from stationlake.functions.exact import Ratio, fraction
 from stationlake.functions.geo import great_circle_km, latitude_band
-from stationlake.functions.measures import binary_label, pair_mean, scale_tenths
+from stationlake.functions.measures import binary_label, feature_array, pair_mean, scale_tenths
 from stationlake.functions.parsing import parse_date, parse_integer
 from stationlake.functions.statistics import corr_strength, pearson
 from stationlake.functions.times import floor_time
@@ -68,6 +68,16 @@ def test_binary_label_needs_an_exact_match(spark):
     assert evaluate(spark, binary_label, spellings, "text string") == [1, 0, 0, 0, 0, 0]
 
 
+def test_features_keep_their_order_and_may_not_be_missing(spark):
+    def pack(*_):
+        return feature_array(["b", "a"])
+
+    assert evaluate(spark, pack, [(1.5, 2)], "a double, b int") == [[2.0, 1.5]]
+    for missing in (None, NAN):
+        with pytest.raises(Exception, match="The feature a is missing"):
+            evaluate(spark, pack, [(missing, 2)], "a double, b int")
+
+
 def test_corr_strength_is_strict_and_signed(spark):
     labels = evaluate(spark, corr_strength, [0.81, 0.8, 0.51, 0.5, -0.9, NAN, None], "r double")
 
