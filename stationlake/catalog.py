@@ -1,7 +1,6 @@
-"""The named queries, found by their signature: public functions of ``(spark, data_dir)``."""
+"""The register of named queries: functions of ``(spark, data_dir)`` that return a DataFrame."""
 
 import importlib
-import inspect
 import pkgutil
 from collections.abc import Callable
 
@@ -11,15 +10,18 @@ from stationlake import plans, streaming
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+_queries: dict[str, Query] = {}
+
+
+def named_query(query: Query) -> Query:
+    """Offer a function to the command line under its own name."""
+    _queries[query.__name__] = query
+    return query
+
 
 def named_queries() -> dict[str, Query]:
     """Every named query of the library, sorted by name."""
-    found = {}
     for package in (plans, streaming):
-        for entry in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(entry.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                parameters = list(inspect.signature(function).parameters)
-                if parameters == ["spark", "data_dir"] and not name.startswith("_"):
-                    found[name] = function
-    return dict(sorted(found.items()))
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            importlib.import_module(module.name)
+    return dict(sorted(_queries.items()))

@@ -49,12 +49,15 @@ class Ratio:
     def __sub__(self, other: Ratio) -> Ratio:
         return self + Ratio(-other.numerator, other.denominator, -other.approximation)
 
-    def __mul__(self, factor: int | Fraction) -> Ratio:
-        return Ratio(
-            self.numerator * factor.numerator,
-            self.denominator * factor.denominator,
-            self.approximation * float(factor),
-        )
+    def __mul__(self, whole: int | Column) -> Ratio:
+        return Ratio(self.numerator * whole, self.denominator, self.approximation * whole)
+
+    def __truediv__(self, whole: int) -> Ratio:
+        return Ratio(self.numerator, self.denominator * whole, self.approximation / whole)
+
+    def value(self) -> Column:
+        """The fraction as a double, accurate even where large terms have cancelled."""
+        return F.try_divide(self.numerator.cast("double"), self.denominator.cast("double"))
 
     def beyond(self, limit: float) -> Column:
         """1 strictly above ``limit``, -1 strictly below minus ``limit``, otherwise 0.

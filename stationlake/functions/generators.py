@@ -1,29 +1,23 @@
-"""Helpers for putting a fixed number of values or rows into a query."""
+"""Generators with a fixed number of rows for each input row."""
 
-import json
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def vector_literal(values: Iterable[float]) -> Column:
-    """An ``array<double>`` constant, handed to Spark in one piece however long it is."""
-    return F.from_json(F.lit(json.dumps([float(value) for value in values])), "array<double>")
+def stack_rows(rows: Iterable[Mapping[str, object]]) -> Column:
+    """Turn each input row into the given rows of columns or constants.
+
+    Unlike ``unpivot`` it takes several value columns and keeps the input's partitioning.
+    """
+    structs = [F.struct(*(F.lit(cell).alias(name) for name, cell in row.items())) for row in rows]
+    return F.inline(F.array(*structs))
 
 
 def once(value: Column) -> Column:
-    """A generator that yields just ``value``, for a costly column that later filters depend on.
+    """Yield just ``value``, for a costly column that later filters depend on.
 
     Spark would otherwise copy the column's whole expression into each of those filters.
     """
     return F.explode(F.array(value))
-
-
-def stack_rows(rows: Iterable[Mapping[str, object]]) -> Column:
-    """A generator that turns each input row into the given rows of columns or constants.
-
-    Unlike ``unpivot`` it takes several value columns and keeps the input's partitioning.
-    """
-    structs = [F.struct(*(F.lit(cell).alias(name) for name, cell in row.items())) for row in rows]
-    return F.inline(F.array(*structs))

@@ -1,16 +1,19 @@
 """Repeatable k-means on MLlib."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationlake.concurrency import run_together
 from stationlake.operators.sampling import DEFAULT_SEED
 from stationlake.sources.scratch import materialise
 
 POINTS_PER_TASK = 200_000
 MAX_ITERATIONS = 300
-MAX_ATTEMPTS = 5
+
+# A single run often ends in a poor local minimum, so the best of this many is taken.
+STARTS = 8
 
 # Coordinates that agree this far are equal, whichever order their sums were taken in.
 _DECIMALS = 9
@@ -32,7 +35,7 @@ def cluster_points(
         F.min(key).alias("cluster_id"),
         *(F.avg(name).alias(f"centre_{name}") for name in coordinates),
     )
-    squares: Column = sum(F.pow(F.col(name) - F.col(f"centre_{name}"), 2) for name in coordinates)
+    squares = sum(F.pow(F.col(name) - F.col(f"centre_{name}"), 2) for name in coordinates)
     # There are at most ``clusters`` centres.
     return assigned.join(F.broadcast(centres), "cluster").select(
         key, "cluster_id", F.sqrt(squares).alias("distance")
@@ -51,19 +54,20 @@ def _assign(rows: DataFrame, clusters: int, seed: int) -> DataFrame:
     laid_out = (
         points.repartition(distinct // POINTS_PER_TASK + 1, F.xxhash64("point"))
         .sortWithinPartitions("point")
-        .withColumn("features", features)
-    )
-    # One far outlier can absorb a whole seeding step, hence a step for each cluster.
-    estimator = KMeans(
-        k=clusters,
-        initSteps=clusters,
-        maxIter=MAX_ITERATIONS,
-        tol=1e-9,
-        weightCol="weight",
-        predictionCol="cluster",
+        .select(features.alias("features"), "weight")
+        .persist()
     )
-    for attempt in range(MAX_ATTEMPTS):
-        model = estimator.setSeed(seed + attempt).fit(laid_out)
-        if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
-            return model.transform(rows.withColumn("features", features))
+
+    def fit(start: int) -> KMeansModel:
+        # One far outlier can absorb a whole seeding step, hence a step for each cluster.
+        estimator = KMeans(k=clusters, initSteps=clusters, weightCol="weight", seed=seed + start)
+        return estimator.setMaxIter(MAX_ITERATIONS).setPredictionCol("cluster").fit(laid_out)
+
+    try:
+        models = run_together(rows.sparkSession, fit, range(STARTS))
+        for model in sorted(models, key=lambda model: model.summary.trainingCost):
+            if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
+                return model.transform(rows.withColumn("features", features))
+    finally:
+        laid_out.unpersist()
     raise RuntimeError(f"No run of k-means gave {clusters} non-empty clusters")

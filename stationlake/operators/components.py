@@ -9,7 +9,7 @@ analysis", 2020).
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.functions.literals import stack_rows
+from stationlake.functions.generators import stack_rows
 from stationlake.sources.scratch import materialise
 from stationlake.sources.tables import empty_table
 

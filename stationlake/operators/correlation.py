@@ -6,7 +6,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.functions.literals import stack_rows
+from stationlake.functions.generators import stack_rows
 from stationlake.functions.statistics import pearson
 from stationlake.operators.filters import drop_missing
 from stationlake.operators.ordering import mean_ranks

@@ -6,13 +6,13 @@ conjugate gradients with one aggregation per step. Units that cover the same per
 one weighted row in those steps.
 """
 
+import json
 from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.functions.literals import vector_literal
 from stationlake.sources.scratch import materialise
 
 # The months of the years 1 to 9999. Vectors with an entry per period are held outside Spark.
@@ -53,51 +53,56 @@ def period_levels(panel: DataFrame, unit: str, period: str, value: str) -> DataF
         return np.array([row[name] for row in summary], dtype=float)
 
     def slot(number: Column) -> Column:
-        return F.array_position(vector_literal(vector("period")), number).cast("int") - 1
+        return F.array_position(_array_literal(vector("period")), number).cast("int") - 1
 
     patterns = materialise(
         units.groupBy(F.col("entries.period").alias("periods"))
         .agg(F.count("*").alias("units"))
         .select(F.transform("periods", slot).alias("slots"), "units")
     )
-    levels = _solve_levels(patterns, vector("units"), vector("excess"))
-
-    # A unit's offset is its mean value minus its mean level. Shift each set until they cancel.
     sets = _linked_sets(patterns, len(summary))
+    levels = _solve_levels(patterns, sets, vector("units"), vector("excess"))
+    # A unit's offset is its mean value minus its mean level. Shift each set until they cancel.
     shares = vector("shares")
-    offsets = np.bincount(sets, vector("shared_means") - shares * levels)
-    levels += offsets[sets] / np.bincount(sets, shares)[sets]
+    levels += _ratio_within(sets, vector("shared_means") - shares * levels, shares)
 
-    level = vector_literal(levels)[slot(F.col("period"))]
+    level = _array_literal(levels)[slot(F.col("period"))]
     return periods.select(F.col("period").alias(period), "units", "raw_mean", level.alias("level"))
 
 
-def _solve_levels(patterns: DataFrame, counts: np.ndarray, excess: np.ndarray) -> np.ndarray:
+def _solve_levels(
+    patterns: DataFrame, sets: np.ndarray, counts: np.ndarray, excess: np.ndarray
+) -> np.ndarray:
     """Find levels whose excess over the units' mean levels equals that of the values."""
 
     def weighted_mean(values: Column) -> Column:
         total = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
         return F.col("units") * total / F.size("slots")
 
-    levels, residual = np.zeros_like(excess), excess.copy()
+    def balanced(residual: np.ndarray) -> np.ndarray:
+        # Excesses cancel within a linked set. What does not is noise that no level could explain.
+        return residual - counts * _ratio_within(sets, residual, counts)
+
+    levels, residual = np.zeros_like(excess), balanced(excess)
     direction = residual / counts
-    progress = residual @ direction
-    goal = RESIDUAL_TOLERANCE**2 * max(progress, counts.sum())
-    for _ in range(2 * len(excess) + 10):
-        if progress <= goal:
+    remaining = residual @ direction
+    goal = RESIDUAL_TOLERANCE**2 * max(remaining, counts.sum())
+    for _ in range(2 * len(excess) + 20):
+        if remaining <= goal:
             return levels
         response = counts * direction - _spread(patterns, direction, weighted_mean, F.sum)
-        curvature = direction @ response
-        if curvature <= 1e-14 * (direction @ (counts * direction)):
-            # Only noise is left: the direction shifts whole linked sets, which changes no fit.
-            return levels
-        levels += progress / curvature * direction
-        residual -= progress / curvature * response
-        previous, progress = progress, residual @ (residual / counts)
-        direction = residual / counts + progress / previous * direction
+        step = remaining / (direction @ response)
+        levels, residual = levels + step * direction, balanced(residual - step * response)
+        previous, remaining = remaining, residual @ (residual / counts)
+        direction = residual / counts + remaining / previous * direction
     raise RuntimeError("The period levels did not converge")
 
 
+def _ratio_within(sets: np.ndarray, top: np.ndarray, bottom: np.ndarray) -> np.ndarray:
+    """For each period, the total of ``top`` over the total of ``bottom`` in its linked set."""
+    return np.bincount(sets, top)[sets] / np.bincount(sets, bottom)[sets]
+
+
 def _linked_sets(patterns: DataFrame, periods: int) -> np.ndarray:
     """Name each period after the earliest one that a chain of units links it to."""
     names = np.arange(periods)
@@ -118,7 +123,7 @@ def _spread(
     per_period: Callable[[str], Column],
 ) -> np.ndarray:
     """Reduce a vector over each pattern's periods, then reduce those results in each period."""
-    entries = vector_literal(vector)
+    entries = _array_literal(vector)
     reduced = per_pattern(F.transform("slots", lambda slot: entries[slot]))
     rows = (
         patterns.withColumn("reduced", reduced)
@@ -130,3 +135,8 @@ def _spread(
     result = np.zeros(len(vector))
     result[[row.slot for row in rows]] = [row.result for row in rows]
     return result
+
+
+def _array_literal(vector: np.ndarray) -> Column:
+    """An ``array<double>`` constant, handed to Spark in one piece however long it is."""
+    return F.from_json(F.lit(json.dumps(vector.tolist())), "array<double>")

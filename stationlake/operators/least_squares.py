@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stationlake.functions.literals import stack_rows
+from stationlake.functions.generators import stack_rows
 from stationlake.functions.statistics import scatter
 from stationlake.operators.filters import drop_missing
 from stationlake.sources.publish import write_if_absent

@@ -11,8 +11,8 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stationlake.functions.generators import stack_rows
 from stationlake.functions.geo import cartesian_km, great_circle_km, wrap_longitude
-from stationlake.functions.literals import stack_rows
 from stationlake.operators.filters import located
 from stationlake.operators.ordering import top_per_group
 from stationlake.sources.scratch import materialise

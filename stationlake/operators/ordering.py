@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationlake.functions.literals import stack_rows
+from stationlake.functions.generators import stack_rows
 from stationlake.sources.scratch import materialise
 
 

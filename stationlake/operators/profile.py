@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions.exact import Ratio
-from stationlake.functions.literals import stack_rows
+from stationlake.functions.generators import stack_rows
 
 
 def row_count(table: DataFrame) -> DataFrame:
@@ -78,26 +78,27 @@ def histogram(table: DataFrame, column: str, bins: int = 30, exact: str | None =
     # The extremes carry the row count too, so that both uses of the counts share one shuffle.
     points = counts.select(F.struct("*").alias("point"))
     extremes = points.select(F.struct(F.min("point").alias("low"), F.max("point").alias("high")))
-    spanned = points.withColumn("span", extremes.scalar())
 
-    point, low, high = F.col("point"), F.col("span.low"), F.col("span.high")
+    point, low, high, number = map(F.col, ("point", "span.low", "span.high", "bin"))
     if exact:
         at, start, end = (Ratio.of(side[exact]) for side in (point, low, high))
-        below = ((at - start) * bins).whole_multiples_of(end - start)
+        bins_below = (at - start).whole_multiples_of((end - start) / bins)
     else:
-        below = F.floor(F.try_divide((point.value - low.value) * bins, high.value - low.value))
-    own_bin = F.least(F.coalesce(below, F.lit(0)) + 1, F.lit(bins)).cast("int")
-    # The lowest point also opens every other bin, so that empty ones get a row.
-    opened = F.when(point == low, F.sequence(F.lit(1), F.lit(bins))).otherwise(F.array("own_bin"))
+        at, start, end = point.value, low.value, high.value
+        bins_below = F.floor(F.try_divide((at - start) * bins, end - start))
 
     def edge(index: Column) -> Column:
-        inner = low.value + (high.value - low.value) * index / bins
-        return F.when(index == bins, high.value).otherwise(inner)
+        position = (start * (bins - index) + end * index) / bins
+        return position.value() if exact else position
 
-    number = F.col("bin")
+    # The lowest point also opens every other bin, so that empty ones get a row.
+    opened = F.when(point == low, F.sequence(F.lit(1), F.lit(bins))).otherwise(F.array("own_bin"))
     return (
-        spanned.withColumn("own_bin", own_bin)
+        points.withColumn("span", extremes.scalar())
+        .withColumn("own_bin", F.least(F.zeroifnull(bins_below).cast("int") + 1, F.lit(bins)))
         .withColumn("bin", F.explode(opened))
-        .groupBy(number, edge(number - 1).alias("lower_edge"), edge(number).alias("upper_edge"))
+        .groupBy("span", "bin")
         .agg(F.sum(F.when(number == F.col("own_bin"), point.rows).otherwise(0)).alias("row_count"))
+        .withColumns({"lower_edge": edge(number - 1), "upper_edge": edge(number)})
+        .select("bin", "lower_edge", "upper_edge", "row_count")
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stationlake.catalog import named_query
 from stationlake.functions.geo import cell_edge, latitude_band, wrap_longitude
 from stationlake.functions.measures import pair_mean
 from stationlake.operators.filters import located
@@ -78,16 +79,19 @@ def network_series(days: DataFrame) -> DataFrame:
     )
 
 
+@named_query
 def temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each daily high is for its station and time of year."""
     return daily_anomalies(station_days(spark, data_dir))
 
 
+@named_query
 def area_weighted_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
     """One monthly anomaly series for the network, in which dense regions do not dominate."""
     return gridded_anomaly(station_days(spark, data_dir), read_table(spark, data_dir, "stations"))
 
 
+@named_query
 def network_temperature_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The network's monthly temperature, free of the bias from stations coming and going."""
     return network_series(station_days(spark, data_dir))

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.functions.literals import stack_rows
+from stationlake.catalog import named_query
+from stationlake.functions.generators import stack_rows
 from stationlake.operators.profile import histogram
 from stationlake.operators.sampling import sample_rows
 from stationlake.plans.preparation.station_days import (
@@ -60,26 +61,31 @@ def monthly_percentiles(days: DataFrame, percentiles: Sequence[int] = PERCENTILE
     )
 
 
+@named_query
 def tmax_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of daily highs in 30 equal bins, over all station-days."""
     return histogram_of_highs(read_exact_days(spark, data_dir))
 
 
+@named_query
 def scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable 10% sample of (low, high) pairs, capped at 5000, for a scatter plot."""
     return sample_lows_and_highs(station_days(spark, data_dir))
 
 
+@named_query
 def tmax_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fresh 10% sample of daily highs, capped at 5000, for a quick look."""
     return sample_rows(station_days(spark, data_dir), DAY_KEY, seed=None).select("tmax")
 
 
+@named_query
 def temperature_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scatter of low against high over all station-days, counted in one-degree cells."""
     return density_grid(station_days(spark, data_dir))
 
 
+@named_query
 def approx_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate percentiles of daily highs and lows for each calendar month."""
     return monthly_percentiles(station_days(spark, data_dir))

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationlake.catalog import named_query
+from stationlake.functions.generators import stack_rows
 from stationlake.functions.geo import cell_edge, wrap_longitude
-from stationlake.functions.literals import stack_rows
 from stationlake.operators.components import connected_components
 from stationlake.operators.filters import located
 from stationlake.operators.series import with_run_start
@@ -71,6 +72,7 @@ def _touching_spells(cell_days: DataFrame) -> DataFrame:
     return reached.join(cell_days.withColumnRenamed("node", "b"), [*_CELL, "obs_date"])
 
 
+@named_query
 def regional_heat_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days of 35 degrees or more that touch in space and time, as events with extent and peak."""
     return find_heat_events(station_days(spark, data_dir), read_table(spark, data_dir, "stations"))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stationlake.catalog import named_query
 from stationlake.functions.geo import latitude_band
 from stationlake.operators.clustering import cluster_points
 from stationlake.operators.filters import drop_missing
@@ -79,26 +80,31 @@ def cluster_climates(days: DataFrame, clusters: int = 5) -> DataFrame:
     return cluster_points(drop_missing(profiles), "station_id", list(profile), clusters)
 
 
+@named_query
 def monthly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seasonal trend: the mean daily high and low of each calendar month."""
     return seasonal_means(station_days(spark, data_dir))
 
 
+@named_query
 def latitude_band_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seasonal cycle per ten degrees of latitude, where hemispheres no longer cancel out."""
     return band_seasons(station_days(spark, data_dir), read_table(spark, data_dir, "stations"))
 
 
+@named_query
 def station_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's monthly climate, with the change from the same month a year before."""
     return summarise_station_months(station_days(spark, data_dir))
 
 
+@named_query
 def rolling_temperature_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's highs and lows smoothed by a trailing 30-day mean."""
     return trailing_means(station_days(spark, data_dir))
 
 
+@named_query
 def station_climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations in five climate types, by the shape and level of their yearly cycle."""
     return cluster_climates(station_days(spark, data_dir))

@@ -13,11 +13,13 @@ placed AS (
     FROM spanned
 ),
 bins AS (
-    SELECT low.tmax AS lowest, (high.tmax - low.tmax) / 30 AS width,
+    SELECT 30 * low.top * high.bottom AS lowest,
+           high.top * low.bottom - low.top * high.bottom AS width,
+           30 * low.bottom * high.bottom AS bottom,
            unnest(range(1, 31))::INT AS bin
     FROM (SELECT DISTINCT low, high FROM spanned)
 )
-SELECT bin, lowest + width * (bin - 1) AS lower_edge, lowest + width * bin AS upper_edge,
-       count(day) AS station_days
+SELECT bin, (lowest + width * (bin - 1)) / bottom AS lower_edge,
+       (lowest + width * bin) / bottom AS upper_edge, count(day) AS station_days
 FROM bins LEFT JOIN placed USING (bin)
-GROUP BY bin, lowest, width
+GROUP BY bin, lowest, width, bottom

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stationlake.catalog import named_query
 from stationlake.functions.statistics import corr_strength, pearson
 from stationlake.operators.correlation import pairwise_pearson, pearson_matrix, spearman_matrix
 from stationlake.operators.pivot import Measure
@@ -13,6 +14,9 @@ from stationlake.sources.tables import read_table
 # Averages of decimal readings that agree this far are ties, whatever their last bits say.
 _TIE_DECIMALS = 6
 
+# Each correlated element takes a column of one wide table.
+MAX_ELEMENTS = 500
+
 
 def correlate_anomalies(days: DataFrame) -> DataFrame:
     """Per calendar month, the correlation of highs with lows, raw and as anomalies.
@@ -39,12 +43,10 @@ def correlate_anomalies(days: DataFrame) -> DataFrame:
 
 
 def correlate_elements(observations: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The correlation of each two catalogued elements over the station-days that have both.
-
-    The catalog is a short code list. It gives each element a column, and the pairs are
-    aggregated side by side, so no row is ever written per pair and day.
-    """
-    elements = sorted(row.element for row in catalog.select("element").collect())
+    """The correlation of each two catalogued elements over the station-days that have both."""
+    elements = sorted(row.element for row in catalog.select("element").take(MAX_ELEMENTS + 1))
+    if len(elements) > MAX_ELEMENTS:
+        raise ValueError(f"Correlate at most {MAX_ELEMENTS} elements at once; filter the catalog")
     labels = {f"element_{index}": element for index, element in enumerate(elements)}
     wide = daily_means(observations, {name: Measure(code, 1) for name, code in labels.items()})
     return pairwise_pearson(wide, labels).withColumnRenamed("shared_rows", "shared_days")
@@ -63,11 +65,13 @@ def screen_predictors(records: DataFrame) -> DataFrame:
     )
 
 
+@named_query
 def deseasonalised_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the link between high and low remains without place and season."""
     return correlate_anomalies(station_days(spark, data_dir))
 
 
+@named_query
 def element_pair_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of measured elements, correlated over the days on which both were reported."""
     return correlate_elements(
@@ -75,6 +79,7 @@ def element_pair_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@named_query
 def rainfall_predictor_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rainfall model's predictors, screened by their correlation with rainfall."""
     return screen_predictors(read_clean_records(spark, data_dir))

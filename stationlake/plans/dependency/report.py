@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationlake.catalog import named_query
 from stationlake.functions.statistics import corr_strength
 from stationlake.operators import correlation
 from stationlake.plans.climate.distributions import histogram_of_highs, sample_lows_and_highs
@@ -62,17 +63,20 @@ def write_dependency_report(spark: SparkSession, archive: str, output: str) -> D
         return publish(findings, child(output, "findings"))
 
 
+@named_query
 def pearson_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear correlations of high, low, month and day of year: a heatmap's data."""
     return correlation.pearson_matrix(station_days(spark, data_dir), VARIABLES)
 
 
+@named_query
 def spearman_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rank correlations of high, low, month and day of year."""
     days = materialise(station_days(spark, data_dir).select(*VARIABLES))
     return correlation.spearman_matrix(days, VARIABLES)
 
 
+@named_query
 def temperature_dependency_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The findings of the full report: how the high depends on the low and on the month."""
     archive = table_path(data_dir, "observations")

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.functions.literals import stack_rows
+from stationlake.catalog import named_query
+from stationlake.functions.generators import stack_rows
 from stationlake.functions.statistics import corr_strength, pearson
 from stationlake.operators.neighbours import nearest_neighbours, with_neighbour_values
 from stationlake.operators.ordering import mean_rank_within
@@ -59,16 +60,19 @@ def correlate_neighbours(days: DataFrame, neighbours: DataFrame) -> DataFrame:
     return neighbours.join(agreement, pair, "left").fillna({"shared_days": 0})
 
 
+@named_query
 def station_dependency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely each station's daily high follows its daily low."""
     return correlate_within_stations(station_days(spark, data_dir))
 
 
+@named_query
 def tmax_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long weather persists: each station's highs correlated one to seven days apart."""
     return autocorrelate(station_days(spark, data_dir))
 
 
+@named_query
 def neighbour_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's five nearest neighbours within 100 km, and how well their highs agree."""
     neighbours = nearest_neighbours(read_table(spark, data_dir, "stations"))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationlake.catalog import named_query
 from stationlake.operators.convex_fit import ConvexFit, fit_logistic, sigmoid
 from stationlake.operators.least_squares import predict
 from stationlake.operators.ordering import sum_before
@@ -50,12 +51,14 @@ def evaluate_forecasts(forecasts: DataFrame, usual_chance: float) -> DataFrame:
     )
 
 
+@named_query
 def rain_tomorrow_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of rain tomorrow on each day of the latest year, learnt from earlier years."""
     _, forecasts = forecast_latest_year(read_clean_records(spark, data_dir))
     return forecasts.select("row_id", LABEL, "probability")
 
 
+@named_query
 def rain_tomorrow_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rain model's skill in the latest year against always forecasting the usual chance."""
     fit, forecasts = forecast_latest_year(read_clean_records(spark, data_dir))

@@ -1,8 +1,11 @@
 """Predicting a day's rainfall from its mean temperature, humidity and wind speed."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationlake.catalog import named_query
 from stationlake.functions.measures import feature_array
 from stationlake.functions.statistics import rmse
 from stationlake.operators.binned_model import Bins, fit_binned
@@ -26,6 +29,7 @@ from stationlake.plans.preparation.daily_records import (
     clean_records,
     count_cleaning_losses,
     read_clean_records,
+    with_row_id,
 )
 from stationlake.sources.folders import child
 from stationlake.sources.formats import scan_parquet
@@ -33,6 +37,8 @@ from stationlake.sources.publish import publish, publish_all
 from stationlake.sources.scratch import scratch_path
 from stationlake.sources.tables import literal_table, table_path
 
+log = logging.getLogger(__name__)
+
 # Result columns for the predictors' coefficients, in the predictors' order.
 COEFFICIENT_COLUMNS = ("temp_coef", "humidity_coef", "wind_coef")
 
@@ -68,7 +74,7 @@ def write_rainfall_report(spark: SparkSession, daily: str, output: str) -> DataF
     ``predictions``, which is returned; ``model`` can score a stream later. A folder belongs to
     one report: running again into it only completes what is missing.
     """
-    raw = scan_parquet(spark, daily)
+    raw = with_row_id(scan_parquet(spark, daily))
     records = clean_records(raw)
     model, scored = fit_and_score(records)
     if model:
@@ -80,7 +86,10 @@ def write_rainfall_report(spark: SparkSession, daily: str, output: str) -> DataF
         "holdout": summarise_holdout(scored),
     }
     stored = publish_all(spark, reports, output)
-    test_rmse = F.lit(stored["holdout"].first().rmse).cast("double").alias("test_rmse")
+    error = stored["holdout"].first().rmse
+    log.info("Fitted %s; its held-out RMSE is %s", model, error)
+
+    test_rmse = F.lit(error).cast("double").alias("test_rmse")
     predictions = scored.select(
         "row_id", "rainfall", "rain_tomorrow_binary", "split", "prediction", test_rmse
     )
@@ -123,24 +132,28 @@ def predict_latest_year(records: DataFrame) -> DataFrame:
     )
 
 
+@named_query
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's features and label for each clean day, split 80 to 20, repeatably."""
     sides = split_rows(read_clean_records(spark, data_dir), ["row_id"])
     return sides.select("row_id", feature_array(PREDICTORS).alias("features"), "rainfall", "split")
 
 
+@named_query
 def rainfall_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full rainfall job's prediction for every clean day, with the held-out error."""
     daily = table_path(data_dir, "daily_weather")
     return write_rainfall_report(spark, daily, scratch_path(spark, "rainfall"))
 
 
+@named_query
 def rainfall_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients and intercept of the final linear model, fitted on all clean days."""
     model = fit_linear(read_clean_records(spark, data_dir), PREDICTORS, "rainfall")
     return model_coefficients(spark, model, PREDICTOR_LABELS)
 
 
+@named_query
 def rainfall_prediction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual and predicted rainfall on the holdout, side by side; nothing without a unique fit."""
     model, scored = fit_and_score(read_clean_records(spark, data_dir))
@@ -148,6 +161,7 @@ def rainfall_prediction_summary(spark: SparkSession, data_dir: str) -> DataFrame
     return summary if model and model.unique else summary.limit(0)
 
 
+@named_query
 def rainfall_worst_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten held-out days that the linear model gets most wrong, to look at by hand."""
     _, scored = fit_and_score(read_clean_records(spark, data_dir))
@@ -157,6 +171,7 @@ def rainfall_worst_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     return limit_rows(misses, 10, [F.abs("error").desc(), "row_id"])
 
 
+@named_query
 def rainfall_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of each choice of predictors, holding out each year in turn."""
     records = read_clean_records(spark, data_dir).withColumn("held_out_year", F.year("obs_date"))
@@ -164,16 +179,19 @@ def rainfall_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return errors.withColumnRenamed("test_rows", "test_days")
 
 
+@named_query
 def rainfall_models_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """A separate linear rainfall model for every station with at least 30 clean days."""
     return fit_each_station(read_clean_records(spark, data_dir))
 
 
+@named_query
 def robust_rainfall_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear rainfall model fitted so that a few cloudbursts do not dominate it."""
     return fit_robustly(read_clean_records(spark, data_dir))
 
 
+@named_query
 def rainfall_nonlinear_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest year's rainfall from a nonlinear model that never gives negative amounts."""
     return predict_latest_year(read_clean_records(spark, data_dir))

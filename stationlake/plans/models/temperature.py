@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stationlake.catalog import named_query
 from stationlake.operators.least_squares import fit_groups, fit_linear, predict
 from stationlake.operators.sampling import split_latest_year
 from stationlake.operators.series import by_date, unbroken
@@ -84,16 +85,19 @@ def forecast_highs(days: DataFrame, history_days: int = 2) -> DataFrame:
     return forecasts if model and model.unique else forecasts.limit(0)
 
 
+@named_query
 def seasonal_harmonic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A yearly wave fitted to each station's highs: the cycle that a straight line misses."""
     return fit_yearly_wave(station_days(spark, data_dir))
 
 
+@named_query
 def station_warming_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's change in highs and lows per year, with the seasons taken out."""
     return fit_trends(station_days(spark, data_dir))
 
 
+@named_query
 def next_day_tmax_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each high of the latest year, forecast from the two days before."""
     return forecast_highs(station_days(spark, data_dir))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationlake.catalog import named_query
 from stationlake.functions.measures import binary_label, is_missing, pair_mean
 from stationlake.operators.filters import drop_missing, range_filter
 from stationlake.operators.profile import describe_columns
@@ -30,6 +31,13 @@ MEASURES = list(MEASURE_LABELS)
 POSSIBLE_HUMIDITY = (0, 100)
 
 
+def with_row_id(daily: DataFrame) -> DataFrame:
+    """Give records that come without ``row_id`` one from their content; copies share it."""
+    if "row_id" in daily.columns:
+        return daily
+    return daily.withColumn("row_id", F.xxhash64("*"))
+
+
 def with_averages(daily: DataFrame) -> DataFrame:
     """Add the day's mean temperature, humidity and wind speed."""
     averages = {name: pair_mean(*map(F.col, pair)) for name, pair in AVERAGES.items()}
@@ -61,26 +69,30 @@ def count_cleaning_losses(daily: DataFrame) -> DataFrame:
     )
 
 
-def read_clean_records(spark: SparkSession, folder: str) -> DataFrame:
+def read_clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """A data folder's clean daily records, with all their original columns too."""
-    return clean_records(read_table(spark, folder, "daily_weather"))
+    return clean_records(read_table(spark, data_dir, "daily_weather"))
 
 
+@named_query
 def clean_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable daily record's mean temperature, humidity and wind, rainfall and rain label."""
     return read_clean_records(spark, data_dir).select("row_id", *MEASURES, "rain_tomorrow_binary")
 
 
+@named_query
 def cleaning_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily records before and after cleaning, and why the others were lost."""
     return count_cleaning_losses(read_table(spark, data_dir, "daily_weather"))
 
 
+@named_query
 def describe_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics of the three averages and rainfall over the clean records."""
     return describe_columns(read_clean_records(spark, data_dir), MEASURE_LABELS)
 
 
+@named_query
 def rain_label_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each spelling of the rain label among the clean records, and what it is counted as."""
     return (

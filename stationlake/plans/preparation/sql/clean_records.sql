@@ -1 +1 @@
-SELECT * FROM (${judged_records}) WHERE fault IS NULL
+SELECT * FROM (${screened_records}) WHERE fault IS NULL

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationlake.catalog import named_query
 from stationlake.functions.measures import scale_tenths
 from stationlake.functions.parsing import parse_date
 from stationlake.operators.filters import (
@@ -105,16 +106,18 @@ def interpolate_gaps(days: DataFrame, max_gap_days: int = 3) -> DataFrame:
     )
 
 
-def read_exact_days(spark: SparkSession, folder: str) -> DataFrame:
+def read_exact_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """A data folder's station-days with their means as fractions too."""
-    return build_station_days(read_table(spark, folder, "observations"), exact=True)
+    return build_station_days(read_table(spark, data_dir, "observations"), exact=True)
 
 
+@named_query
 def station_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean wide table: each station's high and low per day, with calendar fields."""
     return build_station_days(read_table(spark, data_dir, "observations"))
 
 
+@named_query
 def trusted_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single highs and lows behind the station-days, dated and in degrees."""
     readings = usable_readings(read_table(spark, data_dir, "observations"), TEMPERATURE_ELEMENTS)
@@ -123,17 +126,20 @@ def trusted_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@named_query
 def half_reported_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that miss the clean table only because they lack the high or the low."""
     days = daily_means(read_table(spark, data_dir, "observations"), _IN_DEGREES)
     return days.where(F.col("tmax").isNull() | F.col("tmin").isNull())
 
 
+@named_query
 def pivot_raw_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Highs and lows by station and unparsed date, keeping half-empty rows and bad dates."""
     return pivot_unparsed(read_table(spark, data_dir, "observations"))
 
 
+@named_query
 def core_elements_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven core elements per station and day, each in its own unit, with a stable schema."""
     return pivot_elements(
@@ -141,6 +147,7 @@ def core_elements_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@named_query
 def fill_short_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated highs and lows for gaps of up to three days in a station's record."""
     return interpolate_gaps(station_days(spark, data_dir))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationlake.catalog import named_query
 from stationlake.operators.filters import quality_filter, require
 from stationlake.operators.series import gaps
 from stationlake.plans.preparation.station_days import station_days, with_real_date
@@ -101,22 +102,26 @@ def estimate_heavy_stations(observations: DataFrame, share: float = 0.01) -> Dat
     )
 
 
+@named_query
 def station_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's usable days per year against the days expected."""
     stations = read_table(spark, data_dir, "stations")
     return yearly_completeness(station_days(spark, data_dir), stations)
 
 
+@named_query
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stretch of missing days inside a station's temperature record."""
     return list_gaps(station_days(spark, data_dir))
 
 
+@named_query
 def approx_reporting_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many stations report each element per month, per year and overall."""
     return estimate_reporting_stations(read_table(spark, data_dir, "observations"))
 
 
+@named_query
 def approx_heavy_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station ids that flood the archive, with their approximate number of rows."""
     return estimate_heavy_stations(read_table(spark, data_dir, "observations"))

@@ -12,9 +12,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stationlake.functions.literals import stack_rows
+from stationlake.catalog import named_query
+from stationlake.functions.generators import stack_rows
 from stationlake.functions.measures import pair_mean
 from stationlake.functions.statistics import middle_pair
+from stationlake.operators.filters import located
 from stationlake.operators.neighbours import nearest_neighbours, with_neighbour_values
 from stationlake.plans.preparation.station_days import (
     DAY_KEY,
@@ -51,13 +53,18 @@ class ShiftCriteria:
 
 
 def detect_level_shifts(
-    days: DataFrame, neighbours: DataFrame, criteria: ShiftCriteria = ShiftCriteria()
+    days: DataFrame, stations: DataFrame, criteria: ShiftCriteria = ShiftCriteria()
 ) -> DataFrame:
     """``station_id, element, shift_date, shift, score, witnesses`` for each lasting shift.
 
     ``shift`` is the new level minus the old in degrees, from the week starting on ``shift_date``.
+    Neighbours are sought only among the stations whose record is long enough to show a shift.
+    The days are read twice, so materialise them first if they are expensive.
     """
-    steps = _pair_steps(_weekly_differences(days, neighbours), criteria)
+    needed_days = 2 * criteria.min_weeks * _MIN_DAYS_PER_WEEK
+    long_records = days.groupBy("station_id").count().where(F.col("count") >= needed_days)
+    eligible = materialise(located(stations).join(long_records, "station_id", "left_semi"))
+    steps = _pair_steps(_weekly_differences(days, nearest_neighbours(eligible)), criteria)
     verdicts = (
         steps.groupBy("station_id", "element", "week")
         .agg(
@@ -124,7 +131,7 @@ def _stretch(start: int, stop: int) -> Column:
     to_start, to_stop = (pair.rangeBetween(Window.unboundedPreceding, n - 1) for n in (start, stop))
     gap = F.col("gap")
     weeks, total, squares = (
-        F.sum(term).over(to_stop) - F.zeroifnull(F.sum(term).over(to_start))
+        F.zeroifnull(F.sum(term).over(to_stop)) - F.zeroifnull(F.sum(term).over(to_start))
         for term in (F.lit(1), gap, gap * gap)
     )
     mean = F.try_divide(total, weeks)
@@ -164,19 +171,21 @@ def adjust_for_shifts(days: DataFrame, shifts: DataFrame) -> DataFrame:
 def homogenise(spark: SparkSession, archive: str, stations: str, output: str) -> DataFrame:
     """Write the detected ``shifts`` and the adjusted ``series`` under the output folder."""
     days = build_station_days(scan_parquet(spark, archive))
+    register = scan_parquet(spark, stations)
     with scratch_scope():
-        neighbours = nearest_neighbours(scan_parquet(spark, stations))
         stored = materialise(days.select(*DAY_KEY, *TEMPERATURES))
-        shifts = publish(detect_level_shifts(stored, neighbours), child(output, "shifts"))
+        shifts = publish(detect_level_shifts(stored, register), child(output, "shifts"))
         return publish(adjust_for_shifts(stored, shifts), child(output, "series"))
 
 
+@named_query
 def station_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lasting steps in each station's highs and lows that its neighbours do not share."""
-    neighbours = nearest_neighbours(read_table(spark, data_dir, "stations"))
-    return detect_level_shifts(station_days(spark, data_dir), neighbours)
+    days = materialise(station_days(spark, data_dir).select(*DAY_KEY, *TEMPERATURES))
+    return detect_level_shifts(days, read_table(spark, data_dir, "stations"))
 
 
+@named_query
 def homogenise_station_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's daily highs and lows, adjusted for the level shifts in its record."""
     inputs = table_path(data_dir, "observations"), table_path(data_dir, "stations")

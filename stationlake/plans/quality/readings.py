@@ -5,7 +5,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.functions.literals import stack_rows
+from stationlake.catalog import named_query
+from stationlake.functions.generators import stack_rows
 from stationlake.functions.parsing import parse_date
 from stationlake.functions.statistics import varies
 from stationlake.operators.filters import TEMPERATURE_ELEMENTS, quality_filter, require
@@ -99,6 +100,7 @@ def find_out_of_range(observations: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+@named_query
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in each input table: the first thing to check after a load."""
     counts = (
@@ -108,26 +110,31 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
+@named_query
 def observation_cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading accounted for: kept in a station-day, or dropped by which rule."""
     return cleaning_funnel(read_table(spark, data_dir, "observations"))
 
 
+@named_query
 def observation_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values, longest and commonest value of each archive column."""
     return profile_columns(read_table(spark, data_dir, "observations"))
 
 
+@named_query
 def conflicting_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys whose trusted readings disagree, which the pivot would silently average."""
     return find_conflicts(read_table(spark, data_dir, "observations"))
 
 
+@named_query
 def quality_flag_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of readings that failed the sender's check, by element and source."""
     return flag_rates(read_table(spark, data_dir, "observations"))
 
 
+@named_query
 def element_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trusted readings that are physically implausible or of an unknown element."""
     return find_out_of_range(

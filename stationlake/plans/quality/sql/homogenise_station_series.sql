@@ -1,0 +1,7 @@
+SELECT d.station_id, obs_date, tmax, tmin,
+       coalesce(sum(shift) FILTER (element = 'TMAX'), 0) AS tmax_adjustment,
+       coalesce(sum(shift) FILTER (element = 'TMIN'), 0) AS tmin_adjustment,
+       tmax + tmax_adjustment AS adjusted_tmax, tmin + tmin_adjustment AS adjusted_tmin
+FROM (${station_days}) d
+LEFT JOIN (${station_level_shifts}) s ON s.station_id = d.station_id AND shift_date > obs_date
+GROUP BY d.station_id, obs_date, tmax, tmin

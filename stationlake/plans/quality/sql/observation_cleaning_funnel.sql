@@ -7,7 +7,7 @@ WITH screened AS (
                 WHEN value IS NULL THEN 'no_value' END AS fault
     FROM (${dated_observations})
 ),
-judged AS (
+labelled AS (
     SELECT 1 AS reading,
            CASE WHEN fault IS NOT NULL THEN fault
                 WHEN EXISTS (
@@ -22,5 +22,5 @@ FROM (
     SELECT unnest([
         'flagged', 'other_element', 'no_station', 'bad_date', 'no_value', 'unpaired', 'kept'
     ]) AS outcome
-) LEFT JOIN judged USING (outcome)
+) LEFT JOIN labelled USING (outcome)
 GROUP BY outcome

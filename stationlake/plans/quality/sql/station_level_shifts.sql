@@ -1,0 +1,44 @@
+WITH days AS (${station_days}),
+eligible AS (
+    FROM stations WHERE station_id IN (SELECT station_id FROM days GROUP BY 1 HAVING count(*) >= 96)
+),
+neighbours AS (WITH stations AS (FROM eligible) SELECT * FROM (${station_neighbours})),
+readings AS (
+    SELECT station_id, obs_date, unnest(['TMAX', 'TMIN']) AS element, unnest([tmax, tmin]) AS value
+    FROM days
+    WHERE -90 <= tmin AND tmin <= tmax AND tmax <= 60
+),
+weekly AS (
+    SELECT n.station_id, n.neighbour_id, own.element,
+           floor((own.obs_date - DATE '1970-01-01') / 7)::INT AS week,
+           list_avg(list_sort(list(own.value - other.value))[2:-2]) AS gap
+    FROM neighbours n
+    JOIN readings own ON own.station_id = n.station_id
+    JOIN readings other ON other.station_id = n.neighbour_id
+     AND other.obs_date = own.obs_date AND other.element = own.element
+    GROUP BY ALL
+    HAVING count(*) >= 4
+),
+steps AS (
+    SELECT *, avg(gap) OVER later - avg(gap) OVER earlier AS step,
+           sqrt(greatest(var_samp(gap) OVER earlier, 0.001) / count(*) OVER earlier
+                + greatest(var_samp(gap) OVER later, 0.001) / count(*) OVER later) AS error
+    FROM weekly
+    WINDOW pair AS (PARTITION BY station_id, neighbour_id, element ORDER BY week),
+           earlier AS (pair RANGE BETWEEN 52 PRECEDING AND 1 PRECEDING),
+           later AS (pair RANGE BETWEEN CURRENT ROW AND 51 FOLLOWING)
+    QUALIFY count(*) OVER earlier >= 12 AND count(*) OVER later >= 12
+),
+verdicts AS (
+    SELECT station_id, element, week, median(step) AS shift, count(*)::INT AS witnesses,
+           greatest(quantile_disc(step / error, 0.5), quantile_disc(-step / error, 0.5)) AS score
+    FROM steps
+    GROUP BY station_id, element, week
+    HAVING witnesses >= 2 AND score >= 4.5
+)
+SELECT station_id, element, DATE '1970-01-01' + 7 * week AS shift_date, shift, score, witnesses
+FROM verdicts own
+WHERE abs(shift) >= 0.5 AND NOT EXISTS (
+    FROM verdicts rival
+    WHERE rival.station_id = own.station_id AND rival.element = own.element
+      AND abs(rival.week - own.week) <= 52 AND (rival.score, rival.week) > (own.score, own.week))

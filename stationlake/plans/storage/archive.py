@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationlake.catalog import named_query
 from stationlake.functions.parsing import parse_date
 from stationlake.operators.filters import element_filter, require
 from stationlake.operators.ordering import top_per_group
@@ -125,6 +126,7 @@ def refresh_days(spark: SparkSession, archive: str, feed: str, target: str) -> D
     return changes
 
 
+@named_query
 def partition_archive_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive stored by month, summarised per stored month."""
     source, target = table_path(data_dir, "observations"), scratch_path(spark, "by_month")
@@ -139,12 +141,14 @@ def partition_archive_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@named_query
 def merge_feed_into_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive with new, corrected and withdrawn readings applied, the latest winning."""
     inputs = table_path(data_dir, "observations"), table_path(data_dir, "observation_feed")
     return merge_feed(spark, *inputs, scratch_path(spark, "merged"))
 
 
+@named_query
 def refresh_station_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station-days that the feed inserts, updates or deletes in the stored table."""
     inputs = table_path(data_dir, "observations"), table_path(data_dir, "observation_feed")

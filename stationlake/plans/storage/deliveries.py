@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationlake.catalog import named_query
 from stationlake.functions.parsing import parse_date, parse_integer
 from stationlake.sources.csv_text import field_count, parse_lines, split_lines, with_integers
 from stationlake.sources.formats import scan_parquet
@@ -33,13 +34,13 @@ def quarantine(spark: SparkSession, lines: str, output: str) -> DataFrame:
     and they appear together, so no line can be in both or neither. Returns the lines set aside.
     """
     bad = F.col("reason").isNotNull()
-    judged = validate_lines(scan_parquet(spark, lines)).withColumns(
+    labelled = validate_lines(scan_parquet(spark, lines)).withColumns(
         {
             "verdict": F.when(bad, "quarantined").otherwise("accepted"),
             "line": F.when(bad, F.col("line")),
         }
     )
-    stored = publish(judged, output, partition_by=["verdict"])
+    stored = publish(labelled, output, partition_by=["verdict"])
     return stored.where("verdict = 'quarantined'").select(*OBSERVATION_LINES.names, "reason")
 
 
@@ -102,18 +103,21 @@ def reconcile(lines: DataFrame, archive: DataFrame) -> DataFrame:
     )
 
 
+@named_query
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered lines that cannot be loaded, each with the reason."""
     lines = table_path(data_dir, "observation_lines")
     return quarantine(spark, lines, scratch_path(spark, "validated"))
 
 
+@named_query
 def delivery_row_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's line count against its sender's notice, to catch cut-off and doubled files."""
     lines = read_table(spark, data_dir, "observation_lines")
     return check_line_counts(lines, read_table(spark, data_dir, "deliveries"))
 
 
+@named_query
 def reconcile_delivery_with_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each delivered file's readings are new, archived already, or different."""
     lines = read_table(spark, data_dir, "observation_lines")

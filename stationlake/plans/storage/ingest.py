@@ -6,6 +6,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationlake.catalog import named_query
 from stationlake.plans.climate.seasons import seasonal_means
 from stationlake.plans.preparation.station_days import build_station_days, pivot_unparsed
 from stationlake.sources.csv_text import write_lines
@@ -78,34 +79,39 @@ def load_and_summarise(spark: SparkSession, source: str, archive: str, output: s
     return publish(means, output).orderBy("month")
 
 
-def restore_delivery(spark: SparkSession, folder: str) -> str:
+def restore_delivery(spark: SparkSession, data_dir: str) -> str:
     """Turn a data folder's stored lines back into gzip CSV files; returns where they lie."""
     path = scratch_path(spark, "delivery")
-    write_lines(read_table(spark, folder, "observation_lines"), path)
+    write_lines(read_table(spark, data_dir, "observation_lines"), path)
     return path
 
 
+@named_query
 def ingest_csv_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered files loaded into Parquet, as read back from there."""
     return load_csv(spark, restore_delivery(spark, data_dir), scratch_path(spark, "archive"))
 
 
+@named_query
 def convert_parquet_to_orc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive copied to ORC, as read back from there."""
     return copy_to_orc(spark, table_path(data_dir, "observations"), scratch_path(spark, "orc"))
 
 
+@named_query
 def storage_format_timings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pivot's totals, seconds and speedup over CSV in each storage format."""
     copies = scratch_path(spark, "parquet"), scratch_path(spark, "orc")
     return time_formats(spark, restore_delivery(spark, data_dir), *copies)
 
 
+@named_query
 def compare_storage_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pivot's totals from the CSV, Parquet and ORC copies, which must agree."""
     return storage_format_timings(spark, data_dir).drop("seconds", "speedup")
 
 
+@named_query
 def csv_to_monthly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole chain from delivered files through the archive to each month's means."""
     outputs = scratch_path(spark, "archive"), scratch_path(spark, "monthly_means")

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH labelled AS (
     SELECT file_name,
            CASE WHEN station_id IS NULL OR date_int IS NULL OR element IS NULL THEN 'unkeyed'
                 WHEN NOT EXISTS (
@@ -18,5 +18,5 @@ SELECT file_name,
        count(*) FILTER (outcome = 'new') AS new_rows,
        count(*) FILTER (outcome = 'same') AS same_rows,
        count(*) FILTER (outcome = 'changed') AS changed_rows
-FROM judged
+FROM labelled
 GROUP BY file_name

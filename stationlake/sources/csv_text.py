@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from stationlake.functions.literals import once
+from stationlake.functions.generators import once
 from stationlake.functions.parsing import parse_integer
 from stationlake.sources.schemas import OBSERVATIONS
 

@@ -10,8 +10,9 @@ from stationlake.sources.schemas import OBSERVATIONS
 FORMATS = ("csv", "parquet", "orc")
 
 # A gzip file cannot be split. Above this size, one task should not also parse and encode it.
-LARGE_GZIP_BYTES = 32 * 1024**2
+LARGE_GZIP_BYTES = 4 * 1024**2
 
+_ZIPPED_BYTES_PER_TASK = 128 * 1024**2
 _LINES_PER_BLOCK = 16_384
 
 
@@ -41,7 +42,7 @@ def scan_csv_evenly(
         return scan_csv(spark, path, schema)
     lines = spark.read.text(path).withColumnRenamed("value", "line")
     block = F.floor(F.monotonically_increasing_id() / _LINES_PER_BLOCK)
-    spread = lines.repartition(max(cores, total // LARGE_GZIP_BYTES), block)
+    spread = lines.repartition(max(cores, total // _ZIPPED_BYTES_PER_TASK), block)
     return parse_lines(spread, schema).drop("line")
 
 

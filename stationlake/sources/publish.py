@@ -7,11 +7,10 @@ Structured Streaming's checkpoints, the file system must rename atomically.
 import logging
 import uuid
 from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from stationlake.concurrency import run_together
 from stationlake.sources.folders import Folder, OwnFolder, child
 
 log = logging.getLogger(__name__)
@@ -67,11 +66,7 @@ def publish(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Da
 def publish_all(
     spark: SparkSession, tables: Mapping[str, DataFrame], folder: str
 ) -> dict[str, DataFrame]:
-    """Publish tables side by side under their names, so that small jobs share the cluster."""
-
-    def publish_one(name: str) -> DataFrame:
-        return publish(tables[name], child(folder, name))
-
-    with ThreadPoolExecutor(len(tables)) as pool:
-        jobs = [pool.submit(inheritable_thread_target(spark)(publish_one), n) for n in tables]
-    return {name: job.result() for name, job in zip(tables, jobs)}
+    """Publish several tables at once, each under its name in the folder."""
+    names = list(tables)
+    stored = run_together(spark, lambda name: publish(tables[name], child(folder, name)), names)
+    return dict(zip(names, stored))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stationlake.catalog import named_query
 from stationlake.functions.parsing import parse_date
 from stationlake.functions.times import duration, floor_time
 from stationlake.operators.filters import require
@@ -156,18 +157,21 @@ def start_late_messages(
     return for_each_batch(messages, update, target, interval)
 
 
+@named_query
 def stream_hourly_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's volume, flags, withdrawals and malformed messages per hour and source."""
     target = run_once(start_hourly_quality, watch_table(spark, data_dir, "observation_feed"))
     return hourly_counts(spark, target).read()
 
 
+@named_query
 def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's unbroken spells of sending, between outages of more than two days."""
     target = run_once(start_reporting_sessions, watch_table(spark, data_dir, "observation_feed"))
     return reporting_sessions(spark, target).read()
 
 
+@named_query
 def stream_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that came more than an hour behind what their station had already sent."""
     # A stored table's files need not lie in order of arrival, so they must share one batch.

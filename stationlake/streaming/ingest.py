@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stationlake.catalog import named_query
 from stationlake.plans.storage.ingest import restore_delivery
 from stationlake.sources.schemas import OBSERVATIONS
 from stationlake.streaming.runner import append_to_parquet, run_once, watch_csv
@@ -16,6 +17,7 @@ def start_archiving(
     return append_to_parquet(readings.select(*OBSERVATIONS.names), target, interval)
 
 
+@named_query
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered files streamed into an archive, summarised per date and element."""
     archive = run_once(start_archiving, watch_csv(spark, restore_delivery(spark, data_dir)))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stationlake.catalog import named_query
 from stationlake.operators.ordering import top_per_group
 from stationlake.sources.folders import child
 from stationlake.sources.versioned import DELETED, KeyedTable
@@ -44,6 +45,7 @@ def start_latest_readings(
     return for_each_batch(settle_readings(feed), update, target, interval)
 
 
+@named_query
 def stream_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's newest trusted reading of each element, once the feed has been streamed."""
     target = run_once(start_latest_readings, watch_table(spark, data_dir, "observation_feed"))

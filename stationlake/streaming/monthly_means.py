@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stationlake.catalog import named_query
 from stationlake.functions.measures import scale_tenths
 from stationlake.functions.statistics import correlation_from_scatter
 from stationlake.sources.folders import child
@@ -93,6 +94,7 @@ def _with_figures(sums: DataFrame) -> DataFrame:
     )
 
 
+@named_query
 def stream_monthly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's mean high and low and their correlation, once the feed has been streamed."""
     target = run_once(start_monthly_means, watch_table(spark, data_dir, "observation_feed"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stationlake.catalog import named_query
 from stationlake.operators.least_squares import LinearModel, fit_linear, predict
 from stationlake.operators.sampling import latest_year
 from stationlake.plans.preparation.daily_records import (
@@ -26,6 +27,7 @@ def start_rainfall_scoring(
     return append_to_parquet(scored.select("row_id", "rainfall", "prediction"), target, interval)
 
 
+@named_query
 def stream_rainfall_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest year's records streamed through a linear model fitted on the earlier years."""
     records = read_clean_records(spark, data_dir)

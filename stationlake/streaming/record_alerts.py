@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stationlake.catalog import named_query
 from stationlake.functions.measures import scale_tenths
 from stationlake.operators.filters import TEMPERATURE_ELEMENTS
 from stationlake.plans.preparation.station_days import usable_readings, with_real_date
@@ -11,7 +12,7 @@ from stationlake.sources.folders import child
 from stationlake.sources.formats import scan_parquet
 from stationlake.sources.publish import publish
 from stationlake.sources.tables import table_path
-from stationlake.sources.versioned import CommitLog
+from stationlake.sources.versioned import KeyedTable
 from stationlake.streaming.runner import for_each_batch, run_once, watch_table
 
 _RECORD = ["station_id", "element", "month"]
@@ -33,13 +34,13 @@ def monthly_records(archive: DataFrame) -> DataFrame:
     return _temperatures(archive).groupBy(*_RECORD).agg(record.alias("record_temperature"))
 
 
-def alert_log(spark: SparkSession, target: str) -> CommitLog:
+def alert_log(spark: SparkSession, target: str) -> KeyedTable:
     """The log that :func:`start_record_alerts` appends to."""
     schema = (
         "message_id long, station_id string, obs_date date, element string,"
         " temperature double, record_temperature double"
     )
-    return CommitLog(spark, child(target, "alerts"), schema)
+    return KeyedTable(spark, child(target, "alerts"), schema, ["message_id"])
 
 
 def start_record_alerts(
@@ -61,7 +62,8 @@ def start_record_alerts(
             .where(_by_element(temperature > record, temperature < record))
             .distinct()
         )
-        log.append(alerts.join(log.read(before=number), "message_id", "left_anti"), number)
+        repeats = log.lookup(alerts, ["message_id"], before=number)
+        log.apply(alerts.join(repeats, "message_id", "left_anti"), number)
 
     readings = _temperatures(feed.where(~F.col("withdrawn")))
     return for_each_batch(
@@ -69,6 +71,7 @@ def start_record_alerts(
     )
 
 
+@named_query
 def stream_record_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live readings that beat their station's archived record for that calendar month."""
     feed = watch_table(spark, data_dir, "observation_feed")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stationlake.catalog import named_query
 from stationlake.functions.measures import scale_tenths
 from stationlake.plans.preparation.station_days import DAY_KEY, TEMPERATURES
 from stationlake.sources.versioned import KeyedTable
@@ -23,6 +24,7 @@ def start_station_days(feed: DataFrame, target: str, interval: str | None = None
     return for_each_batch(days, live_days(feed.sparkSession, target).apply, target, interval)
 
 
+@named_query
 def stream_station_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station-days that stand once the whole feed has been streamed."""
     target = run_once(start_station_days, watch_table(spark, data_dir, "observation_feed"))

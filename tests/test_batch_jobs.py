@@ -140,6 +140,16 @@ def test_the_rainfall_report_stores_every_step(spark, tmp_path, awkward_dir):
     assert estimates == [*model.coefficients, model.intercept]
 
 
+def test_the_rainfall_report_needs_no_row_ids(spark, tmp_path, awkward_dir):
+    records = pq.read_table(f"{awkward_dir}/daily_weather.parquet")
+    pq.write_table(records.drop_columns(["row_id", "station_id", "obs_date"]), tmp_path / "daily")
+
+    scored = write_rainfall_report(spark, str(tmp_path / "daily"), str(tmp_path / "out"))
+
+    assert scored.count() == expected(awkward_dir, "clean_daily").num_rows
+    assert 0.12 < scored.where("split = 'test' AND test_rmse > 0").count() / scored.count() < 0.28
+
+
 def test_every_line_is_skipped_accepted_or_quarantined(spark, tmp_path, awkward_dir):
     lines = f"{awkward_dir}/observation_lines.parquet"
 

@@ -54,6 +54,19 @@ def test_levels_are_found_along_a_chain_and_in_unlinked_sets(spark, as_if_large)
     assert_same_rows(levels, levels_by_brute_force(panel))
 
 
+def test_a_unit_stuck_on_a_stand_in_shifts_all_levels_alike(spark):
+    chance = np.random.default_rng(10)
+    rows = [(f"u{n}", p, chance.normal()) for n in range(9) for p in range(n, n + 7)]
+    stuck = [(unit, p, value + 9e8 / 7 * (unit == "u4")) for unit, p, value in rows]
+
+    plain, shifted = (
+        np.array(tuples(period_levels(table(spark, panel, PANEL), "unit", "period", "value")))
+        for panel in (rows, stuck)
+    )
+
+    np.testing.assert_allclose(shifted[:, 3] - 1e8 / 7, plain[:, 3], rtol=0, atol=1e-6)
+
+
 def test_a_full_panel_needs_no_adjustment(spark):
     rows = [(unit, period, 0.7 * period * ord(unit)) for unit in "abc" for period in range(4)]
 

@@ -94,7 +94,7 @@ def test_only_short_gaps_are_filled(spark):
     )
 
 
-def test_daily_records_are_judged_by_their_means_whatever_the_case_of_their_columns(spark):
+def test_daily_records_are_cleaned_by_their_means_whatever_the_case_of_their_columns(spark):
     schema = (
         "row_id long, MinTemp double, MaxTemp double, Humidity9am long, Humidity3pm long,"
         " WindSpeed9am double, WindSpeed3pm int, Rainfall double, RainTomorrow string"

@@ -6,16 +6,13 @@ import numpy as np
 import pytest
 
 from stationlake.plans.climate.extremes import find_heat_waves
-from stationlake.plans.quality.homogenisation import (
-    homogenise,
-    homogenise_station_series,
-    station_level_shifts,
-)
+from stationlake.plans.quality.homogenisation import detect_level_shifts, homogenise
 from stationlake.plans.quality.sensors import (
     find_inconsistent_days,
     find_spatial_outliers,
     find_stuck_runs,
 )
+from stationlake.sources.schemas import STATIONS
 from tests.support import (
     assert_same_rows,
     days_from,
@@ -74,7 +71,7 @@ def test_a_high_exactly_ten_degrees_from_the_median_is_no_outlier(spark):
 
 @pytest.fixture(scope="module")
 def district(spark, tmp_path_factory):
-    """Eight stations with shared weather, homogenised, and their temperatures before the faults."""
+    """A folder of eight stations that share their weather, its adjusted series, and true highs."""
     chance, day = np.random.default_rng(12), np.arange(DAYS)
     season = np.sin(2 * np.pi * day / 365.25)
     weather = 100 * season + chance.normal(0, 40, DAYS)
@@ -101,11 +98,12 @@ def district(spark, tmp_path_factory):
     series = homogenise(
         spark, f"{folder}/observations.parquet", f"{folder}/stations.parquet", f"{folder}/out"
     )
-    return spark.read.parquet(f"{folder}/out/shifts"), series.toPandas(), truth
+    return folder, series.toPandas(), truth
 
 
-def test_planted_shifts_are_found_and_blamed_on_the_right_station(district):
-    shifts, _, _ = district
+def test_planted_shifts_are_found_and_blamed_on_the_right_station(spark, district):
+    folder, _, _ = district
+    shifts = spark.read.parquet(f"{folder}/out/shifts")
     planted = [
         ("moved", "TMAX", 700, 2.0),
         ("moved", "TMIN", 700, 2.0),
@@ -117,6 +115,7 @@ def test_planted_shifts_are_found_and_blamed_on_the_right_station(district):
         assert found[:2] == (station, element)
         assert abs(found[2] - (START + timedelta(day))) <= timedelta(14)
         assert found[3] == pytest.approx(size, abs=0.25)
+    assert_same_rows(shifts, expected(folder, "station_level_shifts"))
 
 
 def test_adjusting_restores_a_level_series_and_leaves_sound_ones_alone(district):
@@ -129,19 +128,11 @@ def test_adjusting_restores_a_level_series_and_leaves_sound_ones_alone(district)
     assert (sound.adjusted_tmax == sound.tmax).all() and (sound.adjusted_tmin == sound.tmin).all()
 
 
-def test_homogenising_keeps_every_day_and_applies_just_the_listed_shifts(spark, data_dir):
-    shifts = tuples(station_level_shifts(spark, data_dir))
-
-    def adjusted(station, element, day, value):
-        later = (s[3] for s in shifts if s[:2] == (station, element) and s[2] > day)
-        return value + sum(later)
+def test_a_neighbour_that_opens_in_the_week_of_a_step_cannot_confirm_it(spark):
+    opening = 1 + 7 * 30
+    rows = readings("stepped", [100] * opening + [150] * 200, start=START)
+    rows += readings("steady", [100] * (opening + 200), start=START)
+    rows += readings("new", [100] * 200, start=START + timedelta(opening))
+    register = [(name, None, None, 50.0, 8.0) for name in ("stepped", "steady", "new")]
 
-    series = homogenise_station_series(spark, data_dir)
-
-    assert_same_rows(
-        series.select("station_id", "obs_date", "adjusted_tmax", "adjusted_tmin"),
-        [
-            (name, day, adjusted(name, "TMAX", day, high), adjusted(name, "TMIN", day, low))
-            for name, day, high, low, *_ in tuples(expected(data_dir, "station_days"))
-        ],
-    )
+    assert detect_level_shifts(days_from(spark, rows), table(spark, register, STATIONS)).isEmpty()

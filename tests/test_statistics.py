@@ -17,7 +17,7 @@ from stationlake.plans.climate.distributions import histogram_of_highs, tmax_sam
 from stationlake.plans.dependency.report import VARIABLES
 from stationlake.plans.preparation.station_days import station_days
 from stationlake.sources.scratch import materialise
-from tests.awkward_tables import NAN
+from tests.awkward_tables import INT_MAX, NAN
 from tests.support import assert_same_rows, days_from, expected, readings, table, tuples
 
 
@@ -97,6 +97,12 @@ def test_a_high_exactly_on_an_edge_opens_the_next_bin(spark):
     assert [row[3] for row in tuples(bins)] == [1] * 29 + [2]
 
 
+def test_the_edge_midway_between_two_stand_ins_is_exact(spark):
+    bins = histogram_of_highs(days_from(spark, readings("A", [INT_MAX, -INT_MAX - 1, [0, -1]])))
+
+    assert tuples(bins.where("bin = 16").select("lower_edge", "station_days")) == [(-0.05, 1)]
+
+
 def test_equal_highs_all_fall_in_the_first_bin(spark):
     bins = histogram_of_highs(days_from(spark, readings("A", [7, [6, 8]])))
 
