@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.catalog import named_queries
+from stationlake.plans.climate.station_report import write_station_report
 from stationlake.plans.dependency.report import write_dependency_report
 from stationlake.plans.models.rainfall import write_rainfall_report
 from stationlake.plans.quality.homogenisation import homogenise
@@ -36,6 +37,7 @@ BATCH_JOBS = {
     "merge-feed": archive.merge_feed,
     "refresh-days": archive.refresh_days,
     "dependency-report": write_dependency_report,
+    "station-report": write_station_report,
     "rainfall-report": write_rainfall_report,
     "homogenise": homogenise,
 }

@@ -15,12 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.operators.filters import drop_missing
-from stationlake.operators.least_squares import (
-    REDUNDANT_SHARE,
-    LinearModel,
-    means_and_covariance,
-    moments,
-)
+from stationlake.operators.least_squares import LinearModel
+from stationlake.operators.normal_equations import REDUNDANT_SHARE, means_and_covariance, moments
 
 log = logging.getLogger(__name__)
 

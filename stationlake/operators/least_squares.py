@@ -1,38 +1,22 @@
-"""Ordinary least squares with an intercept, for one model or for millions of them.
-
-A fit needs only the means and the centred second moments of its columns. These combine on the
-map side, so one pass serves any number of groups, however skewed. The normal equations are
-then solved by column expressions, each group in its own row.
-"""
+"""Ordinary least squares with an intercept, for one model or for millions of them."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
-from itertools import combinations, combinations_with_replacement
+from itertools import combinations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.functions.generators import stack_rows
-from stationlake.functions.statistics import scatter
-from stationlake.operators.filters import drop_missing
+from stationlake.operators.normal_equations import moments, solve
 from stationlake.sources.publish import write_if_absent
 from stationlake.sources.tables import literal_table
 
-# A predictor is redundant if the ones before it leave less than this share of its variance.
-REDUNDANT_SHARE = 1e-12
-
 # Below this share, squaring has cost so many digits that a second pass is worth its time.
 _SHAKY_SHARE = 1e-6
 
-# A spread below this share of a column's summed squares lies in the last bits of its values.
-_LAST_BITS_SHARE = 1e-26
-
-# A residual below this share of the label's variance is floating-point noise.
-_NOISE_SHARE = 1e-14
-
 _MODEL_SCHEMA = (
     "features array<string>, coefficients array<double>, intercept double, unique boolean"
 )
@@ -69,7 +53,7 @@ def fit_linear(table: DataFrame, features: Sequence[str], label: str) -> LinearM
     is then repeated on what the first pass left of each predictor, which tells the two apart.
     """
     size = len(features)
-    fit = _solve(moments(table, [*features, label]), size).first()
+    fit = solve(moments(table, [*features, label]), size).first()
     if fit.rows == 0:
         return None
     if all(fit[f"pivot_{i}"] > _SHAKY_SHARE * fit[f"initial_{i}"] for i in range(size)):
@@ -84,7 +68,7 @@ def fit_linear(table: DataFrame, features: Sequence[str], label: str) -> LinearM
         for i, weights in enumerate(unmixing.T.tolist())
     }
     floors = [F.lit(fit[f"floor_{i}"]) for i in range(size)]
-    fit = _solve(moments(table.withColumns(rests), [*rests, label]), size, floors).first()
+    fit = solve(moments(table.withColumns(rests), [*rests, label]), size, floors).first()
     coefficients = (unmixing @ fit.coefficients).tolist()
     return LinearModel(list(features), coefficients, fit.intercept, fit.rank == size)
 
@@ -118,7 +102,7 @@ def fit_groups(
     redundant predictors get the coefficient 0.
     """
     size = len(features)
-    solved = _solve(moments(table, [*features, label], by, **measures), size)
+    solved = solve(moments(table, [*features, label], by, **measures), size)
     return solved.select(
         *by,
         "rows",
@@ -129,150 +113,3 @@ def fit_groups(
         "total_squares",
         *measures,
     )
-
-
-def moments(
-    table: DataFrame, columns: Sequence[str], by: Sequence[str] = (), **measures: Column
-) -> DataFrame:
-    """``rows``, ``mean_<i>`` and ``scatter_<i>_<j>`` (i <= j) of each group's complete rows."""
-    values = [F.col(name).cast("double") for name in columns]
-    return (
-        drop_missing(table, columns)
-        .groupBy(*by)
-        .agg(
-            F.count("*").alias("rows"),
-            *(F.avg(value).alias(f"mean_{i}") for i, value in enumerate(values)),
-            *(scatter(values[i], values[j]).alias(_cell(i, j)) for i, j in _pairs(len(values))),
-            *(measure.alias(name) for name, measure in measures.items()),
-        )
-    )
-
-
-def means_and_covariance(summary: Row, columns: int) -> tuple[np.ndarray, np.ndarray]:
-    """A row of :func:`moments` as a vector and a matrix."""
-    covariance = np.zeros((columns, columns))
-    for i, j in _pairs(columns):
-        covariance[i, j] = covariance[j, i] = summary[_cell(i, j)] / summary.rows
-    return np.array([summary[f"mean_{i}"] for i in range(columns)]), covariance
-
-
-def cross_validate(table: DataFrame, labels: Mapping[str, str], label: str, fold: str) -> DataFrame:
-    """The held-out error of every non-empty subset of the labelled features, fold by fold.
-
-    Returns ``predictors``, the fold, ``test_rows`` and ``rmse``, which is null unless the other
-    folds give a unique fit. Fits and errors all follow from the folds' moments, so the table is
-    read once. The folds must be few, such as calendar years.
-    """
-    columns, size = [*labels, label], len(labels)
-    limits = {f"low_{i}": F.min(name) for i, name in enumerate(labels)}
-    limits |= {f"high_{i}": F.max(name) for i, name in enumerate(labels)}
-    folds = moments(table.where(F.col(fold).isNotNull()), columns, [fold], **limits)
-
-    names = list(labels.values())
-    subsets = [chosen for n in range(1, size + 1) for chosen in combinations(range(size), n)]
-    trials = folds.select(
-        "*",
-        F.struct("*").alias("test"),
-        stack_rows(
-            {"predictors": "+".join(names[i] for i in chosen), "chosen": list(chosen)}
-            for chosen in subsets
-        ),
-    )
-    solved = _solve(_training_moments(trials, fold, size), size)
-
-    # A residual is a weighted sum of the columns, so its mean and spread follow from theirs.
-    test = F.col("test")
-    weights = [*(-F.col("coefficients")[i] for i in range(size)), F.lit(1.0)]
-    bias = sum(w * test[f"mean_{i}"] for i, w in enumerate(weights)) - F.col("intercept")
-    spread = sum(
-        weights[i] * weights[j] * test[_cell(i, j)] * (1 if i == j else 2)
-        for i, j in _pairs(size + 1)
-    )
-    error = F.sqrt(F.greatest(spread, F.lit(0.0)) / test["rows"] + bias * bias)
-    return solved.select(
-        "predictors",
-        fold,
-        test["rows"].alias("test_rows"),
-        F.when(F.col("rank") == F.size("chosen"), error).alias("rmse"),
-    )
-
-
-def _training_moments(trials: DataFrame, fold: str, size: int) -> DataFrame:
-    """Replace each fold's moments by those of the other folds taken together.
-
-    A predictor that the trial leaves out, or that is constant there, is given no spread.
-    """
-    trial = Window.partitionBy("predictors").orderBy(fold)
-    earlier = trial.rowsBetween(Window.unboundedPreceding, -1)
-    later = trial.rowsBetween(1, Window.unboundedFollowing)
-
-    def others(value: Column) -> Column:
-        return F.zeroifnull(F.sum(value).over(earlier)) + F.zeroifnull(F.sum(value).over(later))
-
-    # Measuring the means from one fold's keeps the products small.
-    origins = {f"origin_{i}": F.first(f"mean_{i}").over(trial) for i in range(size + 1)}
-    shifts = [F.col(f"mean_{i}") - F.col(f"origin_{i}") for i in range(size + 1)]
-    rows = F.col("rows")
-    drifts = [F.try_divide(others(rows * shift), others(rows)) for shift in shifts]
-
-    pooled = {f"mean_{i}": F.col(f"origin_{i}") + drift for i, drift in enumerate(drifts)}
-    for i, j in _pairs(size + 1):
-        about_origin = others(F.col(_cell(i, j)) + rows * shifts[i] * shifts[j])
-        pooled[_cell(i, j)] = about_origin - others(rows) * drifts[i] * drifts[j]
-    for i in range(size):
-        low = F.least(*(F.min(f"low_{i}").over(side) for side in (earlier, later)))
-        high = F.greatest(*(F.max(f"high_{i}").over(side) for side in (earlier, later)))
-        used = F.array_contains("chosen", i) & (low < high)
-        pooled[_cell(i, i)] = F.when(used, pooled[_cell(i, i)]).otherwise(0.0)
-    return trials.withColumns(origins).withColumns(pooled)
-
-
-def _solve(table: DataFrame, size: int, floors: Sequence[Column] = ()) -> DataFrame:
-    """Solve each row's normal equations by elimination; column ``size`` is the label.
-
-    A predictor is skipped if the spread left to it is redundant or below its noise floor.
-    """
-    floors = floors or [
-        _LAST_BITS_SHARE * (F.abs(_cell(i, i)) + F.col("rows") * F.pow(f"mean_{i}", 2))
-        for i in range(size)
-    ]
-    table = table.withColumns(
-        {f"initial_{i}": F.col(_cell(i, i)) for i in range(size + 1)}
-        | {f"floor_{i}": floor for i, floor in enumerate(floors)}
-    )
-    for step in range(size):
-        left = F.col(_cell(step, step))
-        needed = F.greatest(f"floor_{step}", REDUNDANT_SHARE * F.col(f"initial_{step}"))
-        pivot = F.when(left > needed, left)
-        slopes = {j: F.zeroifnull(F.col(_cell(step, j)) / pivot) for j in range(step + 1, size + 1)}
-        remainder = {
-            _cell(i, j): F.col(_cell(i, j)) - F.col(_cell(step, i)) * slopes[j]
-            for i, j in combinations_with_replacement(slopes, 2)
-        }
-        kept = {f"slope_{step}_{j}": slope for j, slope in slopes.items()}
-        table = table.withColumns({**remainder, **kept, f"pivot_{step}": F.zeroifnull(pivot)})
-
-    weights = [F.col(f"weight_{i}") for i in range(size)]
-    for step in reversed(range(size)):
-        explained = sum(F.col(f"slope_{step}_{j}") * weights[j] for j in range(step + 1, size))
-        table = table.withColumn(f"weight_{step}", F.col(f"slope_{step}_{size}") - explained)
-
-    residual, total = F.col(_cell(size, size)), F.col(f"initial_{size}")
-    at_the_means = sum(weight * F.col(f"mean_{i}") for i, weight in enumerate(weights))
-    return table.withColumns(
-        {
-            "coefficients": F.array(*weights),
-            "intercept": F.col(f"mean_{size}") - at_the_means,
-            "rank": sum((F.col(f"pivot_{i}") > 0).cast("int") for i in range(size)),
-            "residual_squares": F.when(residual > _NOISE_SHARE * total, residual).otherwise(0.0),
-            "total_squares": total,
-        }
-    )
-
-
-def _pairs(columns: int) -> list[tuple[int, int]]:
-    return list(combinations_with_replacement(range(columns), 2))
-
-
-def _cell(i: int, j: int) -> str:
-    return f"scatter_{i}_{j}"

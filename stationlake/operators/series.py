@@ -4,7 +4,8 @@ However many readings a station sends, its series has one row per calendar day.
 every window here, so a busy station is no larger than any other.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -13,6 +14,27 @@ DATE = "obs_date"
 STATION = ("station_id",)
 
 
+def by_station(series: DataFrame) -> DataFrame:
+    """Bring each station's days together, in one shuffle that serves all later per-station steps.
+
+    Aggregating first would gain nothing: in a large table a station's days lie in as many
+    partitions, and partial aggregates are wider than the rows. Spark skips the shuffle if the
+    days are together already.
+    """
+    return series.repartition(*STATION)
+
+
+@contextmanager
+def kept_by_station(series: DataFrame) -> Iterator[DataFrame]:
+    """Cache the days by station and date, so that analyses inside the block need no shuffle."""
+    kept = by_station(series).sortWithinPartitions(*STATION, DATE).persist()
+    try:
+        kept.count()
+        yield kept
+    finally:
+        kept.unpersist()
+
+
 def by_date(by: Sequence[str] = STATION) -> WindowSpec:
     """Each series in date order."""
     return Window.partitionBy(*by).orderBy(DATE)

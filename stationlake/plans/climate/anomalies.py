@@ -8,6 +8,7 @@ from stationlake.functions.geo import cell_edge, latitude_band, wrap_longitude
 from stationlake.functions.measures import pair_mean
 from stationlake.operators.filters import located
 from stationlake.operators.fixed_effects import period_levels
+from stationlake.operators.series import by_station
 from stationlake.plans.preparation.station_days import DAY_KEY, station_days
 from stationlake.sources.tables import read_table
 
@@ -30,7 +31,7 @@ def daily_anomalies(days: DataFrame) -> DataFrame:
 def station_month_temperatures(days: DataFrame) -> DataFrame:
     """The mean of (high + low) / 2 per station, year and month, partitioned by station."""
     return (
-        days.repartition("station_id")
+        by_station(days)
         .groupBy("station_id", F.year("obs_date").alias("year"), "month")
         .agg(F.avg(pair_mean(F.col("tmax"), F.col("tmin"))).alias("temperature"))
     )

@@ -7,7 +7,7 @@ from stationlake.catalog import named_query
 from stationlake.functions.geo import latitude_band
 from stationlake.operators.clustering import cluster_points
 from stationlake.operators.filters import drop_missing
-from stationlake.operators.series import days_between, with_day_number
+from stationlake.operators.series import by_station, days_between, with_day_number
 from stationlake.plans.preparation.station_days import DAY_KEY, TEMPERATURES, station_days
 from stationlake.sources.tables import read_table
 
@@ -43,7 +43,7 @@ def summarise_station_months(days: DataFrame) -> DataFrame:
     """Means and extremes per station, year and month, and the change in highs over a year."""
     a_year_before = Window.partitionBy("station_id", "month").orderBy("year").rangeBetween(-1, -1)
     return (
-        days.repartition("station_id", "month")
+        by_station(days)
         .groupBy("station_id", F.year("obs_date").alias("year"), "month")
         .agg(
             *_count_and_means(),
@@ -71,9 +71,8 @@ def cluster_climates(days: DataFrame, clusters: int = 5) -> DataFrame:
         for name in TEMPERATURES
         for month in range(1, 13)
     }
-    # Shuffling the narrow days is cheaper than shuffling 24 partial means for each.
     profiles = (
-        days.repartition("station_id")
+        by_station(days)
         .groupBy("station_id")
         .agg(*(mean.alias(name) for name, mean in profile.items()))
     )

@@ -10,10 +10,10 @@ from stationlake.functions.measures import feature_array
 from stationlake.functions.statistics import rmse
 from stationlake.operators.binned_model import Bins, fit_binned
 from stationlake.operators.convex_fit import fit_huber
+from stationlake.operators.cross_validation import cross_validate
 from stationlake.operators.filters import require
 from stationlake.operators.least_squares import (
     LinearModel,
-    cross_validate,
     fit_groups,
     fit_linear,
     model_coefficients,

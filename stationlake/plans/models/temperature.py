@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stationlake.catalog import named_query
 from stationlake.operators.least_squares import fit_groups, fit_linear, predict
 from stationlake.operators.sampling import split_latest_year
-from stationlake.operators.series import by_date, unbroken
+from stationlake.operators.series import by_date, by_station, unbroken
 from stationlake.plans.preparation.station_days import DAY_KEY, TEMPERATURES, station_days
 from stationlake.sources.scratch import materialise
 
@@ -23,7 +23,7 @@ def fit_yearly_wave(days: DataFrame, min_months: int = 6) -> DataFrame:
     angle = F.col("day_of_year") * (2 * math.pi / DAYS_PER_YEAR)
     wave = {"cosine": F.cos(angle), "sine": F.sin(angle)}
     months = F.bit_count(F.bit_or(F.expr("shiftleft(1, month)")))
-    per_station = days.repartition("station_id").withColumns(wave)
+    per_station = by_station(days).withColumns(wave)
     fits = fit_groups(per_station, list(wave), "tmax", ["station_id"], months=months)
 
     cosine, sine = F.col("coefficients")[0], F.col("coefficients")[1]
@@ -53,7 +53,7 @@ def fit_trends(days: DataFrame) -> DataFrame:
         for name in TEMPERATURES
     )
     return (
-        days.repartition("station_id")
+        by_station(days)
         .groupBy("station_id", "month", F.year("obs_date").alias("year"))
         .agg(F.count("*").alias("days"), *(F.sum(name).alias(name) for name in TEMPERATURES))
         .withColumn("distance", (year * month_days - month_years) / month_days)

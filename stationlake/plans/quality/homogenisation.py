@@ -18,6 +18,7 @@ from stationlake.functions.measures import pair_mean
 from stationlake.functions.statistics import middle_pair
 from stationlake.operators.filters import located
 from stationlake.operators.neighbours import nearest_neighbours, with_neighbour_values
+from stationlake.operators.series import by_station
 from stationlake.plans.preparation.station_days import (
     DAY_KEY,
     TEMPERATURES,
@@ -91,8 +92,7 @@ def detect_level_shifts(
 def _weekly_differences(days: DataFrame, neighbours: DataFrame) -> DataFrame:
     """Each pair's trimmed mean difference per element and week, which a lone spike cannot move."""
     compared = with_neighbour_values(plausible_days(days), neighbours, F.struct(*TEMPERATURES))
-    # A station has one row per day, so this shuffle is even, and it serves every later step.
-    pairs = compared.repartition("station_id").select("*", F.inline_outer("nearby"))
+    pairs = by_station(compared).select("*", F.inline_outer("nearby"))
     differences = pairs.where("neighbour_id IS NOT NULL").select(
         "station_id",
         "neighbour_id",

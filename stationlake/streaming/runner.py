@@ -1,5 +1,6 @@
 """Sources, sinks and triggers shared by the streaming jobs."""
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -22,6 +23,7 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_starting = threading.Lock()
 
 
 def watch_parquet(
@@ -91,7 +93,7 @@ def _start(
 ) -> StreamingQuery:
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     writer = writer.option("checkpointLocation", child(target, "_checkpoint")).trigger(**trigger)
-    with _state_defaults(spark):
+    with _starting, _state_defaults(spark):
         return writer.start()
 
 

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from stationlake.crosscheck import sql_for
 from stationlake.operators.binned_model import Bins, fit_binned
 from stationlake.operators.convex_fit import fit_huber, fit_logistic
-from stationlake.operators.least_squares import LinearModel, cross_validate, fit_linear, predict
+from stationlake.operators.cross_validation import cross_validate
+from stationlake.operators.least_squares import LinearModel, fit_linear, predict
 from stationlake.plans.models import rain_tomorrow, rainfall, temperature
 from stationlake.plans.preparation.daily_records import PREDICTORS, read_clean_records
 from tests.awkward_tables import INT_MAX

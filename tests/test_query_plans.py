@@ -6,6 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from stationlake.catalog import named_queries
+from stationlake.operators.series import kept_by_station
+from stationlake.plans.climate.station_report import STATION_TABLES
+from stationlake.plans.preparation.station_days import read_exact_days
 from stationlake.plans.storage.archive import apply_messages, winning_messages
 from stationlake.sources.scratch import materialise
 from stationlake.sources.tables import read_table
@@ -70,6 +73,14 @@ def test_station_days_push_their_filters_down_and_read_five_columns(spark, awkwa
     assert plan.count("RLIKE") == 1
 
 
+def test_the_station_report_shuffles_once_for_all_its_tables(spark, awkward_dir):
+    with kept_by_station(read_exact_days(spark, awkward_dir)) as days:
+        plans = {name: executed_plan(build(days)) for name, build in STATION_TABLES.items()}
+
+    above_cache = {name: plan[: plan.index("InMemoryTableScan")] for name, plan in plans.items()}
+    assert [name for name, plan in above_cache.items() if "Exchange" in plan] == []
+
+
 def test_top_lists_are_cut_down_before_the_shuffle(spark, awkward_dir):
     plan = executed_plan(QUERIES["extreme_days"](spark, awkward_dir))
 
