@@ -41,14 +41,22 @@ def start_hourly_quality(
         "withdrawals": F.col("withdrawn"),
         "malformed": keyless | parse_date(F.col("date_int")).isNull(),
     }
-    counts = (
-        feed.withColumns({"hour_start": floor_time(F.col("sent_at"), timedelta(hours=1)), **faults})
-        .select("message_id", "sent_at", "hour_start", "s_flag", *faults)
-        .transform(drop_repeats, horizon)
-        .groupBy("hour_start", "s_flag")
-        .agg(F.count("*").alias("messages"), *(F.count_if(name).alias(name) for name in faults))
-    )
-    return for_each_batch(counts, hourly_counts(feed.sparkSession, target).apply, target, interval)
+    table = hourly_counts(feed.sparkSession, target)
+
+    def update(messages: DataFrame, number: int) -> None:
+        hour = floor_time(F.col("sent_at"), timedelta(hours=1)).alias("hour_start")
+        added = messages.groupBy(hour, "s_flag").agg(
+            F.count("*").alias("messages"), *(F.count_if(name).alias(name) for name in faults)
+        )
+        totals = (
+            added.unionByName(table.lookup(added, ["hour_start"], before=number))
+            .groupBy(*table.key)
+            .agg(*(F.sum(name).alias(name) for name in ("messages", *faults)))
+        )
+        table.apply(totals, number)
+
+    messages = feed.withColumns(faults).select("message_id", "sent_at", "s_flag", *faults)
+    return for_each_batch(drop_repeats(messages, horizon), update, target, interval)
 
 
 def reporting_sessions(spark: SparkSession, target: str) -> KeyedTable:
@@ -140,13 +148,14 @@ def start_late_messages(
 
     def update(messages: DataFrame, number: int) -> None:
         unseen = F.col("last_id").isNull() | (F.col("message_id") > F.col("last_id"))
-        new = messages.join(progress.read(before=number), "station_id", "left").where(unseen)
-        late = (
-            max_before(new.distinct(), ["station_id"], "message_id", "sent_at", "newest_seen")
-            .withColumn("newest_seen", F.greatest("newest_seen", "last_sent"))
-            .where(F.col("sent_at") + duration(tolerance) < F.col("newest_seen"))
+        new = (
+            messages.distinct()
+            .join(progress.read(before=number), "station_id", "left")
+            .where(unseen)
+            .transform(max_before, ["station_id"], "message_id", "sent_at", "earlier_in_batch")
+            .withColumn("newest_seen", F.greatest("earlier_in_batch", "last_sent"))
         )
-        log.append(late, number)
+        log.append(new.where(F.col("sent_at") + duration(tolerance) < F.col("newest_seen")), number)
         reached = new.groupBy("station_id").agg(
             F.max("message_id").alias("last_id"),
             F.max(F.greatest("sent_at", "last_sent")).alias("last_sent"),

@@ -9,6 +9,7 @@ it stays in the state so that an older message cannot take its place.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationlake.functions.statistics import varies
 from stationlake.functions.times import epoch_microseconds
 from stationlake.operators.filters import TEMPERATURE_ELEMENTS, element_filter, require
 from stationlake.plans.preparation.station_days import DAY_KEY, with_real_date
@@ -16,18 +17,26 @@ from stationlake.sources.versioned import DELETED
 
 
 def drop_repeats(feed: DataFrame, horizon: str | None = None) -> DataFrame:
-    """Let each message through once, for jobs that count messages.
+    """Let each message through once, in update mode, for jobs that count messages.
 
-    By default every id is remembered, which is exact however late a message is. A ``horizon``
+    ``dropDuplicates`` would send every copy of a message to one task, so that a sender stuck in
+    a loop stalls the stream. An aggregation folds the copies before the shuffle. The clock
+    stands still within a micro-batch, also a replayed one, so a message is new as long as its
+    first and last sighting coincide.
+
+    By default every message is remembered, which is exact however late one is. A ``horizon``
     such as ``"7 days"`` bounds that state, and drops what comes further behind than that.
     """
-    if horizon is None:
-        return feed.dropDuplicates(["message_id"])
+    messages = feed
+    if horizon is not None:
+        instant = F.timestamp_micros(epoch_microseconds(F.col("sent_at")))
+        messages = feed.withColumn("sent_instant", instant).withWatermark("sent_instant", horizon)
     return (
-        feed.withColumn("sent_instant", F.timestamp_micros(epoch_microseconds(F.col("sent_at"))))
-        .withWatermark("sent_instant", horizon)
-        .dropDuplicates(["message_id", "sent_instant"])
-        .drop("sent_instant")
+        messages.withColumn("seen_at", F.current_timestamp())
+        .groupBy(*messages.columns)
+        .agg(varies(F.col("seen_at")).alias("seen_before"))
+        .where(~F.col("seen_before"))
+        .select(*feed.columns)
     )
 
 

@@ -60,6 +60,7 @@ def start_record_alerts(
         alerts = (
             readings.join(records, _RECORD)
             .where(_by_element(temperature > record, temperature < record))
+            .drop("month")
             .distinct()
         )
         repeats = log.lookup(alerts, ["message_id"], before=number)

@@ -172,8 +172,7 @@ def test_a_horizon_bounds_the_remembered_ids_and_still_counts_repeats_once(spark
     query.awaitTermination()
 
     assert tuples(job.result().select("messages")) == [(1,)] * 3
-    [ids] = [state for state in query.lastProgress.stateOperators if state.operatorName == "dedupe"]
-    assert ids.numRowsTotal == 2
+    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [2]
 
 
 def test_csv_files_are_archived_once_despite_restarts_and_a_crash(spark, tmp_path, awkward_dir):
