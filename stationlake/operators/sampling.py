@@ -14,6 +14,9 @@ SAMPLE_FRACTION = 0.1
 SAMPLE_CAP = 5000
 TRAIN_SHARE = 0.8
 
+# The part of monotonically_increasing_id that counts the rows of a partition.
+_ROW_NUMBER_BITS = 2**33 - 1
+
 
 def sample_rows(
     table: DataFrame,
@@ -31,7 +34,11 @@ def sample_rows(
         raise ValueError(f"The fraction must lie between 0 and 1, not {fraction}")
     digest = key_digest(keys, secrets.randbits(63) if seed is None else seed)
     drawn = table.withColumn("digest", digest).where(uniform(F.col("digest")) < fraction)
-    return limit_rows(drawn, cap, ["digest"]).drop("digest")
+    # Each of very many tasks would hand its best draws to a single one. Pooling them in a few
+    # tasks first keeps that last step small.
+    place_in_task = F.monotonically_increasing_id().bitwiseAND(_ROW_NUMBER_BITS)
+    finalists = drawn.sortWithinPartitions("digest").where(place_in_task < cap)
+    return limit_rows(finalists.repartition("digest"), cap, ["digest"]).drop("digest")
 
 
 def split_rows(

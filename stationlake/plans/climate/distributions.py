@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stationlake.catalog import named_query
 from stationlake.functions.generators import stack_rows
+from stationlake.operators.ordering import sum_before
 from stationlake.operators.profile import histogram
 from stationlake.operators.sampling import sample_rows
 from stationlake.plans.preparation.station_days import (
@@ -18,9 +19,6 @@ from stationlake.plans.preparation.station_days import (
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
-# A percentile's rank is off by at most one part in this many.
-_RANK_ACCURACY = 5000
-
 
 def histogram_of_highs(exact_days: DataFrame, bins: int = 30) -> DataFrame:
     """Station-days per bin of the daily high."""
@@ -40,24 +38,24 @@ def density_grid(days: DataFrame) -> DataFrame:
 
 
 def monthly_percentiles(days: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
-    """Approximate percentiles of the highs and of the lows in each calendar month."""
-    shares = [percentile / 100 for percentile in percentiles]
-    months = days.groupBy("month").agg(
-        F.count("*").alias("days"),
-        *(F.percentile_approx(name, shares, _RANK_ACCURACY).alias(name) for name in TEMPERATURES),
-    )
-    return months.select(
-        "month",
-        stack_rows(
-            {
-                "element": name.upper(),
-                "percentile": percentile,
-                "station_days": F.col("days"),
-                "temperature": F.col(name)[index],
-            }
-            for name in TEMPERATURES
-            for index, percentile in enumerate(percentiles)
-        ),
+    """Percentiles (1 to 100) of the highs and of the lows in each calendar month.
+
+    Temperatures repeat a great deal, so their counts are a smaller summary than a quantile
+    sketch, lose nothing, and are merged by all tasks where sketches would meet in twelve.
+    """
+    series = ["month", "element"]
+    per_element = ({"element": name.upper(), "temperature": F.col(name)} for name in TEMPERATURES)
+    counts = days.select("month", stack_rows(per_element)).groupBy(*series, "temperature").count()
+    placed = sum_before(counts, series, "temperature", "count", "below")
+    totals = placed.groupBy(*series).agg(F.sum("count").alias("station_days"))
+
+    rank, below = F.col("percentile") * F.col("station_days"), F.col("below")
+    # There are at most 24 totals.
+    return (
+        placed.join(F.broadcast(totals), series)
+        .withColumn("percentile", F.explode(F.lit(list(percentiles))))
+        .where((100 * below < rank) & (rank <= 100 * (below + F.col("count"))))
+        .select(*series, "percentile", "station_days", "temperature")
     )
 
 
@@ -87,5 +85,5 @@ def temperature_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @named_query
 def approx_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate percentiles of daily highs and lows for each calendar month."""
+    """Percentiles of daily highs and lows for each calendar month, to the nearest rank."""
     return monthly_percentiles(station_days(spark, data_dir))

@@ -23,7 +23,6 @@ SHUFFLE_BUDGETS = {
     "station_days": 1,
     "pivot_raw_dates": 1,
     "core_elements_wide": 1,
-    "scatter_sample": 1,
     "pearson_matrix": 2,
     "element_pair_correlation": 2,
     "observation_cleaning_funnel": 2,
@@ -81,6 +80,14 @@ def test_the_station_report_shuffles_once_for_all_its_tables(spark, awkward_dir)
     assert [name for name, plan in above_cache.items() if "Exchange" in plan] == []
 
 
+def test_a_sample_shuffles_only_its_finalists_again(spark, awkward_dir):
+    plan = executed_plan(QUERIES["scatter_sample"](spark, awkward_dir))
+
+    steps = re.findall(r"TakeOrdered|\bExchange|monotonically_increasing_id|\bSort|FileScan", plan)
+    pooling = ["TakeOrdered", "Exchange", "monotonically_increasing_id", "Sort"]
+    assert steps == [*pooling, "Exchange", "FileScan"]
+
+
 def test_top_lists_are_cut_down_before_the_shuffle(spark, awkward_dir):
     plan = executed_plan(QUERIES["extreme_days"](spark, awkward_dir))
 

@@ -1,5 +1,6 @@
 """Ranks, correlations, histograms and samples, against MLlib, NumPy and pandas."""
 
+import hashlib
 import math
 import random
 
@@ -118,7 +119,8 @@ def test_a_capped_sample_is_even_and_independent_of_layout(spark):
 
     sample = tuples(sample_rows(ids, ["id"]))
 
-    assert len(set(sample)) == 5000
+    by_digest = sorted(range(200_000), key=lambda n: hashlib.md5(b"42:%d" % n).digest())
+    assert sample == [(n,) for n in sorted(by_digest[:5000])]
     assert sample == tuples(sample_rows(ids.repartition(13), ["id"]))
     assert sample != tuples(sample_rows(ids, ["id"], seed=43))
     tenths = np.bincount(np.ravel(sample) // 20_000)
