@@ -107,6 +107,8 @@ def _parser() -> argparse.ArgumentParser:
         for path in ("source", *required):
             command.add_argument(path)
         command.add_argument("--interval", help='keep running, with a batch every, say, "1 minute"')
+        if "horizon" in _parameters(start):
+            command.add_argument("--horizon", help='drop messages later than, say, "7 days"')
     return parser
 
 
