@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,10 +15,13 @@ Result = TypeVar("Result")
 def run_together(
     spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item]
 ) -> list[Result]:
-    """Call ``job`` on each of a few items at once, in the caller's job group and scheduler pool.
+    """Call ``job`` on each of a few items at once, in the caller's job group and scratch scope.
 
     A failure is raised only after every call has ended.
     """
     with ThreadPoolExecutor(len(items)) as pool:
-        calls = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        calls = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        ]
     return [call.result() for call in calls]

@@ -46,15 +46,11 @@ def period_levels(panel: DataFrame, unit: str, period: str, value: str) -> DataF
         )
     )
     summary = periods.orderBy("period").take(MAX_PERIODS + 1)
-    if len(summary) > MAX_PERIODS:
-        raise ValueError(f"The panel has more than {MAX_PERIODS} periods")
+    slot = _slot_lookup([row.period for row in summary])
 
     def vector(name: str) -> np.ndarray:
         return np.array([row[name] for row in summary], dtype=float)
 
-    def slot(number: Column) -> Column:
-        return F.array_position(_array_literal(vector("period")), number).cast("int") - 1
-
     patterns = materialise(
         units.groupBy(F.col("entries.period").alias("periods"))
         .agg(F.count("*").alias("units"))
@@ -70,6 +66,15 @@ def period_levels(panel: DataFrame, unit: str, period: str, value: str) -> DataF
     return periods.select(F.col("period").alias(period), "units", "raw_mean", level.alias("level"))
 
 
+def _slot_lookup(ascending: list[int]) -> Callable[[Column], Column]:
+    """A function from a period to its position among the periods that have data."""
+    first, last = min(ascending, default=0), max(ascending, default=0)
+    if last - first >= MAX_PERIODS:
+        raise ValueError(f"The panel spans more than {MAX_PERIODS} periods")
+    positions = _array_literal(np.searchsorted(ascending, range(first, last + 1)))
+    return lambda period: positions[period - first].cast("int")
+
+
 def _solve_levels(
     patterns: DataFrame, sets: np.ndarray, counts: np.ndarray, excess: np.ndarray
 ) -> np.ndarray:

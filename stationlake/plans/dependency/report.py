@@ -52,11 +52,11 @@ def write_dependency_report(spark: SparkSession, archive: str, output: str) -> D
     with scratch_scope():
         days = materialise(build_station_days(scan_parquet(spark, archive), exact=True))
         charts = {
-            "pearson": correlation.pearson_matrix(days, VARIABLES),
-            "spearman": correlation.spearman_matrix(days, VARIABLES),
-            "scatter_sample": sample_lows_and_highs(days),
-            "tmax_histogram": histogram_of_highs(days),
-            "monthly_means": seasonal_means(days),
+            "pearson": lambda: correlation.pearson_matrix(days, VARIABLES),
+            "spearman": lambda: correlation.spearman_matrix(days, VARIABLES),
+            "scatter_sample": lambda: sample_lows_and_highs(days),
+            "tmax_histogram": lambda: histogram_of_highs(days),
+            "monthly_means": lambda: seasonal_means(days),
         }
         stored = publish_all(spark, charts, output)
         findings = dependency_findings(stored["pearson"], stored["spearman"], days.count())

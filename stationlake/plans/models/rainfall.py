@@ -80,10 +80,10 @@ def write_rainfall_report(spark: SparkSession, daily: str, output: str) -> DataF
     if model:
         model.save(spark, child(output, "model"))
     reports = {
-        "cleaning_counts": count_cleaning_losses(raw),
-        "statistics": describe_columns(records, MEASURE_LABELS),
-        "coefficients": model_coefficients(spark, model, PREDICTOR_LABELS),
-        "holdout": summarise_holdout(scored),
+        "cleaning_counts": lambda: count_cleaning_losses(raw),
+        "statistics": lambda: describe_columns(records, MEASURE_LABELS),
+        "coefficients": lambda: model_coefficients(spark, model, PREDICTOR_LABELS),
+        "holdout": lambda: summarise_holdout(scored),
     }
     stored = publish_all(spark, reports, output)
     error = stored["holdout"].first().rmse

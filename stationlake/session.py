@@ -11,7 +11,7 @@ SETTINGS = {
     # Readings compress to a few bytes each, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
     # Sketches and collected lists are all small here. Keep many in memory before sorting instead.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384",
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # A job with many small steps would otherwise compile them all again for each micro-batch.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the call site of every column expression dominates the planning of wide queries.

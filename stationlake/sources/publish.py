@@ -6,7 +6,7 @@ Structured Streaming's checkpoints, the file system must rename atomically.
 
 import logging
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,9 +64,9 @@ def publish(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Da
 
 
 def publish_all(
-    spark: SparkSession, tables: Mapping[str, DataFrame], folder: str
+    spark: SparkSession, builders: Mapping[str, Callable[[], DataFrame]], folder: str
 ) -> dict[str, DataFrame]:
-    """Publish several tables at once, each under its name in the folder."""
-    names = list(tables)
-    stored = run_together(spark, lambda name: publish(tables[name], child(folder, name)), names)
+    """Build and publish several tables at once, each under its name in the folder."""
+    names = list(builders)
+    stored = run_together(spark, lambda name: publish(builders[name](), child(folder, name)), names)
     return dict(zip(names, stored))

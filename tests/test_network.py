@@ -75,6 +75,13 @@ def test_a_full_panel_needs_no_adjustment(spark):
     assert [row.level - row.raw_mean for row in levels] == pytest.approx([0] * 4, abs=1e-9)
 
 
+def test_a_panel_with_too_many_periods_is_refused(spark):
+    panel = table(spark, [("a", 0, 1.0), ("a", 10**6, 2.0)], PANEL)
+
+    with pytest.raises(ValueError, match="spans more than"):
+        period_levels(panel, "unit", "period", "value")
+
+
 def test_every_station_is_nearest_to_its_own_climate(spark, data_dir):
     days = expected(data_dir, "station_days").to_pandas()
     complete = days[days.groupby("station_id").month.transform("nunique") == 12]
