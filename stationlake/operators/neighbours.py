@@ -11,7 +11,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationlake.functions.generators import stack_rows
+from stationlake.functions.generators import once, stack_rows
 from stationlake.functions.geo import cartesian_km, great_circle_km, wrap_longitude
 from stationlake.operators.filters import located
 from stationlake.operators.ordering import top_per_group
@@ -85,7 +85,7 @@ def with_neighbour_values(days: DataFrame, neighbours: DataFrame, value: Column)
     return (
         packed.join(gathered, block)
         .select("station_id", "others", F.explode("series").alias("obs_date", "own"))
-        .select("station_id", "obs_date", "own", nearby.alias("nearby"))
+        .select("station_id", "obs_date", "own", once(nearby).alias("nearby"))
     )
 
 

@@ -50,7 +50,7 @@ def correlate_neighbours(days: DataFrame, neighbours: DataFrame) -> DataFrame:
     pair = ["station_id", "neighbour_id"]
     agreement = (
         with_neighbour_values(days, neighbours, F.col("tmax"))
-        .select("station_id", "own", F.inline_outer("nearby"))
+        .select("station_id", "own", F.inline("nearby"))
         .groupBy(*pair)
         .agg(
             F.count("*").alias("shared_days"),

@@ -3,7 +3,8 @@
 Neighbours share their weather, so the difference between two of them is flat unless one has
 shifted. For every week, each pair's mean difference after it is compared with that before it
 by Welch's t-test. One pair cannot say which of its stations moved, so a step is only blamed on
-a station when most of its neighbours, and at least two, see it. The pairwise idea follows
+a station when most of its neighbours, and at least two, see it. The vote is then taken again
+without the neighbours that have more likely shifted themselves. The pairwise idea follows
 Menne and Williams, "Homogenization of temperature series via pairwise comparisons" (2009).
 """
 
@@ -43,13 +44,18 @@ _MIN_VARIANCE = 0.001
 class ShiftCriteria:
     """What counts as a shift.
 
-    ``window_weeks`` on either side are compared, and only the strongest shift within that
-    distance is reported. A whole year lets seasonal differences between two sites cancel.
+    Up to ``window_weeks`` on either side are compared, at least ``min_weeks`` of them with data,
+    and only the strongest break within that distance is reported. A whole year lets seasonal
+    differences between two sites cancel.
+
+    Searching every week calls for much evidence, to which highs and lows both contribute. Once
+    a break is dated, an element needs only ``min_score`` and ``min_degrees`` to have shifted.
     """
 
     window_weeks: int = 52
     min_weeks: int = 12
-    min_score: float = 4.5
+    min_evidence: float = 5.0
+    min_score: float = 2.5
     min_degrees: float = 0.5
 
 
@@ -66,24 +72,10 @@ def detect_level_shifts(
     long_records = days.groupBy("station_id").count().where(F.col("count") >= needed_days)
     eligible = materialise(located(stations).join(long_records, "station_id", "left_semi"))
     steps = _pair_steps(_weekly_differences(days, nearest_neighbours(eligible)), criteria)
-    verdicts = (
-        steps.groupBy("station_id", "element", "week")
-        .agg(
-            pair_mean(*middle_pair(F.sort_array(F.collect_list("step")))).alias("shift"),
-            _majority_score(F.sort_array(F.collect_list("score"))).alias("score"),
-            F.count("*").cast("int").alias("witnesses"),
-        )
-        .where((F.col("witnesses") >= 2) & (F.col("score") >= criteria.min_score))
-    )
-    nearby = (
-        Window.partitionBy("station_id", "element")
-        .orderBy("week")
-        .rangeBetween(-criteria.window_weeks, criteria.window_weeks)
-    )
-    strongest_week = F.max(F.struct("score", "week")).over(nearby)["week"]
+    suspects = materialise(_strongest_weeks(_verdicts(steps, criteria), criteria))
     return (
-        verdicts.withColumn("strongest", strongest_week == F.col("week"))
-        .where(F.col("strongest") & (F.abs("shift") >= criteria.min_degrees))
+        _verdicts(_trustworthy_steps(suspects, criteria), criteria)
+        .where((F.col("score") >= criteria.min_score) & (F.abs("shift") >= criteria.min_degrees))
         .withColumn("shift_date", F.date_from_unix_date((F.col("week") * 7).cast("int")))
         .select("station_id", "element", "shift_date", "shift", "score", "witnesses")
     )
@@ -92,8 +84,8 @@ def detect_level_shifts(
 def _weekly_differences(days: DataFrame, neighbours: DataFrame) -> DataFrame:
     """Each pair's trimmed mean difference per element and week, which a lone spike cannot move."""
     compared = with_neighbour_values(plausible_days(days), neighbours, F.struct(*TEMPERATURES))
-    pairs = by_station(compared).select("*", F.inline_outer("nearby"))
-    differences = pairs.where("neighbour_id IS NOT NULL").select(
+    pairs = by_station(compared).select("*", F.inline("nearby"))
+    differences = pairs.select(
         "station_id",
         "neighbour_id",
         F.floor(F.unix_date("obs_date") / 7).alias("week"),
@@ -140,10 +132,51 @@ def _stretch(start: int, stop: int) -> Column:
     return F.struct(weeks.alias("weeks"), mean.alias("mean"), uncertainty.alias("uncertainty"))
 
 
-def _majority_score(ascending: Column) -> Column:
-    """The strength that more than half of the signed scores reach in the same direction."""
-    lower, upper = middle_pair(ascending)
-    return F.greatest(lower, -upper, F.lit(0.0))
+def _verdicts(steps: DataFrame, criteria: ShiftCriteria) -> DataFrame:
+    """The median ``shift`` per element, in the weeks with enough ``evidence`` from both elements.
+
+    An element's ``score`` is the one that more than half of its witnesses reach in one direction.
+    """
+    lower, upper = middle_pair(F.sort_array("testimony.score"))
+    both_elements = Window.partitionBy("station_id", "week")
+    return (
+        steps.groupBy("station_id", "element", "week")
+        .agg(F.collect_list(F.struct("neighbour_id", "step", "score")).alias("testimony"))
+        .withColumns(
+            {
+                "shift": pair_mean(*middle_pair(F.sort_array("testimony.step"))),
+                "score": F.greatest(lower, -upper, F.lit(0.0)),
+                "witnesses": F.size("testimony"),
+            }
+        )
+        .where(F.col("witnesses") >= 2)
+        .withColumn("evidence", F.sqrt(F.sum(F.pow("score", 2)).over(both_elements)))
+        .where(F.col("evidence") >= criteria.min_evidence)
+    )
+
+
+def _strongest_weeks(verdicts: DataFrame, criteria: ShiftCriteria) -> DataFrame:
+    """A break also shows in the weeks before and after it. Keep the one where it shows most."""
+    reach = criteria.window_weeks
+    nearby = Window.partitionBy("station_id").orderBy("week").rangeBetween(-reach, reach)
+    peaks = verdicts.withColumn("peak", F.max(F.struct("evidence", "week")).over(nearby))
+    return peaks.where(F.col("week") == F.col("peak.week"))
+
+
+def _trustworthy_steps(suspects: DataFrame, criteria: ShiftCriteria) -> DataFrame:
+    """The steps behind each suspicion, but for those of witnesses under stronger suspicion then."""
+    rivals = suspects.select(
+        F.col("station_id").alias("rival_id"),
+        F.col("week").alias("rival_week"),
+        F.col("evidence").alias("rival_evidence"),
+    )
+    discredited = [
+        F.col("neighbour_id") == F.col("rival_id"),
+        F.abs(F.col("week") - F.col("rival_week")) <= criteria.window_weeks,
+        F.col("rival_evidence") > F.col("evidence"),
+    ]
+    steps = suspects.select("station_id", "element", "week", "evidence", F.inline("testimony"))
+    return steps.join(rivals, discredited, "left_anti")
 
 
 def adjust_for_shifts(days: DataFrame, shifts: DataFrame) -> DataFrame:

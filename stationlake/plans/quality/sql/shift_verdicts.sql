@@ -1,0 +1,10 @@
+-- The majority's view of the steps in a table called testimony, in weeks with enough evidence.
+SELECT *, sqrt(sum(score * score) OVER (PARTITION BY station_id, week)) AS evidence
+FROM (
+    SELECT station_id, element, week, median(step) AS shift, count(*)::INT AS witnesses,
+           greatest(quantile_disc(step / error, 0.5), quantile_disc(-step / error, 0.5), 0) AS score
+    FROM testimony
+    GROUP BY station_id, element, week
+    HAVING witnesses >= 2
+)
+QUALIFY evidence >= 5

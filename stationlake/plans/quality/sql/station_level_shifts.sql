@@ -29,16 +29,23 @@ steps AS (
            later AS (pair RANGE BETWEEN CURRENT ROW AND 51 FOLLOWING)
     QUALIFY count(*) OVER earlier >= 12 AND count(*) OVER later >= 12
 ),
-verdicts AS (
-    SELECT station_id, element, week, median(step) AS shift, count(*)::INT AS witnesses,
-           greatest(quantile_disc(step / error, 0.5), quantile_disc(-step / error, 0.5)) AS score
-    FROM steps
-    GROUP BY station_id, element, week
-    HAVING witnesses >= 2 AND score >= 4.5
+suspects AS (WITH testimony AS (FROM steps) SELECT * FROM (${shift_verdicts})),
+breaks AS (
+    SELECT DISTINCT station_id, week, evidence
+    FROM suspects own
+    WHERE NOT EXISTS (
+        FROM suspects rival
+        WHERE rival.station_id = own.station_id AND abs(rival.week - own.week) <= 52
+          AND (rival.evidence, rival.week) > (own.evidence, own.week))
+),
+testimony AS (
+    SELECT steps.*
+    FROM steps JOIN breaks own USING (station_id, week)
+    WHERE NOT EXISTS (
+        FROM breaks rival
+        WHERE rival.station_id = neighbour_id AND abs(rival.week - own.week) <= 52
+          AND rival.evidence > own.evidence)
 )
 SELECT station_id, element, DATE '1970-01-01' + 7 * week AS shift_date, shift, score, witnesses
-FROM verdicts own
-WHERE abs(shift) >= 0.5 AND NOT EXISTS (
-    FROM verdicts rival
-    WHERE rival.station_id = own.station_id AND rival.element = own.element
-      AND abs(rival.week - own.week) <= 52 AND (rival.score, rival.week) > (own.score, own.week))
+FROM (${shift_verdicts})
+WHERE score >= 2.5 AND abs(shift) >= 0.5

@@ -6,7 +6,11 @@ import numpy as np
 import pytest
 
 from stationlake.plans.climate.extremes import find_heat_waves
-from stationlake.plans.quality.homogenisation import detect_level_shifts, homogenise
+from stationlake.plans.quality.homogenisation import (
+    detect_level_shifts,
+    homogenise,
+    station_level_shifts,
+)
 from stationlake.plans.quality.sensors import (
     find_inconsistent_days,
     find_spatial_outliers,
@@ -136,3 +140,21 @@ def test_a_neighbour_that_opens_in_the_week_of_a_step_cannot_confirm_it(spark):
     register = [(name, None, None, 50.0, 8.0) for name in ("stepped", "steady", "new")]
 
     assert detect_level_shifts(days_from(spark, rows), table(spark, register, STATIONS)).isEmpty()
+
+
+def test_a_station_is_not_blamed_when_both_of_its_neighbours_have_shifted(spark, tmp_path):
+    chance, day = np.random.default_rng(13), np.arange(700)
+    latitudes = {"outpost": 51.3, "early": 50.5, "late": 50.5}
+    latitudes |= dict.fromkeys(["sound1", "sound2", "sound3", "sound4", "sound5"], 50.2)
+    rows = []
+    for station in latitudes:
+        moved = day >= {"early": 300, "late": 400}.get(station, len(day))
+        highs = np.rint(chance.normal(150, 10, len(day)) + 20 * moved).astype(int)
+        rows += readings(station, highs.tolist(), start=START)
+    register = [(station, None, None, north, 8.0) for station, north in latitudes.items()]
+    folder = write_tables(tmp_path, observations=rows, stations=register)
+
+    shifts = tuples(station_level_shifts(spark, folder))
+
+    assert [row[:2] for row in shifts] == [("early", "TMAX"), ("late", "TMAX")]
+    assert_same_rows(shifts, expected(folder, "station_level_shifts"))
