@@ -37,6 +37,8 @@ def scan_csv_evenly(
     zipped = F.when(F.col("path").endswith(".gz"), F.col("length"))
     files = spark.read.format("binaryFile").load(path)
     largest, total = files.agg(F.max(zipped), F.sum("length")).first()
+    if total is None:
+        raise FileNotFoundError(f"No files with content at {path}")
     cores = spark.sparkContext.defaultParallelism
     if largest is None or largest <= max(large_bytes, total / cores):
         return scan_csv(spark, path, schema)

@@ -66,6 +66,13 @@ def test_copies_are_lossless_and_made_only_once(spark, tmp_path, delivery, awkwa
         ingest.load_csv(spark, f"{delivery}/absent", parquet)
 
 
+def test_a_delivery_that_has_not_arrived_is_not_archived_as_empty(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        ingest.load_csv(spark, str(tmp_path), str(tmp_path / "archive"))
+
+    assert list(tmp_path.iterdir()) == []
+
+
 @pytest.mark.parametrize(
     "job", [ingest.copy_to_orc, write_dependency_report, write_rainfall_report]
 )
