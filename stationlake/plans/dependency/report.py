@@ -9,8 +9,8 @@ from stationlake.operators import correlation
 from stationlake.plans.climate.distributions import histogram_of_highs, sample_lows_and_highs
 from stationlake.plans.climate.seasons import seasonal_means
 from stationlake.plans.preparation.station_days import build_station_days, station_days
+from stationlake.sources.archives import scan_archive
 from stationlake.sources.folders import child
-from stationlake.sources.formats import scan_parquet
 from stationlake.sources.publish import publish, publish_all
 from stationlake.sources.scratch import materialise, scratch_path, scratch_scope
 from stationlake.sources.tables import table_path
@@ -50,7 +50,7 @@ def write_dependency_report(spark: SparkSession, archive: str, output: str) -> D
     belongs to one report: running again into it only completes what is missing.
     """
     with scratch_scope():
-        days = materialise(build_station_days(scan_parquet(spark, archive), exact=True))
+        days = materialise(build_station_days(scan_archive(spark, archive), exact=True))
         charts = {
             "pearson": lambda: correlation.pearson_matrix(days, VARIABLES),
             "spearman": lambda: correlation.spearman_matrix(days, VARIABLES),

@@ -27,6 +27,7 @@ from stationlake.plans.preparation.station_days import (
     plausible_days,
     station_days,
 )
+from stationlake.sources.archives import scan_archive
 from stationlake.sources.folders import child
 from stationlake.sources.formats import scan_parquet
 from stationlake.sources.publish import publish
@@ -203,7 +204,7 @@ def adjust_for_shifts(days: DataFrame, shifts: DataFrame) -> DataFrame:
 
 def homogenise(spark: SparkSession, archive: str, stations: str, output: str) -> DataFrame:
     """Write the detected ``shifts`` and the adjusted ``series`` under the output folder."""
-    days = build_station_days(scan_parquet(spark, archive))
+    days = build_station_days(scan_archive(spark, archive))
     register = scan_parquet(spark, stations)
     with scratch_scope():
         stored = materialise(days.select(*DAY_KEY, *TEMPERATURES))

@@ -14,28 +14,18 @@ from stationlake.plans.preparation.station_days import (
     with_calendar_fields,
     with_real_date,
 )
+from stationlake.sources.archives import MONTH_COLUMNS, monthly_archive, scan_archive, whole_archive
 from stationlake.sources.formats import scan_parquet
 from stationlake.sources.schemas import OBSERVATIONS, READING_KEY
-from stationlake.sources.scratch import materialise, scratch_path
+from stationlake.sources.scratch import materialise, scratch_path, scratch_scope
 from stationlake.sources.tables import table_path
-from stationlake.sources.versioned import DELETED, KeyedTable, PartitionedTable
+from stationlake.sources.versioned import DELETED, KeyedTable
 
-_MONTH = ["year", "month"]
 _STATION_DAYS_SCHEMA = (
     "station_id string, obs_date date, tmax double, tmin double, month int, day_of_year int"
 )
 
 
-def monthly_archive(spark: SparkSession, path: str) -> PartitionedTable:
-    """The table that :func:`partition_by_month` writes."""
-    return PartitionedTable(spark, path, f"{OBSERVATIONS.toDDL()}, year int, month int", _MONTH)
-
-
-def merged_archive(spark: SparkSession, path: str) -> PartitionedTable:
-    """The table that :func:`merge_feed` writes."""
-    return PartitionedTable(spark, path, OBSERVATIONS)
-
-
 def stored_station_days(spark: SparkSession, path: str) -> KeyedTable:
     """The table that :func:`refresh_days` keeps."""
     return KeyedTable(spark, path, _STATION_DAYS_SCHEMA, DAY_KEY)
@@ -48,9 +38,9 @@ def partition_by_month(spark: SparkSession, source: str, target: str) -> DataFra
     files of even size: it splits a large month over many tasks and leaves a small one whole.
     """
     date = parse_date(F.col("date_int"))
-    dated = scan_parquet(spark, source).withColumns({"year": F.year(date), "month": F.month(date)})
+    dated = scan_archive(spark, source).withColumns({"year": F.year(date), "month": F.month(date)})
     table = monthly_archive(spark, target)
-    table.replace(dated.hint("rebalance", *_MONTH))
+    table.replace(dated.hint("rebalance", *MONTH_COLUMNS))
     return table.read()
 
 
@@ -69,12 +59,13 @@ def apply_messages(archive: DataFrame, winners: DataFrame) -> DataFrame:
 def merge_feed(spark: SparkSession, archive: str, feed: str, target: str) -> DataFrame:
     """Write the archive with a feed applied as a new version of the target table.
 
-    The inputs are left alone. While the winners are few enough to broadcast, the archive is
-    copied without a shuffle.
+    No existing file changes, so the next merge may name the target as its archive. While the
+    winners are few enough to broadcast, the archive is copied without a shuffle.
     """
-    winners = materialise(winning_messages(scan_parquet(spark, feed)))
-    table = merged_archive(spark, target)
-    table.replace(apply_messages(scan_parquet(spark, archive), winners))
+    table = whole_archive(spark, target)
+    with scratch_scope():
+        winners = materialise(winning_messages(scan_parquet(spark, feed)))
+        table.replace(apply_messages(scan_archive(spark, archive), winners))
     return table.read()
 
 
@@ -106,7 +97,7 @@ def refresh_days(spark: SparkSession, archive: str, feed: str, target: str) -> D
     touches are recomputed and written. The feed must hold every message not yet merged into the
     archive; the table then equals a full rebuild, however often a run is stopped or repeated.
     """
-    readings = scan_parquet(spark, archive)
+    readings = scan_archive(spark, archive)
     winners = materialise(winning_messages(element_filter(scan_parquet(spark, feed))))
     table = stored_station_days(spark, target)
     table.apply(build_station_days(readings), number=0)
@@ -132,7 +123,7 @@ def partition_archive_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     source, target = table_path(data_dir, "observations"), scratch_path(spark, "by_month")
     return (
         partition_by_month(spark, source, target)
-        .groupBy(*_MONTH)
+        .groupBy(*MONTH_COLUMNS)
         .agg(
             F.count("*").alias("row_count"),
             F.countDistinct("station_id").alias("station_count"),

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from stationlake.catalog import named_query
 from stationlake.plans.climate.seasons import seasonal_means
 from stationlake.plans.preparation.station_days import build_station_days, pivot_unparsed
+from stationlake.sources.archives import scan_archive
 from stationlake.sources.csv_text import write_lines
 from stationlake.sources.folders import require_input
-from stationlake.sources.formats import scan_by_format, scan_csv_evenly, scan_orc, scan_parquet
+from stationlake.sources.formats import scan_by_format, scan_csv_evenly, scan_orc
 from stationlake.sources.publish import is_finished, publish, write_if_absent
 from stationlake.sources.schemas import OBSERVATIONS
 from stationlake.sources.scratch import scratch_path
@@ -37,8 +38,8 @@ def load_csv(spark: SparkSession, source: str, target: str) -> DataFrame:
 
 
 def copy_to_orc(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Copy a Parquet table to an ORC folder without loss, unless a finished one is there."""
-    write_if_absent(scan_parquet(spark, source), target, "orc")
+    """Copy a Parquet archive to an ORC folder without loss, unless a finished one is there."""
+    write_if_absent(scan_archive(spark, source), target, "orc")
     return scan_orc(spark, target)
 
 

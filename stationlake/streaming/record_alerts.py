@@ -8,8 +8,8 @@ from stationlake.catalog import named_query
 from stationlake.functions.measures import scale_tenths
 from stationlake.operators.filters import TEMPERATURE_ELEMENTS
 from stationlake.plans.preparation.station_days import usable_readings, with_real_date
+from stationlake.sources.archives import scan_archive
 from stationlake.sources.folders import child
-from stationlake.sources.formats import scan_parquet
 from stationlake.sources.publish import publish
 from stationlake.sources.tables import table_path
 from stationlake.sources.versioned import KeyedTable
@@ -52,7 +52,7 @@ def start_record_alerts(
     so the log itself serves to recognise repeats and the stream needs no state.
     """
     spark = feed.sparkSession
-    records = publish(monthly_records(scan_parquet(spark, archive)), child(target, "records"))
+    records = publish(monthly_records(scan_archive(spark, archive)), child(target, "records"))
     log = alert_log(spark, target)
     temperature, record = F.col("temperature"), F.col("record_temperature")
 

@@ -13,6 +13,7 @@ from stationlake.plans.dependency.report import write_dependency_report
 from stationlake.plans.models.rainfall import write_rainfall_report
 from stationlake.plans.preparation.station_days import build_station_days
 from stationlake.plans.storage import archive, deliveries, ingest
+from stationlake.sources.archives import scan_archive
 from stationlake.sources.folders import Folder
 from stationlake.sources.schemas import OBSERVATIONS
 from tests.support import arrow_table, assert_same_rows, expected, run_sql, tuples
@@ -191,20 +192,41 @@ def test_a_month_can_be_replaced_alone(spark, tmp_path, awkward_dir):
     assert written.items() <= files_in(target).items()
 
 
+def test_jobs_read_only_the_current_version_of_each_others_output(spark, tmp_path, empty_dir):
+    rows = [("A", "20240301", "TMAX", 1, *[None] * 4), ("A", "soon", "TMIN", 2, *[None] * 4)]
+    pq.write_table(arrow_table(rows, OBSERVATIONS), tmp_path / "plain")
+    plain, monthly, whole, orc = (str(tmp_path / n) for n in ("plain", "monthly", "whole", "orc"))
+
+    for _ in range(2):
+        archive.partition_by_month(spark, plain, monthly)
+        archive.merge_feed(spark, monthly, f"{empty_dir}/observation_feed.parquet", whole)
+
+    assert_same_rows(ingest.copy_to_orc(spark, whole, orc), rows)
+    with pytest.raises(ValueError, match="holds a whole archive"):
+        archive.partition_by_month(spark, plain, whole)
+
+
+def test_a_plain_archive_is_not_merged_into_in_place(spark, tmp_path, delivery, awkward_dir):
+    plain = str(tmp_path / "plain")
+    ingest.load_csv(spark, delivery, plain)
+
+    with pytest.raises(ValueError, match="holds a plain archive"):
+        archive.merge_feed(spark, plain, f"{awkward_dir}/observation_feed.parquet", plain)
+
+
 def test_a_merge_is_atomic_and_applying_it_twice_changes_nothing(
     spark, tmp_path, awkward_dir, empty_dir, stop_before
 ):
     source, feed = f"{awkward_dir}/observations.parquet", f"{awkward_dir}/observation_feed.parquet"
     target, inputs = str(tmp_path), files_in(awkward_dir)
-    stored = archive.merged_archive(spark, target)
     archive.merge_feed(spark, source, f"{empty_dir}/observation_feed.parquet", target)
 
     with stop_before("commit=1"):
         archive.merge_feed(spark, source, feed, target)
-    assert_same_rows(stored.read(), pq.read_table(source))
+    assert_same_rows(scan_archive(spark, target), pq.read_table(source))
 
     archive.merge_feed(spark, source, feed, target)
-    twice = archive.merge_feed(spark, *stored.folders(), feed, target)
+    twice = archive.merge_feed(spark, target, feed, target)
 
     assert_same_rows(twice, expected(awkward_dir, "merge_feed_into_archive"))
     assert files_in(awkward_dir) == inputs
