@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.catalog import named_query
+from stationlake.functions.measures import scale_tenths
 from stationlake.functions.parsing import parse_date
-from stationlake.operators.filters import element_filter, require
+from stationlake.operators.filters import drop_missing, element_filter, require
 from stationlake.operators.ordering import top_per_group
 from stationlake.plans.preparation.station_days import (
     DAY_KEY,
     TEMPERATURES,
     build_station_days,
+    pivot_unparsed,
     with_calendar_fields,
     with_real_date,
 )
@@ -69,6 +71,32 @@ def merge_feed(spark: SparkSession, archive: str, feed: str, target: str) -> Dat
     return table.read()
 
 
+def corrected_days(archive: DataFrame, winners: DataFrame) -> DataFrame:
+    """The station-days that the winning messages touch, as they stand with those applied.
+
+    A winner replaces all of an element's readings, so it can be laid over their mean. The
+    archive is therefore averaged before it is joined, and no raw reading is shuffled.
+    """
+    day = ["station_id", "date_int"]
+    stands = ~F.col("withdrawn") & F.col("q_flag").isNull()
+    # The struct tells a winner that leaves no reading from no winner at all.
+    outcome = F.struct(F.when(stands, scale_tenths(F.col("value"))).alias("temperature"))
+    outcomes, overlay = [], {}
+    for name in TEMPERATURES:
+        own, won = F.when(F.col("element") == name.upper(), outcome), F.col(f"{name}_won")
+        outcomes.append(F.max(own).alias(f"{name}_won"))
+        overlay[name] = F.when(won.isNull(), F.col(name)).otherwise(won["temperature"])
+    return (
+        winners.groupBy(*day)
+        .agg(*outcomes)
+        .join(pivot_unparsed(archive).join(winners, day, "left_semi"), day, "left")
+        .withColumns(overlay)
+        .transform(drop_missing, TEMPERATURES)
+        .transform(with_real_date)
+        .select(*DAY_KEY, *TEMPERATURES)
+    )
+
+
 def diff_station_days(old: DataFrame, new: DataFrame) -> DataFrame:
     """The station-days that were inserted, updated or deleted, with old and new temperatures."""
 
@@ -102,11 +130,10 @@ def refresh_days(spark: SparkSession, archive: str, feed: str, target: str) -> D
     table = stored_station_days(spark, target)
     table.apply(build_station_days(readings), number=0)
 
-    touched = readings.join(winners, ["station_id", "date_int"], "left_semi")
     changes = materialise(
         diff_station_days(
             old=table.read().join(with_real_date(winners), DAY_KEY, "left_semi"),
-            new=build_station_days(apply_messages(touched, winners)),
+            new=corrected_days(readings, winners),
         )
     )
     table.apply(

@@ -10,7 +10,7 @@ from stationlake.sources.formats import scan_parquet
 from stationlake.sources.publish import publish
 from stationlake.sources.schemas import OBSERVATION_LINES, OBSERVATIONS, READING_KEY
 from stationlake.sources.scratch import materialise, scratch_path
-from stationlake.sources.tables import read_table, table_path
+from stationlake.sources.tables import narrow_scan, read_table, table_path
 
 _KEY_HAS_NULL = " OR ".join(f"{name} IS NULL" for name in READING_KEY)
 
@@ -78,7 +78,8 @@ def reconcile(lines: DataFrame, archive: DataFrame) -> DataFrame:
     # Repeats go first, so a hot key shrinks before any shuffle. If the delivered keys are few
     # enough to broadcast, Spark moves the join down to the scan by itself.
     archived = materialise(
-        archive.select(*READING_KEY, "value", "q_flag")
+        narrow_scan(archive, delivered_keys, "date_int")
+        .select(*READING_KEY, "value", "q_flag")
         .distinct()
         .join(delivered_keys, READING_KEY, "left_semi")
         .select(*READING_KEY, version)

@@ -14,14 +14,11 @@ from pyspark.sql.types import StructType
 
 from stationlake.sources.folders import Folder, child
 from stationlake.sources.publish import write_if_absent
-from stationlake.sources.tables import as_struct, empty_table
+from stationlake.sources.tables import as_struct, empty_table, narrow_scan
 
 COMMIT = "commit"
 DELETED = "deleted"
 
-# A lookup names at most this many values in a filter on the stored files.
-_MAX_FILTER_VALUES = 2000
-
 
 def _with_field(schema: StructType, name: str, data_type: str) -> StructType:
     return StructType(list(schema.fields)).add(name, data_type)
@@ -166,19 +163,11 @@ class KeyedTable:
         return base.join(changes, same_key, "left_anti").unionByName(self._surviving(newest))
 
     def lookup(self, wanted: DataFrame, on: Sequence[str], before: int | None = None) -> DataFrame:
-        """The rows that equal some wanted row in the leading key columns ``on``.
-
-        If the first of them takes few values, Parquet's statistics let the scan skip the files
-        that hold none of these. ``wanted`` is read twice.
-        """
+        """The rows that equal some wanted row in the leading key columns ``on``."""
         rows = self.read(before)
         if not self._changes.numbers(before) and not self._snapshots.numbers(before):
             return rows
-        leading, kind = F.col(on[0]), rows.schema[on[0]].dataType
-        values = wanted.select(leading.cast("string")).distinct().take(_MAX_FILTER_VALUES + 1)
-        if len(values) <= _MAX_FILTER_VALUES:
-            rows = rows.where(leading.isin([F.lit(text).cast(kind) for (text,) in values]))
-        return rows.join(wanted, list(on), "left_semi")
+        return narrow_scan(rows, wanted, on[0]).join(wanted, list(on), "left_semi")
 
     def superseded(self) -> list[str]:
         """The folders that neither a read nor a replay of the last commit needs."""
