@@ -14,6 +14,7 @@ from stationlake.sources.schemas import TABLES
 _MAX_FILTER_VALUES = 2000
 
 # Spark hands date filters to Parquet in a calendar that lacks these days, and so loses their rows.
+# They are compared as text instead, which is not pushed down.
 _UNFILTERABLE_DATES = {f"1582-10-{day:02}".encode() for day in range(5, 15)}
 
 
@@ -35,12 +36,13 @@ def narrow_scan(table: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     """
     as_text = wanted.select(F.col(column).cast("string").cast("binary")).dropna().distinct()
     values = [bytes(text) for (text,) in as_text.take(_MAX_FILTER_VALUES + 1)]
-    if len(values) > _MAX_FILTER_VALUES or not _UNFILTERABLE_DATES.isdisjoint(values):
+    if len(values) > _MAX_FILTER_VALUES:
         return table
-    kind = table.schema[column].dataType.simpleString()
+    own_kind = table.schema[column].dataType.simpleString()
+    kind = own_kind if _UNFILTERABLE_DATES.isdisjoint(values) else "string"
     # One piece of SQL is built far faster than a column per value, and hex needs no escaping.
     literals = ", ".join(f"CAST(string(X'{text.hex()}') AS {kind})" for text in values)
-    return table.where(f"`{column}` IN ({literals})" if values else "false")
+    return table.where(f"CAST(`{column}` AS {kind}) IN ({literals})" if values else "false")
 
 
 def as_struct(schema: StructType | str) -> StructType:
