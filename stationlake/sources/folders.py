@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -20,6 +22,11 @@ class Folder:
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._location.getFileSystem(settings)
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its file system's scheme."""
+        return self._files.makeQualified(self._location).toString()
+
     def sibling(self, name: str) -> Folder:
         """The folder of that name beside this one."""
         parent = self._files.makeQualified(self._location).getParent().toString()
@@ -52,6 +59,16 @@ class Folder:
         """Make an empty file in the folder unless one of that name is there."""
         self._files.createNewFile(self._location.suffix(f"/{name}"))
 
+    def write(self, name: str, content: bytes) -> None:
+        """Make a small file in the folder. It is an error if one of that name is there."""
+        with closing(self._files.create(self._location.suffix(f"/{name}"), False)) as stream:
+            stream.write(content)
+
+    def read(self, name: str) -> bytes:
+        """The content of a small file in the folder."""
+        with closing(self._files.open(self._location.suffix(f"/{name}"))) as stream:
+            return bytes(stream.readAllBytes())
+
     def rename_to(self, target: Folder) -> None:
         """Give the folder another path on the same file system."""
         if not self._files.rename(self._location, target._location):

@@ -30,7 +30,7 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path ending in ``name`` at which nothing exists yet."""
-    folder = OwnFolder(spark, child(shared_root(spark), f"stationlake-{uuid.uuid4().hex}"))
+    folder = _new_folder(spark)
     scope = _scope.get()
     if scope is None:
         folder.remove_on_exit()
@@ -39,6 +39,22 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return child(folder.path, name)
 
 
+def _new_folder(spark: SparkSession) -> OwnFolder:
+    return OwnFolder(spark, child(shared_root(spark), f"stationlake-{uuid.uuid4().hex}"))
+
+
+def distribute_file(spark: SparkSession, name: str, content: bytes) -> None:
+    """Give every executor a local copy, at ``SparkFiles.get(name)``. Equal names mean equal files.
+
+    The original outlives any scope, because an executor that joins later fetches it too.
+    """
+    if not any(path.endswith(f"/{name}") for path in spark.sparkContext.listFiles):
+        folder = _new_folder(spark)
+        folder.remove_on_exit()
+        folder.write(name, content)
+        spark.sparkContext.addFile(child(folder.uri, name))
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch tables made inside the block when it ends."""
@@ -47,6 +63,22 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each action inside the block as soon as it ends.
+
+    They would otherwise pile up until the next garbage collection, although a job that stores
+    each step's result never reads them again.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    previous = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, previous)
+
+
 def materialise(table: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute a table once and return its stored copy, optionally in another session.
 
