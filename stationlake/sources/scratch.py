@@ -5,9 +5,10 @@ They outlive any executor, and are removed when the application ends or their sc
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -71,12 +72,11 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     each step's result never reads them again.
     """
     setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    previous = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
-    try:
+    with ExitStack() as undo:
+        if spark.conf.get(setting) == "false":
+            spark.conf.set(setting, "true")
+            undo.callback(spark.conf.set, setting, "false")
         yield
-    finally:
-        spark.conf.set(setting, previous)
 
 
 def materialise(table: DataFrame, reader: SparkSession | None = None) -> DataFrame:
@@ -90,3 +90,18 @@ def materialise(table: DataFrame, reader: SparkSession | None = None) -> DataFra
     path = scratch_path(spark, "table")
     table.write.parquet(path)
     return spark.read.schema(table.schema).parquet(path)
+
+
+def stored_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a table materialise its result and release all it stored on the way."""
+
+    @wraps(job)
+    def run(table: DataFrame, *arguments, **options) -> DataFrame:
+        spark = table.sparkSession
+        path = scratch_path(spark, "table")
+        with scratch_scope(), releasing_shuffles(spark):
+            result = job(table, *arguments, **options)
+            result.write.parquet(path)
+        return spark.read.schema(result.schema).parquet(path)
+
+    return run
