@@ -95,8 +95,20 @@ def sliced_udf(
     return F.arrow_udf(apply, returns)
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
-    """Recut batches so that no run of an integer key is split. The caller must bound the runs."""
+def group_packs(
+    batches: Iterator[pa.RecordBatch], key: str, content: str, limit: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Recut batches to about ``limit`` bytes of ``content``, splitting no run of an integer key.
+
+    The caller must see to it that no single run is too large.
+    """
+    for batch in _whole_groups(batches, key):
+        groups = run_offsets(batch[key].to_numpy())
+        for pack in packs(np.diff(byte_view(batch[content])[1][groups]), limit):
+            yield batch[groups[pack.start] : groups[pack.stop]]
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     held: list[pa.RecordBatch] = []
     for batch in filter(len, batches):
         last_run = run_offsets(batch[key].to_numpy())[-2]

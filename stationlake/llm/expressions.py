@@ -6,11 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def row_key() -> Column:
-    """What tells documents apart even where ``doc_id`` is null or repeats. It is never null."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-
-
 def let(value: Column, *steps: Callable[[Column], Column]) -> Column:
     """Feed a value through steps, computing each result once however often the next one uses it.
 

@@ -21,6 +21,7 @@ from stationlake.functions.draws import key_digest, uniform
 from stationlake.functions.generators import once
 from stationlake.llm.arrays import owners_of, sliced_udf, slices, struct_array
 from stationlake.llm.lattice import Lattice
+from stationlake.llm.rows import pack_rows, unpack_rows
 from stationlake.llm.transducer import Transducer, compile_transducer
 from stationlake.llm.vocabularies import read_pieces, tokenizer_file
 from stationlake.llm.words import Words, split_words
@@ -123,17 +124,19 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     language. Ties go to the first language by name. Every row stays, repeated or not, and columns
     with the new names are replaced.
     """
-    predict = sliced_udf(model.predict, "lang_pred string, score double", _TEXT_BYTES)
-    verdict = F.col("lang_pred")
-    return documents.withColumn("lang_pred", once(predict("text"))).withColumns(
-        {"lang_pred": verdict["lang_pred"], "score": verdict["score"]}
-    )
+    judged = _with_verdicts(documents, model)
+    return unpack_rows(judged, lang_pred=F.col("verdict.lang_pred"), score=F.col("verdict.score"))
 
 
 def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.6) -> DataFrame:
-    """The rows of :func:`identify_languages` whose language is known with enough confidence."""
-    identified = identify_languages(documents, model)
-    return identified.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))
+    """The rows, unchanged, whose language :func:`identify_languages` is sure enough about."""
+    sure = (F.col("verdict.lang_pred") != UNDETERMINED) & (F.col("verdict.score") >= min_score)
+    return unpack_rows(_with_verdicts(documents, model).where(sure))
+
+
+def _with_verdicts(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    predict = sliced_udf(model.predict, "lang_pred string, score double", _TEXT_BYTES)
+    return pack_rows(documents, verdict=once(predict("text")))
 
 
 def _letter_words(texts: pa.Array) -> Words:

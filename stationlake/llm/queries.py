@@ -8,9 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.llm.bpe import build_codec, round_trip
+from stationlake.llm.embedding_duplicates import find_embedding_duplicates
 from stationlake.llm.language import identify_languages, train_language_model
+from stationlake.llm.mixing import mix_sources, rotating_weights, word_count
+from stationlake.llm.near_duplicates import Resemblance, find_near_duplicates
+from stationlake.llm.quality import score_quality, train_quality_model
+from stationlake.llm.repeated_passages import remove_repeated_passages
+from stationlake.llm.rows import row_key
 from stationlake.llm.secrets import RANDOM, RULES, scan_secrets
-from stationlake.sources.tables import table_path
+from stationlake.sources.scratch import materialise
+from stationlake.sources.tables import literal_table, table_path
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -33,16 +40,22 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token count, with digests of its ids and of the text they decode to."""
     documents = read_corpus(spark, data_dir)
-    return round_trip(documents, build_codec(documents)).select("doc_id", *token_digests())
-
-
-def token_digests() -> list[Column]:
-    """The columns that summarise ``ids`` and ``decoded``."""
-    return [
+    return round_trip(documents, build_codec(documents)).select(
+        "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
-    ]
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, at a shingle similarity of 0.85."""
+    return find_near_duplicates(read_corpus(spark, data_dir), Resemblance(threshold=0.85))
+
+
+def embedding_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's number of links and group of near copies, at a cosine of 0.95."""
+    return find_embedding_duplicates(read_corpus(spark, data_dir, "embeddings"), threshold=0.95)
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,3 +77,47 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         listed(F.col("secrets")).alias("spans"),
         count(RANDOM),
     )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score, by a model that never saw the labels of the held-out fifth."""
+    documents, held_out = read_corpus(spark, data_dir), in_fold(0, 5)
+    weights = train_quality_model(documents, read_corpus(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.3).cast("int")
+    return score_quality(documents, weights).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that a mix as large as the corpus takes from every document."""
+    documents = read_corpus(spark, data_dir)
+    sized = materialise(documents.select(row_key().alias("key"), "source", word_count().alias("size")))
+    mix = mix_sources(sized, rotating_weights(sized), size=F.col("size"), identity=F.col("key"))
+    plan = literal_table(
+        spark,
+        [dict(name=name, source_size=mix.sizes[name], target=goal) for name, goal in mix.targets.items()],
+        "name string, source_size long, target double",
+    )
+    return mix.documents.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("name"))).select(
+        "key.doc_id",
+        "size",
+        "source_size",
+        "target",
+        (F.col("size") * F.col("copies")).alias("taken"),
+        "source",
+        "copies",
+    )
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses to repeats of 200 bytes or more, and a digest of what is left."""
+    documents = read_corpus(spark, data_dir).select("doc_id", "text")
+    lost = F.aggregate("removed", F.lit(0), lambda so_far, span: so_far + (span["end"] - span["start"]))
+    return remove_repeated_passages(documents, window=200).select(
+        "doc_id",
+        F.zeroifnull(F.octet_length("text")).cast("long").alias("n_bytes"),
+        lost.cast("long").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
