@@ -7,7 +7,7 @@ are merged on the spot, so the lexicon decides the speed and never the ids.
 
 import hashlib
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -32,10 +32,8 @@ from stationlake.sources.scratch import distribute_file
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# Longer words are always merged afresh, which bounds the lexicon and a task's memo in bytes.
+# Longer words are always merged afresh, which bounds the lexicon in bytes.
 _LONGEST_ENTRY = 64
-# A task remembers this many of the words that it had to merge.
-_MEMO_WORDS = 150_000
 
 
 @dataclass(frozen=True)
@@ -44,14 +42,12 @@ class Codec:
 
     table: MergeTable
     lexicon_file: str
-    _memo: dict[bytes, list[int]] = field(default_factory=dict, repr=False)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text."""
         words = split_pretokens(texts, self.table.specials)
         known, listed = map_transducer(SparkFiles.get(self.lexicon_file)).lookup(words.distinct)
-        unseen = words.distinct.filter(~known).to_numpy(zero_copy_only=False)
-        by_word = pa.concat_arrays([listed, pa.array(map(self._merge, unseen), listed.type)])
+        by_word = pa.concat_arrays([listed, self.table.merge_all(words.distinct.filter(~known))])
         places = np.where(known, np.cumsum(known), len(listed) + np.cumsum(~known)) - 1
         in_order = by_word.take(places[words.codes])
         return list_array(in_order.values, in_order.offsets.to_numpy()[words.offsets])
@@ -65,14 +61,6 @@ class Codec:
         contents = binary_array(data, ends[rows]).to_pylist()
         return pa.array([content.decode(errors="replace") for content in contents], pa.string())
 
-    def _merge(self, word: bytes) -> list[int]:
-        ids = self._memo.get(word)
-        if ids is None:
-            ids = self.table.merge(word)
-            if len(word) <= _LONGEST_ENTRY and len(self._memo) < _MEMO_WORDS:
-                self._memo[word] = ids
-        return ids
-
 
 def build_codec(
     documents: DataFrame, tokenizer_path: str | None = None, lexicon_size: int = 100_000
@@ -101,7 +89,8 @@ def build_codec(
         .orderBy(F.desc("n"), "word")
         .limit(lexicon_size)
     )
-    entries = {word: table.merge(word) for word in frequent.toArrow()["word"].to_pylist()}
+    words = frequent.toArrow()["word"].combine_chunks()
+    entries = dict(zip(words.to_pylist(), table.merge_all(words).to_pylist()))
     lexicon = compile_transducer(entries).to_bytes()
     name = f"lexicon-{hashlib.sha256(lexicon).hexdigest()}"
     distribute_file(documents.sparkSession, name, lexicon)

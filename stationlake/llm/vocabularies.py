@@ -7,7 +7,14 @@ import os
 from dataclasses import dataclass
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+from stationlake.llm.arrays import byte_view, list_array, offsets_of, ranges
+
+# Words of up to this many bytes are merged side by side, which takes quadratic time in the length.
+_SHORT_WORD = 32
 
 
 def tokenizer_file(name: str) -> str:
@@ -27,9 +34,50 @@ class MergeTable:
     byte_ids: list[int]
     # Two neighbouring ids give the rank of their merge and the id that it makes.
     merges: dict[tuple[int, int], tuple[int, int]]
+    # The same by rank, for array operations: both ids in one number, and the id that they make.
+    pairs: pa.Array
+    products: np.ndarray
     specials: dict[bytes, int]
     spellings: pa.Array
 
+    def merge_all(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, as :meth:`merge` gives them."""
+        data, offsets = byte_view(words)
+        # Each word's tokens overwrite the first of its bytes' ids.
+        ids, counts = np.array(self.byte_ids)[data], np.diff(offsets)
+        special = np.asarray(pc.is_in(words, pa.array(self.specials.keys(), words.type)))
+        alone = special | (counts > _SHORT_WORD)
+        lengths = np.where(alone, 0, counts)
+        for row in np.flatnonzero(alone):
+            merged = self.merge(words[row].as_py())
+            ids[offsets[row] : offsets[row] + len(merged)], counts[row] = merged, len(merged)
+
+        # The words that have ``length`` tokens so far form a matrix. Each makes its best merge,
+        # and so joins the words that are one byte shorter.
+        rows = tokens = np.zeros(0, np.int64)
+        for length in range(lengths.max(initial=0), 0, -1):
+            fresh, columns = np.flatnonzero(lengths == length), np.arange(length)
+            rows = np.append(rows, fresh)
+            tokens = np.append(tokens, ids[offsets[fresh, None] + columns]).reshape(-1, length)
+            ranks = self._ranks(tokens)
+            best = ranks.argmin(axis=1)
+            rank = ranks[np.arange(len(rows)), best]
+            done = rank == len(self.pairs)
+            ids[offsets[rows[done], None] + columns], counts[rows[done]] = tokens[done], length
+            rows, tokens = rows[~done], tokens[~done].ravel()
+            lefts = np.arange(len(rows)) * length + best[~done]
+            tokens[lefts] = self.products[rank[~done]]
+            tokens = np.delete(tokens, lefts + 1)
+        return list_array(ids[ranges(offsets[:-1], counts)].astype(np.int32), offsets_of(counts))
+
+    def _ranks(self, tokens: np.ndarray) -> np.ndarray:
+        """The rank of each token's merge with the next in its row; past the last if there is none."""
+        flat, none = tokens.ravel(), len(self.pairs)
+        found = pc.index_in(flat << 32 | np.roll(flat, -1), self.pairs).fill_null(none)
+        ranks = np.array(found).reshape(tokens.shape)
+        ranks[:, -1] = none
+        return ranks
+
     def merge(self, word: bytes) -> list[int]:
         """The ids of one word: apply the best-ranked merge, leftmost first, until none is left."""
         if word in self.specials:
@@ -65,9 +113,12 @@ def read_merge_table(path: str) -> MergeTable:
     spellings = {number: token.translate(to_bytes) for token, number in ids.items()}
     spellings |= {number: token.decode("latin-1") for token, number in specials.items()}
     pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"])
+    rules = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
     return MergeTable(
         byte_ids=[ids[letter] for letter in letters],
-        merges={(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)},
+        merges={(left, right): (rank, made) for rank, (left, right, made) in enumerate(rules)},
+        pairs=pa.array([left << 32 | right for left, right, _ in rules], pa.int64()),
+        products=np.array([made for _, _, made in rules], np.int64),
         specials=specials,
         spellings=pa.array(
             [spellings.get(number, "").encode("latin-1") for number in range(max(spellings) + 1)]
