@@ -26,12 +26,14 @@ class Passages(NamedTuple):
     rows: np.ndarray
     starts: np.ndarray
     lengths: np.ndarray
+    # Whether the anchor may recur inside the passage. Only then can two of its windows be equal.
+    echoes: np.ndarray
 
 
 def cut_passages(texts: pa.Array, window: int, anchor_length: int) -> Passages:
     """The passages of each text. One that is null or shorter than a window has none."""
     data, offsets = byte_view(texts)
-    changes, anchors = _anchor_changes(data, window, anchor_length)
+    changes, anchors, echoes = _anchor_changes(data, window, anchor_length)
     stops = np.maximum(offsets[1:] - window + 1, offsets[:-1])
     cuts = np.sort(np.concatenate([changes, offsets, stops]))
     rows = np.searchsorted(offsets[1:-1], cuts[:-1], "right")
@@ -42,26 +44,30 @@ def cut_passages(texts: pa.Array, window: int, anchor_length: int) -> Passages:
     runs = np.repeat(np.arange(len(pieces)), pieces)
     skipped = ranges(np.zeros_like(pieces), pieces) * _LONGEST_RUN
     starts = cuts[runs] + skipped
+    latest = np.searchsorted(changes, starts, "right") - 1
     return Passages(
-        anchors=anchors[np.searchsorted(changes, starts, "right") - 1].view(np.int64),
+        anchors=anchors[latest].view(np.int64),
         rows=rows[runs],
         starts=(starts - offsets[rows[runs]]).astype(np.int32),
         lengths=(np.minimum(windows[runs] - skipped, _LONGEST_RUN) + window - 1).astype(np.int32),
+        echoes=echoes[latest],
     )
 
 
-def _anchor_changes(data: np.ndarray, window: int, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The windows whose anchor is not the previous one's, and their anchors."""
-    places, anchors = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+def _anchor_changes(data: np.ndarray, window: int, length: int) -> tuple[np.ndarray, ...]:
+    """Each window whose anchor is not the previous one's, that anchor, and whether it recurs."""
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, bool))]
     for first in range(0, len(data) - window + 1, _CHUNK):
         chunk = data[first : first + _CHUNK + window - 1].astype(np.uint64)
-        minima = _slide(scramble(_slide(chunk, length, _chain)), window - length + 1, np.minimum)
+        hashes = scramble(_slide(chunk, length, _chain))
+        minima = _slide(hashes, window - length + 1, np.minimum)
         heads = run_offsets(minima)[:-1]
-        places.append(first + heads)
-        anchors.append(minima[heads])
-    places, anchors = np.concatenate(places), np.concatenate(anchors)
+        enters_again = hashes[window - length :] == minima
+        enters_again[heads[1:]] = False
+        found.append((first + heads, minima[heads], np.logical_or.reduceat(enters_again, heads)))
+    places, anchors, echoes = map(np.concatenate, zip(*found))
     heads = run_offsets(anchors)[:-1]
-    return places[heads], anchors[heads]
+    return places[heads], anchors[heads], np.logical_or.reduceat(echoes, heads)
 
 
 def _slide(values: np.ndarray, span: int, combine: Callable) -> np.ndarray:

@@ -77,18 +77,19 @@ def _repeated_spans(texts: DataFrame, window: int, array_bytes: int) -> DataFram
 
 @stored_result
 def _shared_passages(texts: DataFrame, window: int, anchor_length: int) -> DataFrame:
-    """``key, anchor, start, passage`` for the passages whose anchor is not theirs alone."""
+    """``key, anchor, start, passage`` for the passages whose anchor occurs more than once."""
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            anchors, rows, starts, lengths = cut_passages(batch["text"], window, anchor_length)
+            anchors, rows, starts, lengths, echoes = cut_passages(batch["text"], window, anchor_length)
             # An anchor that recurs within the batch is known to be shared. One of its rows tells
             # the other batches, and the rest are salted, so that no anchor is ever a hot key.
             _, first, which, counts = np.unique(anchors, True, True, True)
             salts = np.arange(1, len(anchors) + 1, dtype=np.int32)
             salts[first] = 0
             place = {"key": batch["key"].take(rows), "start": starts, "length": lengths}
-            yield pa.record_batch(place | dict(anchor=anchors, salt=salts, shared=counts[which] > 1))
+            shared = echoes | (counts[which] > 1)
+            yield pa.record_batch(place | {"anchor": anchors, "salt": salts, "shared": shared})
 
     def cut_out(content):
         return F.transform(
@@ -118,7 +119,7 @@ def _cut_again(passages: DataFrame, window: int, anchor_length: int) -> DataFram
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in (whole[part] for part in slices(whole["passage"], 32 << 10)):
-                anchors, rows, starts, lengths = cut_passages(batch["passage"], window, anchor_length)
+                anchors, rows, starts, lengths, _ = cut_passages(batch["passage"], window, anchor_length)
                 data, offsets = byte_view(batch["passage"])
                 pieces = data[ranges(offsets[rows] + starts, lengths)]
                 yield pa.record_batch(
