@@ -33,7 +33,7 @@ from stationlake.plans.preparation.daily_records import (
 )
 from stationlake.sources.folders import child
 from stationlake.sources.formats import scan_parquet
-from stationlake.sources.publish import publish, publish_all
+from stationlake.sources.publish import claim_folder, origin_of, publish, publish_all
 from stationlake.sources.scratch import scratch_path
 from stationlake.sources.tables import literal_table, table_path
 
@@ -72,8 +72,9 @@ def write_rainfall_report(spark: SparkSession, daily: str, output: str) -> DataF
 
     The tables are ``cleaning_counts``, ``statistics``, ``coefficients``, ``holdout`` and
     ``predictions``, which is returned; ``model`` can score a stream later. A folder belongs to
-    one report: running again into it only completes what is missing.
+    one report on one input: running again into it only completes what is missing.
     """
+    claim_folder(spark, output, origin_of(spark, "rainfall report", daily))
     raw = with_row_id(scan_parquet(spark, daily))
     records = clean_records(raw)
     model, scored = fit_and_score(records)

@@ -1,147 +1,122 @@
-"""Laying out the archive by month, and applying corrections to it and to its station-days."""
+"""Laying out the archive by month, and applying corrections to the months that they touch."""
+
+import logging
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.catalog import named_query
-from stationlake.functions.measures import scale_tenths
-from stationlake.functions.parsing import parse_date
-from stationlake.operators.filters import drop_missing, element_filter, require
+from stationlake.operators.filters import require
 from stationlake.operators.ordering import top_per_group
-from stationlake.plans.preparation.station_days import (
-    DAY_KEY,
-    TEMPERATURES,
-    build_station_days,
-    pivot_unparsed,
-    with_calendar_fields,
-    with_real_date,
+from stationlake.sources.archives import (
+    MONTH_COLUMNS,
+    UNDATED,
+    Month,
+    archive_state,
+    changed_months,
+    differing_months,
+    in_months,
+    is_monthly,
+    month_digests,
+    monthly_archive,
+    months_of,
+    scan_months,
+    with_month,
 )
-from stationlake.sources.archives import MONTH_COLUMNS, monthly_archive, scan_archive, whole_archive
+from stationlake.sources.folders import Folder, child
 from stationlake.sources.formats import scan_parquet
-from stationlake.sources.schemas import OBSERVATIONS, READING_KEY
+from stationlake.sources.schemas import READING_KEY
 from stationlake.sources.scratch import materialise, scratch_path, scratch_scope
 from stationlake.sources.tables import table_path
-from stationlake.sources.versioned import DELETED, KeyedTable
-
-_STATION_DAYS_SCHEMA = (
-    "station_id string, obs_date date, tmax double, tmin double, month int, day_of_year int"
-)
 
+log = logging.getLogger(__name__)
 
-def stored_station_days(spark: SparkSession, path: str) -> KeyedTable:
-    """The table that :func:`refresh_days` keeps."""
-    return KeyedTable(spark, path, _STATION_DAYS_SCHEMA, DAY_KEY)
+STRAYS = "_strays"
 
 
-def partition_by_month(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Store readings in a folder per year and month, replacing just the months they cover.
+def partition_by_month(
+    spark: SparkSession, source: str, target: str, months: str | None = None
+) -> DataFrame:
+    """Store readings in a folder per year and month, or replace some stored months.
 
-    Readings without a real date share a folder with null year and month. Rebalancing gives
-    files of even size: it splits a large month over many tasks and leaves a small one whole.
+    Readings without a real date share a folder with null year and month. A stored month is only
+    ever replaced if ``months`` names it, as in "2024-02,2024-03,undated". The rows of a plain
+    source that belong elsewhere are then set aside, under ``_strays`` in the new commit.
     """
-    date = parse_date(F.col("date_int"))
-    dated = scan_archive(spark, source).withColumns({"year": F.year(date), "month": F.month(date)})
-    table = monthly_archive(spark, target)
-    table.replace(dated.hint("rebalance", *MONTH_COLUMNS))
+    table, state = monthly_archive(spark, target), archive_state(spark, source)
+    version = table.version()
+    if months is not None:
+        named = _parse_months(months)
+        readings = scan_months(spark, source, named if is_monthly(spark, source) else None)
+        present = months_of(readings)
+        if not named <= present:
+            raise ValueError(f"{source} has no readings for some of {months}")
+        strays = {STRAYS: in_months(readings, present - named)} if present - named else {}
+        table.commit(in_months(readings, named), replacing=named, attached=strays)
+        if strays:
+            aside = child(table.folder(version.number + 1), STRAYS)
+            log.warning("Readings of other months were set aside in %s", aside)
+    elif state not in (loaded := version.notes.get("loaded", [])):
+        readings = scan_months(spark, source)
+        if version.commits and months_of(readings) & set(version.commits):
+            raise ValueError(f"{target} holds some of these months already; name those to replace")
+        table.commit(readings, notes={"loaded": [*loaded, state]})
     return table.read()
 
 
+def _parse_months(text: str) -> set[Month]:
+    names = [name.strip() for name in text.split(",")]
+    if not all(re.fullmatch(r"undated|\d{4}-\d\d", name) for name in names):
+        raise ValueError(f"Expected months such as 2024-02,undated but got {text!r}")
+    return {UNDATED if name == "undated" else (int(name[:4]), int(name[5:])) for name in names}
+
+
 def winning_messages(feed: DataFrame) -> DataFrame:
     """The last message about each reading: the latest sent, then the one with the highest id."""
     newest_first = [F.desc("sent_at"), F.desc("message_id")]
-    return top_per_group(require(feed, *READING_KEY), READING_KEY, newest_first, 1).drop("place")
+    winners = top_per_group(require(feed, *READING_KEY), READING_KEY, newest_first, 1)
+    return with_month(winners.drop("place"))
 
 
 def apply_messages(archive: DataFrame, winners: DataFrame) -> DataFrame:
     """Replace all archived rows of each winner's key by the winner, or by nothing if withdrawn."""
-    untouched = archive.join(winners, READING_KEY, "left_anti").select(*OBSERVATIONS.names)
-    return untouched.unionByName(winners.where(~F.col("withdrawn")).select(*OBSERVATIONS.names))
+    untouched = archive.join(winners, READING_KEY, "left_anti")
+    return untouched.unionByName(winners.where(~F.col("withdrawn")).select(*archive.columns))
+
+
+def stale_months(spark: SparkSession, archive: str, then: dict, now: dict) -> set[Month] | None:
+    """The months, or ``None`` for all, in which two notes of ``archive`` and ``winners`` differ."""
+    changed = changed_months(spark, archive, then.get("archive", {}), now["archive"])
+    return None if changed is None else changed | differing_months(then["winners"], now["winners"])
 
 
 def merge_feed(spark: SparkSession, archive: str, feed: str, target: str) -> DataFrame:
-    """Write the archive with a feed applied as a new version of the target table.
+    """Apply a feed to an archive, writing just the months that need it, in one commit.
 
-    No existing file changes, so the next merge may name the target as its archive. While the
-    winners are few enough to broadcast, the archive is copied without a shuffle.
+    A monthly archive may be its own target. Any other target is laid out by month and made equal
+    to the archive with the feed applied; after the first run, that takes only the months in which
+    either has changed.
     """
-    table = whole_archive(spark, target)
+    table = monthly_archive(spark, target)
+    version = table.version()
     with scratch_scope():
         winners = materialise(winning_messages(scan_parquet(spark, feed)))
-        table.replace(apply_messages(scan_archive(spark, archive), winners))
-    return table.read()
-
-
-def corrected_days(archive: DataFrame, winners: DataFrame) -> DataFrame:
-    """The station-days that the winning messages touch, as they stand with those applied.
-
-    A winner replaces all of an element's readings, so it can be laid over their mean. The
-    archive is therefore averaged before it is joined, and no raw reading is shuffled.
-    """
-    day = ["station_id", "date_int"]
-    stands = ~F.col("withdrawn") & F.col("q_flag").isNull()
-    # The struct tells a winner that leaves no reading from no winner at all.
-    outcome = F.struct(F.when(stands, scale_tenths(F.col("value"))).alias("temperature"))
-    outcomes, overlay = [], {}
-    for name in TEMPERATURES:
-        own, won = F.when(F.col("element") == name.upper(), outcome), F.col(f"{name}_won")
-        outcomes.append(F.max(own).alias(f"{name}_won"))
-        overlay[name] = F.when(won.isNull(), F.col(name)).otherwise(won["temperature"])
-    return (
-        winners.groupBy(*day)
-        .agg(*outcomes)
-        .join(pivot_unparsed(archive).join(winners, day, "left_semi"), day, "left")
-        .withColumns(overlay)
-        .transform(drop_missing, TEMPERATURES)
-        .transform(with_real_date)
-        .select(*DAY_KEY, *TEMPERATURES)
-    )
-
-
-def diff_station_days(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The station-days that were inserted, updated or deleted, with old and new temperatures."""
-
-    def side(days: DataFrame, prefix: str) -> DataFrame:
-        return days.select(*DAY_KEY, *(F.col(t).alias(f"{prefix}_{t}") for t in TEMPERATURES))
-
-    differs = (F.col("old_tmax") != F.col("new_tmax")) | (F.col("old_tmin") != F.col("new_tmin"))
-    change_type = (
-        F.when(F.col("old_tmax").isNull(), "insert")
-        .when(F.col("new_tmax").isNull(), "delete")
-        .when(differs, "update")
-        .alias("change_type")
-    )
-    return (
-        side(old, "old")
-        .join(side(new, "new"), DAY_KEY, "full")
-        .select(*DAY_KEY, change_type, "old_tmax", "old_tmin", "new_tmax", "new_tmin")
-        .transform(require, "change_type")
-    )
-
-
-def refresh_days(spark: SparkSession, archive: str, feed: str, target: str) -> DataFrame:
-    """Bring a stored station-day table up to date with a feed, and list what this run changed.
-
-    The first run stores the archive's station-days. After that only the days that the feed
-    touches are recomputed and written. The feed must hold every message not yet merged into the
-    archive; the table then equals a full rebuild, however often a run is stopped or repeated.
-    """
-    readings = scan_archive(spark, archive)
-    winners = materialise(winning_messages(element_filter(scan_parquet(spark, feed))))
-    table = stored_station_days(spark, target)
-    table.apply(build_station_days(readings), number=0)
-
-    changes = materialise(
-        diff_station_days(
-            old=table.read().join(with_real_date(winners), DAY_KEY, "left_semi"),
-            new=corrected_days(readings, winners),
-        )
-    )
-    table.apply(
-        with_calendar_fields(changes)
-        .withColumnsRenamed({f"new_{name}": name for name in TEMPERATURES})
-        .withColumn(DELETED, F.col("change_type") == "delete")
-    )
-    return changes
+        now = {"archive": archive_state(spark, archive), "winners": month_digests(winners)}
+        # The note of the last merge holds only while no other job has written since.
+        then = version.notes["merged"] if version.notes.get("merged_in") == version.number else {}
+        if Folder(spark, archive).uri == Folder(spark, target).uri:
+            months = differing_months(then.get("winners", []), now["winners"])
+            months &= differing_months([], now["winners"])
+        else:
+            months = stale_months(spark, archive, then, now)
+        if months != set():
+            table.commit(
+                apply_messages(scan_months(spark, archive, months), in_months(winners, months)),
+                replacing=months or version.commits,
+                notes={"merged": now, "merged_in": version.number + 1},
+            )
+    return table.read().drop(*MONTH_COLUMNS)
 
 
 @named_query
@@ -164,10 +139,3 @@ def merge_feed_into_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive with new, corrected and withdrawn readings applied, the latest winning."""
     inputs = table_path(data_dir, "observations"), table_path(data_dir, "observation_feed")
     return merge_feed(spark, *inputs, scratch_path(spark, "merged"))
-
-
-@named_query
-def refresh_station_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The station-days that the feed inserts, updates or deletes in the stored table."""
-    inputs = table_path(data_dir, "observations"), table_path(data_dir, "observation_feed")
-    return refresh_days(spark, *inputs, scratch_path(spark, "station_days"))

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from stationlake.catalog import named_query
 from stationlake.functions.parsing import parse_date, parse_integer
+from stationlake.sources.archives import months_of, scan_months, with_month
 from stationlake.sources.csv_text import field_count, parse_lines, split_lines, with_integers
 from stationlake.sources.formats import scan_parquet
-from stationlake.sources.publish import publish
+from stationlake.sources.publish import origin_of, publish
 from stationlake.sources.schemas import OBSERVATION_LINES, OBSERVATIONS, READING_KEY
 from stationlake.sources.scratch import materialise, scratch_path
-from stationlake.sources.tables import narrow_scan, read_table, table_path
+from stationlake.sources.tables import read_table, table_path
 
 _KEY_HAS_NULL = " OR ".join(f"{name} IS NULL" for name in READING_KEY)
 
@@ -40,7 +41,7 @@ def quarantine(spark: SparkSession, lines: str, output: str) -> DataFrame:
             "line": F.when(bad, F.col("line")),
         }
     )
-    stored = publish(labelled, output, partition_by=["verdict"])
+    stored = publish(labelled, output, ["verdict"], origin_of(spark, "quarantine", lines))
     return stored.where("verdict = 'quarantined'").select(*OBSERVATION_LINES.names, "reason")
 
 
@@ -62,23 +63,24 @@ def check_line_counts(lines: DataFrame, notices: DataFrame) -> DataFrame:
     )
 
 
-def reconcile(lines: DataFrame, archive: DataFrame) -> DataFrame:
+def reconcile(spark: SparkSession, lines: str, archive: str) -> DataFrame:
     """Per file, its readings without a key, new to the archive, the same as there, or changed.
 
-    The archive is first cut down to the distinct versions of the delivered keys. Both lookups
-    then match one row at most, so a key that is common on both sides cannot multiply.
+    Only the delivered months are read, and cut down to the distinct versions of the delivered
+    keys. Both lookups then match one row at most, so a key that is common on both sides cannot
+    multiply.
     """
     version, rows = F.struct("value", "q_flag").alias("version"), F.col("rows")
     delivered = materialise(
-        parse_lines(lines)
+        parse_lines(scan_parquet(spark, lines))
         .groupBy("file_name", *READING_KEY, version)
         .agg(F.count("*").alias("rows"))
     )
-    delivered_keys = materialise(delivered.select(*READING_KEY).distinct())
+    delivered_keys = materialise(delivered.select(*READING_KEY).dropna().distinct())
     # Repeats go first, so a hot key shrinks before any shuffle. If the delivered keys are few
     # enough to broadcast, Spark moves the join down to the scan by itself.
     archived = materialise(
-        narrow_scan(archive, delivered_keys, "date_int")
+        scan_months(spark, archive, months_of(with_month(delivered_keys)))
         .select(*READING_KEY, "value", "q_flag")
         .distinct()
         .join(delivered_keys, READING_KEY, "left_semi")
@@ -121,5 +123,5 @@ def delivery_row_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
 @named_query
 def reconcile_delivery_with_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each delivered file's readings are new, archived already, or different."""
-    lines = read_table(spark, data_dir, "observation_lines")
-    return reconcile(lines, read_table(spark, data_dir, "observations"))
+    lines = table_path(data_dir, "observation_lines")
+    return reconcile(spark, lines, table_path(data_dir, "observations"))

@@ -2,6 +2,7 @@
 
 import logging
 import time
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +13,8 @@ from stationlake.plans.preparation.station_days import build_station_days, pivot
 from stationlake.sources.archives import scan_archive
 from stationlake.sources.csv_text import write_lines
 from stationlake.sources.folders import require_input
-from stationlake.sources.formats import scan_by_format, scan_csv_evenly, scan_orc
-from stationlake.sources.publish import is_finished, publish, write_if_absent
+from stationlake.sources.formats import scan_by_format, scan_csv, scan_orc
+from stationlake.sources.publish import is_finished, origin_of, publish, write_if_absent
 from stationlake.sources.schemas import OBSERVATIONS
 from stationlake.sources.scratch import scratch_path
 from stationlake.sources.tables import literal_table, read_table, table_path
@@ -33,7 +34,7 @@ def load_csv(spark: SparkSession, source: str, target: str) -> DataFrame:
     """
     require_input(spark, source)
     if not is_finished(spark, target):
-        write_if_absent(scan_csv_evenly(spark, source), target)
+        write_if_absent(scan_csv(spark, source), target)
     return spark.read.schema(OBSERVATIONS).parquet(target)
 
 
@@ -46,25 +47,35 @@ def copy_to_orc(spark: SparkSession, source: str, target: str) -> DataFrame:
 def time_formats(spark: SparkSession, csv: str, parquet: str, orc: str) -> DataFrame:
     """Run the same filter and pivot on CSV, Parquet and ORC copies, and time each.
 
-    Missing copies are made first. The sums make Spark compute the means, which a bare count
-    would let it skip, and show that the copies agree.
+    Missing copies are made first. Each is dropped from Spark's cache and run once untimed, so that
+    the order does not matter. The sums make Spark compute the means, which a bare count would let
+    it skip, and show that the copies agree.
     """
-    load_csv(spark, csv, parquet)
-    copy_to_orc(spark, parquet, orc)
+    scans = _scan_copies(spark, csv, parquet, orc)
+    for file_format, scan in scans.items():
+        _pivot_totals(file_format, scan.unpersist()).first()
 
     rows = []
-    for file_format, path in {"csv": csv, "parquet": parquet, "orc": orc}.items():
+    for file_format, scan in scans.items():
         started = time.perf_counter()
-        totals = _pivot_totals(scan_by_format(spark, file_format, path)).first().asDict()
+        totals = _pivot_totals(file_format, scan).first().asDict()
         seconds = time.perf_counter() - started
         speedup = rows[0]["seconds"] / seconds if rows else 1.0
         log.info("%s took %.2f s, %.2f times as fast as CSV", file_format, seconds, speedup)
-        rows.append({"file_format": file_format, **totals, "seconds": seconds, "speedup": speedup})
+        rows.append({**totals, "seconds": seconds, "speedup": speedup})
     return literal_table(spark, rows, _COMPARISON_SCHEMA)
 
 
-def _pivot_totals(observations: DataFrame) -> DataFrame:
+def _scan_copies(spark: SparkSession, csv: str, parquet: str, orc: str) -> dict[str, DataFrame]:
+    load_csv(spark, csv, parquet)
+    copy_to_orc(spark, parquet, orc)
+    paths = {"csv": csv, "parquet": parquet, "orc": orc}
+    return {name: scan_by_format(spark, name, path) for name, path in paths.items()}
+
+
+def _pivot_totals(file_format: str, observations: DataFrame) -> DataFrame:
     return pivot_unparsed(observations).agg(
+        F.lit(file_format).alias("file_format"),
         F.count("*").alias("pivot_rows"),
         F.sum("tmax").alias("tmax_sum"),
         F.sum("tmin").alias("tmin_sum"),
@@ -77,7 +88,8 @@ def load_and_summarise(spark: SparkSession, source: str, archive: str, output: s
     After a stop, run it again with the same paths: finished steps are not repeated.
     """
     means = seasonal_means(build_station_days(load_csv(spark, source, archive)))
-    return publish(means, output).orderBy("month")
+    origin = origin_of(spark, "monthly means", source, archive)
+    return publish(means, output, origin=origin).orderBy("month")
 
 
 def restore_delivery(spark: SparkSession, data_dir: str) -> str:
@@ -109,7 +121,9 @@ def storage_format_timings(spark: SparkSession, data_dir: str) -> DataFrame:
 @named_query
 def compare_storage_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pivot's totals from the CSV, Parquet and ORC copies, which must agree."""
-    return storage_format_timings(spark, data_dir).drop("seconds", "speedup")
+    copies = scratch_path(spark, "parquet"), scratch_path(spark, "orc")
+    scans = _scan_copies(spark, restore_delivery(spark, data_dir), *copies)
+    return reduce(DataFrame.union, (_pivot_totals(*scan) for scan in scans.items()))
 
 
 @named_query

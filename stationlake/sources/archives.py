@@ -1,57 +1,113 @@
-"""The archive of readings in any of its layouts, so that one job's output is the next one's input.
+"""The archive of readings in either layout, so that one job's output is the next one's input.
 
-An archive is plain Parquet, a versioned table that is replaced whole, or a versioned table with
-a folder per year and month.
+An archive is plain Parquet, or a versioned table with a folder per year and month. Sets of months
+are bounded by the calendar, so jobs hold them in memory and use them to prune their scans.
 """
 
+from collections.abc import Collection
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stationlake.functions.parsing import parse_date
 from stationlake.sources.folders import Folder, child
 from stationlake.sources.formats import scan_parquet
+from stationlake.sources.listing import file_state
 from stationlake.sources.schemas import OBSERVATIONS
 from stationlake.sources.versioned import COMMIT, PartitionedTable
 
 MONTH_COLUMNS = ["year", "month"]
 
-# What gives each layout away. The first that matches counts.
-_LAYOUT_PATTERNS = {
-    "monthly": f"{COMMIT}=*/year=*",
-    "whole": f"{COMMIT}=*/*.parquet",
-    "plain": "*.parquet",
-}
+# A year and a month. Readings without a real date have neither.
+Month = tuple[int | None, int | None]
+UNDATED: Month = (None, None)
 
 
-def scan_archive(spark: SparkSession, path: str) -> DataFrame:
-    """The current readings of an archive. Reading a versioned one as plain would repeat them."""
-    layout = _layout(spark, path)
-    if layout == "monthly":
-        return monthly_archive(spark, path).read()
-    if layout == "whole":
-        return whole_archive(spark, path).read()
-    return scan_parquet(spark, path)
+def is_monthly(spark: SparkSession, path: str) -> bool:
+    """Whether the archive at a path is laid out by month."""
+    return Folder(spark, child(path, f"{COMMIT}=*")).matches_anything()
 
 
 def monthly_archive(spark: SparkSession, path: str) -> PartitionedTable:
     """An archive, possibly still to be written, whose months can be read and replaced alone."""
-    _require_layout(spark, path, "monthly")
+    if not all(name.startswith(f"{COMMIT}=") for name in Folder(spark, path).visible_names()):
+        raise ValueError(f"{path} holds a plain archive or other files, not an archive by month")
     schema = f"{OBSERVATIONS.toDDL()}, year int, month int"
     return PartitionedTable(spark, path, schema, MONTH_COLUMNS)
 
 
-def whole_archive(spark: SparkSession, path: str) -> PartitionedTable:
-    """An archive, possibly still to be written, that each new version replaces whole."""
-    _require_layout(spark, path, "whole")
-    return PartitionedTable(spark, path, OBSERVATIONS)
+def scan_archive(spark: SparkSession, path: str) -> DataFrame:
+    """The current readings of an archive. Reading a monthly one as plain would repeat them."""
+    if is_monthly(spark, path):
+        return monthly_archive(spark, path).read().drop(*MONTH_COLUMNS)
+    return scan_parquet(spark, path)
+
+
+def scan_months(spark: SparkSession, path: str, months: Collection[Month] | None = None) -> DataFrame:
+    """The readings of some months or of all, with ``year`` and ``month``.
 
+    A monthly archive opens just their folders. A plain one skips the files whose dates lie outside
+    their range, which is possible only if the undated readings are not wanted.
+    """
+    if is_monthly(spark, path):
+        return in_months(monthly_archive(spark, path).read(months), months)
+    readings = spark.read.schema(OBSERVATIONS).parquet(path).select(*OBSERVATIONS.names)
+    if months and UNDATED not in months:
+        first, last = (f"{year:04}{month:02}" for year, month in (min(months), max(months)))
+        readings = readings.where(F.col("date_int").between(f"{first}01", f"{last}31"))
+    return in_months(with_month(readings), months)
+
+
+def with_month(readings: DataFrame) -> DataFrame:
+    """Add the ``year`` and ``month`` of ``date_int``, both null unless it is a real date."""
+    date = parse_date(F.col("date_int"))
+    return readings.withColumns({"year": F.year(date), "month": F.month(date)})
 
-def _layout(spark: SparkSession, path: str) -> str | None:
-    for layout, pattern in _LAYOUT_PATTERNS.items():
-        if Folder(spark, child(path, pattern)).matches_anything():
-            return layout
-    return None
 
+def in_months(table: DataFrame, months: Collection[Month] | None) -> DataFrame:
+    """The rows whose ``year`` and ``month`` are among the given ones; ``None`` stands for all."""
+    if months is None:
+        return table
+    numbers = ", ".join(sorted(str(year * 100 + month) if year else "0" for year, month in months))
+    return table.where(f"coalesce(year * 100 + month, 0) IN ({numbers})" if months else "false")
 
-def _require_layout(spark: SparkSession, path: str, wanted: str) -> None:
-    found = _layout(spark, path)
-    if found not in (None, wanted):
-        raise ValueError(f"{path} holds a {found} archive, which cannot be used as a {wanted} one")
+
+def months_of(table: DataFrame) -> set[Month]:
+    """The values of ``year`` and ``month`` in a table."""
+    return set(map(tuple, table.select(*MONTH_COLUMNS).distinct().collect()))
+
+
+def month_digests(distinct_rows: DataFrame) -> list[list]:
+    """Each year and month with a digest of its rows, to tell later where these have changed."""
+    digest = F.bit_xor(F.xxhash64(F.to_json(F.struct("*"))))
+    return [list(row) for row in distinct_rows.groupBy(*MONTH_COLUMNS).agg(digest).collect()]
+
+
+def differing_months(old: list[list], new: list[list]) -> set[Month]:
+    """The months that two lists of digests disagree on."""
+    return {entry[:2] for entry in set(map(tuple, old)) ^ set(map(tuple, new))}
+
+
+def archive_state(spark: SparkSession, path: str) -> dict[str, Any]:
+    """A short record of what an archive holds now, for :func:`changed_months`."""
+    if not is_monthly(spark, path):
+        return {"files": file_state(spark, path)}
+    commits, place = monthly_archive(spark, path).version().commits, Folder(spark, path).uri
+    return {"place": place, "months": [[*month, own[-1]] for month, own in commits.items()]}
+
+
+def changed_months(
+    spark: SparkSession, path: str, then: dict[str, Any], now: dict[str, Any]
+) -> set[Month] | None:
+    """The months that may differ between two states of an archive, or ``None`` for all."""
+    if "months" in now and then.get("place") == now["place"]:
+        return differing_months(then["months"], now["months"])
+    if then == now:
+        return set()
+    if "files" in then and "files" in now:
+        newest = then["files"]["newest"]
+        if file_state(spark, path, until=newest) == then["files"]:
+            is_new = F.unix_micros("_metadata.file_modification_time") > newest
+            return months_of(with_month(scan_parquet(spark, path).where(is_new)))
+    return None

@@ -1,7 +1,7 @@
 """The CSV dialect of deliveries: headerless, comma-separated, optionally quoted, never trimmed.
 
-Blank lines are skipped and extra fields ignored. An empty, missing or malformed field is null
-and spoils no other field.
+Lines of nothing but spaces are skipped and extra fields ignored. An empty, missing or malformed
+field is null and spoils no other field. Files, streams and stored lines all go through this parser.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -38,6 +38,11 @@ def with_integers(fields: DataFrame, schema: StructType) -> DataFrame:
     return fields.withColumns({name: parse_integer(F.col(name)) for name in names})
 
 
+def is_blank(line: Column) -> Column:
+    """Whether a line is empty or all spaces."""
+    return F.ltrim(line) == ""
+
+
 def field_count(line: Column) -> Column:
     """The number of fields in a line; commas inside quotes do not separate."""
     return F.length(F.regexp_replace(line, r'"[^"]*"|[^,"]+|"', "")) + 1
@@ -46,12 +51,12 @@ def field_count(line: Column) -> Column:
 def split_lines(lines: DataFrame, schema: StructType = OBSERVATIONS) -> DataFrame:
     """Skip blank rows of the ``line`` column and add the others' fields, integers still as text."""
     fields = F.from_csv("line", integers_as_text(schema).toDDL(), DIALECT)
-    filled = lines.where(F.col("line").rlike(r"[^\x00-\x20]"))
+    filled = lines.where(~is_blank(F.col("line")))
     return filled.withColumn("fields", once(fields)).select(*lines.columns, "fields.*")
 
 
 def parse_lines(lines: DataFrame, schema: StructType = OBSERVATIONS) -> DataFrame:
-    """Add the typed fields of the ``line`` column, exactly as a scan of the files gives them."""
+    """Skip blank rows of the ``line`` column and add the others' typed fields."""
     return with_integers(split_lines(lines, schema), schema)
 
 

@@ -50,6 +50,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
 
+    def visible_names(self) -> list[str]:
+        """Those of :meth:`names` that Spark's readers do not pass over."""
+        return [name for name in self.names() if not name.startswith(("_", "."))]
+
     def create(self) -> None:
         """Make the folder and any missing parents."""
         if not self._files.mkdirs(self._location):

@@ -4,48 +4,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stationlake.sources.csv_text import DIALECT, integers_as_text, parse_lines, with_integers
+from stationlake.sources.csv_text import parse_lines
+from stationlake.sources.listing import list_files
 from stationlake.sources.schemas import OBSERVATIONS
 
 FORMATS = ("csv", "parquet", "orc")
 
-# A gzip file cannot be split. Above this size, one task should not also parse and encode it.
-LARGE_GZIP_BYTES = 4 * 1024**2
-
 _ZIPPED_BYTES_PER_TASK = 128 * 1024**2
 _LINES_PER_BLOCK = 16_384
 
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType = OBSERVATIONS) -> DataFrame:
-    """Read headerless CSV files, plain or compressed, with a declared schema."""
-    fields = spark.read.options(**DIALECT).schema(integers_as_text(schema)).csv(path)
-    return with_integers(fields, schema)
-
-
-def scan_csv_evenly(
-    spark: SparkSession,
-    path: str,
-    schema: StructType = OBSERVATIONS,
-    large_bytes: int = LARGE_GZIP_BYTES,
-) -> DataFrame:
-    """The rows of :func:`scan_csv`, spread over the cluster even if one gzip file dominates.
+    """Read headerless CSV files, plain or compressed and at any depth, with a declared schema.
 
-    A file dominates if it is large and holds more than one core's share of the delivery. The
-    lines are then dealt out straight after unzipping; otherwise nothing is shuffled. They go in
-    blocks, which keeps related rows together and is the same whenever a file is read again.
+    A gzip file cannot be split. If one holds more than a core's share of the delivery, the lines
+    are dealt out between unzipping and parsing. They go in blocks, which keeps related rows
+    together and is the same whenever a file is read again.
     """
-    zipped = F.when(F.col("path").endswith(".gz"), F.col("length"))
-    files = spark.read.format("binaryFile").load(path)
-    largest, total = files.agg(F.max(zipped), F.sum("length")).first()
+    zipped = F.when(F.col("path").endswith(".gz"), F.col("length")).otherwise(0)
+    largest, total = list_files(spark, path).agg(F.max(zipped), F.sum("length")).first()
     if total is None:
         raise FileNotFoundError(f"No files with content at {path}")
+    lines = spark.read.text(path, recursiveFileLookup=True).toDF("line")
     cores = spark.sparkContext.defaultParallelism
-    if largest is None or largest <= max(large_bytes, total / cores):
-        return scan_csv(spark, path, schema)
-    lines = spark.read.text(path).withColumnRenamed("value", "line")
-    block = F.floor(F.monotonically_increasing_id() / _LINES_PER_BLOCK)
-    spread = lines.repartition(max(cores, total // _ZIPPED_BYTES_PER_TASK), block)
-    return parse_lines(spread, schema).drop("line")
+    if largest > total / cores:
+        block = F.floor(F.monotonically_increasing_id() / _LINES_PER_BLOCK)
+        lines = lines.repartition(max(cores, total // _ZIPPED_BYTES_PER_TASK), block)
+    return parse_lines(lines, schema).drop("line")
 
 
 def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
@@ -63,7 +48,7 @@ def scan_by_format(
 ) -> DataFrame:
     """Read one of :data:`FORMATS` by name. Only CSV needs the schema."""
     if file_format == "csv":
-        return scan_csv_evenly(spark, path, schema)
+        return scan_csv(spark, path, schema)
     if file_format == "parquet":
         return scan_parquet(spark, path)
     if file_format == "orc":

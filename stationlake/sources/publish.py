@@ -2,8 +2,12 @@
 
 Rows go to a hidden folder beside the target, which is renamed when it is complete. As with
 Structured Streaming's checkpoints, the file system must rename atomically.
+
+An output can record its origin: the job and the input files that it came from. A restart then
+resumes, but no other job or input can pass the old output off as its own.
 """
 
+import json
 import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
@@ -12,16 +16,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.concurrency import run_together
 from stationlake.sources.folders import Folder, OwnFolder, child
+from stationlake.sources.listing import file_state
 
 log = logging.getLogger(__name__)
 
 FINISHED_MARKER = "_SUCCESS"
+_ORIGIN = "_origin.json"
 
 
 class UnfinishedTargetError(FileExistsError):
     """The target exists but is not a finished table, so it can be neither used nor replaced."""
 
 
+class ForeignOutputError(FileExistsError):
+    """The output folder holds the results of another job or of other input."""
+
+
 def is_finished(spark: SparkSession, path: str) -> bool:
     """Whether a finished table lies at ``path``; raises if something else does."""
     target = Folder(spark, path)
@@ -35,9 +45,16 @@ def is_finished(spark: SparkSession, path: str) -> bool:
 
 
 def write_if_absent(
-    table: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
+    table: DataFrame,
+    path: str,
+    file_format: str = "parquet",
+    partition_by: Sequence[str] = (),
+    complete: Callable[[Folder], None] | None = None,
 ) -> bool:
-    """Publish a table unless a finished one is there. Returns whether this call published it."""
+    """Publish a table unless a finished one is there. Returns whether this call published it.
+
+    ``complete`` may add to the written folder what has to appear together with the rows.
+    """
     spark = table.sparkSession
     if is_finished(spark, path):
         log.info("Keeping the finished table at %s", path)
@@ -47,6 +64,8 @@ def write_if_absent(
     staging = OwnFolder(spark, target.sibling(f"_staging-{uuid.uuid4().hex}").path)
     try:
         table.write.format(file_format).partitionBy(*partition_by).mode("append").save(staging.path)
+        if complete:
+            complete(staging)
         staging.touch(FINISHED_MARKER)
         if is_finished(spark, path):
             log.info("Another run finished %s first", path)
@@ -57,10 +76,32 @@ def write_if_absent(
         staging.remove()
 
 
-def publish(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a table once as Parquet and return what is stored at ``path``."""
-    write_if_absent(table, path, partition_by=partition_by)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+def origin_of(spark: SparkSession, job: str, *inputs: str) -> bytes:
+    """What identifies a job's run on the files that are now at the input paths."""
+    return json.dumps({"job": job, "inputs": [file_state(spark, path) for path in inputs]}).encode()
+
+
+def claim_folder(spark: SparkSession, path: str, origin: bytes) -> None:
+    """Reserve a folder for the tables of one origin; raises if it holds those of another."""
+    folder = Folder(spark, path)
+    tables = Folder(spark, child(path, "*", FINISHED_MARKER))
+    if not (folder.holds(_ORIGIN) or folder.holds(FINISHED_MARKER) or tables.matches_anything()):
+        folder.write(_ORIGIN, origin)
+    _require_origin(folder, origin)
+
+
+def publish(
+    table: DataFrame, path: str, partition_by: Sequence[str] = (), origin: bytes | None = None
+) -> DataFrame:
+    """Write a table once as Parquet and return what is stored at ``path``.
+
+    Give its ``origin``, unless it lies in a folder that was claimed for that.
+    """
+    spark = table.sparkSession
+    sign = origin and (lambda staging: staging.write(_ORIGIN, origin))
+    if not write_if_absent(table, path, partition_by=partition_by, complete=sign) and origin:
+        _require_origin(Folder(spark, path), origin)
+    return spark.read.schema(table.schema).parquet(path)
 
 
 def publish_all(
@@ -70,3 +111,10 @@ def publish_all(
     names = list(builders)
     stored = run_together(spark, lambda name: publish(builders[name](), child(folder, name)), names)
     return dict(zip(names, stored))
+
+
+def _require_origin(folder: Folder, origin: bytes) -> None:
+    if not folder.holds(_ORIGIN) or folder.read(_ORIGIN) != origin:
+        raise ForeignOutputError(
+            f"{folder.path} holds results of another job or other input; choose another path"
+        )

@@ -10,13 +10,6 @@ from pyspark.sql.types import ArrayType, StructType
 from stationlake.sources.folders import child
 from stationlake.sources.schemas import TABLES
 
-# A scan's filter names at most this many values.
-_MAX_FILTER_VALUES = 2000
-
-# Spark hands date filters to Parquet in a calendar that lacks these days, and so loses their rows.
-# They are compared as text instead, which is not pushed down.
-_UNFILTERABLE_DATES = {f"1582-10-{day:02}".encode() for day in range(5, 15)}
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a named table lies."""
@@ -28,23 +21,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def narrow_scan(table: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
-    """Before a join, drop the rows whose ``column`` matches no wanted row, if that is cheap.
-
-    A few values become a filter, with which Parquet's statistics skip whole files. With many,
-    the table is returned as it is and the join does all the work.
-    """
-    as_text = wanted.select(F.col(column).cast("string").cast("binary")).dropna().distinct()
-    values = [bytes(text) for (text,) in as_text.take(_MAX_FILTER_VALUES + 1)]
-    if len(values) > _MAX_FILTER_VALUES:
-        return table
-    own_kind = table.schema[column].dataType.simpleString()
-    kind = own_kind if _UNFILTERABLE_DATES.isdisjoint(values) else "string"
-    # One piece of SQL is built far faster than a column per value, and hex needs no escaping.
-    literals = ", ".join(f"CAST(string(X'{text.hex()}') AS {kind})" for text in values)
-    return table.where(f"CAST(`{column}` AS {kind}) IN ({literals})" if values else "false")
-
-
 def as_struct(schema: StructType | str) -> StructType:
     """Accept a schema as an object or as DDL text."""
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema

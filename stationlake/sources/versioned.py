@@ -1,124 +1,156 @@
-"""Parquet tables that change by adding commits, never by overwriting files.
+"""Partitioned Parquet tables that change by adding commits, never by overwriting files.
 
-A commit is a write-once folder, ``commit=<number>``. Readers see all of it or none of it, a
-stopped job leaves the table as it was, and writing a number again does nothing, which makes a
-replayed micro-batch harmless. Each table has one writer at a time. Old commits are never
-deleted here; ``superseded()`` lists what a retention policy may drop.
+A commit is a write-once folder, ``commit=<number>``. It holds new rows for some partitions, and a
+manifest that says which commits make up each partition from then on. Readers see all of it or none
+of it, a stopped job leaves the table as it was, and writing a number again does nothing, which makes
+a replayed micro-batch harmless. Each table has one writer at a time. Old commits are never deleted
+here; ``superseded()`` lists what a retention policy may drop.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stationlake.sources.folders import Folder, child
 from stationlake.sources.publish import write_if_absent
-from stationlake.sources.tables import as_struct, empty_table, narrow_scan
+from stationlake.sources.tables import as_struct, empty_table
 
 COMMIT = "commit"
 DELETED = "deleted"
 
+# The values of the partition columns, which are integers.
+Partition = tuple[int | None, ...]
 
-def _with_field(schema: StructType, name: str, data_type: str) -> StructType:
-    return StructType(list(schema.fields)).add(name, data_type)
+_PART = "part"
+_MANIFEST = "_manifest.json"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
-class CommitLog:
-    """An append-only table: the rows of all its commits together."""
+class Version(NamedTuple):
+    """A table as of one commit: each partition's commits, oldest first, and its writers' notes."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
-        self.spark = spark
-        self.path = path
-        self.schema = as_struct(schema)
+    number: int
+    commits: dict[Partition, list[int]]
+    notes: dict[str, Any]
 
-    def folder(self, number: int) -> str:
-        """Where a commit lies."""
-        return child(self.path, f"{COMMIT}={number}")
 
-    def numbers(self, before: int | None = None) -> list[int]:
-        """The finished commits in ascending order, optionally only those below ``before``."""
+class PartitionedTable:
+    """A table whose partitions are extended or replaced; without partition columns it is one."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        partition_by: Sequence[str] = (),
+    ):
+        self.spark, self.path, self.schema = spark, path, as_struct(schema)
+        self._partition_by = list(partition_by)
+
+    def version(self, before: int | None = None) -> Version:
+        """The newest version, or the newest below ``before``. An unwritten table's is number -1."""
         prefix = f"{COMMIT}="
-        names = [name for name in Folder(self.spark, self.path).names() if name.startswith(prefix)]
-        found = sorted(int(name.removeprefix(prefix)) for name in names)
-        return [number for number in found if before is None or number < before]
-
-    def append(
-        self, rows: DataFrame, number: int | None = None, partition_by: Sequence[str] = ()
-    ) -> int:
-        """Add rows as the next commit, or as commit ``number`` unless that exists already."""
-        chosen = max(self.numbers(), default=-1) + 1 if number is None else number
-        rows = rows.select(*self.schema.names)
-        written = write_if_absent(rows, self.folder(chosen), partition_by=partition_by)
+        names = (name for name in Folder(self.spark, self.path).names() if name.startswith(prefix))
+        numbers = (int(name.removeprefix(prefix)) for name in names)
+        number = max((own for own in numbers if before is None or own < before), default=-1)
+        if number < 0:
+            return Version(number, {}, {})
+        commits, notes = json.loads(Folder(self.spark, self.folder(number)).read(_MANIFEST))
+        return Version(number, {tuple(partition): own for partition, own in commits}, notes)
+
+    def commit(
+        self,
+        rows: DataFrame,
+        replacing: Collection[Partition] = (),
+        notes: Mapping[str, Any] | None = None,
+        number: int | None = None,
+        attached: Mapping[str, DataFrame] | None = None,
+    ) -> None:
+        """In one step, empty the partitions in ``replacing``, add the rows and update the notes.
+
+        This makes the next commit, or commit ``number`` unless that exists already. ``attached``
+        tables are kept in its folder under their names, which must begin with an underscore.
+        """
+        base = self.version(number)
+        chosen = base.number + 1 if number is None else number
+
+        def complete(staging: Folder) -> None:
+            commits = {own: numbers for own, numbers in base.commits.items() if own not in replacing}
+            for partition in self._partitions_in(staging.path):
+                commits[partition] = [*commits.get(partition, ()), chosen]
+            for name, table in (attached or {}).items():
+                table.write.parquet(child(staging.path, name))
+            manifest = [list(commits.items()), {**base.notes, **(notes or {})}]
+            staging.write(_MANIFEST, json.dumps(manifest).encode())
+
+        # Rebalancing splits a large partition over many tasks and leaves a small one whole.
+        rows = rows.select(*self.schema.names).hint("rebalance", *self._partition_by)
+        written = write_if_absent(rows, self.folder(chosen), "parquet", self._partition_by, complete)
         if number is None and not written:
             raise FileExistsError(f"Another writer took commit {chosen} of {self.path}")
-        return chosen
 
-    def scan(self, folders: Sequence[str]) -> DataFrame:
-        """The rows in some commits' folders or subfolders, each with its commit number."""
-        schema = _with_field(self.schema, COMMIT, "long")
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The current rows of all or some partitions. No other folder is even listed."""
+        commits = _among(self.version().commits, partitions)
+        return self.scan((number, own) for own in commits for number in commits[own]).drop(COMMIT)
+
+    def scan(self, pieces: Iterable[tuple[int, Partition]]) -> DataFrame:
+        """What some commits wrote to some partitions, each row with its commit number."""
+        schema = _with_fields(self.schema, **{COMMIT: "long"})
+        folders = [self.folder(*piece) for piece in pieces]
         if not folders:
             return empty_table(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*folders).select(*schema.names)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those committed under a number below ``before``."""
-        return self.scan([self.folder(number) for number in self.numbers(before)]).drop(COMMIT)
+    def folder(self, number: int, partition: Partition = ()) -> str:
+        """Where a commit lies, or its rows of one partition: plain Parquet for any tool."""
+        values = (_NULL_FOLDER if value is None else value for value in partition)
+        steps = (f"{column}={value}" for column, value in zip(self._partition_by, values))
+        return child(self.path, f"{COMMIT}={number}", *steps)
 
+    def superseded(self, before: int | None = None) -> list[str]:
+        """The folders that later commits, or those below ``before``, have replaced."""
+        version = self.version(before)
+        return [
+            self.folder(number, partition)
+            for number in range(version.number)
+            for partition in self._partitions_in(self.folder(number))
+            if number not in version.commits.get(partition, ())
+        ]
 
-class PartitionedTable:
-    """A table whose partitions are replaced whole; without partition columns, all of it is."""
+    def _partitions_in(self, root: str) -> list[Partition]:
+        found: dict[str, Partition] = {root: ()}
+        for column in self._partition_by:
+            found = {
+                child(parent, name): (*values, None if text == _NULL_FOLDER else int(text))
+                for parent, values in found.items()
+                for name in Folder(self.spark, parent).names()
+                if (text := name.removeprefix(f"{column}=")) != name
+            }
+        return list(found.values())
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        partition_by: Sequence[str] = (),
-    ):
-        self._log = CommitLog(spark, path, schema)
-        self._partition_by = partition_by
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace, in one step, every partition that ``rows`` has rows for."""
-        self._log.append(rows, partition_by=self._partition_by)
+def by_hash(column: str, buckets: int = 32) -> Column:
+    """Partition a keyed table by a hash of a column."""
+    return F.pmod(F.hash(column), F.lit(buckets))
 
-    def folders(self) -> list[str]:
-        """The current folder of each partition: plain Parquet that any tool can read."""
-        return [versions[-1] for versions in self._versions()]
 
-    def superseded(self) -> list[str]:
-        """The folders that later commits have replaced."""
-        return [folder for versions in self._versions() for folder in versions[:-1]]
-
-    def read(self) -> DataFrame:
-        """The current rows. Filters on the partition columns skip whole folders."""
-        return self._log.scan(self.folders()).drop(COMMIT)
-
-    def _versions(self) -> list[list[str]]:
-        """The folders of each partition, oldest first."""
-        versions: dict[tuple[str, ...], list[str]] = {}
-        for root in map(self._log.folder, self._log.numbers()):
-            partitions: list[tuple[str, ...]] = [()]
-            for column in self._partition_by:
-                partitions = [
-                    (*parent, name)
-                    for parent in partitions
-                    for name in Folder(self._log.spark, child(root, *parent)).names()
-                    if name.startswith(f"{column}=")
-                ]
-            for partition in partitions:
-                versions.setdefault(partition, []).append(child(root, *partition))
-        return list(versions.values())
+def by_month(column: str) -> Column:
+    """Partition a keyed table by the month of a date or time, as yyyyMM."""
+    return F.year(column) * 100 + F.month(column)
 
 
 class KeyedTable:
     """A table with one row per key that takes inserts, updates and deletes.
 
-    A commit holds only the changed rows, so its cost does not grow with the table. Reading
-    lays the newest changes over a snapshot, which is renewed every ``compact_every`` commits.
-    Snapshots are sorted by the key. Null is a key value like any other.
+    ``partition`` is an integer that the key decides, and must never change for a stored table. A
+    commit holds only the changed rows, except that a partition with ``compact_every`` commits is
+    rewritten as one. Others are neither read nor written. Null is a key value like any other.
     """
 
     def __init__(
@@ -127,59 +159,67 @@ class KeyedTable:
         path: str,
         schema: StructType | str,
         key: Sequence[str],
+        partition: Column,
         compact_every: int = 50,
     ):
-        rows = as_struct(schema)
-        self.key = list(key)
-        self._compact_every = compact_every
-        self._snapshots = CommitLog(spark, child(path, "snapshots"), rows)
-        self._changes = CommitLog(
-            spark, child(path, "changes"), _with_field(rows, DELETED, "boolean")
-        )
+        self.key, self._columns = list(key), as_struct(schema).names
+        self._partition, self._compact_every = partition, compact_every
+        stored = _with_fields(as_struct(schema), **{DELETED: "boolean", _PART: "integer"})
+        self._table = PartitionedTable(spark, path, stored, [_PART])
 
     def apply(self, changes: DataFrame, number: int | None = None) -> None:
         """Commit at most one change per key: the new row, or one with ``deleted`` true."""
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
-        number = self._changes.append(changes, number)
-        if number - max(self._snapshots.numbers(), default=0) >= self._compact_every:
-            self._snapshots.append(self.read(before=number + 1).orderBy(*self.key), number)
-
-    def read(self, before: int | None = None) -> DataFrame:
+        rows = changes.select(*self._columns, DELETED)
+        commits = self._table.version(number).commits
+        due = {own for own, numbers in commits.items() if len(numbers) >= self._compact_every}
+        if due := due and due & self._touched(rows):
+            kept = _matching(self.read(number, due), rows, self.key, "left_anti")
+            is_due = F.array_contains(F.lit([value for (value,) in due]), self._partition)
+            still_needed = ~(F.col(DELETED) & is_due.eqNullSafe(True))
+            rows = rows.where(still_needed).unionByName(kept.withColumn(DELETED, F.lit(False)))
+        self._table.commit(rows.withColumn(_PART, self._partition), due, number=number)
+
+    def read(
+        self, before: int | None = None, partitions: Collection[Partition] | None = None
+    ) -> DataFrame:
         """The current rows, or the rows as they were before commit ``before``."""
-        snapshots, commits = self._snapshots.numbers(before), self._changes.numbers(before)
-        if snapshots:
-            base = self._snapshots.scan([self._snapshots.folder(snapshots[-1])]).drop(COMMIT)
-            later = [number for number in commits if number > snapshots[-1]]
-        else:
-            base, later = self._surviving(self._scan_changes(commits[:1])), commits[1:]
-        if not later:
-            return base
-
-        changes = self._scan_changes(later)
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc(COMMIT))
-        newest = changes.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
-        same_key = [base[name].eqNullSafe(changes[name]) for name in self.key]
-        return base.join(changes, same_key, "left_anti").unionByName(self._surviving(newest))
+        commits = _among(self._table.version(before).commits, partitions)
+        rows = self._table.scan((numbers[0], own) for own, numbers in commits.items())
+        if later := [(number, own) for own, numbers in commits.items() for number in numbers[1:]]:
+            changes = self._table.scan(later)
+            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(COMMIT)))
+            newest = changes.withColumn("age", age).where("age = 1").drop("age")
+            rows = _matching(rows, changes, self.key, "left_anti").unionByName(newest)
+        return rows.where(~F.col(DELETED)).select(*self._columns)
 
     def lookup(self, wanted: DataFrame, on: Sequence[str], before: int | None = None) -> DataFrame:
-        """The rows that equal some wanted row in the leading key columns ``on``."""
-        rows = self.read(before)
-        if not self._changes.numbers(before) and not self._snapshots.numbers(before):
-            return rows
-        return narrow_scan(rows, wanted, on[0]).join(wanted, list(on), "left_semi")
+        """The rows that equal some wanted row in the columns ``on``, which decide the partition."""
+        touched = self._touched(wanted) if self._table.version(before).commits else ()
+        return _matching(self.read(before, touched), wanted, on, "left_semi")
 
     def superseded(self) -> list[str]:
         """The folders that neither a read nor a replay of the last commit needs."""
-        last = max(self._changes.numbers(), default=0)
-        base = max(self._snapshots.numbers(before=last), default=-1)
-        return [
-            *map(self._snapshots.folder, self._snapshots.numbers(before=base)),
-            *map(self._changes.folder, self._changes.numbers(before=base + 1)),
-        ]
+        return self._table.superseded(before=self._table.version().number)
+
+    def _touched(self, rows: DataFrame) -> set[Partition]:
+        return set(map(tuple, rows.select(self._partition).distinct().collect()))
+
+
+def _matching(rows: DataFrame, others: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    keys = others.select(F.struct(*on).alias("wanted_key"))
+    return rows.join(keys, [F.col(name).eqNullSafe(F.col("wanted_key")[name]) for name in on], how)
+
+
+def _among(
+    commits: dict[Partition, list[int]], partitions: Collection[Partition] | None
+) -> dict[Partition, list[int]]:
+    return {own: commits[own] for own in commits if partitions is None or own in partitions}
 
-    def _scan_changes(self, numbers: Sequence[int]) -> DataFrame:
-        return self._changes.scan([self._changes.folder(number) for number in numbers])
 
-    def _surviving(self, changes: DataFrame) -> DataFrame:
-        return changes.where(~F.col(DELETED)).select(*self._snapshots.schema.names)
+def _with_fields(schema: StructType, **types: str) -> StructType:
+    extended = StructType(list(schema.fields))
+    for name, data_type in types.items():
+        extended.add(name, data_type)
+    return extended

@@ -12,11 +12,13 @@ from stationlake.functions.times import duration, floor_time
 from stationlake.operators.filters import require
 from stationlake.operators.ordering import max_before
 from stationlake.sources.folders import child
-from stationlake.sources.versioned import DELETED, CommitLog, KeyedTable
+from stationlake.sources.scratch import materialise
+from stationlake.sources.versioned import DELETED, KeyedTable, by_hash, by_month
 from stationlake.streaming.messages import drop_repeats
 from stationlake.streaming.runner import for_each_batch, run_once, watch_table
 
 _SESSION = ["station_id", "first_sent"]
+_MESSAGE_SCHEMA = "message_id long, station_id string, sent_at timestamp_ntz"
 
 
 def hourly_counts(spark: SparkSession, target: str) -> KeyedTable:
@@ -25,7 +27,7 @@ def hourly_counts(spark: SparkSession, target: str) -> KeyedTable:
         "hour_start timestamp_ntz, s_flag string,"
         " messages long, flagged long, withdrawals long, malformed long"
     )
-    return KeyedTable(spark, target, schema, ["hour_start", "s_flag"])
+    return KeyedTable(spark, target, schema, ["hour_start", "s_flag"], by_month("hour_start"))
 
 
 def start_hourly_quality(
@@ -62,7 +64,7 @@ def start_hourly_quality(
 def reporting_sessions(spark: SparkSession, target: str) -> KeyedTable:
     """The table that :func:`start_reporting_sessions` keeps."""
     schema = "station_id string, first_sent timestamp_ntz, last_sent timestamp_ntz, messages long"
-    return KeyedTable(spark, target, schema, _SESSION)
+    return KeyedTable(spark, target, schema, _SESSION, by_hash("station_id"))
 
 
 def start_reporting_sessions(
@@ -120,10 +122,10 @@ def _merge_spells(spells: DataFrame, max_silence: timedelta) -> DataFrame:
     )
 
 
-def late_message_log(spark: SparkSession, target: str) -> CommitLog:
-    """The log that :func:`start_late_messages` appends to."""
-    schema = "message_id long, station_id string, sent_at timestamp_ntz, newest_seen timestamp_ntz"
-    return CommitLog(spark, child(target, "log"), schema)
+def late_message_log(spark: SparkSession, target: str) -> KeyedTable:
+    """The log that :func:`start_late_messages` keeps."""
+    schema = f"{_MESSAGE_SCHEMA}, newest_seen timestamp_ntz"
+    return KeyedTable(spark, child(target, "log"), schema, ["message_id"], by_month("sent_at"))
 
 
 def start_late_messages(
@@ -134,33 +136,36 @@ def start_late_messages(
 ) -> StreamingQuery:
     """Log the messages sent more than ``tolerance`` before the newest their station had sent.
 
-    Message ids must rise with first arrival, from batch to batch. The state is then one row per
-    station: its newest time, and its highest id, up to which every message is a repeat.
+    As long as ids rise from batch to batch, a station's past is one stand-in message with its
+    highest id and newest time. If a new message turns up below that id, the station's stored
+    messages are judged again, so the order of the files cannot change the result.
     """
     spark = feed.sparkSession
     log = late_message_log(spark, target)
-    progress = KeyedTable(
-        spark,
-        child(target, "progress"),
-        "station_id string, last_id long, last_sent timestamp_ntz",
-        ["station_id"],
+    day = F.unix_date(F.col("sent_at").cast("date"))
+    seen = KeyedTable(spark, child(target, "seen"), _MESSAGE_SCHEMA, ["message_id"], day)
+    stand_ins = KeyedTable(
+        spark, child(target, "progress"), _MESSAGE_SCHEMA, ["station_id"], by_hash("station_id")
     )
 
     def update(messages: DataFrame, number: int) -> None:
-        unseen = F.col("last_id").isNull() | (F.col("message_id") > F.col("last_id"))
-        new = (
-            messages.distinct()
-            .join(progress.read(before=number), "station_id", "left")
-            .where(unseen)
-            .transform(max_before, ["station_id"], "message_id", "sent_at", "earlier_in_batch")
-            .withColumn("newest_seen", F.greatest("earlier_in_batch", "last_sent"))
-        )
-        log.append(new.where(F.col("sent_at") + duration(tolerance) < F.col("newest_seen")), number)
-        reached = new.groupBy("station_id").agg(
-            F.max("message_id").alias("last_id"),
-            F.max(F.greatest("sent_at", "last_sent")).alias("last_sent"),
-        )
-        progress.apply(reached, number)
+        batch = messages.distinct()
+        repeats = seen.lookup(batch, ["message_id"], before=number)
+        new = materialise(batch.join(repeats, "message_id", "left_anti"))
+        firsts = new.groupBy("station_id").agg(F.min("message_id").alias("first_id"))
+        known = stand_ins.lookup(firsts, ["station_id"], before=number).join(firsts, "station_id")
+        past, upset = known.where("message_id < first_id"), known.where("message_id > first_id")
+        relevant = new.unionByName(past.drop("first_id"))
+        if not upset.isEmpty():
+            history = seen.read(before=number).join(materialise(upset), "station_id", "left_semi")
+            relevant = relevant.unionByName(history)
+
+        judged = max_before(relevant, ["station_id"], "message_id", "sent_at", "newest_seen")
+        is_late = F.col("sent_at") + duration(tolerance) < F.col("newest_seen")
+        log.apply(judged.where(is_late), number)
+        reached = (F.max(name).alias(name) for name in ("message_id", "sent_at"))
+        stand_ins.apply(judged.groupBy("station_id").agg(*reached), number)
+        seen.apply(new, number)
 
     messages = require(feed, "station_id").select("message_id", "station_id", "sent_at")
     return for_each_batch(messages, update, target, interval)
@@ -183,6 +188,5 @@ def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 @named_query
 def stream_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that came more than an hour behind what their station had already sent."""
-    # A stored table's files need not lie in order of arrival, so they must share one batch.
-    feed = watch_table(spark, data_dir, "observation_feed", batch_bytes=None)
+    feed = watch_table(spark, data_dir, "observation_feed")
     return late_message_log(spark, run_once(start_late_messages, feed)).read()

@@ -1,20 +1,55 @@
 """Loading CSV files into the archive as they arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stationlake.catalog import named_query
 from stationlake.plans.storage.ingest import restore_delivery
+from stationlake.sources.archives import is_monthly, monthly_archive, with_month
+from stationlake.sources.folders import Folder, child
+from stationlake.sources.publish import write_if_absent
 from stationlake.sources.schemas import OBSERVATIONS
-from stationlake.streaming.runner import append_to_parquet, run_once, watch_csv
+from stationlake.streaming.runner import checkpoint_path, for_each_batch, run_once, watch_csv
 
 
 def start_archiving(
     readings: DataFrame, target: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append every arriving reading, once and with all its columns, to a Parquet archive."""
-    return append_to_parquet(readings.select(*OBSERVATIONS.names), target, interval)
+    """Append every arriving reading, once and with all its columns, to a Parquet archive.
+
+    The archive may be new, plain or laid out by month, and keeps what it holds. A folder in which
+    new files would hide the old ones, or be hidden by them, is refused.
+    """
+    folder = Folder(readings.sparkSession, target)
+    flat = all(name.endswith(".parquet") for name in folder.visible_names())
+    if is_monthly(readings.sparkSession, target):
+        append = _append_by_month
+    elif flat and not folder.holds("_spark_metadata"):
+        append = _append_files
+    else:
+        raise ValueError(f"{target} is neither a folder of plain Parquet files nor laid out by month")
+    folder.create()
+    rows = readings.select(*OBSERVATIONS.names)
+    return for_each_batch(rows, partial(append, target), target, interval, store=not flat)
+
+
+def _append_files(target: str, readings: DataFrame, number: int) -> None:
+    """Stage a batch's files once, then move them in. A replay moves whatever is left."""
+    spark, staged = readings.sparkSession, child(checkpoint_path(target), "staged", str(number))
+    write_if_absent(readings, staged)
+    for name in Folder(spark, staged).visible_names():
+        Folder(spark, child(staged, name)).rename_to(Folder(spark, child(target, name)))
+
+
+def _append_by_month(target: str, readings: DataFrame, number: int) -> None:
+    """Other jobs commit here too, so the batch is recognised by a note, not by its number."""
+    table = monthly_archive(readings.sparkSession, target)
+    stream = Folder(table.spark, checkpoint_path(target)).read("metadata").decode()
+    if table.version().notes.get("streamed") != [stream, number]:
+        table.commit(with_month(readings), notes={"streamed": [stream, number]})
 
 
 @named_query

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stationlake.catalog import named_query
 from stationlake.operators.ordering import top_per_group
 from stationlake.sources.folders import child
-from stationlake.sources.versioned import DELETED, KeyedTable
+from stationlake.sources.versioned import DELETED, KeyedTable, by_hash
 from stationlake.streaming.messages import settle_readings
 from stationlake.streaming.runner import for_each_batch, run_once, watch_table
 
@@ -18,7 +18,7 @@ _SCHEMA = "station_id string, element string, obs_date date, value int, message_
 
 def current_conditions(spark: SparkSession, target: str) -> KeyedTable:
     """The table that :func:`start_latest_readings` keeps."""
-    return KeyedTable(spark, child(target, "current"), _SCHEMA, _SENSOR)
+    return KeyedTable(spark, child(target, "current"), _SCHEMA, _SENSOR, by_hash("station_id"))
 
 
 def start_latest_readings(
@@ -30,7 +30,7 @@ def start_latest_readings(
     """
     spark = feed.sparkSession
     current = current_conditions(spark, target)
-    history = KeyedTable(spark, child(target, "history"), _SCHEMA, _READING)
+    history = KeyedTable(spark, child(target, "history"), _SCHEMA, _READING, by_hash("station_id"))
 
     def update(changed: DataFrame, number: int) -> None:
         shown = current.lookup(changed, _SENSOR, before=number)

@@ -27,14 +27,16 @@ def drop_repeats(feed: DataFrame, horizon: str | None = None) -> DataFrame:
     By default every message is remembered, which is exact however late one is. A ``horizon``
     such as ``"7 days"`` bounds that state, and drops what comes further behind than that.
     """
-    messages = feed
+    messages, key = feed, ["message_id"]
     if horizon is not None:
         instant = F.timestamp_micros(epoch_microseconds(F.col("sent_at")))
         messages = feed.withColumn("sent_instant", instant).withWatermark("sent_instant", horizon)
+        key.append("sent_instant")
+    contents = (F.first(name).alias(name) for name in feed.columns if name not in key)
     return (
         messages.withColumn("seen_at", F.current_timestamp())
-        .groupBy(*messages.columns)
-        .agg(varies(F.col("seen_at")).alias("seen_before"))
+        .groupBy(*key)
+        .agg(*contents, varies(F.col("seen_at")).alias("seen_before"))
         .where(~F.col("seen_before"))
         .select(*feed.columns)
     )

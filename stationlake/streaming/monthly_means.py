@@ -13,7 +13,7 @@ from stationlake.catalog import named_query
 from stationlake.functions.measures import scale_tenths
 from stationlake.functions.statistics import correlation_from_scatter
 from stationlake.sources.folders import child
-from stationlake.sources.versioned import DELETED, KeyedTable
+from stationlake.sources.versioned import DELETED, KeyedTable, by_month
 from stationlake.streaming.messages import settle_days
 from stationlake.streaming.runner import for_each_batch, run_once, watch_table
 
@@ -33,7 +33,7 @@ _MONTHS_SCHEMA = (
 
 def live_months(spark: SparkSession, target: str) -> KeyedTable:
     """The table that :func:`start_monthly_means` keeps: the figures and the sums behind them."""
-    return KeyedTable(spark, child(target, "months"), _MONTHS_SCHEMA, _MONTH)
+    return KeyedTable(spark, child(target, "months"), _MONTHS_SCHEMA, _MONTH, F.lit(0))
 
 
 def start_monthly_means(
@@ -42,7 +42,7 @@ def start_monthly_means(
     """Keep each month's number of station-days, mean high and low, and their correlation."""
     spark = feed.sparkSession
     months = live_months(spark, target)
-    counted = KeyedTable(spark, child(target, "days"), _DAYS_SCHEMA, _DAY)
+    counted = KeyedTable(spark, child(target, "days"), _DAYS_SCHEMA, _DAY, by_month("obs_date"))
 
     def update(changed: DataFrame, number: int) -> None:
         replaced = counted.lookup(changed, _DAY, before=number)

@@ -11,8 +11,9 @@ from stationlake.plans.preparation.station_days import usable_readings, with_rea
 from stationlake.sources.archives import scan_archive
 from stationlake.sources.folders import child
 from stationlake.sources.publish import publish
+from stationlake.sources.scratch import materialise
 from stationlake.sources.tables import table_path
-from stationlake.sources.versioned import KeyedTable
+from stationlake.sources.versioned import KeyedTable, by_month
 from stationlake.streaming.runner import for_each_batch, run_once, watch_table
 
 _RECORD = ["station_id", "element", "month"]
@@ -40,7 +41,7 @@ def alert_log(spark: SparkSession, target: str) -> KeyedTable:
         "message_id long, station_id string, obs_date date, element string,"
         " temperature double, record_temperature double"
     )
-    return KeyedTable(spark, child(target, "alerts"), schema, ["message_id"])
+    return KeyedTable(spark, child(target, "alerts"), schema, ["message_id"], by_month("obs_date"))
 
 
 def start_record_alerts(
@@ -57,7 +58,7 @@ def start_record_alerts(
     temperature, record = F.col("temperature"), F.col("record_temperature")
 
     def update(readings: DataFrame, number: int) -> None:
-        alerts = (
+        alerts = materialise(
             readings.join(records, _RECORD)
             .where(_by_element(temperature > record, temperature < record))
             .drop("month")

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from stationlake.sources.csv_text import DIALECT, integers_as_text, with_integers
+from stationlake.sources.csv_text import parse_lines
 from stationlake.sources.folders import child
-from stationlake.sources.schemas import OBSERVATIONS, TABLES
+from stationlake.sources.schemas import TABLES
 from stationlake.sources.scratch import materialise, scratch_path, scratch_scope
 
 # A long backlog is worked off in batches of about this much input, each a point to resume from.
@@ -27,30 +27,39 @@ _starting = threading.Lock()
 
 
 def watch_parquet(
-    spark: SparkSession, path: str, schema: StructType, batch_bytes: int | None = BATCH_BYTES
+    spark: SparkSession, path: str, schema: StructType, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """The rows of the Parquet files that are in a folder or arrive there, oldest file first."""
     return _reader(spark, schema, batch_bytes).parquet(path)
 
 
-def watch_csv(spark: SparkSession, path: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
-    """The readings of the CSV files that are in a folder or arrive there."""
-    reader = _reader(spark, integers_as_text(OBSERVATIONS), batch_bytes).options(**DIALECT)
-    return with_integers(reader.csv(path), OBSERVATIONS)
+def watch_csv(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The readings of the CSV files that are in a folder or arrive there.
+
+    A batch is often a single gzip file, so its lines are dealt out before they are parsed.
+    """
+    lines = _reader(spark, "line string", batch_bytes).text(path, recursiveFileLookup=True)
+    spread = lines.repartition(spark.sparkContext.defaultParallelism)
+    return parse_lines(spread).drop("line")
 
 
 def watch_table(
-    spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = BATCH_BYTES
+    spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """A named table of a data folder as a stream."""
     # The file source refuses a single file, but accepts a pattern that matches one.
     return watch_parquet(spark, child(data_dir, f"{{{name}.parquet}}"), TABLES[name], batch_bytes)
 
 
-def _reader(spark: SparkSession, schema: StructType, batch_bytes: int | None) -> DataStreamReader:
+def _reader(spark: SparkSession, schema: StructType | str, batch_bytes: int) -> DataStreamReader:
     # By default the source overlooks a file whose timestamp is a week older than the newest.
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    return reader if batch_bytes is None else reader.option("maxBytesPerTrigger", batch_bytes)
+    return reader.option("maxBytesPerTrigger", batch_bytes)
+
+
+def checkpoint_path(target: str) -> str:
+    """Where the job that writes to a target keeps its progress."""
+    return child(target, "_checkpoint")
 
 
 def append_to_parquet(stream: DataFrame, target: str, interval: str | None) -> StreamingQuery:
@@ -64,18 +73,20 @@ def for_each_batch(
     handle: Callable[[DataFrame, int], None],
     target: str,
     interval: str | None,
+    store: bool = True,
 ) -> StreamingQuery:
     """Call ``handle(rows, number)`` with the new or changed rows of each micro-batch.
 
     A batch may come again after a stop, so the handler must commit under its number and read
     only earlier commits. The rows are stored first: stateful operators then run once however
-    often the handler reads them, and its joins get adaptive execution, which streams lack.
+    often the handler reads them, and its joins get adaptive execution, which streams lack. A
+    handler that just writes them can do without, by ``store=False``.
     """
     spark = stream.sparkSession
 
     def run(batch: DataFrame, number: int) -> None:
         with scratch_scope():
-            handle(materialise(batch, reader=spark), number)
+            handle(materialise(batch, reader=spark) if store else batch, number)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(run)
     return _start(spark, writer, target, interval)
@@ -92,7 +103,7 @@ def _start(
     spark: SparkSession, writer: DataStreamWriter, target: str, interval: str | None
 ) -> StreamingQuery:
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-    writer = writer.option("checkpointLocation", child(target, "_checkpoint")).trigger(**trigger)
+    writer = writer.option("checkpointLocation", checkpoint_path(target)).trigger(**trigger)
     with _starting, _state_defaults(spark):
         return writer.start()
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stationlake.catalog import named_query
 from stationlake.functions.measures import scale_tenths
 from stationlake.plans.preparation.station_days import DAY_KEY, TEMPERATURES
-from stationlake.sources.versioned import KeyedTable
+from stationlake.sources.versioned import KeyedTable, by_month
 from stationlake.streaming.messages import settle_days
 from stationlake.streaming.runner import for_each_batch, run_once, watch_table
 
@@ -15,7 +15,7 @@ from stationlake.streaming.runner import for_each_batch, run_once, watch_table
 def live_days(spark: SparkSession, target: str) -> KeyedTable:
     """The table that :func:`start_station_days` keeps."""
     schema = "station_id string, obs_date date, tmax double, tmin double"
-    return KeyedTable(spark, target, schema, DAY_KEY)
+    return KeyedTable(spark, target, schema, DAY_KEY, by_month("obs_date"))
 
 
 def start_station_days(feed: DataFrame, target: str, interval: str | None = None) -> StreamingQuery:

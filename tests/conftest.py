@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from stationlake.session import build_session
+from stationlake.sources.folders import Folder
 from tests.awkward_tables import awkward_tables
 from tests.support import write_tables
 
@@ -82,3 +83,21 @@ def as_if_large(settings):
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         }
     )
+
+
+@pytest.fixture
+def stop_before(monkeypatch):
+    """A function that makes the next publishing of a path with a given ending fail."""
+    rename = Folder.rename_to
+
+    def arm(ending):
+        def fail_once(self, target):
+            if not target.path.endswith(ending):
+                return rename(self, target)
+            monkeypatch.undo()
+            raise InterruptedError(target.path)
+
+        monkeypatch.setattr(Folder, "rename_to", fail_once)
+        return pytest.raises(InterruptedError)
+
+    return arm

@@ -19,7 +19,7 @@ from stationlake.streaming.rainfall_scoring import start_rainfall_scoring
 from stationlake.streaming.runner import watch_csv, watch_parquet
 from stationlake.streaming.station_days import live_days, start_station_days
 from tests.awkward_tables import INT_MAX, awkward_tables
-from tests.support import arrow_table, assert_same_rows, expected, tuples
+from tests.support import arrow_table, assert_same_rows, expected, readings, tuples, write_tables
 
 NOON = datetime(2025, 1, 10, 12)
 
@@ -82,8 +82,7 @@ def test_a_feed_job_survives_batching_restarts_and_a_crash(
     spark, tmp_path, awkward_dir, monkeypatch, name
 ):
     messages = awkward_tables()["observation_feed"]
-    if name != "stream_late_messages":
-        random.Random(1).shuffle(messages)
+    random.Random(1).shuffle(messages)
     extra = {"archive": f"{awkward_dir}/observations.parquet"} if "alerts" in name else {}
     job = LiveFeed(spark, tmp_path, name, **extra)
     job.deliver(messages[:200]).run()
@@ -163,6 +162,31 @@ def test_a_late_message_unites_two_sessions(spark, tmp_path):
     assert tuples(united) == [("A", NOON, NOON + timedelta(hours=96), 3)]
 
 
+def test_lateness_follows_the_ids_and_not_the_order_of_the_files(spark, tmp_path):
+    job = LiveFeed(spark, tmp_path, "stream_late_messages")
+    first, second, third, fourth = (message(n, "TMAX", 1, hours=h) for n, h in enumerate([9, 5, 4, 3]))
+
+    def hours(count):
+        return NOON + timedelta(hours=count)
+
+    assert tuples(job.deliver([second, third, fourth]).run()) == [(3, "A", hours(3), hours(5))]
+    assert tuples(job.deliver([first, fourth]).run()) == [
+        (number, "A", hours(sent), hours(9)) for number, sent in [(1, 5), (2, 4), (3, 3)]
+    ]
+
+
+def test_an_alert_needs_a_trusted_reading_strictly_beyond_its_months_record(spark, tmp_path):
+    folder = write_tables(tmp_path / "data", observations=readings("A", [100, 120], [-50, 0]))
+    job = LiveFeed(spark, tmp_path, "stream_record_alerts", archive=f"{folder}/observations.parquet")
+    alarming = [message(1, "TMAX", 130), message(2, "TMAX", 121), message(3, "TMIN", -51)]
+    quiet = [message(4, "TMAX", 120), message(5, "TMAX", 999, "20250201")]
+    quiet += [message(6, "TMAX", 999, flag="X"), message(7, "TMAX", 999, withdrawn=True)]
+
+    alerts = job.deliver(alarming * 2 + quiet).run().drop("station_id", "obs_date")
+
+    assert tuples(alerts) == [(1, "TMAX", 13, 12), (2, "TMAX", 12.1, 12), (3, "TMIN", -5.1, -5)]
+
+
 def test_a_horizon_bounds_the_remembered_ids_and_still_counts_repeats_once(spark, tmp_path):
     job = LiveFeed(spark, tmp_path, "stream_hourly_quality", horizon="1 day")
     old, new = message(1, "TMAX", 1), message(2, "TMAX", 1, hours=100)
