@@ -8,8 +8,8 @@ without the neighbours that have more likely shifted themselves. The pairwise id
 Menne and Williams, "Homogenization of temperature series via pairwise comparisons" (2009).
 """
 
-from dataclasses import dataclass
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +17,7 @@ from stationlake.catalog import named_query
 from stationlake.functions.generators import stack_rows
 from stationlake.functions.measures import pair_mean
 from stationlake.functions.statistics import middle_pair
+from stationlake.operators.breaks import BreakSearch, ShiftCriteria
 from stationlake.operators.filters import located
 from stationlake.operators.neighbours import nearest_neighbours, with_neighbour_values
 from stationlake.operators.series import by_station
@@ -30,34 +31,17 @@ from stationlake.plans.preparation.station_days import (
 from stationlake.sources.archives import scan_archive
 from stationlake.sources.folders import child
 from stationlake.sources.formats import scan_parquet
-from stationlake.sources.publish import publish
-from stationlake.sources.scratch import materialise, scratch_path, scratch_scope
+from stationlake.sources.publish import claim_folder, origin_of, publish
+from stationlake.sources.scratch import materialise, scratch_path, scratch_scope, stored_result
 from stationlake.sources.tables import read_table, table_path
 
 # A week needs this many shared days, of which the highest and lowest difference are dropped.
 _MIN_DAYS_PER_WEEK = 4
 
-# Readings come in tenths, so no weekly difference is steadier than this variance.
-_MIN_VARIANCE = 0.001
-
-
-@dataclass(frozen=True)
-class ShiftCriteria:
-    """What counts as a shift.
-
-    Up to ``window_weeks`` on either side are compared, at least ``min_weeks`` of them with data,
-    and only the strongest break within that distance is reported. A whole year lets seasonal
-    differences between two sites cancel.
-
-    Searching every week calls for much evidence, to which highs and lows both contribute. Once
-    a break is dated, an element needs only ``min_score`` and ``min_degrees`` to have shifted.
-    """
-
-    window_weeks: int = 52
-    min_weeks: int = 12
-    min_evidence: float = 5.0
-    min_score: float = 2.5
-    min_degrees: float = 0.5
+_TESTIMONY_SCHEMA = (
+    "station_id string, element string, neighbour_id string, week long,"
+    " evidence double, step double, score double"
+)
 
 
 def detect_level_shifts(
@@ -66,20 +50,46 @@ def detect_level_shifts(
     """``station_id, element, shift_date, shift, score, witnesses`` for each lasting shift.
 
     ``shift`` is the new level minus the old in degrees, from the week starting on ``shift_date``.
-    Neighbours are sought only among the stations whose record is long enough to show a shift.
     The days are read twice, so materialise them first if they are expensive.
     """
+    return _confirmed_shifts(_testimony(days, stations, criteria), criteria)
+
+
+@stored_result
+def _testimony(days: DataFrame, stations: DataFrame, criteria: ShiftCriteria) -> DataFrame:
+    """What each neighbour says about each suspected break, and a blank row per station checked.
+
+    Neighbours are sought only among the stations whose record is long enough to show a shift. A
+    task holds one station's weeks at a time, which the calendar bounds.
+    """
+
+    def examine(weekly: pa.Table) -> pa.Table:
+        axes = (weekly[name].to_numpy() for name in ("element", "neighbour_id", "week"))
+        labels, places = zip(*(np.unique(axis, return_inverse=True) for axis in axes))
+        gaps = np.full([len(own) for own in labels], np.nan)
+        gaps[places] = weekly["gap"].to_numpy()
+        search = BreakSearch(labels[2], gaps, criteria)
+        weeks, tests = search.run()
+        told = element, neighbour, which = np.nonzero(~np.isnan(tests.scores))
+        testimony = pa.table(
+            {
+                "station_id": pa.repeat(weekly["station_id"][0], len(which)),
+                "element": pa.array(labels[0][element], pa.string()),
+                "neighbour_id": pa.array(labels[1][neighbour], pa.string()),
+                "week": weeks[which],
+                "evidence": tests.evidence[which],
+                "step": tests.steps[told],
+                "score": tests.scores[told],
+            }
+        )
+        blank = weekly.select(["station_id"]).slice(0, int(search.is_possible()))
+        return pa.concat_tables([testimony, blank], promote_options="default")
+
     needed_days = 2 * criteria.min_weeks * _MIN_DAYS_PER_WEEK
     long_records = days.groupBy("station_id").count().where(F.col("count") >= needed_days)
     eligible = materialise(located(stations).join(long_records, "station_id", "left_semi"))
-    steps = _pair_steps(_weekly_differences(days, nearest_neighbours(eligible)), criteria)
-    suspects = materialise(_strongest_weeks(_verdicts(steps, criteria), criteria))
-    return (
-        _verdicts(_trustworthy_steps(suspects, criteria), criteria)
-        .where((F.col("score") >= criteria.min_score) & (F.abs("shift") >= criteria.min_degrees))
-        .withColumn("shift_date", F.date_from_unix_date((F.col("week") * 7).cast("int")))
-        .select("station_id", "element", "shift_date", "shift", "score", "witnesses")
-    )
+    weekly = _weekly_differences(days, nearest_neighbours(eligible))
+    return weekly.groupBy("station_id").applyInArrow(examine, _TESTIMONY_SCHEMA)
 
 
 def _weekly_differences(days: DataFrame, neighbours: DataFrame) -> DataFrame:
@@ -103,69 +113,13 @@ def _weekly_differences(days: DataFrame, neighbours: DataFrame) -> DataFrame:
     )
 
 
-def _pair_steps(weekly: DataFrame, criteria: ShiftCriteria) -> DataFrame:
-    """The step in a pair's difference at the start of each week, and its t-statistic."""
-    sides = weekly.withColumns(
-        {"before": _stretch(-criteria.window_weeks, 0), "after": _stretch(0, criteria.window_weeks)}
-    )
-    step = F.col("after.mean") - F.col("before.mean")
-    error = F.sqrt(F.col("before.uncertainty") + F.col("after.uncertainty"))
-    long_enough = F.least("before.weeks", "after.weeks") >= criteria.min_weeks
-    return sides.where(long_enough).withColumns({"step": step, "score": step / error})
-
-
-def _stretch(start: int, stop: int) -> Column:
-    """A pair's ``weeks``, ``mean`` and the mean's variance from ``start`` up to ``stop`` weeks on.
+def _confirmed_shifts(testimony: DataFrame, criteria: ShiftCriteria) -> DataFrame:
+    """Vote again on each break, without the witnesses that are under stronger suspicion then.
 
-    Differences of running totals cost the same for any length, whereas Spark would add a sliding
-    frame up afresh for every row.
+    An element's ``score`` is the one that more than half of its witnesses reach in one direction,
+    and its ``shift`` the median of their steps.
     """
-    pair = Window.partitionBy("station_id", "neighbour_id", "element").orderBy("week")
-    to_start, to_stop = (pair.rangeBetween(Window.unboundedPreceding, n - 1) for n in (start, stop))
-    gap = F.col("gap")
-    weeks, total, squares = (
-        F.zeroifnull(F.sum(term).over(to_stop)) - F.zeroifnull(F.sum(term).over(to_start))
-        for term in (F.lit(1), gap, gap * gap)
-    )
-    mean = F.try_divide(total, weeks)
-    variance = F.greatest(F.try_divide(squares - total * mean, weeks - 1), F.lit(_MIN_VARIANCE))
-    uncertainty = F.try_divide(variance, weeks)
-    return F.struct(weeks.alias("weeks"), mean.alias("mean"), uncertainty.alias("uncertainty"))
-
-
-def _verdicts(steps: DataFrame, criteria: ShiftCriteria) -> DataFrame:
-    """The median ``shift`` per element, in the weeks with enough ``evidence`` from both elements.
-
-    An element's ``score`` is the one that more than half of its witnesses reach in one direction.
-    """
-    lower, upper = middle_pair(F.sort_array("testimony.score"))
-    both_elements = Window.partitionBy("station_id", "week")
-    return (
-        steps.groupBy("station_id", "element", "week")
-        .agg(F.collect_list(F.struct("neighbour_id", "step", "score")).alias("testimony"))
-        .withColumns(
-            {
-                "shift": pair_mean(*middle_pair(F.sort_array("testimony.step"))),
-                "score": F.greatest(lower, -upper, F.lit(0.0)),
-                "witnesses": F.size("testimony"),
-            }
-        )
-        .where(F.col("witnesses") >= 2)
-        .withColumn("evidence", F.sqrt(F.sum(F.pow("score", 2)).over(both_elements)))
-        .where(F.col("evidence") >= criteria.min_evidence)
-    )
-
-
-def _strongest_weeks(verdicts: DataFrame, criteria: ShiftCriteria) -> DataFrame:
-    """A break also shows in the weeks before and after it. Keep the one where it shows most."""
-    reach = criteria.window_weeks
-    nearby = Window.partitionBy("station_id").orderBy("week").rangeBetween(-reach, reach)
-    peaks = verdicts.withColumn("peak", F.max(F.struct("evidence", "week")).over(nearby))
-    return peaks.where(F.col("week") == F.col("peak.week"))
-
-
-def _trustworthy_steps(suspects: DataFrame, criteria: ShiftCriteria) -> DataFrame:
-    """The steps behind each suspicion, but for those of witnesses under stronger suspicion then."""
+    suspects = testimony.where(F.col("week").isNotNull())
     rivals = suspects.select(
         F.col("station_id").alias("rival_id"),
         F.col("week").alias("rival_week"),
@@ -176,8 +130,23 @@ def _trustworthy_steps(suspects: DataFrame, criteria: ShiftCriteria) -> DataFram
         F.abs(F.col("week") - F.col("rival_week")) <= criteria.window_weeks,
         F.col("rival_evidence") > F.col("evidence"),
     ]
-    steps = suspects.select("station_id", "element", "week", "evidence", F.inline("testimony"))
-    return steps.join(rivals, discredited, "left_anti")
+    lower, upper = middle_pair(F.sort_array(F.collect_list("score")))
+    both_elements = Window.partitionBy("station_id", "week")
+    return (
+        suspects.join(rivals, discredited, "left_anti")
+        .groupBy("station_id", "element", "week")
+        .agg(
+            pair_mean(*middle_pair(F.sort_array(F.collect_list("step")))).alias("shift"),
+            F.greatest(lower, -upper, F.lit(0.0)).alias("score"),
+            F.count("*").cast("int").alias("witnesses"),
+        )
+        .where(F.col("witnesses") >= 2)
+        .withColumn("evidence", F.sqrt(F.sum(F.pow("score", 2)).over(both_elements)))
+        .where(F.col("evidence") >= criteria.min_evidence)
+        .where((F.col("score") >= criteria.min_score) & (F.abs("shift") >= criteria.min_degrees))
+        .withColumn("shift_date", F.date_from_unix_date((F.col("week") * 7).cast("int")))
+        .select("station_id", "element", "shift_date", "shift", "score", "witnesses")
+    )
 
 
 def adjust_for_shifts(days: DataFrame, shifts: DataFrame) -> DataFrame:
@@ -203,13 +172,20 @@ def adjust_for_shifts(days: DataFrame, shifts: DataFrame) -> DataFrame:
 
 
 def homogenise(spark: SparkSession, archive: str, stations: str, output: str) -> DataFrame:
-    """Write the detected ``shifts`` and the adjusted ``series`` under the output folder."""
-    days = build_station_days(scan_archive(spark, archive))
-    register = scan_parquet(spark, stations)
+    """Write the detected ``shifts`` and the adjusted ``series`` under the output folder.
+
+    ``checked`` is false, and nothing is adjusted, where a station's record is too short or overlaps
+    with fewer than two neighbours.
+    """
+    claim_folder(spark, output, origin_of(spark, "homogenisation", archive, stations))
+    days, criteria = build_station_days(scan_archive(spark, archive)), ShiftCriteria()
     with scratch_scope():
         stored = materialise(days.select(*DAY_KEY, *TEMPERATURES))
-        shifts = publish(detect_level_shifts(stored, register), child(output, "shifts"))
-        return publish(adjust_for_shifts(stored, shifts), child(output, "series"))
+        testimony = _testimony(stored, scan_parquet(spark, stations), criteria)
+        shifts = publish(_confirmed_shifts(testimony, criteria), child(output, "shifts"))
+        checked = testimony.where("week IS NULL").selectExpr("station_id", "true AS checked")
+        series = adjust_for_shifts(stored, shifts).join(checked, "station_id", "left")
+        return publish(series.fillna(False, "checked"), child(output, "series"))
 
 
 @named_query

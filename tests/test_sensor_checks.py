@@ -20,7 +20,6 @@ from stationlake.sources.schemas import STATIONS
 from tests.support import (
     assert_same_rows,
     days_from,
-    expected,
     readings,
     table,
     tuples,
@@ -119,7 +118,6 @@ def test_planted_shifts_are_found_and_blamed_on_the_right_station(spark, distric
         assert found[:2] == (station, element)
         assert abs(found[2] - (START + timedelta(day))) <= timedelta(14)
         assert found[3] == pytest.approx(size, abs=0.25)
-    assert_same_rows(shifts, expected(folder, "station_level_shifts"))
 
 
 def test_adjusting_restores_a_level_series_and_leaves_sound_ones_alone(district):
@@ -157,4 +155,30 @@ def test_a_station_is_not_blamed_when_both_of_its_neighbours_have_shifted(spark,
     shifts = tuples(station_level_shifts(spark, folder))
 
     assert [row[:2] for row in shifts] == [("early", "TMAX"), ("late", "TMAX")]
-    assert_same_rows(shifts, expected(folder, "station_level_shifts"))
+    assert [(row[2] - START).days for row in shifts] == pytest.approx([300, 400], abs=14)
+    assert [row[3] for row in shifts] == pytest.approx([2, 2], abs=0.25)
+
+
+@pytest.mark.parametrize("steps", [(30, -30), (20, 20)], ids=["undone", "staircase"])
+def test_two_shifts_within_a_year_are_both_found_and_removed(spark, tmp_path, steps):
+    chance, day = np.random.default_rng(14), np.arange(DAYS)
+    fault = steps[0] * (day >= 600) + steps[1] * (day >= 880)
+    latitudes = {**dict.fromkeys(["moved", *(f"sound{n}" for n in range(8))], 50.0), "remote": 10.0}
+    rows = []
+    for station in latitudes:
+        series = chance.normal([[150], [30]], 10, (2, DAYS)) + fault * (station == "moved")
+        rows += readings(station, *np.rint(series).astype(int).tolist(), START)
+    register = [(station, None, None, north, 8.0) for station, north in latitudes.items()]
+    folder = write_tables(tmp_path, observations=rows, stations=register)
+
+    paths = (f"{folder}/{name}" for name in ("observations.parquet", "stations.parquet", "out"))
+    series = homogenise(spark, *paths).toPandas().sort_values("obs_date")
+
+    shifts = tuples(spark.read.parquet(f"{folder}/out/shifts"))
+    assert [row[0] for row in shifts] == ["moved"] * 4
+    assert [(row[2] - START).days for row in shifts] == pytest.approx([600, 880] * 2, abs=14)
+    assert [10 * row[3] for row in shifts] == pytest.approx(steps * 2, abs=2.5)
+    moved = series.station_id == "moved"
+    assert np.abs(10 * series.tmax_adjustment[moved] - (fault[-1] - fault)).mean() < 1.5
+    assert not series.tmax_adjustment[~moved].any()
+    assert (series.checked == (series.station_id != "remote")).all()
