@@ -3,6 +3,9 @@
 Each step is one aggregation that returns a gradient and a Hessian. With a handful of
 predictors that takes far fewer passes than MLlib's L-BFGS. It also allows a fixed Huber
 threshold, and reveals when a logistic fit does not exist.
+
+Every pass measures in directions that the rows which matter at present make equally steep. One huge
+stand-in value therefore decides neither the step size, nor when to stop, nor whether a fit exists.
 """
 
 import logging
@@ -16,21 +19,24 @@ from pyspark.sql import functions as F
 
 from stationlake.operators.filters import drop_missing
 from stationlake.operators.least_squares import LinearModel
-from stationlake.operators.normal_equations import REDUNDANT_SHARE, means_and_covariance, moments
+from stationlake.operators.normal_equations import REDUNDANT_SHARE
 
 log = logging.getLogger(__name__)
 
-GRADIENT_TOLERANCE = 1e-10
+# The square of this is about how much the mean loss could still fall.
+GRADIENT_TOLERANCE = 1e-7
 MAX_PASSES = 300
 
 # Two mean losses that differ by less than this share cannot be told apart.
 _LOSS_NOISE = 1e-13
 
-# At a true minimum the next Newton step vanishes. Along an endless slope it stays near 1.
+# At a true minimum the next Newton step changes no row's score by this share. Along an endless
+# slope it changes some by several hundredths.
 _RESTING_STEP = 1e-3
 
-# A loss maps a score and a label to its value and first two derivatives by the score.
-Loss = Callable[[Column, Column], tuple[Column, Column, Column]]
+# A loss maps a score and a label to its value, its first two derivatives by the score, and a
+# positive weight that stands in for the second derivative where that is 0.
+Loss = Callable[[Column, Column], tuple[Column, Column, Column, Column]]
 
 
 @dataclass(frozen=True)
@@ -44,10 +50,25 @@ class ConvexFit:
 
 
 class _Point(NamedTuple):
+    """The intercept and slopes, with the loss's derivatives along the columns of ``basis``."""
+
     weights: np.ndarray
     loss: float
+    basis: np.ndarray
     gradient: np.ndarray
     hessian: np.ndarray
+    metric: np.ndarray
+
+    def along(self, turn: np.ndarray) -> "_Point":
+        """The same point, seen along combinations of its directions."""
+        hessian, metric = (turn.T @ matrix @ turn for matrix in (self.hessian, self.metric))
+        return _Point(*self[:2], self.basis @ turn, turn.T @ self.gradient, hessian, metric)
+
+    def evened_out(self) -> "_Point":
+        """The same point along directions that are uncorrelated and equally long for its rows."""
+        spread = np.sqrt(np.where(np.diag(self.metric) > 0, np.diag(self.metric), 1))
+        shares, axes = np.linalg.eigh(self.metric / np.outer(spread, spread))
+        return self.along(axes / np.sqrt(np.maximum(shares, REDUNDANT_SHARE)) / spread[:, None])
 
 
 def sigmoid(score: Column) -> Column:
@@ -62,11 +83,12 @@ def fit_logistic(table: DataFrame, features: Sequence[str], label: str) -> Conve
     a plane separates the labels.
     """
 
-    def loss(score: Column, outcome: Column) -> tuple[Column, Column, Column]:
-        tail = F.exp(-F.abs(score))
-        chance = F.when(score >= 0, 1.0).otherwise(tail) / (1 + tail)
-        value = F.greatest(score, F.lit(0.0)) - outcome * score + F.log1p(tail)
-        return value, chance - outcome, tail / ((1 + tail) * (1 + tail))
+    def loss(score: Column, outcome: Column) -> tuple[Column, Column, Column, Column]:
+        tail, wrong_way = F.exp(-F.abs(score)), 1 - 2 * outcome
+        miss = F.when(wrong_way * score >= 0, 1.0).otherwise(tail) / (1 + tail)
+        value = F.greatest(wrong_way * score, F.lit(0.0)) + F.log1p(tail)
+        bend = tail / ((1 + tail) * (1 + tail))
+        return value, wrong_way * miss, bend, bend
 
     fit = _fit(table, features, label, loss)
     return fit if fit and fit.model.unique else None
@@ -79,10 +101,11 @@ def fit_huber(
     if threshold <= 0:
         raise ValueError(f"The threshold must be positive, not {threshold}")
 
-    def loss(score: Column, actual: Column) -> tuple[Column, Column, Column]:
+    def loss(score: Column, actual: Column) -> tuple[Column, Column, Column, Column]:
         error = score - actual
         clipped = F.greatest(F.least(error, F.lit(threshold)), F.lit(-threshold))
-        return clipped * (error - clipped / 2), clipped, (error == clipped).cast("double")
+        weight = threshold / F.greatest(F.abs(error), F.lit(threshold))
+        return clipped * (error - clipped / 2), clipped, (error == clipped).cast("double"), weight
 
     return _fit(table, features, label, loss)
 
@@ -90,86 +113,94 @@ def fit_huber(
 def _fit(table: DataFrame, features: Sequence[str], label: str, loss: Loss) -> ConvexFit | None:
     examples = drop_missing(table.select(*features, label)).persist()
     try:
-        summary = moments(examples, features, mean_label=F.avg(label)).first()
-        if summary.rows == 0:
+        rows, *means = examples.agg(F.count("*"), *map(F.avg, examples.columns)).first()
+        if rows == 0:
             return None
-        means, covariance = means_and_covariance(summary, len(features))
-        if not np.isfinite([*means, *covariance.flat, summary.mean_label]).all():
+        if not np.isfinite(means).all():
             log.warning("No model of %s has a finite loss: some values are infinite", label)
             return None
 
-        basis = _whitening_basis(covariance)
-        centred = examples.withColumns(
-            {name: F.col(name) - mean for name, mean in zip(features, means.tolist())}
-        )
-        best = _minimise(_objective(centred, features, label, loss, basis), basis.shape[1])
+        measure = _objective(examples, features, label, loss)
+        best = _minimise(measure, _starting_point(measure, len(features) + 1))
+        last_step = _resting_step(examples, features, best)
     finally:
         examples.unpersist()
 
-    level, *slopes = (basis @ best.weights).tolist()
-    unique = basis.shape[0] == basis.shape[1] and _is_strict_minimum(best)
-    model = LinearModel(list(features), slopes, level - float(means @ slopes), unique)
-    return ConvexFit(model, summary.rows, summary.mean_label, best.loss)
-
+    unique = last_step is not None and len(best.gradient) == len(best.weights)
+    level, *slopes = (best.weights - last_step if unique else best.weights).tolist()
+    return ConvexFit(LinearModel(list(features), slopes, level, unique), rows, means[-1], best.loss)
 
-def _whitening_basis(covariance: np.ndarray) -> np.ndarray:
-    """Directions for (intercept, slopes) whose scores are uncorrelated and have variance 1.
 
-    Redundant predictors contribute no direction.
-    """
-    spread = np.sqrt(np.diag(covariance))
-    spread[spread == 0] = 1.0
-    variances, axes = np.linalg.eigh(covariance / np.outer(spread, spread))
-    kept = variances > REDUNDANT_SHARE
-    basis = np.zeros((len(spread) + 1, kept.sum() + 1))
-    basis[0, 0] = 1.0
-    basis[1:, 1:] = axes[:, kept] / np.sqrt(variances[kept]) / spread[:, None]
-    return basis
+def _score(features: Sequence[str], weights: np.ndarray) -> Column:
+    level, *slopes = weights.tolist()
+    return LinearModel(list(features), slopes, level).score()
 
 
 def _objective(
-    examples: DataFrame, features: Sequence[str], label: str, loss: Loss, basis: np.ndarray
-) -> Callable[[np.ndarray], _Point]:
-    """A function that measures the mean loss and its derivatives in one pass."""
-    terms = [F.lit(1.0), *map(F.col, features)]
-    upper = np.triu_indices(len(terms))
-    derivatives = dict(zip(("loss", "slope", "bend"), loss(F.col("score"), F.col(label))))
-    aggregates = [
-        F.avg("loss"),
-        F.array(*(F.avg(F.col("slope") * term) for term in terms)),
-        F.array(*(F.avg(F.col("bend") * terms[i] * terms[j]) for i, j in zip(*upper))),
-    ]
-
-    def measure(weights: np.ndarray) -> _Point:
-        level, *slopes = (basis @ weights).tolist()
-        scored = examples.withColumn("score", LinearModel(list(features), slopes, level).score())
-        value, gradient, cells = scored.withColumns(derivatives).agg(*aggregates).first()
-        hessian = np.zeros((len(terms), len(terms)))
-        hessian[upper] = hessian.T[upper] = cells
-        return _Point(weights, value, basis.T @ gradient, basis.T @ hessian @ basis)
+    examples: DataFrame, features: Sequence[str], label: str, loss: Loss
+) -> Callable[[np.ndarray, np.ndarray], _Point]:
+    """A function that measures the mean loss and its derivatives along a basis, in one pass."""
+    names = ("loss", "slope", "bend", "weight")
+    derivatives = dict(zip(names, loss(F.col("score"), F.col("label"))))
+
+    def measure(weights: np.ndarray, basis: np.ndarray) -> _Point:
+        terms = [f"term_{i}" for i in range(basis.shape[1])]
+        upper = np.triu_indices(len(terms))
+        products = [f"{terms[i]} * {terms[j]}" for i, j in zip(*upper)]
+        scored = examples.select(
+            F.col(label).alias("label"),
+            _score(features, weights).alias("score"),
+            *(_score(features, direction).alias(term) for term, direction in zip(terms, basis.T)),
+        )
+
+        def means(factor: str, others: list[str]) -> Column:
+            return F.expr(f"array({', '.join(f'avg({factor} * {other})' for other in others)})")
+
+        sums = F.avg("loss"), means("slope", terms), means("bend", products), means("weight", products)
+        value, gradient, *halves = scored.withColumns(derivatives).agg(*sums).first()
+        matrices = np.zeros((2, len(terms), len(terms)))
+        for matrix, half in zip(matrices, halves):
+            matrix[upper] = matrix.T[upper] = half
+        return _Point(weights, value, basis, np.array(gradient), *matrices)
 
     return measure
 
 
-def _minimise(measure: Callable[[np.ndarray], _Point], dimensions: int) -> _Point:
+def _starting_point(measure: Callable[[np.ndarray, np.ndarray], _Point], size: int) -> _Point:
+    """The origin, with a basis that lacks the directions in which predictors are redundant.
+
+    One pass cannot tell those from directions that a stand-in value dwarfs. A second one along
+    them can: what is left of a redundant direction lies in the last bits of the values.
+    """
+    origin = np.zeros(size)
+    point = measure(origin, measure(origin, np.eye(size)).evened_out().basis)
+    shares, axes = np.linalg.eigh(point.metric)
+    return point.along(axes[:, shares > REDUNDANT_SHARE]).evened_out()
+
+
+def _minimise(measure: Callable[[np.ndarray, np.ndarray], _Point], point: _Point) -> _Point:
     """Take damped Newton steps, damping less after each success and more after each failure."""
-    point, damping = measure(np.zeros(dimensions)), 1e-3
+    damping = 1e-3
     for _ in range(MAX_PASSES):
-        step = np.linalg.solve(point.hessian + damping * np.eye(dimensions), point.gradient)
-        stalled = np.linalg.norm(step) <= 1e-14 * np.linalg.norm(point.weights)
+        damped = point.hessian + damping * np.eye(len(point.gradient))
+        step = np.linalg.solve(damped, point.gradient)
+        weights = point.weights - point.basis @ step
+        stalled = np.allclose(weights, point.weights, rtol=1e-15, atol=0)
         if stalled or np.linalg.norm(point.gradient) <= GRADIENT_TOLERANCE:
             return point
-        trial = measure(point.weights - step)
+        trial = measure(weights, point.basis)
         if trial.loss <= point.loss * (1 + _LOSS_NOISE):
-            point, damping = trial, max(damping / 10, 1e-14)
+            point, damping = trial.evened_out(), max(damping / 10, 1e-14)
         else:
             # Enough damping to at least halve the step.
             damping = 2 * np.linalg.norm(point.gradient) / np.linalg.norm(step)
     raise RuntimeError(f"The fit did not converge in {MAX_PASSES} passes")
 
 
-def _is_strict_minimum(point: _Point) -> bool:
-    curvatures, axes = np.linalg.eigh(point.hessian)
-    if curvatures[0] <= 1e-14 * curvatures[-1]:
-        return False
-    return bool(np.linalg.norm(axes.T @ point.gradient / curvatures) < _RESTING_STEP)
+def _resting_step(examples: DataFrame, features: Sequence[str], point: _Point) -> np.ndarray | None:
+    """The last, tiny Newton step to a strict minimum, or ``None`` if there is no such minimum."""
+    if np.linalg.eigvalsh(point.hessian)[0] <= REDUNDANT_SHARE:
+        return None
+    step = point.basis @ np.linalg.solve(point.hessian, point.gradient)
+    change = F.abs(_score(features, step)) / (1 + F.abs(_score(features, point.weights)))
+    return step if examples.agg(F.max(change)).first()[0] < _RESTING_STEP else None

@@ -1,81 +1,78 @@
-"""Cross-validation of linear models in a single pass."""
+"""Cross-validation of linear models from one small summary per fold."""
 
 from collections.abc import Mapping
-from itertools import combinations
+from itertools import accumulate, combinations
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from stationlake.functions.generators import stack_rows
-from stationlake.operators.normal_equations import cell, moments, solve, upper_half
+from stationlake.functions.statistics import varies
+from stationlake.operators.filters import require
+from stationlake.operators.normal_equations import solve_carefully
+from stationlake.sources.tables import literal_table
+
+# Scaled predictors are redundant if a singular value is below this share of the largest.
+_RANK_TOLERANCE = 1e-10
 
 
 def cross_validate(table: DataFrame, labels: Mapping[str, str], label: str, fold: str) -> DataFrame:
     """The held-out error of every non-empty subset of the labelled features, fold by fold.
 
     Returns ``predictors``, the fold, ``test_rows`` and ``rmse``, which is null unless the other
-    folds give a unique fit. Fits and errors all follow from the folds' moments, so the table is
-    read once. The folds must be few, such as calendar years.
+    folds give a unique fit. Spark reduces each fold to a small triangle, from which all fits and
+    errors follow. The folds must be few numbers or names, such as calendar years.
     """
-    columns, size = [*labels, label], len(labels)
-    limits = {f"low_{i}": F.min(name) for i, name in enumerate(labels)}
-    limits |= {f"high_{i}": F.max(name) for i, name in enumerate(labels)}
-    folds = moments(table.where(F.col(fold).isNotNull()), columns, [fold], **limits)
+    columns, names, size = [*labels, label], list(labels.values()), len(labels)
+    constants = {
+        f"constant_{i}": F.when(~varies(F.col(name)), F.min(name)) for i, name in enumerate(columns)
+    }
+    folds = solve_carefully(require(table, fold), columns, [fold], **constants).collect()
+    triangles = [_triangle(summary, size) for summary in folds]
+    nothing = np.zeros((size + 2, size + 2))
+    earlier = list(accumulate(triangles, _pool, initial=nothing))
+    later = list(accumulate(reversed(triangles), _pool, initial=nothing))[::-1]
 
-    names = list(labels.values())
     subsets = [chosen for n in range(1, size + 1) for chosen in combinations(range(size), n)]
-    trials = folds.select(
-        "*",
-        F.struct("*").alias("test"),
-        stack_rows(
-            {"predictors": "+".join(names[i] for i in chosen), "chosen": list(chosen)}
-            for chosen in subsets
-        ),
-    )
-    solved = solve(_training_moments(trials, fold, size), size)
-
-    # A residual is a weighted sum of the columns, so its mean and spread follow from theirs.
-    test = F.col("test")
-    weights = [*(-F.col("coefficients")[i] for i in range(size)), F.lit(1.0)]
-    bias = sum(w * test[f"mean_{i}"] for i, w in enumerate(weights)) - F.col("intercept")
-    spread = sum(
-        weights[i] * weights[j] * test[cell(i, j)] * (1 if i == j else 2)
-        for i, j in upper_half(size + 1)
-    )
-    error = F.sqrt(F.greatest(spread, F.lit(0.0)) / test["rows"] + bias * bias)
-    return solved.select(
-        "predictors",
-        fold,
-        test["rows"].alias("test_rows"),
-        F.when(F.col("rank") == F.size("chosen"), error).alias("rmse"),
-    )
+    errors = [
+        {
+            "predictors": "+".join(names[i] for i in chosen),
+            fold: summary[fold],
+            "test_rows": summary.rows,
+            "rmse": _error(_pool(earlier[at], later[at + 1]), triangles[at], chosen),
+        }
+        for at, summary in enumerate(folds)
+        for chosen in subsets
+    ]
+    kind = table.schema[fold].dataType.simpleString()
+    schema = f"predictors string, `{fold}` {kind}, test_rows long, rmse double"
+    return literal_table(table.sparkSession, errors, schema)
 
 
-def _training_moments(trials: DataFrame, fold: str, size: int) -> DataFrame:
-    """Replace each fold's moments by those of the other folds taken together.
+def _triangle(summary: Row, size: int) -> np.ndarray:
+    """A few rows of (1, predictors, label) with the same sums of products as a fold's many.
 
-    A predictor that the trial leaves out, or that is constant there, is given no spread.
+    Unlike those sums themselves, they keep their digits beside a huge stand-in value.
     """
-    trial = Window.partitionBy("predictors").orderBy(fold)
-    earlier = trial.rowsBetween(Window.unboundedPreceding, -1)
-    later = trial.rowsBetween(1, Window.unboundedFollowing)
+    triangle = np.eye(size + 2)
+    for i in range(size + 1):
+        constant = summary[f"constant_{i}"]
+        triangle[0, i + 1] = summary[f"mean_{i}"] if constant is None else constant
+    for i, j in combinations(range(size + 1), 2):
+        triangle[i + 1, j + 1] = summary[f"slope_{i}_{j}"]
+    pivots = (summary[f"pivot_{i}"] for i in range(size))
+    return np.sqrt([summary.rows, *pivots, summary.residual_squares])[:, None] * triangle
+
 
-    def others(value: Column) -> Column:
-        return F.zeroifnull(F.sum(value).over(earlier)) + F.zeroifnull(F.sum(value).over(later))
+def _pool(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return np.linalg.qr(np.vstack([first, second]), mode="r")
 
-    # Measuring the means from one fold's keeps the products small.
-    origins = {f"origin_{i}": F.first(f"mean_{i}").over(trial) for i in range(size + 1)}
-    shifts = [F.col(f"mean_{i}") - F.col(f"origin_{i}") for i in range(size + 1)]
-    rows = F.col("rows")
-    drifts = [F.try_divide(others(rows * shift), others(rows)) for shift in shifts]
 
-    pooled = {f"mean_{i}": F.col(f"origin_{i}") + drift for i, drift in enumerate(drifts)}
-    for i, j in upper_half(size + 1):
-        about_origin = others(F.col(cell(i, j)) + rows * shifts[i] * shifts[j])
-        pooled[cell(i, j)] = about_origin - others(rows) * drifts[i] * drifts[j]
-    for i in range(size):
-        low = F.least(*(F.min(f"low_{i}").over(side) for side in (earlier, later)))
-        high = F.greatest(*(F.max(f"high_{i}").over(side) for side in (earlier, later)))
-        used = F.array_contains("chosen", i) & (low < high)
-        pooled[cell(i, i)] = F.when(used, pooled[cell(i, i)]).otherwise(0.0)
-    return trials.withColumns(origins).withColumns(pooled)
+def _error(train: np.ndarray, test: np.ndarray, chosen: tuple[int, ...]) -> float | None:
+    used = [0, *(i + 1 for i in chosen)]
+    scale = np.linalg.norm(train[:, used], axis=0)
+    if not (scale.all() and np.isfinite([train, test]).all()):
+        return None
+    weights, _, rank, _ = np.linalg.lstsq(train[:, used] / scale, train[:, -1], _RANK_TOLERANCE)
+    residuals = test[:, used] @ (weights / scale) - test[:, -1]
+    return float(np.linalg.norm(residuals) / test[0, 0]) if rank == len(used) else None

@@ -10,13 +10,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.operators.normal_equations import moments, solve
+from stationlake.operators.normal_equations import SHAKY_SHARE, moments, solve, solve_carefully
 from stationlake.sources.publish import write_if_absent
 from stationlake.sources.tables import literal_table
 
-# Below this share, squaring has cost so many digits that a second pass is worth its time.
-_SHAKY_SHARE = 1e-6
-
 _MODEL_SCHEMA = (
     "features array<string>, coefficients array<double>, intercept double, unique boolean"
 )
@@ -56,7 +53,7 @@ def fit_linear(table: DataFrame, features: Sequence[str], label: str) -> LinearM
     fit = solve(moments(table, [*features, label]), size).first()
     if fit.rows == 0:
         return None
-    if all(fit[f"pivot_{i}"] > _SHAKY_SHARE * fit[f"initial_{i}"] for i in range(size)):
+    if all(fit[f"pivot_{i}"] > SHAKY_SHARE * fit[f"initial_{i}"] for i in range(size)):
         return LinearModel(list(features), fit.coefficients, fit.intercept)
 
     mixing = np.eye(size)
@@ -92,17 +89,22 @@ def fit_groups(
     table: DataFrame,
     features: Sequence[str],
     label: str,
-    by: Sequence[str] = (),
+    by: Sequence[str],
+    bounded: bool = False,
     **measures: Column,
 ) -> DataFrame:
     """One fit per group, over the rows that have every column.
 
     Returns ``by``, ``rows``, ``intercept``, ``coefficients``, ``unique``, the residual and total
     sums of squares, and the aggregates in ``measures``. Where the fit is not unique, the
-    redundant predictors get the coefficient 0.
+    redundant predictors get the coefficient 0. Predictors that are ``bounded``, such as sines, can
+    hold no stand-in values and so never need a second pass.
     """
-    size = len(features)
-    solved = solve(moments(table, [*features, label], by, **measures), size)
+    size, columns = len(features), [*features, label]
+    if bounded:
+        solved = solve(moments(table, columns, by, **measures), size)
+    else:
+        solved = solve_carefully(table, columns, by, **measures)
     return solved.select(
         *by,
         "rows",

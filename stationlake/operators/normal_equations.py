@@ -6,18 +6,21 @@ row, which MLlib, with one model per job, cannot offer.
 """
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
+from itertools import combinations, combinations_with_replacement
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions.statistics import scatter
 from stationlake.operators.filters import drop_missing
+from stationlake.sources.scratch import materialise
 
 # A predictor is redundant if the ones before it leave less than this share of its variance.
 REDUNDANT_SHARE = 1e-12
 
+# Below this share, squaring has cost so many digits that a second pass is worth its time.
+SHAKY_SHARE = 1e-6
+
 # A spread below this share of a column's summed squares lies in the last bits of its values.
 _LAST_BITS_SHARE = 1e-26
 
@@ -42,14 +45,6 @@ def moments(
     )
 
 
-def means_and_covariance(summary: Row, columns: int) -> tuple[np.ndarray, np.ndarray]:
-    """A row of :func:`moments` as a vector and a matrix."""
-    covariance = np.zeros((columns, columns))
-    for i, j in upper_half(columns):
-        covariance[i, j] = covariance[j, i] = summary[cell(i, j)] / summary.rows
-    return np.array([summary[f"mean_{i}"] for i in range(columns)]), covariance
-
-
 def solve(table: DataFrame, size: int, floors: Sequence[Column] = ()) -> DataFrame:
     """Solve each row's normal equations by elimination; column ``size`` is the label.
 
@@ -96,6 +91,49 @@ def solve(table: DataFrame, size: int, floors: Sequence[Column] = ()) -> DataFra
     )
 
 
+def solve_carefully(
+    table: DataFrame, columns: Sequence[str], by: Sequence[str], **measures: Column
+) -> DataFrame:
+    """:func:`solve` each group's :func:`moments`, with a second pass over the groups that need it.
+
+    One huge stand-in value in two predictors makes them look like copies of each other. Such a
+    group is solved again on what the first pass left of each predictor, which tells the two apart.
+    The label is the last column, and ``by`` is never null.
+    """
+    size = len(columns) - 1
+    first = materialise(solve(moments(table, columns, by, **measures), size))
+    lost = (F.col(f"pivot_{i}") < SHAKY_SHARE * F.col(f"initial_{i}") for i in range(size))
+    is_shaky = F.greatest(F.lit(False), *lost)
+    if first.where(is_shaky).isEmpty():
+        return first
+
+    def slope(stage: str, i: int, j: int) -> Column:
+        return F.lit(1.0) if i == j else F.col(f"{stage}.slope_{i}_{j}")
+
+    shaky = materialise(first.where(is_shaky).select(*by, F.struct("*").alias("first")))
+    rows, rests = table.select(*by, *columns).join(shaky, list(by)), []
+    for j, name in enumerate(columns[:size]):
+        explained = sum(slope("first", i, j) * F.col(rest) for i, rest in enumerate(rests))
+        rests.append(f"rest_{j}")
+        rows = rows.withColumn(rests[j], F.col(name) - explained)
+    floors = [F.col(f"first.floor_{i}") for i in range(size)]
+    second = solve(moments(rows, [*rests, columns[size]], by).join(shaky, list(by)), size, floors)
+
+    weights: dict[int, Column] = {}
+    for i in reversed(range(size)):
+        later = sum(slope("first", i, j) * weight for j, weight in weights.items())
+        weights[i] = F.col(f"second.weight_{i}") - later
+    taken = ["intercept", "rank", "residual_squares"]
+    taken += [name for i in range(size) for name in (f"pivot_{i}", f"slope_{i}_{size}")]
+    mended = {name: F.col(f"second.{name}") for name in taken}
+    mended["coefficients"] = F.array(*(weights[i] for i in range(size)))
+    for i, j in combinations(range(size), 2):
+        routes = (slope("second", i, k) * slope("first", k, j) for k in range(i, j + 1))
+        mended[f"slope_{i}_{j}"] = sum(routes)
+    both = second.select("first.*", "first", F.struct("*").alias("second"))
+    return first.where(~is_shaky).unionByName(both.withColumns(mended).drop("first", "second"))
+
+
 def upper_half(columns: int) -> list[tuple[int, int]]:
     """The positions in a symmetric matrix that are stored."""
     return list(combinations_with_replacement(range(columns), 2))

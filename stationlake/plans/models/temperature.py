@@ -24,7 +24,7 @@ def fit_yearly_wave(days: DataFrame, min_months: int = 6) -> DataFrame:
     wave = {"cosine": F.cos(angle), "sine": F.sin(angle)}
     months = F.bit_count(F.bit_or(F.expr("shiftleft(1, month)")))
     per_station = by_station(days).withColumns(wave)
-    fits = fit_groups(per_station, list(wave), "tmax", ["station_id"], months=months)
+    fits = fit_groups(per_station, list(wave), "tmax", ["station_id"], bounded=True, months=months)
 
     cosine, sine = F.col("coefficients")[0], F.col("coefficients")[1]
     return fits.where(F.col("months") >= min_months).select(

@@ -4,6 +4,7 @@ from datetime import date
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import RegressionEvaluator
@@ -190,6 +191,57 @@ def test_the_robust_model_copes_with_huge_errors_and_a_redundant_predictor(spark
     assert fit.mean_loss <= least_huber_loss(np.column_stack([np.ones(40), a]), y) + 1e-9
 
 
+def with_stand_in(spark, columns, outcome=1):
+    """Made-up records over three years, of which the first has a stand-in value in some columns."""
+    chance = np.random.default_rng(6)
+    x = chance.normal([15, 60, 20], [8, 15, 6], (600, 3))
+    wet = (chance.random(600) < 1 / (1 + np.exp(4 - x @ [0.0, 0.04, 0.08]))).astype(int)
+    y = x @ [0.02, 0.05, 0.1] + chance.exponential(2, 600)
+    x[0, columns], wet[0] = INT_MAX, outcome
+    records = pd.DataFrame(x, columns=PREDICTORS).assign(
+        rainfall=y, wet=wet, year=np.arange(600) % 3, station_id=["A", "B"] * 300
+    )
+    return spark.createDataFrame(pa.table(records)), np.column_stack([np.ones(600), x]), y
+
+
+def least_squares(x, y):
+    scale = np.linalg.norm(x, axis=0)
+    return np.linalg.lstsq(x / scale, y, 1e-13)[0] / scale
+
+
+@pytest.mark.parametrize("outcome", [0, 1])
+def test_a_stand_in_value_does_not_hide_the_logistic_fit(spark, outcome):
+    records, _, _ = with_stand_in(spark, [2], outcome)
+
+    model = fit_logistic(records, PREDICTORS, "wet").model
+
+    # A stand-in that agrees with the trend has no say. One against it holds the slope at 0.
+    free = PREDICTORS[: 2 + outcome]
+    wanted = fit_logistic(records.where("avg_wind_speed < 1000"), free, "wet").model
+    assert model.coefficients == pytest.approx([*wanted.coefficients, 0][:3], abs=1e-7)
+    assert model.intercept == pytest.approx(wanted.intercept, abs=1e-6)
+
+
+def test_the_linear_fits_survive_a_stand_in_value_in_two_predictors(spark):
+    records, x, y = with_stand_in(spark, [0, 2])
+    labels = dict(zip(PREDICTORS, "123"))
+
+    stations = tuples(rainfall.fit_each_station(records))
+    errors = tuples(cross_validate(records, labels, "rainfall", "year"))
+    robust = fit_huber(records, PREDICTORS, "rainfall", 1.0)
+
+    for first, (_, _, *weights, error) in enumerate(stations):
+        wanted = least_squares(x[first::2], y[first::2])
+        assert weights == pytest.approx(wanted, rel=1e-6)
+        assert error == pytest.approx(np.std((y - x @ wanted)[first::2]), rel=1e-6)
+    assert len(errors) == 21
+    for names, year, _, error in errors:
+        used, held_out = x[:, [0, *map(int, names.split("+"))]], np.arange(600) % 3 == year
+        misses = (y - used @ least_squares(used[~held_out], y[~held_out]))[held_out]
+        assert error == pytest.approx(np.sqrt(np.mean(misses**2)), rel=1e-6)
+    assert robust.mean_loss == pytest.approx(least_huber_loss(x, y), rel=1e-9)
+
+
 def test_the_nonlinear_model_beats_the_humidity_bands_on_the_latest_year(spark, sample_dir):
     train, test = by_latest_year(expected(sample_dir, "rainfall_examples").to_pandas())
     by_band = (test.x2 // 10).map(train.groupby(train.x2 // 10).y.mean()).fillna(0)
