@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions.generators import stack_rows
-from stationlake.sources.scratch import materialise
+from stationlake.sources.scratch import materialise, stored_result
 from stationlake.sources.tables import empty_table
 
 
+@stored_result
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for the integer nodes that undirected edges ``a, b`` link to another.
 

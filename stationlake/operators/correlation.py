@@ -1,6 +1,6 @@
 """Correlation matrices, returned as one row per cell."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame
@@ -35,29 +35,27 @@ def pearson_matrix(table: DataFrame, labels: Mapping[str, str]) -> DataFrame:
     )
 
 
-def spearman_matrix(table: DataFrame, labels: Mapping[str, str]) -> DataFrame:
-    """:func:`pearson_matrix` of the columns' mean ranks. The table is read twice."""
+def spearman_matrix(
+    table: DataFrame, labels: Mapping[str, str], small: Sequence[str] = ()
+) -> DataFrame:
+    """:func:`pearson_matrix` of the columns' :func:`mean_ranks`. The table is read twice."""
     complete = drop_missing(table.select(*labels))
-    return pearson_matrix(mean_ranks(complete, list(labels)), labels)
+    return pearson_matrix(mean_ranks(complete, list(labels), small), labels)
 
 
-def pairwise_pearson(table: DataFrame, labels: Mapping[str, str]) -> DataFrame:
-    """``x, y, shared_rows, pearson`` for each pair of columns, over the rows that have both.
+def pairwise_pearson(table: DataFrame, column: str) -> DataFrame:
+    """``x, y, shared_rows, pearson`` for each two variables, over the rows that have both.
 
-    This is the upper half of the matrix for sparse columns, in the order of ``labels``; pairs
-    that share no row are left out. A row updates only the cells of its filled columns, inside
-    the task that reads it, and nothing but the cells is shuffled.
+    ``column`` lists the ``name, value`` of the variables that a row has, so there may be any
+    number of them. A row updates only its own pairs, and nothing but those sums is shuffled.
     """
-    values = F.array(*labels).cast("array<double>")
-    names = F.lit(list(labels.values())).cast("array<string>")
     return (
-        table.select(values.alias("values"))
-        .select("values", F.posexplode("values").alias("i", "a"))
-        .where(F.col("a").isNotNull())
-        .select("i", "a", F.posexplode("values").alias("j", "b"))
-        .where(F.col("b").isNotNull() & (F.col("i") < F.col("j")))
-        .groupBy("i", "j")
-        .agg(F.count("*").alias("shared_rows"), pearson(F.col("a"), F.col("b")).alias("pearson"))
-        .withColumns({"x": F.get(names, "i"), "y": F.get(names, "j")})
-        .select("x", "y", "shared_rows", "pearson")
+        table.select(column, F.explode(column).alias("a"))
+        .select("a", F.explode(column).alias("b"))
+        .where(F.col("a.name") < F.col("b.name"))
+        .groupBy(F.col("a.name").alias("x"), F.col("b.name").alias("y"))
+        .agg(
+            F.count("*").alias("shared_rows"),
+            pearson(F.col("a.value"), F.col("b.value")).alias("pearson"),
+        )
     )

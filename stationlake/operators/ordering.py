@@ -1,5 +1,6 @@
 """Order-dependent operators that never bring a whole table, or a whole hot group, to one task."""
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -77,11 +78,12 @@ def _scan(
     )
 
 
-def mean_ranks(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+def mean_ranks(table: DataFrame, columns: Sequence[str], small: Sequence[str] = ()) -> DataFrame:
     """Replace numeric columns by their ranks from 1, equal values sharing their mean rank.
 
-    Only the distinct values are sorted, and their ranks are joined back. Nulls stay null. The
-    table is read twice, so materialise it first if it is expensive.
+    Only the distinct values are sorted, and their ranks are joined back. The ``small`` columns
+    hold low natural numbers, such as months, and look theirs up in a list instead. Nulls stay
+    null. The table is read twice, so materialise it first if it is expensive.
     """
     cells = table.select(
         stack_rows({"variable": name, "value": F.col(name).cast("double")} for name in columns)
@@ -92,7 +94,13 @@ def mean_ranks(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     ranks = materialise(placed.select("variable", "value", rank.alias("rank")))
 
     ranked = table
-    for column in columns:
+    listed = ranks.where(F.col("variable").isin(*small)).dropna().collect() if small else []
+    for column in small:
+        own = {int(value): rank for variable, value, rank in listed if variable == column}
+        by_value = json.dumps([own.get(value) for value in range(max(own, default=0) + 1)])
+        lookup = F.from_json(F.lit(by_value), "array<double>")
+        ranked = ranked.withColumn(f"{column}_rank", F.get(lookup, F.col(column)))
+    for column in (name for name in columns if name not in small):
         lookup = ranks.where(F.col("variable") == column).select(
             F.col("value").alias(column), F.col("rank").alias(f"{column}_rank")
         )

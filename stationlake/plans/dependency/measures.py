@@ -6,17 +6,14 @@ from pyspark.sql import functions as F
 from stationlake.catalog import named_query
 from stationlake.functions.statistics import corr_strength, pearson
 from stationlake.operators.correlation import pairwise_pearson, pearson_matrix, spearman_matrix
-from stationlake.operators.pivot import Measure
+from stationlake.operators.filters import quality_filter, require
 from stationlake.plans.preparation.daily_records import MEASURE_LABELS, MEASURES, read_clean_records
-from stationlake.plans.preparation.station_days import TEMPERATURES, daily_means, station_days
+from stationlake.plans.preparation.station_days import TEMPERATURES, station_days, with_real_date
 from stationlake.sources.tables import read_table
 
 # Averages of decimal readings that agree this far are ties, whatever their last bits say.
 _TIE_DECIMALS = 6
 
-# Each correlated element takes a column of one wide table.
-MAX_ELEMENTS = 500
-
 
 def correlate_anomalies(days: DataFrame) -> DataFrame:
     """Per calendar month, the correlation of highs with lows, raw and as anomalies.
@@ -44,12 +41,17 @@ def correlate_anomalies(days: DataFrame) -> DataFrame:
 
 def correlate_elements(observations: DataFrame, catalog: DataFrame) -> DataFrame:
     """The correlation of each two catalogued elements over the station-days that have both."""
-    elements = sorted(row.element for row in catalog.select("element").take(MAX_ELEMENTS + 1))
-    if len(elements) > MAX_ELEMENTS:
-        raise ValueError(f"Correlate at most {MAX_ELEMENTS} elements at once; filter the catalog")
-    labels = {f"element_{index}": element for index, element in enumerate(elements)}
-    wide = daily_means(observations, {name: Measure(code, 1) for name, code in labels.items()})
-    return pairwise_pearson(wide, labels).withColumnRenamed("shared_rows", "shared_days")
+    day = ["station_id", "date_int"]
+    days = (
+        require(quality_filter(observations), *day, "value")
+        .join(catalog, "element", "left_semi")
+        .groupBy(*day, F.col("element").alias("name"))
+        .agg((F.sum("value") / F.count("*")).alias("value"))
+        .groupBy(*day)
+        .agg(F.collect_list(F.struct("name", "value")).alias("measured"))
+        .transform(with_real_date)
+    )
+    return pairwise_pearson(days, "measured").withColumnRenamed("shared_rows", "shared_days")
 
 
 def screen_predictors(records: DataFrame) -> DataFrame:

@@ -11,12 +11,13 @@ from stationlake.plans.climate.seasons import seasonal_means
 from stationlake.plans.preparation.station_days import build_station_days, station_days
 from stationlake.sources.archives import scan_archive
 from stationlake.sources.folders import child
-from stationlake.sources.publish import publish, publish_all
+from stationlake.sources.publish import claim_folder, origin_of, publish, publish_all
 from stationlake.sources.scratch import materialise, scratch_path, scratch_scope
 from stationlake.sources.tables import table_path
 
 # The variables of the correlation matrices, and what reports call them.
 VARIABLES = {"tmax": "TMAX", "tmin": "TMIN", "month": "Month", "day_of_year": "DayOfYear"}
+_CALENDAR = ("month", "day_of_year")
 
 REPORTED_DECIMALS = 4
 
@@ -47,13 +48,14 @@ def write_dependency_report(spark: SparkSession, archive: str, output: str) -> D
 
     The tables are ``pearson``, ``spearman``, ``scatter_sample``, ``tmax_histogram``,
     ``monthly_means`` and ``findings``, which is returned. The archive is read once. A folder
-    belongs to one report: running again into it only completes what is missing.
+    belongs to one report on one input: running again into it only completes what is missing.
     """
+    claim_folder(spark, output, origin_of(spark, "dependency report", archive))
     with scratch_scope():
         days = materialise(build_station_days(scan_archive(spark, archive), exact=True))
         charts = {
             "pearson": lambda: correlation.pearson_matrix(days, VARIABLES),
-            "spearman": lambda: correlation.spearman_matrix(days, VARIABLES),
+            "spearman": lambda: correlation.spearman_matrix(days, VARIABLES, _CALENDAR),
             "scatter_sample": lambda: sample_lows_and_highs(days),
             "tmax_histogram": lambda: histogram_of_highs(days),
             "monthly_means": lambda: seasonal_means(days),
@@ -73,7 +75,7 @@ def pearson_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def spearman_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rank correlations of high, low, month and day of year."""
     days = materialise(station_days(spark, data_dir).select(*VARIABLES))
-    return correlation.spearman_matrix(days, VARIABLES)
+    return correlation.spearman_matrix(days, VARIABLES, _CALENDAR)
 
 
 @named_query

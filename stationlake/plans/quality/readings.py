@@ -2,17 +2,15 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationlake.catalog import named_query
 from stationlake.functions.generators import stack_rows
 from stationlake.functions.parsing import parse_date
-from stationlake.functions.statistics import varies
 from stationlake.operators.filters import TEMPERATURE_ELEMENTS, quality_filter, require
 from stationlake.operators.profile import profile_columns, row_count
 from stationlake.sources.schemas import READING_KEY, TABLES
-from stationlake.sources.scratch import materialise
 from stationlake.sources.tables import read_table
 
 OUTCOMES = ("flagged", "other_element", "no_station", "bad_date", "no_value", "unpaired", "kept")
@@ -45,20 +43,27 @@ def cleaning_funnel(observations: DataFrame) -> DataFrame:
 def find_conflicts(observations: DataFrame) -> DataFrame:
     """The keys whose trusted readings hold more than one value, with statistics of them.
 
-    Counting distinct values is costly and few keys need it, so a cheap first pass finds those.
+    Readings are counted by key, value and source first, which shrinks a hot key before any
+    shuffle. Ranks within the key then count what is distinct, without holding it in memory.
     """
-    readings = require(quality_filter(observations), *READING_KEY, "value")
-    disputed = readings.groupBy(*READING_KEY).agg(varies(F.col("value")).alias("disputed"))
+    value, source, rows = F.col("value"), F.col("s_flag"), F.col("count")
+    same_key = Window.partitionBy(*READING_KEY)
     return (
-        readings.join(materialise(disputed.where("disputed")), READING_KEY, "left_semi")
+        require(quality_filter(observations), *READING_KEY, "value")
+        .groupBy(*READING_KEY, value, source)
+        .count()
+        .withColumn("disputed", F.min(value).over(same_key) < F.max(value).over(same_key))
+        .where("disputed")
+        .withColumn("value_rank", F.dense_rank().over(same_key.orderBy(value)))
+        .withColumn("source_rank", F.dense_rank().over(same_key.orderBy(source)))
         .groupBy(*READING_KEY)
         .agg(
-            F.count("*").alias("readings"),
-            F.countDistinct("value").alias("distinct_values"),
-            F.countDistinct("s_flag").alias("sources"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-            F.avg("value").alias("mean_value"),
+            F.sum(rows).alias("readings"),
+            F.max("value_rank").cast("long").alias("distinct_values"),
+            (F.max("source_rank") - F.max(source.isNull().cast("long"))).alias("sources"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+            (F.sum(value.cast("double") * rows) / F.sum(rows)).alias("mean_value"),
         )
     )
 
