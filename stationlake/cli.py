@@ -13,10 +13,13 @@ from stationlake.plans.climate.station_report import write_station_report
 from stationlake.plans.dependency.report import write_dependency_report
 from stationlake.plans.models.rainfall import write_rainfall_report
 from stationlake.plans.quality.homogenisation import homogenise
-from stationlake.plans.storage import archive, deliveries, ingest
+from stationlake.plans.quality.screening import write_screened_analysis
+from stationlake.plans.storage import archive, deliveries, ingest, nightly, refresh
 from stationlake.session import build_session
-from stationlake.sources.publish import publish
+from stationlake.sources.publish import origin_of, publish
 from stationlake.sources.schemas import DAILY_WEATHER, OBSERVATION_FEED
+from stationlake.sources.scratch import scratch_scope
+from stationlake.sources.tables import table_path
 from stationlake.streaming import feed_health
 from stationlake.streaming.ingest import start_archiving
 from stationlake.streaming.latest_readings import start_latest_readings
@@ -26,19 +29,22 @@ from stationlake.streaming.record_alerts import start_record_alerts
 from stationlake.streaming.runner import watch_csv, watch_parquet
 from stationlake.streaming.station_days import start_station_days
 
-# A job's parameters after the session are paths, and become the command's arguments.
+# A job's parameters after the session become the command's arguments and options.
 BATCH_JOBS = {
     "load-csv": ingest.load_csv,
     "copy-to-orc": ingest.copy_to_orc,
     "time-formats": ingest.time_formats,
     "load-and-summarise": ingest.load_and_summarise,
     "quarantine": deliveries.quarantine,
+    "reconcile": deliveries.reconcile,
     "partition-by-month": archive.partition_by_month,
     "merge-feed": archive.merge_feed,
-    "refresh-days": archive.refresh_days,
+    "refresh-days": refresh.refresh_days,
+    "nightly-update": nightly.update_archive,
     "dependency-report": write_dependency_report,
     "station-report": write_station_report,
     "rainfall-report": write_rainfall_report,
+    "screened-analysis": write_screened_analysis,
     "homogenise": homogenise,
 }
 
@@ -73,7 +79,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         watch, start = STREAMING_JOBS[options.command]
         start(watch(spark, options.source), **_bind(start, options)).awaitTermination()
     else:
-        _run_batch(spark, options).show(options.rows, truncate=40)
+        with scratch_scope():
+            _run_batch(spark, options).show(options.rows, truncate=40)
 
 
 def _run_batch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -81,7 +88,10 @@ def _run_batch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         job = BATCH_JOBS[options.command]
         return job(spark, **_bind(job, options))
     result = named_queries()[options.name](spark, options.data_dir)
-    return publish(result, options.output) if options.output else result
+    if not options.output:
+        return result
+    origin = origin_of(spark, options.name, table_path(options.data_dir, "*"))
+    return publish(result, options.output, origin=origin)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -98,8 +108,8 @@ def _parser() -> argparse.ArgumentParser:
 
     for name, job in BATCH_JOBS.items():
         command = commands.add_parser(name, help=_summary(job), description=inspect.getdoc(job))
-        for path in _parameters(job):
-            command.add_argument(path)
+        for own in _parameters(job).values():
+            command.add_argument(own.name if own.default is own.empty else f"--{own.name}")
 
     for name, (_, start) in STREAMING_JOBS.items():
         command = commands.add_parser(name, help=_summary(start), description=inspect.getdoc(start))

@@ -11,17 +11,20 @@ from stationlake.crosscheck import sql_for
 from stationlake.operators.least_squares import LinearModel
 from stationlake.plans.dependency.report import write_dependency_report
 from stationlake.plans.models.rainfall import write_rainfall_report
-from stationlake.plans.preparation.station_days import build_station_days
-from stationlake.plans.storage import archive, deliveries, ingest
-from stationlake.sources.archives import scan_archive
-from stationlake.sources.folders import Folder
+from stationlake.plans.quality.screening import write_screened_analysis
+from stationlake.plans.storage import deliveries, ingest
+from stationlake.sources.publish import ForeignOutputError
 from stationlake.sources.schemas import OBSERVATIONS
-from tests.support import arrow_table, assert_same_rows, expected, run_sql, tuples
-
-
-def files_in(folder):
-    """Every file below a folder, with the time it was last written."""
-    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    expected,
+    files_in,
+    readings,
+    run_sql,
+    tuples,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -35,24 +38,6 @@ def delivery(tmp_path, awkward_dir):
     return str(folder)
 
 
-@pytest.fixture
-def stop_before(monkeypatch):
-    """A function that makes the next publishing of a path with a given ending fail."""
-    rename = Folder.rename_to
-
-    def arm(ending):
-        def fail_once(self, target):
-            if not target.path.endswith(ending):
-                return rename(self, target)
-            monkeypatch.undo()
-            raise InterruptedError(target.path)
-
-        monkeypatch.setattr(Folder, "rename_to", fail_once)
-        return pytest.raises(InterruptedError)
-
-    return arm
-
-
 def test_copies_are_lossless_and_made_only_once(spark, tmp_path, delivery, awkward_dir):
     parquet, orc = str(tmp_path / "parquet"), str(tmp_path / "orc")
     ingest.load_csv(spark, delivery, parquet)
@@ -176,74 +161,39 @@ def test_every_line_is_skipped_accepted_or_quarantined(spark, tmp_path, awkward_
         assert_same_rows(stored, wanted)
 
 
-def test_a_month_can_be_replaced_alone(spark, tmp_path, awkward_dir):
-    source, target = f"{awkward_dir}/observations.parquet", str(tmp_path / "archive")
-    archive.partition_by_month(spark, source, target)
-    whole = archive.partition_by_month(spark, source, target)
-    assert_same_rows(whole.select(*OBSERVATIONS.names), pq.read_table(source))
-    written = files_in(target)
-    pq.write_table(arrow_table([("Z", "20230315", "TMAX", 1)], OBSERVATIONS), tmp_path / "march")
-
-    patched = archive.partition_by_month(spark, str(tmp_path / "march"), target)
-
-    march = "year <=> 2023 AND month <=> 3"
-    assert tuples(patched.where(march).select("station_id")) == [("Z",)]
-    assert_same_rows(patched.where(f"NOT ({march})"), whole.where(f"NOT ({march})"))
-    assert written.items() <= files_in(target).items()
-
-
-def test_jobs_read_only_the_current_version_of_each_others_output(spark, tmp_path, empty_dir):
-    rows = [("A", "20240301", "TMAX", 1, *[None] * 4), ("A", "soon", "TMIN", 2, *[None] * 4)]
-    pq.write_table(arrow_table(rows, OBSERVATIONS), tmp_path / "plain")
-    plain, monthly, whole, orc = (str(tmp_path / n) for n in ("plain", "monthly", "whole", "orc"))
+def test_a_line_of_control_characters_is_quarantined_and_another_delivery_refused(spark, tmp_path):
+    # Deliberately corrupted lines, made up for the test.
+    junk = [(1, "a", "\0\0\0"), (2, "a", "\x1a"), (3, "a", "\t"), (4, "a", "  ")]
+    first, second = (
+        f"{write_tables(tmp_path / name, observation_lines=lines)}/observation_lines.parquet"
+        for name, lines in (("first", junk), ("second", junk[:1]))
+    )
 
     for _ in range(2):
-        archive.partition_by_month(spark, plain, monthly)
-        archive.merge_feed(spark, monthly, f"{empty_dir}/observation_feed.parquet", whole)
-
-    assert_same_rows(ingest.copy_to_orc(spark, whole, orc), rows)
-    with pytest.raises(ValueError, match="holds a whole archive"):
-        archive.partition_by_month(spark, plain, whole)
-
-
-def test_a_plain_archive_is_not_merged_into_in_place(spark, tmp_path, delivery, awkward_dir):
-    plain = str(tmp_path / "plain")
-    ingest.load_csv(spark, delivery, plain)
-
-    with pytest.raises(ValueError, match="holds a plain archive"):
-        archive.merge_feed(spark, plain, f"{awkward_dir}/observation_feed.parquet", plain)
-
-
-def test_a_merge_is_atomic_and_applying_it_twice_changes_nothing(
-    spark, tmp_path, awkward_dir, empty_dir, stop_before
-):
-    source, feed = f"{awkward_dir}/observations.parquet", f"{awkward_dir}/observation_feed.parquet"
-    target, inputs = str(tmp_path), files_in(awkward_dir)
-    archive.merge_feed(spark, source, f"{empty_dir}/observation_feed.parquet", target)
-
-    with stop_before("commit=1"):
-        archive.merge_feed(spark, source, feed, target)
-    assert_same_rows(scan_archive(spark, target), pq.read_table(source))
-
-    archive.merge_feed(spark, source, feed, target)
-    twice = archive.merge_feed(spark, target, feed, target)
-
-    assert_same_rows(twice, expected(awkward_dir, "merge_feed_into_archive"))
-    assert files_in(awkward_dir) == inputs
-
-
-def test_refreshed_days_equal_a_rebuild_as_the_feed_grows_and_after_a_stop(
-    spark, tmp_path, awkward_dir, stop_before
-):
-    source, feed = f"{awkward_dir}/observations.parquet", f"{awkward_dir}/observation_feed.parquet"
-    target = str(tmp_path / "days")
-    pq.write_table(pq.read_table(feed).slice(0, 300), tmp_path / "early")
-    archive.refresh_days(spark, source, str(tmp_path / "early"), target)
-    with stop_before("commit=2"):
-        archive.refresh_days(spark, source, feed, target)
-
-    assert not archive.refresh_days(spark, source, feed, target).isEmpty()
-    assert archive.refresh_days(spark, source, feed, target).isEmpty()
-
-    merged = spark.createDataFrame(expected(awkward_dir, "merge_feed_into_archive"))
-    assert_same_rows(archive.stored_station_days(spark, target).read(), build_station_days(merged))
+        bad = deliveries.quarantine(spark, first, str(tmp_path / "out"))
+        assert tuples(bad) == [(*line, "field_count") for line in junk[:3]]
+    with pytest.raises(ForeignOutputError):
+        deliveries.quarantine(spark, second, str(tmp_path / "out"))
+
+
+def test_screening_splits_the_days_resumes_and_keeps_its_folder_to_itself(spark, tmp_path, stop_before):
+    rows = readings("A", [100, 400, 100, 10, 350], [0, 1, 2, 20, 3]) + readings("B", [1, 2, 3, 4, 5])
+    catalog = [("TMAX", "high", "degC", 10, None, 350)]
+    folder = write_tables(tmp_path / "data", observations=rows, element_catalog=catalog)
+    paths = f"{folder}/observations.parquet", f"{folder}/element_catalog.parquet", f"{tmp_path}/out"
+    with stop_before("passed"):
+        write_screened_analysis(spark, *paths)
+
+    stages = write_screened_analysis(spark, *paths)
+
+    left = {"raw": 10, "range": 9, "inverted": 8, "spike": 8, "stuck": 3}
+    assert dict(tuples(stages.select("stage", "station_days"))) == left
+    assert tuples(pq.read_table(f"{tmp_path}/out/passed", columns=["tmax"])) == [(10,), (10,), (35,)]
+    failed = pq.read_table(f"{tmp_path}/out/quarantined")["failed_checks"].to_pylist()
+    assert sorted(failed) == [["inverted"], ["range", "spike"], *[["stuck"]] * 5]
+    assert_same_rows(pq.read_table(f"{tmp_path}/out/monthly_means"), [(1, 3, 55 / 3, 0.5 / 3)])
+    with pytest.raises(ForeignOutputError):
+        write_dependency_report(spark, paths[0], paths[2])
+    write_tables(folder, observations=rows[1:], element_catalog=catalog)
+    with pytest.raises(ForeignOutputError):
+        write_screened_analysis(spark, *paths)

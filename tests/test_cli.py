@@ -7,6 +7,7 @@ import pytest
 
 from stationlake.catalog import named_queries
 from stationlake.cli import BATCH_JOBS, STREAMING_JOBS, main
+from stationlake.sources.publish import ForeignOutputError
 from tests.support import assert_same_rows, expected
 
 
@@ -33,10 +34,12 @@ def test_every_command_has_help(capsys, command):
     assert f"usage: stationlake {command}" in capsys.readouterr().out
 
 
-def test_a_query_writes_its_whole_result(spark, tmp_path, awkward_dir):
+def test_a_query_writes_its_whole_result_and_no_other_takes_its_folder(spark, tmp_path, awkward_dir):
     main(["--rows", "1", "query", "monthly_means", awkward_dir, "--output", f"{tmp_path}/m"], spark)
 
     assert_same_rows(pq.read_table(tmp_path / "m"), expected(awkward_dir, "monthly_means"))
+    with pytest.raises(ForeignOutputError):
+        main(["query", "cleaning_counts", awkward_dir, "--output", f"{tmp_path}/m"], spark)
 
 
 def test_a_batch_job_prints_its_result(spark, tmp_path, delivery, capsys):

@@ -24,7 +24,7 @@ SHUFFLE_BUDGETS = {
     "pivot_raw_dates": 1,
     "core_elements_wide": 1,
     "pearson_matrix": 2,
-    "element_pair_correlation": 2,
+    "conflicting_readings": 2,
     "observation_cleaning_funnel": 2,
     "observation_column_profile": 2,
     "quality_flag_rates": 2,
@@ -45,6 +45,8 @@ SHUFFLE_BUDGETS = {
     "temperature_consistency_check": 2,
     "tmax_autocorrelation": 2,
     "deseasonalised_correlation": 3,
+    "element_pair_correlation": 3,
+    "gridded_daily_temperatures": 3,
     "latitude_band_seasons": 3,
     "monthly_means": 3,
     "area_weighted_anomaly": 4,
@@ -88,6 +90,12 @@ def test_a_sample_shuffles_only_its_finalists_again(spark, awkward_dir):
     assert steps == [*pooling, "Exchange", "FileScan"]
 
 
+def test_only_the_two_temperatures_join_their_ranks(spark, awkward_dir):
+    plan = executed_plan(QUERIES["spearman_matrix"](spark, awkward_dir))
+
+    assert len(re.findall(r"\w+Join ", plan)) == 2
+
+
 def test_top_lists_are_cut_down_before_the_shuffle(spark, awkward_dir):
     plan = executed_plan(QUERIES["extreme_days"](spark, awkward_dir))
 
