@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Working arrays take some tens of bytes for each byte of text, so tasks work on this much at a time.
+# Working arrays take some tens of bytes for each byte of text, so tasks take this much at a time.
 SLICE_BYTES = 2 << 20
 
 
@@ -58,7 +58,9 @@ def byte_view(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def binary_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """A binary column whose rows are the memory of a ragged array's rows. Nothing is copied."""
     bounds = pa.array(offsets * values.itemsize, pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, bounds, pa.py_buffer(values)])
+    return pa.Array.from_buffers(
+        pa.binary(), len(offsets) - 1, [None, bounds, pa.py_buffer(values)]
+    )
 
 
 def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:

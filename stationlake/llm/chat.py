@@ -94,11 +94,15 @@ class ChatTemplate:
 
     def _find_escapes(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A column's bytes, where backslashes will stand among them, and its rows' new lengths."""
-        heads = (f"{re.escape(own[0])}(?={re.escape(own[1:])})" for own in (*self.controls, _ESCAPE))
+        heads = (
+            f"{re.escape(own[0])}(?={re.escape(own[1:])})" for own in (*self.controls, _ESCAPE)
+        )
         search = re.compile("|".join(heads).encode()).finditer
         data, offsets = byte_view(column)
         rows = zip(offsets[:-1], offsets[1:])
-        found = np.array([head.start() for row in rows for head in search(data.data, *row)], np.int64)
+        found = np.array(
+            [head.start() for row in rows for head in search(data.data, *row)], np.int64
+        )
         escapes = found + 1 + np.arange(len(found))
         return data, escapes, np.diff(offsets + np.searchsorted(found, offsets))
 
@@ -144,7 +148,8 @@ def format_conversations(
     section = F.greatest(F.floor(F.col("turn") / part_turns), F.lit(0)).alias("section")
     filled = turns.select("conv_id", section, "turn", "role", "text").fillna("", ["role", "text"])
     order = ["conv_id", "section", "turn", "role", "text"]
-    earlier = Window.partitionBy(order[:2]).orderBy(order[2:]).rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy(order[:2]).orderBy(order[2:])
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     size = F.octet_length("role") + F.octet_length("text") + len("".join(template.controls[:3]))
     piece = F.floor(F.zeroifnull(F.sum(size).over(earlier)) / part_bytes).alias("piece")
     return (

@@ -19,7 +19,7 @@ SLACK = 1e-9
 
 
 def as_matrix(vectors: pa.Array) -> np.ndarray:
-    """Equally long vectors in double precision, scaled by powers of two so that no square overflows."""
+    """Equally long vectors as doubles, scaled by powers of two so that no square overflows."""
     matrix = vectors.flatten().to_numpy().astype(float).reshape(len(vectors), -1)
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
@@ -55,9 +55,10 @@ class CosineSearch:
             products = products + leading[rows] @ leading[columns].T
             possible &= products + np.outer(rest[rows], rest[columns]) >= self._threshold - SLACK
             live_rows, live_columns = possible.any(axis=1), possible.any(axis=0)
-            rows, columns, live = rows[live_rows], columns[live_columns], np.ix_(live_rows, live_columns)
+            rows, columns = rows[live_rows], columns[live_columns]
             if not len(rows):
                 return rows, columns
+            live = np.ix_(live_rows, live_columns)
             products, possible = products[live], possible[live]
         # The vectors as given have the last word.
         lengths = np.outer(self._norms[rows], self._norms[columns])

@@ -31,7 +31,7 @@ _TICKS = 1_000_000
 def find_embedding_duplicates(
     embeddings: DataFrame, threshold: float = 0.95, block_rows: int = 4096
 ) -> DataFrame:
-    """``vec_id, n_links, component_id, kept`` for each row, from ``vec_id`` and ``embedding`` alone.
+    """``vec_id, n_links, component_id, kept`` for each row, from its id and ``embedding`` alone.
 
     Rows are linked if their cosine, in double precision, reaches ``threshold``. ``component_id``
     is the smallest id that links lead to, and ``kept`` says that it is the row's own. A vector that
@@ -69,7 +69,9 @@ def _linked_vectors(rows: DataFrame, threshold: float, block_rows: int) -> DataF
     axes = _principal_axes(nodes)
     blocks = _cut_into_blocks(nodes.where(F.col("length").isin(list(axes))), axes, block_rows)
     found = materialise(_compare_blocks(blocks, axes, threshold))
-    components = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
+    components = connected_components(
+        found.select(F.col("node").alias("a"), F.col("root").alias("b"))
+    )
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     linked = materialise(
         nodes.join(degrees, "node", "left")
@@ -109,10 +111,14 @@ def _principal_axes(nodes: DataFrame) -> dict[int, np.ndarray]:
         for batch in batches:
             for rows in slices(batch["embedding"]):
                 for length, _, units in _by_length(batch["embedding"][rows]):
-                    sums[length] = sums.get(length, 0) + np.append(units.T @ units, units.sum(axis=0))
+                    sums[length] = sums.get(length, 0) + np.append(
+                        units.T @ units, units.sum(axis=0)
+                    )
         for length, cells in sums.items():
             numbers = np.arange(len(cells))
-            yield pa.record_batch({"length": np.full(len(cells), length), "cell": numbers, "sum": cells})
+            yield pa.record_batch(
+                {"length": np.full(len(cells), length), "cell": numbers, "sum": cells}
+            )
 
     totals = (
         nodes.where(F.col("length").isin(list(counts)))
@@ -125,8 +131,10 @@ def _principal_axes(nodes: DataFrame) -> dict[int, np.ndarray]:
     )
     axes = {}
     for length, count in counts.items():
-        means = totals.filter(pc.field("length") == length)["sum"].to_numpy().reshape(-1, length) / count
-        axes[length] = np.linalg.eigh(means[:-1] - np.outer(means[-1], means[-1]))[1][:, ::-1].copy()
+        cells = totals.filter(pc.field("length") == length)["sum"].to_numpy()
+        means = cells.reshape(-1, length) / count
+        covariance = means[:-1] - np.outer(means[-1], means[-1])
+        axes[length] = np.linalg.eigh(covariance).eigenvectors[:, ::-1].copy()
     return axes
 
 
@@ -148,7 +156,7 @@ def _cut_into_blocks(nodes: DataFrame, axes: dict[int, np.ndarray], block_rows:
 
 
 def _compare_blocks(blocks: DataFrame, axes: dict[int, np.ndarray], threshold: float) -> DataFrame:
-    """Per pair of blocks: each linked ``node``, the rows it ``links`` to and its tree's ``root``."""
+    """Per block pair: each linked ``node``, the rows it ``links`` to and its tree's ``root``."""
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("block")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stationlake.llm.expressions import let
 
-# Words, cut after 24 characters. Kana and CJK ideographs are written without spaces and stand alone.
+# Words, cut after 24 characters. Kana and CJK ideographs, written without spaces, stand alone.
 _WORD = r"[^\s\x{3040}-\x{9FFF}]{1,24}|\S"
 
 # A k-mer is one long, so that plain sorting orders it: its hash above its position in the text.
@@ -103,7 +103,7 @@ def _kmers(words: Column, k: int) -> Column:
 
 
 def _number_occurrences(kmers: Column) -> Column:
-    """Give the second, third, ... occurrence of each sorted k-mer a hash of its own, and re-sort."""
+    """Give each later occurrence of a sorted k-mer a hash of its own, and sort again."""
 
     def follows_its_like(among: Column, kmer: Column, at: Column) -> Column:
         return _hash(kmer).eqNullSafe(_hash(F.get(among, at - 1)))

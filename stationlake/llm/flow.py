@@ -58,7 +58,7 @@ def cheapest_flow(
 def _augment(
     flow: dict[Source, dict[Pattern, int]], wanted: dict[Source, int], start: Pattern, room: int
 ) -> int:
-    """Send up to ``room`` tokens to an open quota, if need be by redirecting other pools' tokens."""
+    """Send up to ``room`` tokens to an open quota, if need be redirecting other pools'."""
     queue, seen = deque([(start, room, [])]), set()
     while queue:
         pool, amount, path = queue.popleft()

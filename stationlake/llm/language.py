@@ -128,7 +128,9 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return unpack_rows(judged, lang_pred=F.col("verdict.lang_pred"), score=F.col("verdict.score"))
 
 
-def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.6) -> DataFrame:
+def keep_identified(
+    documents: DataFrame, model: LanguageModel, min_score: float = 0.6
+) -> DataFrame:
     """The rows, unchanged, whose language :func:`identify_languages` is sure enough about."""
     sure = (F.col("verdict.lang_pred") != UNDETERMINED) & (F.col("verdict.score") >= min_score)
     return unpack_rows(_with_verdicts(documents, model).where(sure))

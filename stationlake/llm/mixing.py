@@ -101,8 +101,10 @@ def repeat_rows(table: DataFrame, copies: Column | str = "copies") -> DataFrame:
     return unpack_rows(pack_rows(table, copy=F.explode(F.array_repeat(F.lit(True), copies))))
 
 
-def rotating_weights(documents: DataFrame, cycle: tuple[float, ...] = (1, 2, 3)) -> dict[Source, float]:
-    """A sample recipe: the values of ``source`` by code point, null last, weigh ``cycle`` in turn."""
+def rotating_weights(
+    documents: DataFrame, cycle: tuple[float, ...] = (1, 2, 3)
+) -> dict[Source, float]:
+    """A sample recipe: the sources by code point, null last, weigh ``cycle`` in turn."""
     found = [source for (source,) in documents.select("source").distinct().collect()]
     ordered = sorted(found, key=lambda source: (source is None, source))
     return {source: cycle[place % len(cycle)] for place, source in enumerate(ordered)}
@@ -112,7 +114,7 @@ def rotating_weights(documents: DataFrame, cycle: tuple[float, ...] = (1, 2, 3))
 def _stretches(
     tape: DataFrame, pools: Mapping[Pattern, int], flow: Mapping[Source, Mapping[Pattern, int]]
 ) -> DataFrame:
-    """Per pool, each source's whole ``laps`` and the last draws before its ``start`` and ``end``."""
+    """Per pool, each source's ``laps`` and the last draws before its ``start`` and ``end``."""
     routes, reached = [], dict.fromkeys(pools, 0)
     for source, taken in flow.items():
         for pool, tokens in taken.items():

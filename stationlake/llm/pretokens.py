@@ -60,7 +60,9 @@ def _classify(points: np.ndarray) -> np.ndarray:
     return np.array([kind_of(chr(point)) for point in points], np.uint8)
 
 
-def _find_specials(data: np.ndarray, offsets: np.ndarray, specials: Collection[bytes]) -> np.ndarray:
+def _find_specials(
+    data: np.ndarray, offsets: np.ndarray, specials: Collection[bytes]
+) -> np.ndarray:
     """The starts and the ends of the special tokens."""
     longest_first = sorted(specials, key=len, reverse=True)
     pattern = re.compile(b"|".join(map(re.escape, longest_first)))

@@ -80,9 +80,11 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's quality score, by a model that never saw the labels of the held-out fifth."""
+    """Every document's quality score, by a model that never saw the held-out fifth."""
     documents, held_out = read_corpus(spark, data_dir), in_fold(0, 5)
-    weights = train_quality_model(documents, read_corpus(spark, data_dir, "labels").where(~held_out))
+    weights = train_quality_model(
+        documents, read_corpus(spark, data_dir, "labels").where(~held_out)
+    )
     predicted = (F.col("score") >= 0.3).cast("int")
     return score_quality(documents, weights).select(
         "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
@@ -92,11 +94,16 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix as large as the corpus takes from every document."""
     documents = read_corpus(spark, data_dir)
-    sized = materialise(documents.select(row_key().alias("key"), "source", word_count().alias("size")))
+    sized = materialise(
+        documents.select(row_key().alias("key"), "source", word_count().alias("size"))
+    )
     mix = mix_sources(sized, rotating_weights(sized), size=F.col("size"), identity=F.col("key"))
     plan = literal_table(
         spark,
-        [dict(name=name, source_size=mix.sizes[name], target=goal) for name, goal in mix.targets.items()],
+        [
+            dict(name=name, source_size=mix.sizes[name], target=goal)
+            for name, goal in mix.targets.items()
+        ],
         "name string, source_size long, target double",
     )
     return mix.documents.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("name"))).select(
@@ -113,7 +120,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every document loses to repeats of 200 bytes or more, and a digest of what is left."""
     documents = read_corpus(spark, data_dir).select("doc_id", "text")
-    lost = F.aggregate("removed", F.lit(0), lambda so_far, span: so_far + (span["end"] - span["start"]))
+    lost = F.aggregate(
+        "removed", F.lit(0), lambda so_far, span: so_far + (span["end"] - span["start"])
+    )
     return remove_repeated_passages(documents, window=200).select(
         "doc_id",
         F.zeroifnull(F.octet_length("text")).cast("long").alias("n_bytes"),

@@ -86,7 +86,9 @@ def _battery(token: Column, classes: Column) -> Column:
         )
 
     def test(sample: Column) -> Column:
-        values, kinds, shares, base = (sample[name] for name in ("values", "kinds", "shares", "base"))
+        values, kinds, shares, base = (
+            sample[name] for name in ("values", "kinds", "shares", "base")
+        )
         return (
             _uniformity(values, F.array_repeat(1 / base, base))
             + _uniformity(kinds, shares)
@@ -142,7 +144,7 @@ def _two_sided(z: Column) -> Column:
 
 
 def _normal_surprise(deviate: Column) -> Column:
-    """``-ln`` of the normal upper tail. The constants are Borjesson and Sundberg's, good to 0.3%."""
+    """``-ln`` of the normal upper tail. The constants are Borjesson and Sundberg's."""
 
     def from_tail(z: Column) -> Column:
         scale = 0.661 * F.abs(z) + 0.339 * F.sqrt(z * z + 5.51)

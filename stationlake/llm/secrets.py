@@ -121,7 +121,9 @@ def _matches(text: Column, pattern: str, measure: _Measure) -> Column:
     """The ``text, start, end`` of a pattern's matches, from their lengths and those of the gaps."""
 
     def place(found: Column, end: Column) -> Column:
-        return F.struct(found.alias("text"), (end - measure(found)).alias("start"), end.alias("end"))
+        return F.struct(
+            found.alias("text"), (end - measure(found)).alias("start"), end.alias("end")
+        )
 
     def locate(found: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(found))

@@ -77,5 +77,7 @@ def estimate_jaccard(
 def band_width(threshold: float, miss_rate: float) -> int:
     """The most registers per band with which a pair at the threshold rarely shares no band."""
     widths = range(1, REGISTERS + 1)
-    safe = (width for width in widths if (1 - threshold**width) ** (REGISTERS // width) <= miss_rate)
+    safe = (
+        width for width in widths if (1 - threshold**width) ** (REGISTERS // width) <= miss_rate
+    )
     return max(safe, default=1)

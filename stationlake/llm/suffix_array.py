@@ -54,4 +54,6 @@ def _by_first_byte(data: np.ndarray, suffixes: np.ndarray) -> dict[int, np.ndarr
     """Deal suffixes to their buckets, keeping their order."""
     suffixes = suffixes[np.argsort(data[suffixes], kind="stable")]
     bounds = run_offsets(data[suffixes]).tolist()
-    return {int(data[suffixes[start]]): suffixes[start:end] for start, end in zip(bounds, bounds[1:])}
+    return {
+        int(data[suffixes[start]]): suffixes[start:end] for start, end in zip(bounds, bounds[1:])
+    }

@@ -58,7 +58,7 @@ class Transducer(NamedTuple):
         return known, list_array(ids, offsets_of(counts))
 
     def occurrences(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The starts, ends and ids of all entries inside the strings; each must have just one id."""
+        """The starts, ends and ids of all entries inside the strings, given one id per entry."""
         starts = np.arange(len(data))
         emitted = np.zeros(len(data), np.int64)
         found = [np.zeros((3, 0), np.int64)]

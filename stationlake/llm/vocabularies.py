@@ -71,7 +71,7 @@ class MergeTable:
         return list_array(ids[ranges(offsets[:-1], counts)].astype(np.int32), offsets_of(counts))
 
     def _ranks(self, tokens: np.ndarray) -> np.ndarray:
-        """The rank of each token's merge with the next in its row; past the last if there is none."""
+        """The rank of each token's merge with the next in its row, or one past all ranks."""
         flat, none = tokens.ravel(), len(self.pairs)
         found = pc.index_in(flat << 32 | np.roll(flat, -1), self.pairs).fill_null(none)
         ranks = np.array(found).reshape(tokens.shape)

@@ -36,7 +36,7 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
 
 
 def hash_ngrams(hashes: np.ndarray, offsets: np.ndarray, size: int) -> np.ndarray:
-    """For each word, a hash of the ``size`` words from it on, or of as many as its text has left."""
+    """For each word, a hash of the ``size`` words from it on, or of all its text has left."""
     left = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(hashes))
     ngrams = hashes
     for step in range(1, size):

@@ -33,7 +33,9 @@ ODD_ROWS = [
 def prose(seed, words, language="north"):
     """Invented words of one language."""
     chance = random.Random(seed)
-    spelled = ("".join(chance.choices(SYLLABLES[language], k=chance.randint(1, 4))) for _ in range(words))
+    spelled = (
+        "".join(chance.choices(SYLLABLES[language], k=chance.randint(1, 4))) for _ in range(words)
+    )
     return " ".join(spelled)
 
 

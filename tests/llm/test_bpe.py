@@ -45,7 +45,9 @@ def test_words_are_cut_and_merged_as_the_library_does(library, merges, texts):
 
     assert merged == [merges.merge(word) for word in words.distinct.to_pylist()]
     for text, start, end in zip(texts, words.offsets, words.offsets[1:]):
-        assert sum((merged[code] for code in words.codes[start:end]), []) == library_ids(library, text)
+        assert sum(
+            (merged[code] for code in words.codes[start:end]), []
+        ) == library_ids(library, text)
 
 
 @pytest.mark.parametrize("lexicon_size", [0, 300])
@@ -62,9 +64,13 @@ def test_odd_and_long_texts_come_back_whatever_the_lexicon_holds(spark, library,
     corpus = documents(spark, rows, "ids", "decoded", "word")
     codec = build_codec(corpus, lexicon_size=lexicon_size)
 
-    result = decode_ids(encode_texts(corpus, codec), codec).select("doc_id", "decoded", "word", "ids")
+    result = decode_ids(
+        encode_texts(corpus, codec), codec
+    ).select("doc_id", "decoded", "word", "ids")
 
-    assert_same_rows(result, [(n, text or "", "mine", library_ids(library, text)) for n, text in rows])
+    assert_same_rows(
+        result, [(n, text or "", "mine", library_ids(library, text)) for n, text in rows]
+    )
     known, _ = map_transducer(SparkFiles.get(codec.lexicon_file)).lookup(pa.array([" dal"]))
     assert known.tolist() == [lexicon_size > 0]
 

@@ -12,7 +12,9 @@ from tests.support import assert_same_rows, table, tuples
 
 SCHEMA = "conv_id long, turn long, role string, text string, part string, section string"
 TEMPLATE = ChatTemplate()
-FIELDS = st.lists(st.sampled_from([*TEMPLATE.controls, *"\\<[é\n", "|end|>", "<|", "s>"])).map("".join)
+FIELDS = st.lists(
+    st.sampled_from([*TEMPLATE.controls, *"\\<[é\n", "|end|>", "<|", "s>"])
+).map("".join)
 
 
 def escaped(field):
@@ -23,7 +25,9 @@ def escaped(field):
 
 
 def formatted(turns):
-    return "".join(f"<|start|>{escaped(role)}<|message|>{escaped(text)}<|end|>" for role, text in turns)
+    return "".join(
+        f"<|start|>{escaped(role)}<|message|>{escaped(text)}<|end|>" for role, text in turns
+    )
 
 
 @given(st.lists(st.tuples(FIELDS, FIELDS), min_size=1, max_size=4))
@@ -42,7 +46,9 @@ def test_the_mask_counts_code_points_and_covers_only_the_trained_texts(spark):
 
     result = format_conversations(table(spark, rows, SCHEMA)).orderBy("conv_id").collect()
 
-    assert [[row.text[start:end] for start, end in row.loss_spans] for row in result] == [["né<\\/s>"], [""]]
+    assert [
+        [row.text[start:end] for start, end in row.loss_spans] for row in result
+    ] == [["né<\\/s>"], [""]]
 
 
 def test_odd_and_long_conversations_are_read_back_whole(spark, settings):
@@ -62,7 +68,9 @@ def test_odd_and_long_conversations_are_read_back_whole(spark, settings):
         turns = [(role or "", text or "") for _, role, text in numbered]
         learned = "".join(text for role, text in turns if role == "assistant")
         listed = "".join(f"{role}\n{text}\n" for role, text in turns)
-        turns_digest, loss_digest = (hashlib.sha256(own.encode()).hexdigest() for own in (listed, learned))
+        turns_digest, loss_digest = (
+            hashlib.sha256(own.encode()).hexdigest() for own in (listed, learned)
+        )
         return conv_id, len(turns), turns_digest, len(learned), loss_digest, len(formatted(turns))
 
     assert_same_rows(audit_conversations(parts), [report(*item) for item in conversations.items()])

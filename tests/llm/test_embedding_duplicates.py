@@ -14,7 +14,7 @@ SCHEMA = "vec_id long, embedding array<float>, digest string, n_links string"
 
 
 def cosine(a, b):
-    if not a or not b or len(a) != len(b) or not all(x is not None and math.isfinite(x) for x in a + b):
+    if not a or not b or len(a) != len(b) or None in a + b or not np.isfinite(a + b).all():
         return 0
     a, b = (np.array(own, np.float32).astype(float) for own in (a, b))
     return a @ b / (np.linalg.norm(a) * np.linalg.norm(b) or 1)
@@ -25,7 +25,9 @@ def by_brute_force(rows):
     close = np.array([[cosine(a, b) >= 0.95 for a in vectors] for b in vectors])
     np.fill_diagonal(close, False)
     groups = component_ids(ids, lambda a, b: close[a, b])
-    return [(n, links, group, n == group) for n, links, group in zip(ids, close.sum(axis=1), groups)]
+    return [
+        (n, links, group, n == group) for n, links, group in zip(ids, close.sum(axis=1), groups)
+    ]
 
 
 @pytest.mark.parametrize("length", [1, 3, 32])
@@ -48,7 +50,9 @@ def test_links_and_groups_match_brute_force_across_blocks(spark, as_if_large):
     noisy = np.repeat(spread, 5, axis=0) + chance.normal(0, 0.35, (125, 8))
     arc = [[math.cos(step / 4), math.sin(step / 4)] for step in range(12)]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]]
-    vectors = [*noisy.tolist(), *[spread[0].tolist()] * 30, *arc, [1e30, 1.0], [1.0, 0, 0], *unusable * 2]
+    vectors = [
+        *noisy.tolist(), *[spread[0].tolist()] * 30, *arc, [1e30, 1.0], [1.0, 0, 0], *unusable * 2
+    ]
     rows = [((37 * number) % 1009, vector) for number, vector in enumerate(vectors)]
     rows += [rows[0], (None, arc[3])]
 

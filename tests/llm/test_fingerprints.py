@@ -18,7 +18,9 @@ def spark_hash(*fields):
 
 
 def by_brute_force(text, k, tuple_size):
-    words = [word[at : at + 24].encode() for word in words_of(text) for at in range(0, len(word), 24)]
+    words = [
+        word[at : at + 24].encode() for word in words_of(text) for at in range(0, len(word), 24)
+    ]
     seen, slots = Counter(), defaultdict(list)
     for position in range(len(words)):
         value = kmer = spark_hash(*words[max(position - k + 1, 0) : position + 1][::-1]) >> 30
@@ -63,7 +65,9 @@ def test_likeness_falls_with_edits_moves_and_repeats(spark):
         "both empty": (None, ""),
         "one empty": (text, None),
     }
-    rows = table(spark, [(name, *pair) for name, pair in pairs.items()], "name string, text string, b string")
+    rows = table(
+        spark, [(name, *pair) for name, pair in pairs.items()], "name string, text string, b string"
+    )
 
     near = dict(fingerprint_documents(rows, ["b"]).select("name", "near_b").collect())
 
@@ -78,5 +82,7 @@ def test_every_row_stays_and_neither_python_nor_a_shuffle_is_needed(spark, sampl
     assert result.columns[5:] == ["fingerprint", "slot"]
     assert result.where("fingerprint RLIKE '^[0-9a-f]*$'").count() == len(ODD_ROWS)
     assert fingerprint_documents(documents(spark, [])).isEmpty()
-    plan = executed_plan(fingerprint_documents(spark.read.parquet(f"{sample_dir}/documents.parquet")))
+    plan = executed_plan(
+        fingerprint_documents(spark.read.parquet(f"{sample_dir}/documents.parquet"))
+    )
     assert not any(word in plan for word in ("Python", "Arrow", "Exchange"))

@@ -32,20 +32,30 @@ def test_the_flow_is_the_largest_and_among_those_the_cheapest(seed):
         load = Counter()
         for (source, pool), amount in zip(arcs, amounts):
             load.update({source: amount, pool: amount})
-        fits = all(load[s] <= quotas[s] for s in quotas) and all(load[p] <= 2 * pools[p] for p in pools)
-        cost = sum(token / size for p, size in pools.items() if size for token in range(load[p] + 1))
+        fits = all(load[s] <= quotas[s] for s in quotas) and all(
+            load[p] <= 2 * pools[p] for p in pools
+        )
+        cost = sum(
+            token / size for p, size in pools.items() if size for token in range(load[p] + 1)
+        )
         return fits and min(amounts) >= 0, sum(amounts), -cost
 
     flow = cheapest_flow(pools, quotas, max_epochs=2)
 
     every_flow = product(*(range(quotas[source] + 1) for source, _ in arcs))
-    assert merit([flow[source].get(pool, 0) for source, pool in arcs]) == max(map(merit, every_flow))
+    assert merit(
+        [flow[source].get(pool, 0) for source, pool in arcs]
+    ) == max(map(merit, every_flow))
 
 
 def test_overlapping_sources_fill_their_quotas_the_same_way_in_any_layout(spark, as_if_large):
-    patterns = [["web"]] * 5 + [["web", "code"], ["code", "web", "code"], [None], ["other"], [], None]
+    patterns = [["web"]] * 5 + [
+        ["web", "code"], ["code", "web", "code"], [None], ["other"], [], None
+    ]
     rows = [(n, patterns[n % 11], 5 + n % 16, "mine") for n in range(1100)]
-    corpus = table(spark, rows, "id long, tags array<string>, tokens int, pool string, copies string")
+    corpus = table(
+        spark, rows, "id long, tags array<string>, tokens int, pool string, copies string"
+    )
     columns = dict(sources=F.col("tags"), size=F.col("tokens"), identity=F.col("id"))
     weights = {"web": 3, "code": 3, None: 1, "absent": 1}
 
@@ -69,13 +79,17 @@ def test_one_pool_is_shared_out_without_taking_a_document_twice(spark):
 
     mixed = mix_sources(corpus, {"a": 1, "b": 2}, seed=5, **columns).documents
 
-    assert tuples(mixed.select(F.inline("supplies")).groupBy("source").sum()) == [("a", 100), ("b", 200)]
+    assert tuples(
+        mixed.select(F.inline("supplies")).groupBy("source").sum()
+    ) == [("a", 100), ("b", 200)]
     assert tuples(repeat_rows(mixed).select("id")) == tuples(spark.range(300))
 
 
 def test_odd_documents_and_a_tiny_source_are_mixed_within_their_limits(spark, tmp_path):
     rows = [(n, prose(n, 1 + n % 30), None, ["hot", "hot", "É", None][n % 4]) for n in range(400)]
-    rows += [(500, "tiny source", None, "z"), (501, "w " * 100_000, None, "Long"), (502, "", None, "0")]
+    rows += [
+        (500, "tiny source", None, "z"), (501, "w " * 100_000, None, "Long"), (502, "", None, "0")
+    ]
     documents(spark, rows + ODD_ROWS, "size", "key").write.parquet(f"{tmp_path}/documents.parquet")
 
     mixed = source_mix(spark, str(tmp_path)).toPandas().fillna({"source": "null"})

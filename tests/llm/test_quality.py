@@ -41,7 +41,9 @@ def test_features_ignore_other_rows_but_not_the_order_of_words():
 
     together = ngram_features(pa.array(texts)).dot(weights).tolist()
 
-    assert together == [ngram_features(pa.array([own], pa.string())).dot(weights)[0] for own in texts]
+    assert together == [
+        ngram_features(pa.array([own], pa.string())).dot(weights)[0] for own in texts
+    ]
     assert together[0] != together[2] and together[1] == together[3]
 
 
@@ -63,12 +65,16 @@ def test_shards_learn_from_a_sample_to_tell_unseen_junk_from_prose(spark, monkey
 def test_without_examples_every_score_is_a_half(spark):
     weights = train_quality_model(documents(spark, []), table(spark, [], LABELS))
 
-    assert {row.score for row in score_quality(documents(spark, ODD_ROWS), weights).collect()} == {0.5}
+    assert {
+        row.score for row in score_quality(documents(spark, ODD_ROWS), weights).collect()
+    } == {0.5}
     assert score_quality(documents(spark, []), weights).isEmpty()
 
 
 def test_held_out_labels_of_the_sample_are_predicted(spark, sample_dir):
-    labelled = quality_scores(spark, sample_dir).join(read_corpus(spark, sample_dir, "labels"), "doc_id")
+    labelled = quality_scores(spark, sample_dir).join(
+        read_corpus(spark, sample_dir, "labels"), "doc_id"
+    )
 
     by_label = labelled.toPandas().query("held_out").groupby("quality").predicted.mean()
 

@@ -49,7 +49,9 @@ def test_each_window_lies_in_one_passage_and_equal_windows_share_their_anchor(an
 
 def by_brute_force(rows, window):
     texts = [(text or "").encode() for _, text in rows]
-    counts = Counter(text[at : at + window] for text in texts for at in range(len(text) - window + 1))
+    counts = Counter(
+        text[at : at + window] for text in texts for at in range(len(text) - window + 1)
+    )
     for (doc_id, _), text in zip(rows, texts):
         gone = bytearray(len(text))
         for at in range(len(text) - window + 1):
@@ -64,7 +66,9 @@ def assert_matches_brute_force(spark, texts, window, **options):
 
     result = remove_repeated_passages(documents(spark, rows, "key", "kept"), window, **options)
 
-    assert_same_rows(result.select("doc_id", "kept", "key", "removed"), by_brute_force(rows, window))
+    assert_same_rows(
+        result.select("doc_id", "kept", "key", "removed"), by_brute_force(rows, window)
+    )
 
 
 def test_exactly_the_bytes_of_repeated_windows_go(spark):
@@ -86,7 +90,9 @@ def test_exactly_the_bytes_of_repeated_windows_go(spark):
 
 def test_crowded_anchors_are_cut_again_without_losing_a_repeat(spark, as_if_large):
     chance = random.Random(1)
-    texts = ["".join(chance.choices("ab", k=120)) for _ in range(40)] + ["a" * n for n in (40, 90, 2000)]
+    texts = [
+        "".join(chance.choices("ab", k=120)) for _ in range(40)
+    ] + ["a" * n for n in (40, 90, 2000)]
     texts += [f"{prose(n, 2)} a common line {prose(-n, 2, 'south')}" for n in range(150)]
 
     assert_matches_brute_force(spark, texts, 16, array_bytes=64)

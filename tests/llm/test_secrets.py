@@ -1,4 +1,4 @@
-"""Secret scanning against Python's regular expressions. Every credential is made up for the tests."""
+"""Secret scanning against Python's patterns. Every credential is made up for the tests."""
 
 import random
 import re
@@ -55,7 +55,9 @@ def by_brute_force(text):
 
 def test_the_patterns_find_what_python_finds_at_the_same_code_points(spark):
     chance = random.Random(2)
-    bits = ["token", "PassWd", "api_key", "APIKEY", "ſecret", "to\u212aen", *"= :\"'😀\n", "=", "abc"]
+    bits = [
+        "token", "PassWd", "api_key", "APIKEY", "ſecret", "to\u212aen", *"= :\"'😀\n", "=", "abc"
+    ]
     bits += ["AKIA", "ZZ99ZZ99", "0123456789ab"]
     texts = ["".join(chance.choices(bits, k=60)) for _ in range(300)]
     texts += ["token=token = abcdef", "a" * 24, "é secret=made.up " * 20_000]
@@ -72,7 +74,9 @@ def test_the_patterns_find_what_python_finds_at_the_same_code_points(spark):
 def test_random_tokens_of_each_encoding_are_found_and_ordinary_ones_are_not(spark):
     alphabets = [BASE62, BASE62 + "+/", BASE62 + "-_", "0123456789ABCDEF", BASE62[26:52] + "234567"]
     kinds = [tokens(alphabet, 32, 100) for alphabet in alphabets]
-    kinds += [tokens(BASE62, 50_000, 1), ORDINARY + [prose(n, 4).replace(" ", "") for n in range(100)]]
+    kinds += [
+        tokens(BASE62, 50_000, 1), ORDINARY + [prose(n, 4).replace(" ", "") for n in range(100)]
+    ]
     rows = [(kind, f"é {token}.") for kind, own in enumerate(kinds) for token in own]
 
     found = scan_secrets(documents(spark, rows)).collect()
@@ -93,7 +97,9 @@ def test_a_random_token_causes_one_unit_of_surprise_per_test(spark):
 
 def test_discoveries_are_the_longest_list_under_the_rising_line(spark):
     lists = [[0.9, 0.03, 0.001, 0.035], [0.03, 0.9], [0.03], []]
-    tested = table(spark, [([(p,) for p in own],) for own in lists], "items array<struct<p: double>>")
+    tested = table(
+        spark, [([(p,) for p in own],) for own in lists], "items array<struct<p: double>>"
+    )
 
     kept = tested.select(discoveries(F.col("items"), 0.05)["p"]).collect()
 
@@ -115,7 +121,9 @@ def test_the_sample_report_is_one_pass_in_the_jvm_without_false_alarms(spark, sa
     report = secret_scan(spark, sample_dir)
 
     assert not any(word in executed_plan(report) for word in ("Python", "Arrow", "Exchange"))
-    texts = dict(spark.read.parquet(f"{sample_dir}/documents.parquet").select("doc_id", "text").collect())
+    texts = dict(
+        spark.read.parquet(f"{sample_dir}/documents.parquet").select("doc_id", "text").collect()
+    )
     for row in report.collect():
         wanted = by_brute_force(texts[row.doc_id])
         assert row.spans == ",".join(f"{kind}:{start}:{end}" for kind, start, end in wanted)
