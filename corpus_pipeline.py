@@ -2,8 +2,13 @@
 
 A stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the
 last return the columns they were given, extra ones included, and an empty table stays empty.
+
+As a script it takes a data folder and a new folder for the result.
 """
 
+import argparse
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +19,9 @@ from stationlake.llm.near_duplicates import Resemblance, drop_near_duplicates
 from stationlake.llm.queries import read_corpus
 from stationlake.llm.rows import pack_rows, unpack_rows
 from stationlake.llm.secrets import mask_secrets
-from stationlake.sources.scratch import stored_result
+from stationlake.session import build_session
+from stationlake.sources.publish import is_finished, write_if_absent
+from stationlake.sources.scratch import scratch_scope, stored_result
 
 MASK = "[SECRET]"
 
@@ -74,10 +81,26 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take a data folder's ``documents`` through the stages, storing each result as Parquet."""
 
     @stored_result
-    def through(docs: DataFrame, stage) -> DataFrame:
+    def through(docs: DataFrame, stage: Callable[..., DataFrame]) -> DataFrame:
         return stage(spark, docs, sf_dir)
 
     docs = read_corpus(spark, sf_dir)
     for _, stage in STAGES:
         docs = through(docs, stage)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="a folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the tokenised mix")
+    options, spark = parser.parse_args(), build_session()
+    if is_finished(spark, options.output):
+        parser.error(f"{options.output} exists already")
+    with scratch_scope():
+        write_if_absent(run(spark, options.data_dir), options.output)
+
+
+if __name__ == "__main__":
+    main()
