@@ -89,7 +89,7 @@ class BreakSearch:
             self._sum_up()
 
     def _steps(self, bounds: np.ndarray) -> np.ndarray:
-        """The steps between whole levels. A level's first and last week may hold days of another."""
+        """The steps between whole levels. Their first and last weeks may be mixed."""
         edge = np.diff(bounds) > 2
         weeks, total, _ = self._sums[..., bounds[1:] - edge] - self._sums[..., bounds[:-1] + edge]
         return np.diff(total / np.maximum(weeks, 1))
@@ -111,7 +111,9 @@ class BreakSearch:
         lower, upper = (np.take_along_axis(ranked, (witnesses - n) // 2, axis=1) for n in (1, 0))
         agreed = np.where(witnesses >= 2, np.maximum(np.maximum(lower, -upper), 0), 0)
         evidence = np.sqrt((agreed**2).sum(axis=(0, 1)))
-        return Tests(new - old, scores, np.where((witnesses >= 2).any(axis=(0, 1)), evidence, np.nan))
+        return Tests(
+            new - old, scores, np.where((witnesses >= 2).any(axis=(0, 1)), evidence, np.nan)
+        )
 
     def _level(self, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each pair's mean over some stretches, and the variance of that mean."""

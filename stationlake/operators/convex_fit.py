@@ -156,7 +156,8 @@ def _objective(
         def means(factor: str, others: list[str]) -> Column:
             return F.expr(f"array({', '.join(f'avg({factor} * {other})' for other in others)})")
 
-        sums = F.avg("loss"), means("slope", terms), means("bend", products), means("weight", products)
+        sums = [F.avg("loss"), means("slope", terms)]
+        sums += [means("bend", products), means("weight", products)]
         value, gradient, *halves = scored.withColumns(derivatives).agg(*sums).first()
         matrices = np.zeros((2, len(terms), len(terms)))
         for matrix, half in zip(matrices, halves):

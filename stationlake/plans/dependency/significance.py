@@ -57,7 +57,9 @@ def jackknife_correlations(days: DataFrame) -> DataFrame:
 def _pool(stations: DataFrame) -> Row:
     """The moments of some stations' days together. A constant's spread is exactly 0."""
     rows = F.col("rows")
-    means = stations.agg(*(F.sum(rows * F.col(f"mean_{i}")) / F.sum(rows) for i in _NUMBERS)).first()
+    means = stations.agg(
+        *(F.sum(rows * F.col(f"mean_{i}")) / F.sum(rows) for i in _NUMBERS)
+    ).first()
     centres = [F.lit(mean or 0.0).alias(f"mean_{i}") for i, mean in enumerate(means)]
     shifts = [F.col(f"mean_{i}") - centres[i] for i in _NUMBERS]
     varies = [F.min(f"low_{i}") < F.max(f"high_{i}") for i in _NUMBERS]

@@ -43,7 +43,9 @@ def summarise_stages(screened: DataFrame) -> DataFrame:
 
     def figures(applied: int, stage: str) -> Column:
         checks = F.lit(list(CHECKS[:applied])).cast("array<string>")
-        high, low = (F.when(~F.arrays_overlap("failed_checks", checks), F.col(t)) for t in TEMPERATURES)
+        high, low = (
+            F.when(~F.arrays_overlap("failed_checks", checks), F.col(t)) for t in TEMPERATURES
+        )
         return F.struct(
             F.lit(stage).alias("stage"),
             F.count(high).alias("station_days"),
@@ -56,7 +58,9 @@ def summarise_stages(screened: DataFrame) -> DataFrame:
     return screened.agg(stages.alias("stages")).select(F.inline("stages"))
 
 
-def write_screened_analysis(spark: SparkSession, archive: str, catalog: str, output: str) -> DataFrame:
+def write_screened_analysis(
+    spark: SparkSession, archive: str, catalog: str, output: str
+) -> DataFrame:
     """Publish the station-days that pass all quality checks, and quarantine the others.
 
     The tables are ``passed``, ``quarantined``, the passed days' ``monthly_means``, and ``stages``,

@@ -82,7 +82,9 @@ def _admit(spark: SparkSession, data_dir: str, aside: PartitionedTable) -> DataF
     return materialise(with_month(readings.distinct()))
 
 
-def _absorb(table: PartitionedTable, data_dir: str, delivered: DataFrame, winners: DataFrame) -> None:
+def _absorb(
+    table: PartitionedTable, data_dir: str, delivered: DataFrame, winners: DataFrame
+) -> None:
     """In one commit, rewrite the months that have other deliveries or winners than last time."""
     version = table.version()
     digests = month_digests(delivered) + month_digests(winners)
@@ -112,8 +114,8 @@ def _update_figures(figures: PartitionedTable, archive: str, days: PartitionedTa
         fresh = counts.join(climate, MONTH_COLUMNS, "left").withColumns(
             {"row_count": F.col("count"), "station_days": F.zeroifnull("days")}
         )
-        unchanged = set(monthly_archive(spark, archive).version().commits) - months if months else ()
-        kept = in_months(figures.read(), unchanged)
+        archived = set(monthly_archive(spark, archive).version().commits)
+        kept = in_months(figures.read(), archived - months if months else ())
         figures.commit(kept.unionByName(fresh.select(*kept.columns)), _WHOLE_TABLE, state)
     return figures.read()
 
@@ -121,4 +123,5 @@ def _update_figures(figures: PartitionedTable, archive: str, days: PartitionedTa
 @named_query
 def nightly_archive_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's readings and means, once deliveries and corrections are in the archive."""
-    return update_archive(spark, data_dir, scratch_path(spark, "archive"), scratch_path(spark, "report"))
+    outputs = scratch_path(spark, "archive"), scratch_path(spark, "report")
+    return update_archive(spark, data_dir, *outputs)

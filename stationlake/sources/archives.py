@@ -44,7 +44,9 @@ def scan_archive(spark: SparkSession, path: str) -> DataFrame:
     return scan_parquet(spark, path)
 
 
-def scan_months(spark: SparkSession, path: str, months: Collection[Month] | None = None) -> DataFrame:
+def scan_months(
+    spark: SparkSession, path: str, months: Collection[Month] | None = None
+) -> DataFrame:
     """The readings of some months or of all, with ``year`` and ``month``.
 
     A monthly archive opens just their folders. A plain one skips the files whose dates lie outside

@@ -48,7 +48,11 @@ class Folder:
         """The names of the folder's entries, sorted; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
+        # One call for all entries, because a table may have very many commits.
+        jvm = self._spark._jvm
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._location))
+        listing = jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def visible_names(self) -> list[str]:
         """Those of :meth:`names` that Spark's readers do not pass over."""

@@ -11,7 +11,7 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def file_state(spark: SparkSession, path: str, until: int | None = None) -> dict[str, int]:
-    """The time of the ``newest`` file and a ``digest`` of all, or of those no newer than ``until``."""
+    """The time of the ``newest`` file and a ``digest`` of all, or of those up to ``until``."""
     files = list_files(spark, path)
     if until is not None:
         files = files.where(F.col("modified") <= until)

@@ -25,8 +25,7 @@ def shared_root(spark: SparkSession) -> str:
         return root
     if context.master != "local" and not context.master.startswith("local["):
         raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="stationlake-"))
-    return context.getCheckpointDir()
+    return f"file://{tempfile.gettempdir()}"
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -2,9 +2,9 @@
 
 A commit is a write-once folder, ``commit=<number>``. It holds new rows for some partitions, and a
 manifest that says which commits make up each partition from then on. Readers see all of it or none
-of it, a stopped job leaves the table as it was, and writing a number again does nothing, which makes
-a replayed micro-batch harmless. Each table has one writer at a time. Old commits are never deleted
-here; ``superseded()`` lists what a retention policy may drop.
+of it, a stopped job leaves the table as it was, and writing a number again does nothing, which
+makes a replayed micro-batch harmless. Each table has one writer at a time. Old commits are never
+deleted here; ``superseded()`` lists what a retention policy may drop.
 """
 
 import json
@@ -53,10 +53,12 @@ class PartitionedTable:
 
     def version(self, before: int | None = None) -> Version:
         """The newest version, or the newest below ``before``. An unwritten table's is number -1."""
-        prefix = f"{COMMIT}="
-        names = (name for name in Folder(self.spark, self.path).names() if name.startswith(prefix))
-        numbers = (int(name.removeprefix(prefix)) for name in names)
-        number = max((own for own in numbers if before is None or own < before), default=-1)
+        if before and Folder(self.spark, self.folder(before - 1)).exists():
+            number = before - 1
+        else:
+            names = (name.partition("=") for name in Folder(self.spark, self.path).names())
+            numbers = (int(value) for column, _, value in names if column == COMMIT)
+            number = max((own for own in numbers if before is None or own < before), default=-1)
         if number < 0:
             return Version(number, {}, {})
         commits, notes = json.loads(Folder(self.spark, self.folder(number)).read(_MANIFEST))
@@ -79,7 +81,9 @@ class PartitionedTable:
         chosen = base.number + 1 if number is None else number
 
         def complete(staging: Folder) -> None:
-            commits = {own: numbers for own, numbers in base.commits.items() if own not in replacing}
+            commits = {
+                own: numbers for own, numbers in base.commits.items() if own not in replacing
+            }
             for partition in self._partitions_in(staging.path):
                 commits[partition] = [*commits.get(partition, ()), chosen]
             for name, table in (attached or {}).items():
@@ -89,7 +93,9 @@ class PartitionedTable:
 
         # Rebalancing splits a large partition over many tasks and leaves a small one whole.
         rows = rows.select(*self.schema.names).hint("rebalance", *self._partition_by)
-        written = write_if_absent(rows, self.folder(chosen), "parquet", self._partition_by, complete)
+        written = write_if_absent(
+            rows, self.folder(chosen), "parquet", self._partition_by, complete
+        )
         if number is None and not written:
             raise FileExistsError(f"Another writer took commit {chosen} of {self.path}")
 

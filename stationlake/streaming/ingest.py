@@ -30,7 +30,9 @@ def start_archiving(
     elif flat and not folder.holds("_spark_metadata"):
         append = _append_files
     else:
-        raise ValueError(f"{target} is neither a folder of plain Parquet files nor laid out by month")
+        raise ValueError(
+            f"{target} is neither a folder of plain Parquet files nor laid out by month"
+        )
     folder.create()
     rows = readings.select(*OBSERVATIONS.names)
     return for_each_batch(rows, partial(append, target), target, interval, store=not flat)

@@ -87,7 +87,8 @@ def test_a_rerun_adds_no_rows(spark, tmp_path, awkward_dir):
 def test_replacing_a_month_sets_a_bad_date_and_a_late_row_aside(spark, tmp_path, stored, by_month):
     march = stored("march", [*day("20240316", 31), *day("20240332", 32), *day("20240229", 33)])
     written = files_in(by_month)
-    for months, complaint in {None: "name those", "2024-04": "no readings", "March": "Expected"}.items():
+    complaints = {None: "name those", "2024-04": "no readings", "March": "Expected"}
+    for months, complaint in complaints.items():
         with pytest.raises(ValueError, match=complaint):
             partition_by_month(spark, march, by_month, months)
 
@@ -103,7 +104,9 @@ def test_a_plain_archive_is_not_merged_into_in_place(spark, stored):
 
     with pytest.raises(ValueError, match="holds a plain archive"):
         merge_feed(spark, plain, stored("feed", [], OBSERVATION_FEED), plain)
-    assert "GreaterThanOrEqual(date_int,20240201)" in executed_plan(scan_months(spark, plain, {(2024, 2)}))
+    assert "GreaterThanOrEqual(date_int,20240201)" in executed_plan(
+        scan_months(spark, plain, {(2024, 2)})
+    )
 
 
 def test_a_merge_is_atomic_and_applying_it_twice_changes_nothing(
@@ -139,12 +142,16 @@ def test_refreshed_days_equal_a_rebuild_as_the_feed_grows_and_after_a_stop(
     assert tuples(refresh_days(spark, source, feed, target)) == changes != []
     assert files_in(target) == written
     merged = spark.createDataFrame(expected(awkward_dir, "merge_feed_into_archive"))
-    assert_same_rows(stored_station_days(spark, target).read().drop("year"), build_station_days(merged))
+    assert_same_rows(
+        stored_station_days(spark, target).read().drop("year"), build_station_days(merged)
+    )
 
 
 def test_refreshed_days_follow_files_that_are_added_or_rewritten(spark, tmp_path, stored):
     plain, days = str(Path(stored("plain/old.parquet", QUARTER)).parent), str(tmp_path / "days")
-    feed = stored("feed", [message(1, "20240115", 11), message(2, "20240215", None)], OBSERVATION_FEED)
+    feed = stored(
+        "feed", [message(1, "20240115", 11), message(2, "20240215", None)], OBSERVATION_FEED
+    )
 
     assert tuples(refresh_days(spark, plain, feed, days)) == [
         ("A", date(2024, 1, 15), "update", 1.0, 0.0, 1.1, 0.0),
@@ -162,7 +169,9 @@ def test_refreshed_days_follow_files_that_are_added_or_rewritten(spark, tmp_path
 def test_months_that_nothing_touches_are_neither_read_nor_written(
     spark, tmp_path, stored, by_month, as_if_large
 ):
-    days, feed = str(tmp_path / "days"), stored("feed", [message(1, "20240215", 21)], OBSERVATION_FEED)
+    days, feed = str(tmp_path / "days"), stored(
+        "feed", [message(1, "20240215", 21)], OBSERVATION_FEED
+    )
     texts = ["A,20240215,TMAX,21,,,,", "A,20240215,TMIN,0,,X,,", "B,20240215,TMAX,1", ",,", ""]
     lines = stored("lines", [(n, "f", text) for n, text in enumerate(texts * 2)], OBSERVATION_LINES)
     refresh_days(spark, by_month, None, days)
@@ -201,11 +210,15 @@ def test_no_reading_is_lost_or_doubled_from_loading_to_the_report(spark, tmp_pat
     partition_by_month(spark, plain, monthly)
     refresh_days(spark, monthly, None, days)
     stream_twice(deliver("late", "20240216", 21), monthly)
-    merge_feed(spark, monthly, stored("feed", [message(1, "20240115", 11)], OBSERVATION_FEED), monthly)
+    merge_feed(
+        spark, monthly, stored("feed", [message(1, "20240115", 11)], OBSERVATION_FEED), monthly
+    )
     refresh_days(spark, monthly, None, days)
 
     assert highs(scan_archive(spark, monthly)) == [11, 20, 21]
-    assert tuples(stored_station_days(spark, days).read().select("tmax")) == [(1.1,), (2.0,), (2.1,)]
+    assert tuples(
+        stored_station_days(spark, days).read().select("tmax")
+    ) == [(1.1,), (2.0,), (2.1,)]
     assert write_dependency_report(spark, monthly, f"{tmp_path}/report").first().station_days == 3
 
 
@@ -216,9 +229,13 @@ def test_a_stream_refuses_a_folder_whose_rows_it_would_hide(spark, tmp_path, sto
         start_archiving(watch_csv(spark, str(tmp_path / "year=2024")), str(tmp_path))
 
 
-def test_the_nightly_update_admits_a_file_once_it_is_whole_and_resumes(spark, tmp_path, stop_before):
+def test_the_nightly_update_admits_a_file_once_it_is_whole_and_resumes(
+    spark, tmp_path, stop_before
+):
     archive, report = str(tmp_path / "archive"), str(tmp_path / "report")
-    whole = ["A,20240115,TMAX,10,,,,", "A,20240115,TMAX,30,,,,", "A,20240115,TMAX,30,,,,", "A,cut", " "]
+    whole = [
+        "A,20240115,TMAX,10,,,,", "A,20240115,TMAX,30,,,,", "A,20240115,TMAX,30,,,,", "A,cut", " "
+    ]
     lines = [(n, "whole", text) for n, text in enumerate(whole)]
     lines += [(8, "slow", "B,20240315,TMAX,50,,,,"), (9, "slow", "B,20240315,TMIN,0,,,,")]
     notices = [(name, datetime(2025, 1, 1), count) for name, count in (("whole", 5), ("slow", 2))]
@@ -229,8 +246,12 @@ def test_the_nightly_update_admits_a_file_once_it_is_whole_and_resumes(spark, tm
 
     figures = update_archive(spark, folder, archive, report)
 
-    assert tuples(figures) == [undated, january, (2024, 2, 2, 1, 2.0, 0.0), (2024, 3, 2, 1, 3.0, 0.0)]
-    assert tuples(set_aside(spark, report).read()["line_id", "reason"]) == [(3, "field_count"), (8, "short")]
+    assert tuples(figures) == [
+        undated, january, (2024, 2, 2, 1, 2.0, 0.0), (2024, 3, 2, 1, 3.0, 0.0)
+    ]
+    assert tuples(
+        set_aside(spark, report).read()["line_id", "reason"]
+    ) == [(3, "field_count"), (8, "short")]
 
     feed = [message(1, "20240215", None)]
     write_tables(folder, observation_lines=lines, deliveries=notices, observation_feed=feed)
@@ -239,7 +260,9 @@ def test_the_nightly_update_admits_a_file_once_it_is_whole_and_resumes(spark, tm
         update_archive(spark, folder, archive, report)
     figures = update_archive(spark, folder, archive, report)
 
-    assert tuples(figures) == [undated, january, (2024, 2, 1, 0, None, None), (2024, 3, 4, 2, 4.0, 0.0)]
+    assert tuples(figures) == [
+        undated, january, (2024, 2, 1, 0, None, None), (2024, 3, 4, 2, 4.0, 0.0)
+    ]
     assert set_aside(spark, report).read().count() == 1
     assert monthly_archive(spark, archive).version().number == 1
     assert written_months(archive, 1) == ["month=2", "month=3"]

@@ -34,7 +34,9 @@ def test_every_command_has_help(capsys, command):
     assert f"usage: stationlake {command}" in capsys.readouterr().out
 
 
-def test_a_query_writes_its_whole_result_and_no_other_takes_its_folder(spark, tmp_path, awkward_dir):
+def test_a_query_writes_its_whole_result_and_no_other_takes_its_folder(
+    spark, tmp_path, awkward_dir
+):
     main(["--rows", "1", "query", "monthly_means", awkward_dir, "--output", f"{tmp_path}/m"], spark)
 
     assert_same_rows(pq.read_table(tmp_path / "m"), expected(awkward_dir, "monthly_means"))

@@ -164,7 +164,9 @@ def test_a_late_message_unites_two_sessions(spark, tmp_path):
 
 def test_lateness_follows_the_ids_and_not_the_order_of_the_files(spark, tmp_path):
     job = LiveFeed(spark, tmp_path, "stream_late_messages")
-    first, second, third, fourth = (message(n, "TMAX", 1, hours=h) for n, h in enumerate([9, 5, 4, 3]))
+    first, second, third, fourth = (
+        message(n, "TMAX", 1, hours=h) for n, h in enumerate([9, 5, 4, 3])
+    )
 
     def hours(count):
         return NOON + timedelta(hours=count)
@@ -177,7 +179,9 @@ def test_lateness_follows_the_ids_and_not_the_order_of_the_files(spark, tmp_path
 
 def test_an_alert_needs_a_trusted_reading_strictly_beyond_its_months_record(spark, tmp_path):
     folder = write_tables(tmp_path / "data", observations=readings("A", [100, 120], [-50, 0]))
-    job = LiveFeed(spark, tmp_path, "stream_record_alerts", archive=f"{folder}/observations.parquet")
+    job = LiveFeed(
+        spark, tmp_path, "stream_record_alerts", archive=f"{folder}/observations.parquet"
+    )
     alarming = [message(1, "TMAX", 130), message(2, "TMAX", 121), message(3, "TMIN", -51)]
     quiet = [message(4, "TMAX", 120), message(5, "TMAX", 999, "20250201")]
     quiet += [message(6, "TMAX", 999, flag="X"), message(7, "TMAX", 999, withdrawn=True)]

@@ -50,7 +50,9 @@ def test_a_crowded_cell_weighs_no_more_than_its_area(run):
     warming = {"a": 40, "b": 120, "north": -80, "nowhere": 900}
     rows = [row for name in warming for row in readings(name, [0], start=date(2023, 1, 1))]
     rows += [row for name, high in warming.items() for row in readings(name, [high])]
-    sites = [site("a", 0.0, 180.0), site("b", 4.9, -176.0), site("north", 90.0, 0.0), site("nowhere")]
+    sites = [
+        site("a", 0.0, 180.0), site("b", 4.9, -176.0), site("north", 90.0, 0.0), site("nowhere")
+    ]
 
     result = run("area_weighted_anomaly", observations=rows, stations=sites)
 
@@ -81,22 +83,30 @@ def test_elements_of_a_large_catalog_are_paired_on_the_days_they_share(run):
 
     result = run("element_pair_correlation", observations=rows, element_catalog=catalog)
 
-    assert_same_rows(result, [("E599", "TMAX", 1, None), ("TMAX", "TMIN", 3, corr([1, 3, 8], [5, 1, 2]))])
+    assert_same_rows(
+        result, [("E599", "TMAX", 1, None), ("TMAX", "TMIN", 3, corr([1, 3, 8], [5, 1, 2]))]
+    )
 
 
 def test_a_stations_ranks_share_their_ties(run):
     highs, lows = [10, 20, 20, 90], [1, 3, 2, 4]
 
-    result = run("station_dependency", observations=readings("A", highs, lows) + readings("B", [1, 2]))
+    result = run(
+        "station_dependency", observations=readings("A", highs, lows) + readings("B", [1, 2])
+    )
 
     by_rank = corr([1, 2.5, 2.5, 4], lows)
-    assert_same_rows(result, [("A", 4, corr(highs, lows), by_rank, "high"), ("B", 2, None, None, None)])
+    assert_same_rows(
+        result, [("A", 4, corr(highs, lows), by_rank, "high"), ("B", 2, None, None, None)]
+    )
 
 
 def test_lags_count_calendar_days_and_not_rows(run):
     result = run("tmax_autocorrelation", observations=readings("A", [1, 5, None, 2, 9, 4]))
 
-    pairs = [(3, corr([1, 2, 9], [5, 9, 4])), (2, -1), (2, 1), (2, -1), (1, None), (0, None), (0, None)]
+    pairs = [
+        (3, corr([1, 2, 9], [5, 9, 4])), (2, -1), (2, 1), (2, -1), (1, None), (0, None), (0, None)
+    ]
     assert_same_rows(result, [("A", lag, *own) for lag, own in enumerate(pairs, 1)])
 
 
@@ -154,7 +164,9 @@ def two_years():
     rows, days = readings("A", *series, date(2023, 1, 1)), days.dropna() / 10
     angle = 2 * np.pi * days.index.dayofyear / 365.25
     wave, [misfit], *_ = np.linalg.lstsq(np.c_[angle**0, np.cos(angle), np.sin(angle)], days.high)
-    trends = np.linalg.lstsq(np.c_[days.index.year - 2023, np.eye(12)[days.index.month - 1]], days)[0][0]
+    trends = np.linalg.lstsq(
+        np.c_[days.index.year - 2023, np.eye(12)[days.index.month - 1]], days
+    )[0][0]
     return rows, days, wave, 1 - misfit / days.high.var(ddof=0) / len(days), trends
 
 
@@ -199,7 +211,9 @@ def test_the_standard_error_is_that_of_leaving_out_each_station(run, stand_in):
 
     def jackknife(name, other):
         whole = corr(highs.ravel(), other.ravel())
-        partial = [corr(*(np.delete(own, n, axis=0).ravel() for own in (highs, other))) for n in range(6)]
+        partial = [
+            corr(*(np.delete(own, n, axis=0).ravel() for own in (highs, other))) for n in range(6)
+        ]
         error = math.sqrt(5 * np.var(partial))
         return "TMAX", name, 6, whole, error, abs(whole) > 1.96 * error
 
