@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.llm.arrays import group_packs, run_offsets, slices
+from stationlake.llm.rows import never_broadcast
 from stationlake.sources.scratch import materialise
 
 # Given a column of payloads, a function that tells which of some rows are similar to one row.
@@ -28,7 +29,7 @@ def elect_pivots(members: DataFrame) -> DataFrame:
         F.max_by("node", "rank").alias("pivot"), F.count("*").alias("size")
     )
     shared = materialise(groups.where(F.col("size") > 1))
-    return materialise(members.select("group", "node").join(shared, "group"))
+    return materialise(members.select("group", "node").join(never_broadcast(shared), "group"))
 
 
 def link_members(
@@ -77,13 +78,15 @@ def _against_pivots(spokes: DataFrame, payloads: DataFrame, similarity: Similari
 
 
 def _deal_to_tiles(judged: DataFrame, payloads: DataFrame, block_bytes: int) -> DataFrame:
-    """Cut each group into blocks, the strays' first. A tile is two blocks, one of them of strays."""
+    """Cut each group into blocks, the strays' first. A tile is one of those and any other."""
     stray = F.col("stray")
 
     def blocks(which: Column) -> Column:
         return F.ceil(F.sum(F.when(which, F.col("bytes")).otherwise(0)) / block_bytes)
 
-    layouts = judged.groupBy("group").agg(blocks(stray).alias("loose"), blocks(~stray).alias("firm"))
+    layouts = judged.groupBy("group").agg(
+        blocks(stray).alias("loose"), blocks(~stray).alias("firm")
+    )
     loose, firm, draw = F.col("loose"), F.col("firm"), F.xxhash64("node")
     block = F.when(stray, F.pmod(draw, loose)).otherwise(loose + F.pmod(draw, firm))
     partners = F.sequence(F.lit(0), F.when(stray, loose + firm).otherwise(loose) - 1)

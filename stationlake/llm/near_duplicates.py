@@ -30,7 +30,7 @@ from stationlake.llm.arrays import (
     struct_array,
 )
 from stationlake.llm.linking import Comparison, elect_pivots, link_members
-from stationlake.llm.rows import pack_rows, row_key, unpack_rows
+from stationlake.llm.rows import never_broadcast, pack_rows, row_key, unpack_rows
 from stationlake.llm.setsketch import REGISTERS, band_width, estimate_jaccard, sketch_sets
 from stationlake.llm.words import hash_ngrams, hash_strings, split_words
 from stationlake.operators.components import connected_components
@@ -96,7 +96,9 @@ class Resemblance:
             close = (registers[others] == registers[one]).sum(axis=1) >= floor * REGISTERS
             if close.any():
                 rest = others[close]
-                estimates = estimate_jaccard(registers[one], sizes[one], registers[rest], sizes[rest])
+                estimates = estimate_jaccard(
+                    registers[one], sizes[one], registers[rest], sizes[rest]
+                )
                 close[close] = estimates >= floor
             return close
 
@@ -132,7 +134,9 @@ def find_near_duplicates(documents: DataFrame, rule: Resemblance = Resemblance()
     own_id = F.col("key.doc_id")
     component = F.coalesce("keeper.doc_id", own_id)
     return summaries.join(_keepers(summaries, documents, rule), "digest", "left").select(
-        own_id, "n_shingles", component.alias("component_id"), own_id.eqNullSafe(component).alias("kept")
+        own_id, "n_shingles", component.alias(
+            "component_id"
+        ), own_id.eqNullSafe(component).alias("kept")
     )
 
 
@@ -150,8 +154,12 @@ def drop_near_duplicates(documents: DataFrame, rule: Resemblance = Resemblance()
         .where(~F.col("stays") | (F.col("count") > 1))
     )
     rows = pack_rows(documents, key=row_key())
-    repeated = rows.join(materialise(fates.where("stays")), "key", "semi").dropDuplicates(["key"])
-    return unpack_rows(rows.join(fates, "key", "anti").unionByName(repeated))
+    kept = rows.join(never_broadcast(fates), "key", "anti")
+    if not (repeated := fates.where("stays")).isEmpty():
+        kept = kept.union(
+            rows.join(never_broadcast(repeated), "key", "semi").dropDuplicates(["key"])
+        )
+    return unpack_rows(kept)
 
 
 def _summarise(documents: DataFrame, rule: Resemblance) -> DataFrame:
@@ -197,19 +205,20 @@ def _candidate_clusters(nodes: DataFrame, rule: Resemblance) -> DataFrame:
         )
     )
     sketches = nodes.select("node", F.col("sketch").alias("payload"))
-    clusters = connected_components(link_members(buckets, sketches, rule.by_sketches, rule.block_bytes))
+    clusters = connected_components(
+        link_members(buckets, sketches, rule.by_sketches, rule.block_bytes)
+    )
     ranks = buckets.groupBy("node").agg(F.sum("size").alias("rank"))
     return clusters.withColumnRenamed("component", "group").join(ranks, "node")
 
 
-@stored_result
 def _verified_components(
     clusters: DataFrame, nodes: DataFrame, documents: DataFrame, rule: Resemblance
 ) -> DataFrame:
     """``node, component`` for the nodes that their full sets link to another."""
     full_set = sliced_udf(lambda texts: binary_array(*rule.shingle_sets(texts)), "binary")
     wanted = materialise(nodes.join(clusters, "node", "semi").select("key", "node"))
-    texts = documents.select(row_key().alias("key"), "text").join(wanted, "key")
+    texts = documents.select(row_key().alias("key"), "text").join(never_broadcast(wanted), "key")
     sets = materialise(
         texts.select("node", "text").distinct().select("node", full_set("text").alias("payload"))
     )

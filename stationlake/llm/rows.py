@@ -20,5 +20,13 @@ def unpack_rows(packed: DataFrame, **columns: Column) -> DataFrame:
     return packed.select(*_named({name: F.col("row")[name] for name in names} | columns))
 
 
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """Mark the narrow side of a join as one that grows with the corpus.
+
+    The join then has the same plan at every size, and need not sort the wide side.
+    """
+    return table.hint("shuffle_hash")
+
+
 def _named(columns: dict[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
