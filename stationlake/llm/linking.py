@@ -2,8 +2,8 @@
 
 Every member is first compared with its group's pivot. Those that match are connected through it
 and need not meet each other, so a group of near copies costs one comparison per member. Only the
-strays must meet everyone. They do so in tiles of bounded size, each of which reports a spanning
-forest. The links that come out connect exactly what all similar pairs would.
+strays must meet everyone. They do so in tiles of bounded size, each of which links what it
+connects to one hub. The links that come out connect exactly what all similar pairs would.
 """
 
 from collections.abc import Callable, Iterator
@@ -44,14 +44,14 @@ def link_members(
         for batch in group_packs(batches, "tile", "payload", block_bytes):
             compare, stray = similarity(batch["payload"]), np.asarray(batch["stray"])
             tiles = pairwise(run_offsets(batch["tile"].to_numpy()))
-            links = [link for tile in tiles for link in _forest(compare, np.arange(*tile), stray)]
-            a, b = batch["node"].to_numpy()[np.array(links, np.int64).reshape(-1, 2).T]
-            yield pa.record_batch({"a": a, "b": b})
+            hubs = np.concatenate([_hubs(compare, np.arange(*tile), stray) for tile in tiles])
+            linked, nodes = stray & (hubs != np.arange(len(hubs))), batch["node"].to_numpy()
+            yield pa.record_batch({"a": nodes[linked], "b": nodes[hubs[linked]]})
 
     among_strays = (
         _deal_to_tiles(judged, payloads, block_bytes)
         .repartition("tile")
-        .sortWithinPartitions("tile", F.desc("stray"))
+        .sortWithinPartitions("tile", F.desc("stray"), "node")
         .mapInArrow(link_tiles, "a long, b long")
     )
     return among_strays.union(verdicts.where(~F.col("stray")).select("pivot", "node"))
@@ -100,13 +100,15 @@ def _deal_to_tiles(judged: DataFrame, payloads: DataFrame, block_bytes: int) ->
     )
 
 
-def _forest(compare: Comparison, rows: np.ndarray, stray: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Compare each stray with the later rows that it is not yet connected to."""
+def _hubs(compare: Comparison, rows: np.ndarray, stray: np.ndarray) -> np.ndarray:
+    """The row that stands for each row's component of a tile: one that is no stray, or the first.
+
+    Each stray is compared with the later rows that it is not yet connected to.
+    """
     labels = np.where(stray[rows], rows, -1)
     for one in np.flatnonzero(stray[rows]):
         others = one + np.flatnonzero(labels[one:] != labels[one])
-        matches = others[compare(rows[one], rows[others])]
-        if len(matches):
-            met, first = np.unique(labels[matches], return_index=True)
-            labels[np.isin(labels, met)] = labels[one]
-            yield from ((rows[one], other) for other in rows[matches[first]])
+        met = labels[np.append(one, others[compare(rows[one], rows[others])])]
+        if len(met) > 1:
+            labels[np.isin(labels, met)] = met.min()
+    return np.where(labels < 0, rows[-1], labels)
