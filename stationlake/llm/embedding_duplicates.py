@@ -111,9 +111,8 @@ def _principal_axes(nodes: DataFrame) -> dict[int, np.ndarray]:
         for batch in batches:
             for rows in slices(batch["embedding"]):
                 for length, _, units in _by_length(batch["embedding"][rows]):
-                    sums[length] = sums.get(length, 0) + np.append(
-                        units.T @ units, units.sum(axis=0)
-                    )
+                    cells = np.append(units.T @ units, units.sum(axis=0))
+                    sums[length] = sums.get(length, 0) + cells
         for length, cells in sums.items():
             numbers = np.arange(len(cells))
             yield pa.record_batch(

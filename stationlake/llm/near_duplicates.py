@@ -134,9 +134,10 @@ def find_near_duplicates(documents: DataFrame, rule: Resemblance = Resemblance()
     own_id = F.col("key.doc_id")
     component = F.coalesce("keeper.doc_id", own_id)
     return summaries.join(_keepers(summaries, documents, rule), "digest", "left").select(
-        own_id, "n_shingles", component.alias(
-            "component_id"
-        ), own_id.eqNullSafe(component).alias("kept")
+        own_id,
+        "n_shingles",
+        component.alias("component_id"),
+        own_id.eqNullSafe(component).alias("kept"),
     )
 
 
@@ -171,14 +172,11 @@ def _summarise(documents: DataFrame, rule: Resemblance) -> DataFrame:
 @stored_result
 def _keepers(summaries: DataFrame, documents: DataFrame, rule: Resemblance) -> DataFrame:
     """``digest, keeper`` for the sets of all components of several rows."""
-
-    def first(keys: str):
-        return F.min(F.struct(F.col(keys)["doc_id"].isNull(), keys))[keys]
-
+    first_key = F.min(F.struct(F.col("key.doc_id").isNull(), "key"))["key"]
     nodes = materialise(
         summaries.where(F.col("n_shingles") > 0)
         .groupBy("digest", "sketch")
-        .agg(first("key").alias("key"), F.count("*").alias("copies"))
+        .agg(first_key.alias("key"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
     clusters = elect_pivots(_candidate_clusters(nodes, rule))
@@ -188,7 +186,7 @@ def _keepers(summaries: DataFrame, documents: DataFrame, rule: Resemblance) -> D
         .where(F.col("component").isNotNull() | (F.col("copies") > 1))
         .select("digest", "key", F.coalesce("component", "node").alias("component"))
     )
-    keepers = materialise(grouped.groupBy("component").agg(first("key").alias("keeper")))
+    keepers = materialise(grouped.groupBy("component").agg(first_key.alias("keeper")))
     return grouped.join(keepers, "component").select("digest", "keeper")
 
 
