@@ -26,10 +26,10 @@ _EXAMPLE_BYTES = 1 << 10
 class Ftrl:
     """The FTRL-Proximal learner. Its state is two rows: adjusted gradients, and squared ones."""
 
-    learning_rate: float = 1.0
-    damping: float = 0.5
-    l1: float = 0.05
-    l2: float = 0.05
+    learning_rate: float = 4.0
+    damping: float = 2.0
+    l1: float = 0.1
+    l2: float = 0.01
     rounds: int = 2
     epochs_per_round: int = 3
 
