@@ -45,9 +45,8 @@ def test_words_are_cut_and_merged_as_the_library_does(library, merges, texts):
 
     assert merged == [merges.merge(word) for word in words.distinct.to_pylist()]
     for text, start, end in zip(texts, words.offsets, words.offsets[1:]):
-        assert sum(
-            (merged[code] for code in words.codes[start:end]), []
-        ) == library_ids(library, text)
+        found = sum((merged[code] for code in words.codes[start:end]), [])
+        assert found == library_ids(library, text)
 
 
 @pytest.mark.parametrize("lexicon_size", [0, 300])

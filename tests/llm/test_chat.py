@@ -46,9 +46,8 @@ def test_the_mask_counts_code_points_and_covers_only_the_trained_texts(spark):
 
     result = format_conversations(table(spark, rows, SCHEMA)).orderBy("conv_id").collect()
 
-    assert [
-        [row.text[start:end] for start, end in row.loss_spans] for row in result
-    ] == [["né<\\/s>"], [""]]
+    found = [[row.text[start:end] for start, end in row.loss_spans] for row in result]
+    assert found == [["né<\\/s>"], [""]]
 
 
 def test_odd_and_long_conversations_are_read_back_whole(spark, settings):

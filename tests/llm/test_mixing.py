@@ -43,9 +43,8 @@ def test_the_flow_is_the_largest_and_among_those_the_cheapest(seed):
     flow = cheapest_flow(pools, quotas, max_epochs=2)
 
     every_flow = product(*(range(quotas[source] + 1) for source, _ in arcs))
-    assert merit(
-        [flow[source].get(pool, 0) for source, pool in arcs]
-    ) == max(map(merit, every_flow))
+    found = merit([flow[source].get(pool, 0) for source, pool in arcs])
+    assert found == max(map(merit, every_flow))
 
 
 def test_overlapping_sources_fill_their_quotas_the_same_way_in_any_layout(spark, as_if_large):
@@ -79,9 +78,8 @@ def test_one_pool_is_shared_out_without_taking_a_document_twice(spark):
 
     mixed = mix_sources(corpus, {"a": 1, "b": 2}, seed=5, **columns).documents
 
-    assert tuples(
-        mixed.select(F.inline("supplies")).groupBy("source").sum()
-    ) == [("a", 100), ("b", 200)]
+    found = tuples(mixed.select(F.inline("supplies")).groupBy("source").sum())
+    assert found == [("a", 100), ("b", 200)]
     assert tuples(repeat_rows(mixed).select("id")) == tuples(spark.range(300))
 
 

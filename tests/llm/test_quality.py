@@ -65,9 +65,8 @@ def test_shards_learn_from_a_sample_to_tell_unseen_junk_from_prose(spark, monkey
 def test_without_examples_every_score_is_a_half(spark):
     weights = train_quality_model(documents(spark, []), table(spark, [], LABELS))
 
-    assert {
-        row.score for row in score_quality(documents(spark, ODD_ROWS), weights).collect()
-    } == {0.5}
+    found = {row.score for row in score_quality(documents(spark, ODD_ROWS), weights).collect()}
+    assert found == {0.5}
     assert score_quality(documents(spark, []), weights).isEmpty()
 
 

@@ -90,9 +90,8 @@ def test_exactly_the_bytes_of_repeated_windows_go(spark):
 
 def test_crowded_anchors_are_cut_again_without_losing_a_repeat(spark, as_if_large):
     chance = random.Random(1)
-    texts = [
-        "".join(chance.choices("ab", k=120)) for _ in range(40)
-    ] + ["a" * n for n in (40, 90, 2000)]
+    texts = ["".join(chance.choices("ab", k=120)) for _ in range(40)]
+    texts += ["a" * n for n in (40, 90, 2000)]
     texts += [f"{prose(n, 2)} a common line {prose(-n, 2, 'south')}" for n in range(150)]
 
     assert_matches_brute_force(spark, texts, 16, array_bytes=64)
