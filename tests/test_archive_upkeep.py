@@ -216,9 +216,8 @@ def test_no_reading_is_lost_or_doubled_from_loading_to_the_report(spark, tmp_pat
     refresh_days(spark, monthly, None, days)
 
     assert highs(scan_archive(spark, monthly)) == [11, 20, 21]
-    assert tuples(
-        stored_station_days(spark, days).read().select("tmax")
-    ) == [(1.1,), (2.0,), (2.1,)]
+    found = tuples(stored_station_days(spark, days).read().select("tmax"))
+    assert found == [(1.1,), (2.0,), (2.1,)]
     assert write_dependency_report(spark, monthly, f"{tmp_path}/report").first().station_days == 3
 
 
@@ -249,9 +248,8 @@ def test_the_nightly_update_admits_a_file_once_it_is_whole_and_resumes(
     assert tuples(figures) == [
         undated, january, (2024, 2, 2, 1, 2.0, 0.0), (2024, 3, 2, 1, 3.0, 0.0)
     ]
-    assert tuples(
-        set_aside(spark, report).read()["line_id", "reason"]
-    ) == [(3, "field_count"), (8, "short")]
+    found = tuples(set_aside(spark, report).read()["line_id", "reason"])
+    assert found == [(3, "field_count"), (8, "short")]
 
     feed = [message(1, "20240215", None)]
     write_tables(folder, observation_lines=lines, deliveries=notices, observation_feed=feed)

@@ -178,9 +178,8 @@ def test_a_line_of_control_characters_is_quarantined_and_another_delivery_refuse
 def test_screening_splits_the_days_resumes_and_keeps_its_folder_to_itself(
     spark, tmp_path, stop_before
 ):
-    rows = readings(
-        "A", [100, 400, 100, 10, 350], [0, 1, 2, 20, 3]
-    ) + readings("B", [1, 2, 3, 4, 5])
+    rows = readings("A", [100, 400, 100, 10, 350], [0, 1, 2, 20, 3])
+    rows += readings("B", [1, 2, 3, 4, 5])
     catalog = [("TMAX", "high", "degC", 10, None, 350)]
     folder = write_tables(tmp_path / "data", observations=rows, element_catalog=catalog)
     paths = f"{folder}/observations.parquet", f"{folder}/element_catalog.parquet", f"{tmp_path}/out"
@@ -191,9 +190,8 @@ def test_screening_splits_the_days_resumes_and_keeps_its_folder_to_itself(
 
     left = {"raw": 10, "range": 9, "inverted": 8, "spike": 8, "stuck": 3}
     assert dict(tuples(stages.select("stage", "station_days"))) == left
-    assert tuples(
-        pq.read_table(f"{tmp_path}/out/passed", columns=["tmax"])
-    ) == [(10,), (10,), (35,)]
+    found = tuples(pq.read_table(f"{tmp_path}/out/passed", columns=["tmax"]))
+    assert found == [(10,), (10,), (35,)]
     failed = pq.read_table(f"{tmp_path}/out/quarantined")["failed_checks"].to_pylist()
     assert sorted(failed) == [["inverted"], ["range", "spike"], *[["stuck"]] * 5]
     assert_same_rows(pq.read_table(f"{tmp_path}/out/monthly_means"), [(1, 3, 55 / 3, 0.5 / 3)])
