@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from stationlake.functions.draws import key_digest, uniform
 from stationlake.functions.generators import once
 from stationlake.llm.arrays import owners_of, sliced_udf, slices, struct_array
-from stationlake.llm.lattice import Lattice
+from stationlake.llm.lattice import lattices
 from stationlake.llm.rows import pack_rows, unpack_rows
 from stationlake.llm.transducer import Transducer, compile_transducer
 from stationlake.llm.vocabularies import read_pieces, tokenizer_file
@@ -50,9 +50,9 @@ class LanguageModel:
     def word_log_likelihoods(self, words: pa.Array) -> np.ndarray:
         """Each word's log probability in each language, summed over its segmentations."""
         scores = np.zeros((len(words), len(self.languages)))
-        for rows in slices(words, _LATTICE_CELLS // len(self.languages)):
-            lattice = Lattice(words[rows], self.vocabulary)
-            scores[rows] = lattice.log_likelihoods(self.log_pieces[lattice.pieces])
+        limit = _LATTICE_CELLS // len(self.languages)
+        for rows, lattice in lattices(words, self.vocabulary, limit):
+            np.add.at(scores, rows, lattice.log_likelihoods(self.log_pieces[lattice.pieces]))
         return scores
 
     def predict(self, texts: pa.Array) -> pa.Array:
@@ -167,9 +167,8 @@ def _reestimate(model: LanguageModel, word_counts: DataFrame) -> LanguageModel:
     def expected_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uses = np.zeros(model.log_pieces.shape)
         for batch in batches:
-            for rows in slices(batch["word"], _LATTICE_CELLS):
-                lattice = Lattice(batch["word"][rows], model.vocabulary)
-                edges = batch[rows].select(["language", "n"]).take(lattice.words)
+            for rows, lattice in lattices(batch["word"], model.vocabulary, _LATTICE_CELLS):
+                edges = batch.select(["language", "n"]).take(rows[lattice.words])
                 cells = (lattice.pieces, edges["language"].to_numpy())
                 shares = lattice.posteriors(model.log_pieces[cells])
                 np.add.at(uses, cells, shares * edges["n"].to_numpy())

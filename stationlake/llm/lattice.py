@@ -5,14 +5,18 @@ segmentation passes through it, so the sum is a product over the stretches betwe
 All stretches advance together, one byte per step.
 """
 
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from stationlake.llm.arrays import byte_view, owners_of, run_offsets
+from stationlake.llm.arrays import binary_array, byte_view, owners_of, ranges, run_offsets, slices
 from stationlake.llm.transducer import Transducer
 
+# A longer run of bytes is read as several words, which bounds a lattice's steps and memory.
+LONGEST_WORD = 1024
+
 
 class Lattice:
     """All occurrences of pieces in some words. Every single byte must be a piece."""
@@ -46,6 +50,18 @@ class Lattice:
         return np.exp(before + weights + after - sums[cuts[np.searchsorted(cuts, self._ends)]])
 
 
+def lattices(
+    words: pa.Array, vocabulary: Transducer, limit: int
+) -> Iterator[tuple[np.ndarray, Lattice]]:
+    """Lattices of about ``limit`` bytes that cover the words, each with the rows of its own."""
+    data, offsets = byte_view(words)
+    counts = -(-np.diff(offsets) // LONGEST_WORD)
+    rows = np.repeat(np.arange(len(words)), counts)
+    starts = offsets[rows] + ranges(np.zeros_like(counts), counts) * LONGEST_WORD
+    parts = binary_array(data, np.append(starts, len(data)))
+    return ((rows[own], Lattice(parts[own], vocabulary)) for own in slices(parts, limit))
+
+
 def _forward(
     starts: np.ndarray, ends: np.ndarray, is_cut: np.ndarray, weights: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

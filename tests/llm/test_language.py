@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from stationlake.llm.language import identify_languages, keep_identified, train_language_model
-from stationlake.llm.lattice import Lattice
+from stationlake.llm.lattice import LONGEST_WORD, Lattice
 from stationlake.llm.queries import language_id, read_corpus
 from stationlake.llm.transducer import compile_transducer
 from tests.llm.corpus import ODD_ROWS, SYLLABLES, documents, prose
@@ -84,6 +84,12 @@ def test_unseen_and_odd_texts_get_their_language_or_none(spark, model):
         assert row.score == 0 if row.lang_pred == "und" else 0.5 <= row.score <= 1
 
 
+def test_an_endless_word_is_scored_whole_in_bounded_parts(model):
+    part, whole = model.word_log_likelihoods(pa.array(["a" * n * LONGEST_WORD for n in (1, 300)]))
+
+    assert whole == pytest.approx(300 * part)
+
+
 def test_only_documents_of_a_clear_language_are_kept(spark, model):
     rows = [(1, prose(7, 20)), (2, "?!"), (3, None), (4, "ЖЖЖ")]
 
