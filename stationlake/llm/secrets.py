@@ -35,8 +35,9 @@ RULES = {
 RANDOM = "random"
 KINDS = [*RULES, RANDOM]
 
-# Shorter tokens give the tests too little to go on.
-_TOKEN = r"(?<![\w+/-])[\w+/-]{20,}={0,2}"
+# Shorter tokens give the tests too little to go on. A longer one, such as an embedded file, is
+# tested piece by piece, and its last piece takes any short rest along.
+_TOKEN = r"(?:(?<![\w+/-])|\G)[\w+/-]{20,4096}(?:[\w+/-]{1,19}(?![\w+/-]))?={0,2}"
 
 _Measure = Callable[[Column], Column]
 
@@ -85,21 +86,22 @@ def _findings(text: Column, measure: _Measure, rate: float) -> Column:
     return F.concat(*by_rule, _random_tokens(text, measure, rate))
 
 
-def _finding(kind: str, match: Column, secret: Column) -> Column:
+def _finding(kind: str, match: Column, secret_length: Column) -> Column:
     return F.struct(
         match["start"].alias("start"),
         F.lit(KINDS.index(kind)).alias("kind"),
         match["end"].alias("end"),
-        F.length(secret).alias("secret_length"),
+        secret_length.alias("secret_length"),
     )
 
 
 def _apply_rule(text: Column, measure: _Measure, kind: str) -> Column:
     pattern, group, min_length = RULES[kind]
-    findings = F.transform(
-        _matches(text, pattern, measure),
-        lambda match: _finding(kind, match, F.regexp_extract(match["text"], pattern, group)),
-    )
+
+    def describe(match: Column) -> Column:
+        return _finding(kind, match, F.length(F.regexp_extract(match["text"], pattern, group)))
+
+    findings = F.transform(_matches(text, pattern, measure), describe)
     return F.filter(findings, lambda finding: finding["secret_length"] >= min_length)
 
 
@@ -111,10 +113,10 @@ def _random_tokens(text: Column, measure: _Measure, rate: float) -> Column:
     )
 
     def test(token: Column) -> Column:
-        p = let(F.btrim(token["text"], F.lit("=")), ordinary_text_p_value)
-        return F.struct(p.alias("p"), _finding(RANDOM, token, token["text"]).alias("finding"))
+        return token.withField("p", let(F.btrim(token["text"], F.lit("=")), ordinary_text_p_value))
 
-    return discoveries(F.transform(tokens, test), rate)["finding"]
+    spans = merge_spans(discoveries(F.transform(tokens, test), rate))
+    return F.transform(spans, lambda span: _finding(RANDOM, span, span["end"] - span["start"]))
 
 
 def _matches(text: Column, pattern: str, measure: _Measure) -> Column:

@@ -74,9 +74,8 @@ def test_the_patterns_find_what_python_finds_at_the_same_code_points(spark):
 def test_random_tokens_of_each_encoding_are_found_and_ordinary_ones_are_not(spark):
     alphabets = [BASE62, BASE62 + "+/", BASE62 + "-_", "0123456789ABCDEF", BASE62[26:52] + "234567"]
     kinds = [tokens(alphabet, 32, 100) for alphabet in alphabets]
-    kinds += [
-        tokens(BASE62, 50_000, 1), ORDINARY + [prose(n, 4).replace(" ", "") for n in range(100)]
-    ]
+    long_words = [prose(n, 4).replace(" ", "") for n in range(100)]
+    kinds += [tokens(BASE62, 12 * 4096 + 7, 1), ORDINARY + long_words]
     rows = [(kind, f"é {token}.") for kind, own in enumerate(kinds) for token in own]
 
     found = scan_secrets(documents(spark, rows)).collect()
