@@ -127,6 +127,7 @@ def format_conversations(
 
     A null role or text is empty, and the null ``conv_id`` is a conversation like any other. Turns
     without a number come first, ties are ordered by role and text, and repeated rows all stay.
+    No turn is ever cut, however long, and no turns give no rows.
     """
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -37,7 +37,7 @@ def find_embedding_duplicates(
     is the smallest id that links lead to, and ``kept`` says that it is the row's own. A vector that
     is null, empty or zero, or has a null or non-finite component, is linked with nothing, and
     vectors of different lengths never are. Repeated rows are linked with each other. A null id
-    names a component only if it has no other.
+    names a component only if it has no other. No rows give no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must lie in (0, 1]")

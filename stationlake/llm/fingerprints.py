@@ -68,7 +68,8 @@ def fingerprint_documents(documents: DataFrame, versions: Sequence[str] = ()) ->
     """Add the ``fingerprint`` of ``text``, and compare it with those of other text columns.
 
     Each of ``versions`` adds ``<version>_fingerprint`` and the likeness ``near_<version>``. Every
-    row stays, repeated or not, and columns with the new names are replaced.
+    row stays, repeated or not, an empty table stays empty, and columns with the new names are
+    replaced. Null counts as the empty text.
     """
     signatures = {f"{name}_fingerprint": fingerprint(name) for name in versions}
     return documents.withColumns({"fingerprint": fingerprint("text"), **signatures}).withColumns(

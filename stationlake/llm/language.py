@@ -121,8 +121,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its probability ``score``, from the whole ``text`` and nothing else.
 
     A text that is null or has no letter gets ``und`` and 0, as does any text if the model knows no
-    language. Ties go to the first language by name. Every row stays, repeated or not, and columns
-    with the new names are replaced.
+    language. Ties go to the first language by name. Every row stays, repeated or not, an empty
+    table stays empty, and columns with the new names are replaced.
     """
     judged = _with_verdicts(documents, model)
     return unpack_rows(judged, lang_pred=F.col("verdict.lang_pred"), score=F.col("verdict.score"))

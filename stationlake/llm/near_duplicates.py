@@ -128,7 +128,7 @@ def find_near_duplicates(documents: DataFrame, rule: Resemblance = Resemblance()
     Letters A to Z are lower-cased, and words end at ASCII white space. ``component_id`` is the
     smallest id that links lead to, and ``kept`` says that it is the row's own. A text that is null
     or has no word is linked with nothing. Repeated rows get equal results. A null id names a
-    component only if it has no other.
+    component only if it has no other. Texts of any length count whole; no rows give no rows.
     """
     summaries = _summarise(documents, rule)
     own_id = F.col("key.doc_id")

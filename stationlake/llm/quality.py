@@ -79,7 +79,8 @@ def train_quality_model(
 def score_quality(documents: DataFrame, weights: np.ndarray) -> DataFrame:
     """Add or replace ``score``, the probability of label 1, from the whole ``text`` alone.
 
-    A null or empty text is scored by the constant term. Every row stays, repeated or not.
+    A null or empty text is scored by the constant term. Every row stays, repeated or not, and an
+    empty table stays empty.
     """
 
     def score(texts: pa.Array) -> pa.Array:

@@ -47,7 +47,8 @@ def scan_secrets(documents: DataFrame, false_discovery_rate: float = 0.01) -> Da
 
     Positions count code points from 0, and the end is exclusive. An assignment's span includes
     its name. Findings are ordered by start and then as in :data:`KINDS`; those of different kinds
-    may overlap. A null or empty text has none. Every row stays, repeated or not.
+    may overlap. A null or empty text has none. Every row stays, repeated or not, and an empty
+    table stays empty.
     """
 
     def describe(finding: Column) -> Column:
