@@ -205,6 +205,10 @@ class KeyedTable:
         touched = self._touched(wanted) if self._table.version(before).commits else ()
         return _matching(self.read(before, touched), wanted, on, "left_semi")
 
+    def partitions(self, before: int | None = None) -> list[Partition]:
+        """The partitions that have been written."""
+        return list(self._table.version(before).commits)
+
     def superseded(self) -> list[str]:
         """The folders that neither a read nor a replay of the last commit needs."""
         return self._table.superseded(before=self._table.version().number)

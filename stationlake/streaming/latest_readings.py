@@ -7,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from stationlake.catalog import named_query
 from stationlake.operators.ordering import top_per_group
 from stationlake.sources.folders import child
-from stationlake.sources.versioned import DELETED, KeyedTable, by_hash
+from stationlake.sources.scratch import materialise
+from stationlake.sources.versioned import DELETED, KeyedTable, by_hash, by_month
 from stationlake.streaming.messages import settle_readings
 from stationlake.streaming.runner import for_each_batch, run_once, watch_table
 
@@ -27,16 +28,23 @@ def start_latest_readings(
     """Keep the newest standing reading per station and element.
 
     Older readings are stored too, but compete only when the newest one has been taken back.
+    They are then searched from the latest months backwards, and only as far as needed.
     """
     spark = feed.sparkSession
     current = current_conditions(spark, target)
-    history = KeyedTable(spark, child(target, "history"), _SCHEMA, _READING, by_hash("station_id"))
+    history = KeyedTable(spark, child(target, "history"), _SCHEMA, _READING, by_month("obs_date"))
 
     def update(changed: DataFrame, number: int) -> None:
         shown = current.lookup(changed, _SENSOR, before=number)
         taken_back = changed.where(DELETED).join(shown, _READING, "left_semi")
-        fallbacks = history.lookup(taken_back, _SENSOR, before=number)
-        unchanged = shown.unionByName(fallbacks).join(changed, _READING, "left_anti")
+        unchanged = shown.join(changed, _READING, "left_anti")
+        months, reach = sorted(history.partitions(before=number), reverse=True), 2
+        while months and not taken_back.isEmpty():
+            older = history.read(number, months[:reach]).join(taken_back, _SENSOR, "left_semi")
+            fallbacks = materialise(older.join(changed, _READING, "left_anti"))
+            unchanged = unchanged.unionByName(fallbacks)
+            taken_back = taken_back.join(fallbacks, _SENSOR, "left_anti")
+            months, reach = months[reach:], 10 * reach
         contenders = changed.unionByName(unchanged.withColumn(DELETED, F.lit(False)))
         # A deletion comes first only if nothing stands, and then removes the sensor's row.
         current.apply(top_per_group(contenders, _SENSOR, [DELETED, F.desc("obs_date")], 1), number)

@@ -152,6 +152,16 @@ def test_current_conditions_fall_back_to_the_next_newest_reading(spark, tmp_path
     assert tuples(job.deliver([message(7, "TMAX", None, "20250101")]).run()) == []
 
 
+def test_the_fallback_may_lie_many_months_back(spark, tmp_path):
+    job = LiveFeed(spark, tmp_path, "stream_latest_readings")
+    others = [message(month, "TMIN", 0, f"20240{month}01") for month in range(3, 8)]
+    job.deliver([message(1, "TMAX", 1, "20200101"), message(2, "TMAX", 2), *others]).run()
+
+    shown = job.deliver([message(9, "TMAX", None)]).run().where("element = 'TMAX'")
+
+    assert tuples(shown) == [("A", "TMAX", date(2020, 1, 1), 1, 1)]
+
+
 def test_a_late_message_unites_two_sessions(spark, tmp_path):
     job = LiveFeed(spark, tmp_path, "stream_reporting_sessions")
     apart = job.deliver([message(1, "TMAX", 1), message(2, "TMAX", 1, hours=96)]).run()
