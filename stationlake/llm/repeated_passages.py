@@ -7,25 +7,32 @@ to many small ones in such a way that equal windows always meet (:mod:`stationla
 2. The other passages are cut out, and equal ones are folded into one with a count.
 3. Passages with the same anchor go to the same suffix array, in which a window is repeated if it
    shares its whole length with a neighbour.
-4. An anchor with too many passages for one array, such as a common line, has them cut again by
-   longer anchors, and in the end by whole windows.
+4. An anchor with too many passages for one array, such as a common line, gets several. Each
+   settles the repeats within it and hands on its distinct windows, which go through steps 2 to 4
+   again with longer anchors. The last anchor is the whole window.
 
 Hashes only decide where bytes go. Whether they repeat is decided on the bytes.
 """
 
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlake.functions.generators import once
 from stationlake.llm.anchors import cut_passages
-from stationlake.llm.arrays import binary_array, byte_view, group_packs, owners_of, ranges, slices
+from stationlake.llm.arrays import (
+    binary_array,
+    byte_view,
+    group_packs,
+    offsets_of,
+    owners_of,
+    ranges,
+)
 from stationlake.llm.expressions import let, merge_spans, text_outside
-from stationlake.llm.rows import pack_rows, row_key, unpack_rows
+from stationlake.llm.rows import never_broadcast, pack_rows, row_key, unpack_rows
 from stationlake.llm.suffix_array import common_prefixes, suffix_array
 from stationlake.sources.scratch import materialise, stored_result
 
@@ -48,7 +55,7 @@ def remove_repeated_passages(
     spans = _repeated_spans(documents.select(row_key().alias("key"), "text"), window, array_bytes)
     rows = (
         pack_rows(documents, key=row_key())
-        .join(spans, "key", "left")
+        .join(never_broadcast(spans), "key", "left")
         .withColumn("removed", once(F.coalesce("removed", F.array())))
     )
     content = F.coalesce("row.text", F.lit("")).cast("binary")
@@ -60,18 +67,8 @@ def remove_repeated_passages(
 def _repeated_spans(texts: DataFrame, window: int, array_bytes: int) -> DataFrame:
     """``key, removed`` for the texts that lose anything."""
     shortest, *longer = sorted({max(window * eighths // 8, 1) for eighths in (2, 5, 7, 8)})
-    passages, found = _shared_passages(texts, window, shortest), []
-    for next_length in [*longer, None]:
-        distinct = materialise(passages.groupBy("anchor", "passage").count())
-        loads = distinct.groupBy("anchor").agg(F.sum(F.length("passage")).alias("bytes"))
-        crowded = materialise(loads.where((F.col("bytes") > array_bytes) & bool(next_length)))
-        repeats = _search(distinct.join(crowded, "anchor", "anti"), window, array_bytes)
-        found.append(_place(repeats, passages))
-        if crowded.isEmpty():
-            break
-        passages = _cut_again(passages.join(crowded, "anchor", "semi"), window, next_length)
-    spans = F.collect_set(F.struct("start", "end"))
-    by_text = reduce(DataFrame.union, found).groupBy("key").agg(spans.alias("spans"))
+    found = _repeats_in(_shared_passages(texts, window, shortest), window, longer, array_bytes)
+    by_text = found.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     return by_text.select("key", merge_spans(F.col("spans")).alias("removed"))
 
 
@@ -81,7 +78,9 @@ def _shared_passages(texts: DataFrame, window: int, anchor_length: int) -> DataF
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            anchors, rows, starts, lengths, echoes = cut_passages(batch["text"], window, anchor_length)
+            anchors, rows, starts, lengths, echoes = cut_passages(
+                batch["text"], window, anchor_length
+            )
             # An anchor that recurs within the batch is known to be shared. One of its rows tells
             # the other batches, and the rest are salted, so that no anchor is ever a hot key.
             _, first, which, counts = np.unique(anchors, True, True, True)
@@ -91,7 +90,7 @@ def _shared_passages(texts: DataFrame, window: int, anchor_length: int) -> DataF
             shared = echoes | (counts[which] > 1)
             yield pa.record_batch(place | {"anchor": anchors, "salt": salts, "shared": shared})
 
-    def cut_out(content):
+    def cut_out(content: Column) -> Column:
         return F.transform(
             "places",
             lambda place: place.dropFields("length").withField(
@@ -99,7 +98,8 @@ def _shared_passages(texts: DataFrame, window: int, anchor_length: int) -> DataF
             ),
         )
 
-    schema = f"{_key_column(texts)}, start int, length int, anchor long, salt int, shared boolean"
+    key_type = texts.schema["key"].dataType.simpleString()
+    schema = f"key {key_type}, start int, length int, anchor long, salt int, shared boolean"
     has_company = F.count("*").over(Window.partitionBy("anchor", "salt")) > 1
     places = materialise(
         texts.mapInArrow(locate, schema)
@@ -109,71 +109,80 @@ def _shared_passages(texts: DataFrame, window: int, anchor_length: int) -> DataF
         .agg(F.sort_array(F.collect_set(F.struct("start", "length", "anchor"))).alias("places"))
     )
     passages = let(F.col("text").cast("binary"), cut_out)
-    return texts.join(places, "key").select("key", F.inline(passages))
+    return texts.join(never_broadcast(places), "key").select("key", F.inline(passages))
 
 
-@stored_result
-def _cut_again(passages: DataFrame, window: int, anchor_length: int) -> DataFrame:
-    """The same windows in shorter passages, by longer anchors."""
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in (whole[part] for part in slices(whole["passage"], 32 << 10)):
-                anchors, rows, starts, lengths, _ = cut_passages(batch["passage"], window, anchor_length)
-                data, offsets = byte_view(batch["passage"])
-                pieces = data[ranges(offsets[rows] + starts, lengths)]
-                yield pa.record_batch(
-                    {
-                        "key": batch["key"].take(rows),
-                        "start": batch["start"].to_numpy()[rows] + starts,
-                        "anchor": anchors,
-                        "passage": binary_array(pieces, np.append(0, np.cumsum(lengths))),
-                    }
-                )
-
-    return passages.mapInArrow(cut, f"{_key_column(passages)}, start int, anchor long, passage binary")
-
-
-def _search(distinct: DataFrame, window: int, array_bytes: int) -> DataFrame:
-    """``passage, first, last``: the runs of repeated windows in distinct passages, by their starts."""
+def _repeats_in(
+    passages: DataFrame, window: int, longer_anchors: Sequence[int], array_bytes: int
+) -> DataFrame:
+    """``key, start, end`` for the runs of repeated windows in ``key, start, anchor, passage``."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in group_packs(batches, "anchor", "passage", array_bytes):
-            data, offsets = byte_view(batch["passage"])
-            owners = owners_of(offsets)
-            suffixes = suffix_array(data, window)
-            suffixes = suffixes[suffixes + window <= offsets[owners[suffixes] + 1]]
-            like_next = common_prefixes(data, suffixes, window) == window
-            folded = batch["count"].to_numpy()[owners[suffixes]] > 1
-            hits = np.sort(suffixes[folded | np.append(like_next, False) | np.append(False, like_next)])
-
-            opens = np.diff(hits + owners[hits], prepend=-2) > 1
-            firsts, lasts = hits[opens], hits[np.roll(opens, -1)]
-            rows = owners[firsts]
-            passages, origins = batch["passage"].take(rows), offsets[rows]
-            yield pa.record_batch(dict(passage=passages, first=firsts - origins, last=lasts - origins))
-
-    together = distinct.repartition("anchor").sortWithinPartitions("anchor")
-    return together.mapInArrow(search, "passage binary, first long, last long").select(
-        _digest().alias("digest"),
-        F.col("first").cast("int").alias("from"),
-        (F.col("last") + window).cast("int").alias("to"),
+        for batch in group_packs(batches, "shard", "passage", array_bytes):
+            yield from _search(batch, window, min(longer_anchors, default=window))
+
+    digest = F.unhex(F.sha2("passage", 256).substr(1, 32))
+    distinct = materialise(passages.groupBy("anchor", "passage").count())
+    shards = F.ceil(F.sum(F.length("passage")) / array_bytes).alias("shards")
+    needs_several = (F.col("shards") > 1) & bool(longer_anchors)
+    crowded = materialise(distinct.groupBy("anchor").agg(shards).where(needs_several))
+    results = materialise(
+        distinct.join(crowded, "anchor", "left")
+        .select(
+            F.xxhash64("anchor", F.pmod(F.xxhash64("passage"), "shards")).alias("shard"),
+            F.col("shards").isNotNull().alias("partial"),
+            (F.col("count") > 1).alias("folded"),
+            "passage",
+        )
+        .repartition("shard")
+        .sortWithinPartitions("shard")
+        .withColumn("key", digest)
+        .mapInArrow(search, "key binary, start int, length int, anchor long, passage binary")
     )
-
-
-def _place(repeats: DataFrame, passages: DataFrame) -> DataFrame:
-    """``key, start, end`` for every place at which a passage with repeats stands."""
+    spans = results.where("passage IS NULL").select("key", "start", F.expr("start + length"))
+    if not (unsettled := results.where("passage IS NOT NULL")).isEmpty():
+        spans = spans.union(_repeats_in(unsettled, window, longer_anchors[1:], array_bytes))
     start = F.col("start")
     return (
-        passages.select("key", "start", _digest().alias("digest"))
-        .join(repeats, "digest")
+        passages.select("key", start, digest.alias("digest"))
+        .join(spans.toDF("digest", "from", "to"), "digest")
         .select("key", (start + F.col("from")).alias("start"), (start + F.col("to")).alias("end"))
     )
 
 
-def _digest():
-    return F.unhex(F.sha2("passage", 256).substr(1, 32))
+def _search(batch: pa.RecordBatch, window: int, anchor_length: int) -> Iterator[pa.RecordBatch]:
+    """The repeated spans of one array's passages, and then the passages that it hands on."""
+    data, offsets = byte_view(batch["passage"])
+    owners = owners_of(offsets)
+    windows = suffix_array(data, window)
+    windows = windows[windows + window <= offsets[owners[windows] + 1]]
+    like_previous = np.append(False, common_prefixes(data, windows, window) == window)
+
+    def runs(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        chosen = np.sort(chosen)
+        opens = np.diff(chosen + owners[chosen], prepend=-2) > 1
+        return chosen[opens], chosen[np.roll(opens, -1)] + window - chosen[opens]
 
+    def cut_out(starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+        return binary_array(data[ranges(starts, lengths)], offsets_of(lengths))
 
-def _key_column(table: DataFrame) -> str:
-    return f"key {table.schema['key'].dataType.simpleString()}"
+    def report(starts: np.ndarray, lengths: np.ndarray, **content: pa.Array) -> pa.RecordBatch:
+        rows = owners[starts]
+        span = dict(
+            start=(starts - offsets[rows]).astype(np.int32), length=lengths.astype(np.int32)
+        )
+        return pa.record_batch({"key": batch["key"].take(rows), **span, **content})
+
+    folded, partial = (np.asarray(batch[name])[owners] for name in ("folded", "partial"))
+    starts, lengths = runs(windows[folded[windows] | like_previous | np.roll(like_previous, -1)])
+    blank = pa.nulls(len(starts))
+    yield report(starts, lengths, anchor=blank.cast(pa.int64()), passage=blank.cast(pa.binary()))
+
+    # Of equal windows the earliest goes on, which keeps them in few long runs.
+    distinct = np.minimum.reduceat(windows, np.flatnonzero(~like_previous))
+    origins, lengths = runs(distinct[partial[distinct]])
+    anchors, rows, starts, lengths, _ = cut_passages(
+        cut_out(origins, lengths), window, anchor_length
+    )
+    starts = origins[rows] + starts
+    yield report(starts, lengths, anchor=pa.array(anchors), passage=cut_out(starts, lengths))
