@@ -40,8 +40,10 @@ def test_each_window_lies_in_one_passage_and_equal_windows_share_their_anchor(an
     passages = cut_passages(pa.array(texts), 12, anchor_length)
 
     windows, anchor_of = [], {}
-    for anchor, row, start, length in zip(*(column.tolist() for column in passages)):
-        for at in range(start, start + length - 11):
+    for anchor, row, start, length, echoes in zip(*(column.tolist() for column in passages)):
+        own = range(start, start + length - 11)
+        assert echoes or len({texts[row][at : at + 12] for at in own}) == len(own)
+        for at in own:
             windows.append((row, at))
             assert anchor_of.setdefault(texts[row][at : at + 12], anchor) == anchor
     assert windows == [(row, at) for row, text in enumerate(texts) for at in range(len(text) - 11)]
