@@ -6,7 +6,7 @@ are merged on the spot, so the lexicon decides the speed and never the ids.
 """
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,7 +28,12 @@ from stationlake.llm.arrays import (
 from stationlake.llm.pretokens import split_pretokens
 from stationlake.llm.transducer import compile_transducer, map_transducer
 from stationlake.llm.vocabularies import MergeTable, read_merge_table, tokenizer_file
-from stationlake.sources.scratch import distribute_file
+from stationlake.sources.scratch import (
+    distribute_file,
+    materialise,
+    releasing_shuffles,
+    scratch_scope,
+)
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
@@ -65,13 +70,22 @@ class Codec:
 def build_codec(
     documents: DataFrame, tokenizer_path: str | None = None, lexicon_size: int = 100_000
 ) -> Codec:
-    """Compile the ``lexicon_size`` most frequent repeated words of ``text``, ties by spelling.
+    """Compile up to ``lexicon_size`` of the most frequent repeated words of ``text``.
 
-    The codec serves any text for as long as the application runs. No documents give an empty
-    lexicon.
+    Words that tie for the last places are all left out, and no documents give an empty lexicon.
+    The codec serves any text for as long as the application runs.
     """
     table = read_merge_table(tokenizer_path or tokenizer_file(DEFAULT_TOKENIZER))
-    specials = list(table.specials)
+    words = _frequent_words(documents, list(table.specials), lexicon_size)
+    entries = dict(zip(words.to_pylist(), table.merge_all(words).to_pylist()))
+    lexicon = compile_transducer(entries).to_bytes()
+    name = f"lexicon-{hashlib.sha256(lexicon).hexdigest()}"
+    distribute_file(documents.sparkSession, name, lexicon)
+    return Codec(table, name)
+
+
+def _frequent_words(documents: DataFrame, specials: Collection[bytes], most: int) -> pa.Array:
+    """Find the least count that qualifies first, so that no task ranks every partition's best."""
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -79,22 +93,19 @@ def build_codec(
                 words = split_pretokens(batch["text"][rows], specials)
                 yield pa.record_batch({"word": words.distinct, "n": np.bincount(words.codes)})
 
-    frequent = (
-        documents.select("text")
-        .mapInArrow(count_words, "word binary, n long")
-        .where(F.length("word") <= _LONGEST_ENTRY)
-        .groupBy("word")
-        .agg(F.sum("n").alias("n"))
-        .where(F.col("n") > 1)
-        .orderBy(F.desc("n"), "word")
-        .limit(lexicon_size)
-    )
-    words = frequent.toArrow()["word"].combine_chunks()
-    entries = dict(zip(words.to_pylist(), table.merge_all(words).to_pylist()))
-    lexicon = compile_transducer(entries).to_bytes()
-    name = f"lexicon-{hashlib.sha256(lexicon).hexdigest()}"
-    distribute_file(documents.sparkSession, name, lexicon)
-    return Codec(table, name)
+    with scratch_scope(), releasing_shuffles(documents.sparkSession):
+        counts = materialise(
+            documents.select("text")
+            .mapInArrow(count_words, "word binary, n long")
+            .where(F.length("word") <= _LONGEST_ENTRY)
+            .groupBy("word")
+            .agg(F.sum("n").alias("n"))
+            .where(F.col("n") > 1)
+        )
+        tally = counts.groupBy("n").count().orderBy(F.desc("n")).limit(most + 1).toArrow()
+        too_rare = tally["n"].to_numpy()[tally["count"].to_numpy().cumsum() > most]
+        frequent = counts.where(F.col("n") > int(too_rare.max(initial=0)))
+        return frequent.toArrow()["word"].combine_chunks()
 
 
 def encode_texts(documents: DataFrame, codec: Codec) -> DataFrame:
