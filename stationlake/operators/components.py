@@ -6,24 +6,38 @@ logarithmically many passes (Boegeholz, Brand and Todor, "In-database connected
 analysis", 2020).
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions.generators import stack_rows
 from stationlake.sources.scratch import materialise, stored_result
 from stationlake.sources.tables import empty_table
 
+# The order of the nodes in one pass.
+Rank = Callable[[Column], Column]
+# From edges and that order, rows ``node, offer`` that offer every node some node of its component.
+Offers = Callable[[DataFrame, Rank], DataFrame]
+
+
+def _offers_by_edge(edges: DataFrame, rank: Rank) -> DataFrame:
+    a, b = F.col("a"), F.col("b")
+    winner = F.when(rank(a) <= rank(b), a).otherwise(b)
+    return edges.select(winner.alias("offer"), stack_rows([{"node": a}, {"node": b}]))
+
 
 @stored_result
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, offers: Offers = _offers_by_edge) -> DataFrame:
     """``node, component`` for the integer nodes that undirected edges ``a, b`` link to another.
 
-    A component is named after one of its nodes, the same one on every run.
+    A component is named after one of its nodes. By default each edge offers its ends the first of
+    the two, and the name is the same on every run. ``offers`` that reach further save passes.
     """
     merges = []
     edges = _simple_graph(edges)
     while not edges.isEmpty():
-        merge = materialise(_choose_representatives(edges, salt=len(merges)))
+        merge = materialise(_choose_representatives(edges, offers, salt=len(merges)))
         merges.append(merge)
         for end in ("a", "b"):
             renamed = merge.withColumnRenamed("node", end)
@@ -45,10 +59,9 @@ def _simple_graph(edges: DataFrame) -> DataFrame:
     return materialise(ordered.where(F.col("a") != F.col("b")).distinct())
 
 
-def _choose_representatives(edges: DataFrame, salt: int) -> DataFrame:
-    a, b = F.col("a"), F.col("b")
-    winner = F.when(F.xxhash64(a, F.lit(salt)) <= F.xxhash64(b, F.lit(salt)), a).otherwise(b)
-    offers = edges.select(winner.alias("offer"), stack_rows([{"node": a}, {"node": b}]))
-    return offers.groupBy("node").agg(
-        F.min_by("offer", F.xxhash64("offer", F.lit(salt))).alias("component")
-    )
+def _choose_representatives(edges: DataFrame, offers: Offers, salt: int) -> DataFrame:
+    def rank(node: Column) -> Column:
+        return F.xxhash64(node, F.lit(salt))
+
+    best = F.min_by("offer", rank(F.col("offer")))
+    return offers(edges, rank).groupBy("node").agg(best.alias("component"))
