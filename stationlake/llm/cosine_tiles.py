@@ -65,12 +65,3 @@ class CosineSearch:
         cosines = self._matrix[rows] @ self._matrix[columns].T / lengths
         row, column = np.nonzero(possible & (cosines >= self._threshold))
         return rows[row], columns[column]
-
-
-def unite(roots: np.ndarray, first: np.ndarray, second: np.ndarray) -> None:
-    """Join the trees of the given pairs. Each entry of ``roots`` stays its tree's smallest row."""
-    while (apart := roots[first] != roots[second]).any():
-        first, second = roots[first[apart]], roots[second[apart]]
-        np.minimum.at(roots, np.maximum(first, second), np.minimum(first, second))
-        while (roots[roots] != roots).any():
-            roots[:] = roots[roots]

@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlake.llm.arrays import sliced_udf, slices
-from stationlake.llm.cosine_tiles import SLACK, CosineSearch, as_matrix, unit_rows, unite
-from stationlake.operators.components import connected_components
+from stationlake.llm.components import link_components, unite
+from stationlake.llm.cosine_tiles import SLACK, CosineSearch, as_matrix, unit_rows
 from stationlake.operators.ordering import sum_before
 from stationlake.sources.scratch import materialise, stored_result
 
@@ -69,9 +69,7 @@ def _linked_vectors(rows: DataFrame, threshold: float, block_rows: int) -> DataF
     axes = _principal_axes(nodes)
     blocks = _cut_into_blocks(nodes.where(F.col("length").isin(list(axes))), axes, block_rows)
     found = materialise(_compare_blocks(blocks, axes, threshold))
-    components = connected_components(
-        found.select(F.col("node").alias("a"), F.col("root").alias("b"))
-    )
+    components = link_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     linked = materialise(
         nodes.join(degrees, "node", "left")

@@ -29,11 +29,11 @@ from stationlake.llm.arrays import (
     sliced_udf,
     struct_array,
 )
+from stationlake.llm.components import link_components
 from stationlake.llm.linking import Comparison, elect_pivots, link_members
 from stationlake.llm.rows import never_broadcast, pack_rows, row_key, unpack_rows
 from stationlake.llm.setsketch import REGISTERS, band_width, estimate_jaccard, sketch_sets
 from stationlake.llm.words import hash_ngrams, hash_strings, split_words
-from stationlake.operators.components import connected_components
 from stationlake.sources.scratch import materialise, stored_result
 
 _SKETCH = np.dtype([("registers", np.uint8, REGISTERS), ("size", "<i8")])
@@ -203,9 +203,7 @@ def _candidate_clusters(nodes: DataFrame, rule: Resemblance) -> DataFrame:
         )
     )
     sketches = nodes.select("node", F.col("sketch").alias("payload"))
-    clusters = connected_components(
-        link_members(buckets, sketches, rule.by_sketches, rule.block_bytes)
-    )
+    clusters = link_components(link_members(buckets, sketches, rule.by_sketches, rule.block_bytes))
     ranks = buckets.groupBy("node").agg(F.sum("size").alias("rank"))
     return clusters.withColumnRenamed("component", "group").join(ranks, "node")
 
@@ -220,4 +218,4 @@ def _verified_components(
     sets = materialise(
         texts.select("node", "text").distinct().select("node", full_set("text").alias("payload"))
     )
-    return connected_components(link_members(clusters, sets, rule.by_full_sets, rule.block_bytes))
+    return link_components(link_members(clusters, sets, rule.by_full_sets, rule.block_bytes))
