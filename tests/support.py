@@ -62,8 +62,8 @@ def days_from(spark, rows):
 def run_sql(data_dir, statement):
     """The result of a DuckDB statement over a data folder, as an Arrow table."""
     with duckdb.connect() as database:
-        for name in TABLES:
-            database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for path in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(path)).create_view(path.stem)
         return database.sql(statement).to_arrow_table()
 
 
