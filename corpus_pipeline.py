@@ -29,8 +29,9 @@ MASK = "[SECRET]"
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are not clearly in one of the languages that ``lang`` names.
 
-    The model learns from the documents' own labels but judges only their text. Texts that are null
-    or have no letter go, and so does everything if no document has a label.
+    The model learns from the documents' own labels but judges only their text. Gibberish, unseen
+    languages and texts that are null or have no letter go, and so does everything if no document
+    has a label.
     """
     return keep_identified(docs, train_language_model(docs))
 

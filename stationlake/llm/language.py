@@ -6,6 +6,10 @@ is favoured by the way a tokenizer happens to cut. Training is expectation-maxim
 table of word counts (Kudo, "Subword regularization", 2018).
 
 Only letters count, in lower case. Digits and symbols say little about a language.
+
+Any long text is far likelier in one language than in the others, even if it is in none of them.
+So the languages also compete with a model that has learned nothing, in which all pieces are equally
+likely. It wins on gibberish and on languages that were never shown.
 """
 
 from collections.abc import Iterator
@@ -32,6 +36,8 @@ DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 # The share of each language's probability that is spread evenly, for pieces it has never shown.
 _SMOOTHING = 0.01
+# The prior odds of a text in no known language. They are low, so that a few rare words cannot win.
+_ODDS_OF_UNKNOWN = 1e-6
 # A lattice covers this many bytes times languages at a time.
 _LATTICE_CELLS = 1 << 18
 # A distinct word is scored once per slice of text, so larger slices than usual pay off.
@@ -56,23 +62,36 @@ class LanguageModel:
         return scores
 
     def predict(self, texts: pa.Array) -> pa.Array:
-        """The likeliest language of each text, with its posterior probability."""
+        """Each text's likeliest language, its ``score`` among the known, and the chance of any."""
         if not self.languages:
-            unknown = pa.repeat(UNDETERMINED, len(texts))
-            return struct_array(lang_pred=unknown, score=np.zeros(len(texts)))
+            unknown, never = pa.repeat(UNDETERMINED, len(texts)), np.zeros(len(texts))
+            return struct_array(lang_pred=unknown, score=never, known=never)
         words = _letter_words(texts)
         owners = owners_of(words.offsets)
 
         def per_text(per_word: np.ndarray) -> np.ndarray:
             return np.bincount(owners, per_word[words.codes], len(texts))
 
-        by_language = self.word_log_likelihoods(words.distinct).T
-        joint = np.column_stack([per_text(scores) for scores in by_language]) + self.log_priors
+        rivals = self._beside_unknown()
+        by_rival = rivals.word_log_likelihoods(words.distinct).T
+        contest = np.column_stack([per_text(scores) for scores in by_rival]) + rivals.log_priors
+        known = 1 - np.exp(contest[:, -1] - np.logaddexp.reduce(contest, axis=1))
+        joint = contest[:, :-1]
         posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
         lettered = per_text(np.asarray(pc.match_substring_regex(words.distinct, r"\pL"))) > 0
         best = np.where(lettered, joint.argmax(axis=1), len(self.languages))
-        names = pa.array([*self.languages, UNDETERMINED])
-        return struct_array(lang_pred=names.take(best), score=posterior * lettered)
+        names = pa.array(rivals.languages).take(best)
+        return struct_array(lang_pred=names, score=posterior * lettered, known=known * lettered)
+
+    def _beside_unknown(self) -> "LanguageModel":
+        """This model with a last language in which all pieces are equally likely."""
+        even = np.full(len(self.log_pieces), -np.log(len(self.log_pieces)))
+        return replace(
+            self,
+            languages=[*self.languages, UNDETERMINED],
+            log_priors=np.append(self.log_priors, np.log(_ODDS_OF_UNKNOWN)),
+            log_pieces=np.column_stack([self.log_pieces, even]),
+        )
 
 
 def train_language_model(
@@ -129,15 +148,20 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(
-    documents: DataFrame, model: LanguageModel, min_score: float = 0.6
+    documents: DataFrame, model: LanguageModel, min_score: float = 0.6, min_known: float = 0.5
 ) -> DataFrame:
-    """The rows, unchanged, whose language :func:`identify_languages` is sure enough about."""
-    sure = (F.col("verdict.lang_pred") != UNDETERMINED) & (F.col("verdict.score") >= min_score)
-    return unpack_rows(_with_verdicts(documents, model).where(sure))
+    """The rows, unchanged, whose language :func:`identify_languages` is sure enough about.
+
+    A row also goes if the chance that it is in any of the model's languages is below ``min_known``.
+    """
+    verdict = F.col("verdict")
+    sure = (verdict["score"] >= min_score) & (verdict["known"] >= min_known)
+    judged = _with_verdicts(documents, model)
+    return unpack_rows(judged.where(sure & (verdict["lang_pred"] != UNDETERMINED)))
 
 
 def _with_verdicts(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    predict = sliced_udf(model.predict, "lang_pred string, score double", _TEXT_BYTES)
+    predict = sliced_udf(model.predict, "lang_pred string, score double, known double", _TEXT_BYTES)
     return pack_rows(documents, verdict=once(predict("text")))
 
 

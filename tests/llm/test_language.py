@@ -1,5 +1,6 @@
 """Language identification, against enumerated segmentations and on held-out text."""
 
+import base64
 import math
 
 import numpy as np
@@ -98,6 +99,20 @@ def test_only_documents_of_a_clear_language_are_kept(spark, model):
     assert_same_rows(kept, [(1, prose(7, 20), None, None, None, "mine")])
 
 
+def test_gibberish_and_unseen_languages_go_however_sure_the_choice_is(spark, model):
+    # Made up for the test: random bytes, a language the model never saw, and a quotation in it.
+    noise = base64.encodebytes(np.random.default_rng(1).bytes(3000)).decode()
+    foreign = "The weather station on the hill reports its readings every morning. "
+    rows = [(1, noise), (2, foreign * 20), (3, f"{prose(8, 60)} {foreign}"), (4, prose(9, 1))]
+
+    def kept(**limits):
+        rest = keep_identified(documents(spark, rows), model, **limits)
+        return {row.doc_id for row in rest.collect()}
+
+    assert kept(min_known=0) == {1, 2, 3, 4}
+    assert kept() == {3, 4}
+
+
 def test_without_documents_or_labels_nothing_is_identified(spark, model):
     untrained = train_language_model(documents(spark, []))
 

@@ -21,6 +21,11 @@ def stages(spark):
         (200, edited(clean[0][1], 1, 1), "north", "c"),
         (201, f"{prose(201, 80)} password=made-up-1", None, "c"),
         (202, "dal " * 500 + "skvor" * 20_000, "north", "c"),
+        # Odd rows in a known language, so that they reach the later stages too.
+        (None, prose(203, 8)),
+        (204, prose(204, 8)),
+        (204, prose(205, 8)),
+        *[(206, prose(206, 8) + " 😀\x00")] * 2,
     ]
     docs = documents(spark, clean + planted + ODD_ROWS, "score", "key", "row", "copies", "ids")
     results = {"input": docs}
@@ -38,7 +43,9 @@ def test_all_stages_but_the_last_keep_the_columns(stages):
 def test_the_filters_drop_the_planted_cases_and_no_clean_document(stages):
     known, distinct = (set(stages[name].doc_id.dropna()) for name in ("language_id", "near_dedup"))
 
-    assert known >= {*range(120), 200, 201, 202} and known.isdisjoint(range(9001, 9005))
+    assert known >= {*range(120), 200, 201, 202, 204, 206}
+    assert known.isdisjoint([*range(9001, 9005), 9007, 9008])
+    assert stages["near_dedup"].doc_id.isna().sum() == 1
     assert known - distinct == {200} and stages["near_dedup"].text.is_unique
 
 
