@@ -2,6 +2,7 @@
 
 import logging
 import re
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from stationlake.catalog import named_query
 from stationlake.operators.filters import require
 from stationlake.operators.ordering import top_per_group
+from stationlake.operators.sieve import sift
 from stationlake.sources.archives import (
     MONTH_COLUMNS,
     UNDATED,
@@ -18,6 +20,7 @@ from stationlake.sources.archives import (
     differing_months,
     in_months,
     is_monthly,
+    lies_by_month,
     month_digests,
     monthly_archive,
     months_of,
@@ -29,6 +32,7 @@ from stationlake.sources.formats import scan_parquet
 from stationlake.sources.schemas import READING_KEY
 from stationlake.sources.scratch import materialise, scratch_path, scratch_scope
 from stationlake.sources.tables import table_path
+from stationlake.sources.versioned import PartitionedTable
 
 log = logging.getLogger(__name__)
 
@@ -85,6 +89,29 @@ def apply_messages(archive: DataFrame, winners: DataFrame) -> DataFrame:
     return untouched.unionByName(winners.where(~F.col("withdrawn")).select(*archive.columns))
 
 
+def commit_corrected(
+    table: PartitionedTable,
+    archived: DataFrame,
+    winners: DataFrame,
+    replacing: Collection[Month],
+    notes: dict,
+    added: DataFrame | None = None,
+) -> None:
+    """Commit the archived and the added readings with the winners applied.
+
+    Only archived readings that a winner may concern are joined. The others go straight from their
+    old files to the new ones, unless they are so mixed that they must be gathered by month first.
+    """
+    concerned, others = sift(archived, winners, READING_KEY)
+    # Dating these few anew spares their scan from parsing the date of every reading.
+    concerned = with_month(concerned)
+    rows = apply_messages(concerned if added is None else concerned.unionByName(added), winners)
+    if lies_by_month(archived):
+        table.commit(rows, replacing, notes, carried=others)
+    else:
+        table.commit(rows.unionByName(others), replacing, notes)
+
+
 def stale_months(spark: SparkSession, archive: str, then: dict, now: dict) -> set[Month] | None:
     """The months, or ``None`` for all, in which two notes of ``archive`` and ``winners`` differ."""
     changed = changed_months(spark, archive, then.get("archive", {}), now["archive"])

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.catalog import named_query
+from stationlake.operators.sieve import sift
 from stationlake.plans.preparation.station_days import TEMPERATURES
-from stationlake.plans.storage.archive import apply_messages, winning_messages
+from stationlake.plans.storage.archive import commit_corrected, winning_messages
 from stationlake.plans.storage.deliveries import check_line_counts
 from stationlake.plans.storage.refresh import refresh_days, stored_station_days
 from stationlake.sources.archives import (
@@ -68,14 +69,17 @@ def _admit(spark: SparkSession, data_dir: str, aside: PartitionedTable) -> DataF
     """The distinct readings of the complete files. All else but their blank lines is set aside."""
     lines = read_table(spark, data_dir, "observation_lines")
     files = check_line_counts(lines, read_table(spark, data_dir, "deliveries"))
-    refused = materialise(files.where("status != 'ok'").select("file_name", "status"))
+    refused = materialise(files.where("status != 'ok'").withColumnRenamed("status", "reason"))
     misshapen = ~is_blank(F.col("line")) & (field_count(F.col("line")) != len(OBSERVATIONS))
     accepted = lines.join(refused, "file_name", "left_anti")
 
     sources = (table_path(data_dir, name) for name in ("observation_lines", "deliveries"))
     notes = {"inputs": [file_state(spark, path) for path in sources]}
     if aside.version().notes != notes:
-        whole_files = refused.join(lines, "file_name", "left").withColumnRenamed("status", "reason")
+        # An outer join could not broadcast the refused files, and would shuffle every line.
+        absent = refused.where("found_lines = 0").select("file_name", "reason")
+        present = lines.join(refused.select(*absent.columns), "file_name")
+        whole_files = present.unionByName(absent, allowMissingColumns=True)
         single_lines = accepted.where(misshapen).withColumn("reason", F.lit("field_count"))
         aside.commit(whole_files.unionByName(single_lines), _WHOLE_TABLE, notes)
     readings = parse_lines(accepted.where(~misshapen)).select(*OBSERVATIONS.names)
@@ -95,12 +99,24 @@ def _absorb(
         months = {entry[:2] for entry in set(map(tuple, digests)) - absorbed}
         archived = table.read(months)
     if months != set():
-        # Comparing whole rows makes null equal null. Repeats go first, so that no row is a hot key.
-        whole_row = F.struct(*OBSERVATIONS.names)
-        known = archived.select(whole_row.alias("known")).distinct()
-        added = in_months(delivered, months).join(known, whole_row == F.col("known"), "left_anti")
-        rows = apply_messages(archived.unionByName(added), in_months(winners, months))
-        table.commit(rows, replacing=months or (), notes={"absorbed": digests})
+        added, notes = _not_archived(in_months(delivered, months), archived), {"absorbed": digests}
+        commit_corrected(table, archived, in_months(winners, months), months or (), notes, added)
+
+
+def _not_archived(delivered: DataFrame, archived: DataFrame) -> DataFrame:
+    """The delivered readings that equal no archived one.
+
+    Grouping makes null equal null, and shrinks a much repeated row before the shuffle.
+    """
+    alike, _ = sift(archived, delivered, OBSERVATIONS.names)
+    return with_month(
+        delivered.withColumn("known", F.lit(False))
+        .unionByName(alike.withColumn("known", F.lit(True)))
+        .groupBy(*OBSERVATIONS.names)
+        .agg(F.bool_or("known").alias("known"))
+        .where(~F.col("known"))
+        .drop("known")
+    )
 
 
 def _update_figures(figures: PartitionedTable, archive: str, days: PartitionedTable) -> DataFrame:

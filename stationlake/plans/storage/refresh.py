@@ -18,6 +18,7 @@ from stationlake.plans.preparation.station_days import (
     with_real_date,
 )
 from stationlake.plans.storage.archive import stale_months, winning_messages
+from stationlake.session import preferring
 from stationlake.sources.archives import (
     MONTH_COLUMNS,
     UNDATED,
@@ -115,7 +116,9 @@ def refresh_days(spark: SparkSession, archive: str, feed: str | None, target: st
     messages = scan_parquet(spark, feed) if feed else empty_table(spark, OBSERVATION_FEED)
     if table.version().number < 0:
         days = build_station_days(scan_archive(spark, archive))
-        table.commit(_with_calendar(days), notes={"archive": state, "winners": []})
+        # A reading takes about four bytes, so a split of the usual size is 30 million of them.
+        with preferring(spark, "spark.sql.files.maxPartitionBytes", "32m"):
+            table.commit(_with_calendar(days), notes={"archive": state, "winners": []})
 
     with scratch_scope():
         winners = materialise(require(winning_messages(element_filter(messages)), "year"))

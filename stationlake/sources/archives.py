@@ -14,6 +14,7 @@ from stationlake.functions.parsing import parse_date
 from stationlake.sources.folders import Folder, child
 from stationlake.sources.formats import scan_parquet
 from stationlake.sources.listing import file_state
+from stationlake.sources.publish import open_files_per_task
 from stationlake.sources.schemas import OBSERVATIONS
 from stationlake.sources.versioned import COMMIT, PartitionedTable
 
@@ -80,6 +81,16 @@ def months_of(table: DataFrame) -> set[Month]:
     return set(map(tuple, table.select(*MONTH_COLUMNS).distinct().collect()))
 
 
+def lies_by_month(readings: DataFrame) -> bool:
+    """Whether a typical reading's task meets few enough months to write to all of them at once."""
+    rows = F.sum("count").alias("count")
+    dates = readings.select(F.spark_partition_id().alias("task"), "date_int")
+    months = with_month(dates.groupBy(*dates.columns).count()).groupBy("task", *MONTH_COLUMNS)
+    tasks = months.agg(rows).groupBy("task").agg(rows, F.count("*").alias("months"))
+    (typical,) = tasks.agg(F.sum(F.col("months") * F.col("count")) / F.sum("count")).first()
+    return (typical or 0) < open_files_per_task(readings.sparkSession)
+
+
 def month_digests(distinct_rows: DataFrame) -> list[list]:
     """Each year and month with a digest of its rows, to tell later where these have changed."""
     digest = F.bit_xor(F.xxhash64(F.to_json(F.struct("*"))))

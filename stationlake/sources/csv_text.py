@@ -45,7 +45,8 @@ def is_blank(line: Column) -> Column:
 
 def field_count(line: Column) -> Column:
     """The number of fields in a line; commas inside quotes do not separate."""
-    return F.length(F.regexp_replace(line, r'"[^"]*"|[^,"]+|"', "")) + 1
+    bare = F.when(line.contains('"'), F.regexp_replace(line, r'"[^"]*"', "")).otherwise(line)
+    return F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(","))) + 1
 
 
 def split_lines(lines: DataFrame, schema: StructType = OBSERVATIONS) -> DataFrame:

@@ -9,12 +9,15 @@ resumes, but no other job or input can pass the old output off as its own.
 
 import json
 import logging
+import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.concurrency import run_together
+from stationlake.session import preferring
 from stationlake.sources.folders import Folder, OwnFolder, child
 from stationlake.sources.listing import file_state
 
@@ -23,6 +26,10 @@ log = logging.getLogger(__name__)
 FINISHED_MARKER = "_SUCCESS"
 _ORIGIN = "_origin.json"
 
+# An open Parquet file keeps its pages and dictionaries on the heap.
+_HEAP_MB_PER_OPEN_FILE = 16
+_MAX_OPEN_FILES = 64
+
 
 class UnfinishedTargetError(FileExistsError):
     """The target exists but is not a finished table, so it can be neither used nor replaced."""
@@ -76,6 +83,27 @@ def write_if_absent(
         staging.remove()
 
 
+def open_files_per_task(spark: SparkSession) -> int:
+    """How many files a task has the memory to write at once. Unstated executor cores count as 4."""
+    context = spark.sparkContext
+    if context.master.partition("[")[0] == "local":
+        heap, cores = spark.conf.get("spark.driver.memory", "1g"), context.defaultParallelism
+    else:
+        heap = spark.conf.get("spark.executor.memory", "1g")
+        cores = int(spark.conf.get("spark.executor.cores", "4"))
+    amount, unit = re.match(r"\s*(\d+)([bkmgt]?)", heap.lower()).groups()
+    heap_mb = int(amount) * 1024 ** "bkmgt".index(unit or "m") // 1024**2
+    return max(1, min(heap_mb // cores // _HEAP_MB_PER_OPEN_FILE, _MAX_OPEN_FILES))
+
+
+def writing_unsorted(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have partitioned writes inside the block keep a file open per folder instead of sorting.
+
+    A task that meets more folders than :func:`open_files_per_task` sorts the rest of its rows.
+    """
+    return preferring(spark, "spark.sql.maxConcurrentOutputFileWriters", open_files_per_task(spark))
+
+
 def origin_of(spark: SparkSession, job: str, *inputs: str) -> bytes:
     """What identifies a job's run on the files that are now at the input paths."""
     return json.dumps({"job": job, "inputs": [file_state(spark, path) for path in inputs]}).encode()

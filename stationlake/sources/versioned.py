@@ -9,6 +9,7 @@ deleted here; ``superseded()`` lists what a retention policy may drop.
 
 import json
 from collections.abc import Collection, Iterable, Mapping, Sequence
+from contextlib import nullcontext
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stationlake.sources.folders import Folder, child
-from stationlake.sources.publish import write_if_absent
+from stationlake.sources.publish import write_if_absent, writing_unsorted
 from stationlake.sources.tables import as_struct, empty_table
 
 COMMIT = "commit"
@@ -71,11 +72,14 @@ class PartitionedTable:
         notes: Mapping[str, Any] | None = None,
         number: int | None = None,
         attached: Mapping[str, DataFrame] | None = None,
+        carried: DataFrame | None = None,
     ) -> None:
         """In one step, empty the partitions in ``replacing``, add the rows and update the notes.
 
         This makes the next commit, or commit ``number`` unless that exists already. ``attached``
         tables are kept in its folder under their names, which must begin with an underscore.
+        ``carried`` rows are added too, but without a shuffle: each of their tasks writes a file to
+        every partition that it has rows of, so those should be few.
         """
         base = self.version(number)
         chosen = base.number + 1 if number is None else number
@@ -93,9 +97,12 @@ class PartitionedTable:
 
         # Rebalancing splits a large partition over many tasks and leaves a small one whole.
         rows = rows.select(*self.schema.names).hint("rebalance", *self._partition_by)
-        written = write_if_absent(
-            rows, self.folder(chosen), "parquet", self._partition_by, complete
-        )
+        if carried is not None:
+            rows = carried.select(*self.schema.names).union(rows)
+        with nullcontext() if carried is None else writing_unsorted(rows.sparkSession):
+            written = write_if_absent(
+                rows, self.folder(chosen), "parquet", self._partition_by, complete
+            )
         if number is None and not written:
             raise FileExistsError(f"Another writer took commit {chosen} of {self.path}")
 

@@ -113,3 +113,19 @@ def executed_plan(frame):
             discarded_indent = indent if "== Initial Plan ==" in line else None
             kept.append(line)
     return "\n".join(kept)
+
+
+def shuffled_rows(frame):
+    """How many rows all shuffles of a DataFrame's plan write when it runs."""
+
+    def total(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return total(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return total(node.plan())
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = sum(total(children.apply(at)) for at in range(children.size()))
+        return below + (written.get().value() if written.isDefined() else 0)
+
+    frame.collect()
+    return total(frame._jdf.queryExecution().executedPlan())

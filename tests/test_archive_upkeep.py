@@ -14,6 +14,7 @@ from stationlake.plans.storage.deliveries import reconcile
 from stationlake.plans.storage.ingest import copy_to_orc, load_csv
 from stationlake.plans.storage.nightly import set_aside, update_archive
 from stationlake.plans.storage.refresh import refresh_days, stored_station_days
+from stationlake.sources import versioned
 from stationlake.sources.archives import monthly_archive, scan_archive, scan_months
 from stationlake.sources.schemas import OBSERVATION_FEED, OBSERVATION_LINES, OBSERVATIONS
 from stationlake.streaming.ingest import start_archiving
@@ -24,6 +25,7 @@ from tests.support import (
     executed_plan,
     expected,
     files_in,
+    shuffled_rows,
     tuples,
     write_tables,
 )
@@ -264,3 +266,40 @@ def test_the_nightly_update_admits_a_file_once_it_is_whole_and_resumes(
     assert set_aside(spark, report).read().count() == 1
     assert monthly_archive(spark, archive).version().number == 1
     assert written_months(archive, 1) == ["month=2", "month=3"]
+
+
+CROWD = [reading for number in range(5000) for reading in day("20240115", 50, f"S{number}")]
+
+
+@pytest.fixture
+def shuffled(monkeypatch):
+    """How many rows the last commit of each table shuffled, by the name of the table's folder."""
+    counts, write = {}, versioned.write_if_absent
+
+    def count_and_write(rows, path, *options):
+        counts[Path(path).parent.name] = shuffled_rows(rows)
+        return write(rows, path, *options)
+
+    monkeypatch.setattr(versioned, "write_if_absent", count_and_write)
+    return counts
+
+
+def test_the_nightly_update_shuffles_only_the_readings_that_may_change(
+    spark, tmp_path, as_if_large, shuffled
+):
+    archive, report = str(tmp_path / "archive"), str(tmp_path / "report")
+    folder = write_tables(
+        tmp_path / "data",
+        observations=[*CROWD, *day("20240215", 20)],
+        observation_lines=[(1, "f", "S1,20240115,TMAX,50,,,,"), (2, "f", "B,20240115,PRCP,1,,,,")],
+        deliveries=[("f", datetime(2025, 1, 1), 2), ("lost", datetime(2025, 1, 1), 9)],
+        observation_feed=[message(1, "20240215", 21)],
+    )
+    before = spark.conf.getAll
+
+    figures = update_archive(spark, folder, archive, report)
+
+    assert tuples(figures) == [(2024, 1, 10001, 5000, 5.0, 0.0), (2024, 2, 2, 1, 2.1, 0.0)]
+    assert tuples(set_aside(spark, report).read()) == [(None, "lost", None, "missing")]
+    assert 0 < shuffled["archive"] < 100
+    assert spark.conf.getAll == before
