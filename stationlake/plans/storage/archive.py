@@ -138,8 +138,10 @@ def merge_feed(spark: SparkSession, archive: str, feed: str, target: str) -> Dat
         else:
             months = stale_months(spark, archive, then, now)
         if months != set():
-            table.commit(
-                apply_messages(scan_months(spark, archive, months), in_months(winners, months)),
+            commit_corrected(
+                table,
+                scan_months(spark, archive, months),
+                in_months(winners, months),
                 replacing=months or version.commits,
                 notes={"merged": now, "merged_in": version.number + 1},
             )

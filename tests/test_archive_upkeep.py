@@ -303,3 +303,26 @@ def test_the_nightly_update_shuffles_only_the_readings_that_may_change(
     assert tuples(set_aside(spark, report).read()) == [(None, "lost", None, "missing")]
     assert 0 < shuffled["archive"] < 100
     assert spark.conf.getAll == before
+
+
+def test_a_merge_shuffles_only_the_readings_that_a_message_may_concern(
+    spark, tmp_path, stored, as_if_large, shuffled
+):
+    archive = stored("archive", [*CROWD, *day("20240215", 20) * 2])
+    feed = stored("feed", [message(1, "20240215", 21)], OBSERVATION_FEED)
+
+    merged = merge_feed(spark, archive, feed, str(tmp_path / "merged"))
+
+    assert highs(merged) == [21] + [50] * 5000 and merged.count() == 10003
+    assert 0 < shuffled["merged"] < 100
+
+
+def test_a_merge_gathers_readings_whose_months_are_mixed(spark, tmp_path, stored):
+    dates = [f"{year}{month:02}15" for year in range(2019, 2025) for month in range(1, 13)]
+    archive = stored("archive", [reading for date_int in dates for reading in day(date_int, 50)])
+    feed = stored("feed", [message(1, "20240215", 21)], OBSERVATION_FEED)
+
+    merged = merge_feed(spark, archive, feed, str(tmp_path / "merged"))
+
+    assert highs(merged) == [21] + [50] * 71
+    assert len(merged.inputFiles()) == 72
