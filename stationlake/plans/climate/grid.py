@@ -43,7 +43,11 @@ def grid_weights(stations: DataFrame, radius_km: float = 100.0) -> DataFrame:
 
 
 def interpolate_to_grid(days: DataFrame, weights: DataFrame) -> DataFrame:
-    """Each point's weighted mean high and low on the dates when any of its stations reported."""
+    """Each point's weighted mean high and low on the dates when any of its stations reported.
+
+    The contributions are brought together before they are summed. Those to one estimate lie in as
+    many tasks, so summing first would merge almost none, and keep them all in memory.
+    """
 
     def estimate(name: str) -> Column:
         mean = F.sum(F.col("weight") * F.col(name)) / F.sum("weight")
@@ -52,6 +56,7 @@ def interpolate_to_grid(days: DataFrame, weights: DataFrame) -> DataFrame:
 
     return (
         days.join(weights, "station_id")
+        .repartition(*_POINT, "obs_date")
         .groupBy(*_POINT, "obs_date")
         .agg(F.count("*").alias("station_count"), *map(estimate, TEMPERATURES))
     )

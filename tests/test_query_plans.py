@@ -119,3 +119,10 @@ def test_a_hot_key_is_split_when_the_feed_is_too_large_to_broadcast(
     winners = materialise(winning_messages(read_table(spark, sample_dir, "observation_feed")))
 
     assert "skew=true" in executed_plan(apply_messages(skewed, winners).agg(F.sum("value")))
+
+
+def test_contributions_to_the_grid_are_summed_only_once_they_are_together(spark, awkward_dir):
+    plan = executed_plan(QUERIES["gridded_daily_temperatures"](spark, awkward_dir))
+
+    steps = re.findall(r"(Aggregate|Exchange)(?:\(keys=\[| hashpartitioning\()\S*grid_lat", plan)
+    assert steps == ["Aggregate", "Aggregate", "Exchange"]
