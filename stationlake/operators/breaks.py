@@ -6,6 +6,7 @@ between the adjacent breaks, so two shifts close together do not blur each other
 """
 
 import sys
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +15,9 @@ from pyspark import cloudpickle
 # The search travels with its task, so executors need NumPy but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A week needs this many shared days, of which the highest and lowest difference are dropped.
+MIN_DAYS_PER_WEEK = 4
+
 _WEEKS_PER_YEAR = 365.25 / 7
 # Readings come in tenths, so no weekly difference is steadier than this variance.
 _MIN_VARIANCE = 0.001
@@ -47,6 +51,26 @@ class Tests(NamedTuple):
     evidence: np.ndarray
 
 
+def weekly_gaps(own: np.ndarray, others: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The weeks that a record shares with any other, and their gaps for :class:`BreakSearch`.
+
+    A record is a row of day numbers, in any order, over a row of values per element. A gap is the
+    week's trimmed mean difference, which a lone spike cannot move.
+    """
+    weeks = np.unique(own[0].astype(np.int64) // 7)
+    calendar = np.full((len(own) - 1, 1 + len(others), 7, len(weeks)), np.nan)
+    for at, record in enumerate([own, *others]):
+        week, weekday = np.divmod(record[0].astype(np.int64), 7)
+        wanted = np.isin(week, weeks)
+        calendar[:, at, weekday[wanted], weeks.searchsorted(week[wanted])] = record[1:, wanted]
+    daily = calendar[:, :1] - calendar[:, 1:]
+    days = (~np.isnan(daily)).sum(axis=2)
+    inner = np.nansum(daily, axis=2) - np.fmin.reduce(daily, axis=2) - np.fmax.reduce(daily, axis=2)
+    enough = days >= MIN_DAYS_PER_WEEK
+    shared = enough.any(axis=(0, 1))
+    return weeks[shared], (inner / np.where(enough, days - 2, np.nan))[..., shared]
+
+
 class BreakSearch:
     """``gaps`` by element, neighbour and place in the rising ``weeks``; NaN where there is none."""
 

@@ -6,6 +6,7 @@ the adjoining cubes one level up. Dense districts are thus searched with small c
 country with large ones, and the work stays in proportion to the number of stations.
 """
 
+from collections.abc import Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
@@ -52,13 +53,25 @@ def nearest_neighbours(
     )
 
 
+def neighbour_series(
+    packed: DataFrame, neighbours: DataFrame, period: Sequence[str] = ()
+) -> DataFrame:
+    """For each packed station and period, a row per ``neighbour_id`` with that one's ``series``.
+
+    Each station asks for its neighbours' series: joined the other way, a station that is
+    everyone's neighbour would be fanned out by a single task.
+    """
+    offered = packed.withColumnRenamed("station_id", "neighbour_id")
+    asked = packed.select("station_id", *period).join(neighbours, "station_id")
+    return asked.join(offered, ["neighbour_id", *period])
+
+
 def with_neighbour_values(days: DataFrame, neighbours: DataFrame, value: Column) -> DataFrame:
     """``station_id, obs_date, own, nearby``: a station-day's value beside its neighbours'.
 
     ``nearby`` holds ``neighbour_id, theirs`` for each neighbour that reported that day; where
     there is none, the day may be missing. Days travel packed by month, so the joins move a
-    thirtieth of the rows. Each station asks for its neighbours' months: joined the other way,
-    a station that is everyone's neighbour would be fanned out by a single task.
+    thirtieth of the rows.
     """
     block = ["station_id", "month_start"]
     packed = materialise(
@@ -67,11 +80,8 @@ def with_neighbour_values(days: DataFrame, neighbours: DataFrame, value: Column)
         .groupBy(*block)
         .agg(F.map_from_entries(F.collect_list(F.struct("obs_date", value))).alias("series"))
     )
-    offered = packed.withColumnRenamed("station_id", "neighbour_id")
     gathered = (
-        packed.select(*block)
-        .join(neighbours, "station_id")
-        .join(offered, ["neighbour_id", "month_start"])
+        neighbour_series(packed, neighbours, ["month_start"])
         .repartition(*block)
         .groupBy(*block)
         .agg(F.collect_list(F.struct("neighbour_id", "series")).alias("others"))

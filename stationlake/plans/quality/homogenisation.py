@@ -10,16 +10,17 @@ Menne and Williams, "Homogenization of temperature series via pairwise compariso
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from stationlake.catalog import named_query
-from stationlake.functions.generators import stack_rows
 from stationlake.functions.measures import pair_mean
 from stationlake.functions.statistics import middle_pair
-from stationlake.operators.breaks import BreakSearch, ShiftCriteria
+from stationlake.operators.breaks import MIN_DAYS_PER_WEEK, BreakSearch, ShiftCriteria, weekly_gaps
 from stationlake.operators.filters import located
-from stationlake.operators.neighbours import nearest_neighbours, with_neighbour_values
+from stationlake.operators.neighbours import nearest_neighbours, neighbour_series
 from stationlake.operators.series import by_station
 from stationlake.plans.preparation.station_days import (
     DAY_KEY,
@@ -33,10 +34,7 @@ from stationlake.sources.folders import child
 from stationlake.sources.formats import scan_parquet
 from stationlake.sources.publish import claim_folder, origin_of, publish
 from stationlake.sources.scratch import materialise, scratch_path, scratch_scope, stored_result
-from stationlake.sources.tables import read_table, table_path
-
-# A week needs this many shared days, of which the highest and lowest difference are dropped.
-_MIN_DAYS_PER_WEEK = 4
+from stationlake.sources.tables import as_struct, read_table, table_path
 
 _TESTIMONY_SCHEMA = (
     "station_id string, element string, neighbour_id string, week long,"
@@ -60,57 +58,59 @@ def _testimony(days: DataFrame, stations: DataFrame, criteria: ShiftCriteria) ->
     """What each neighbour says about each suspected break, and a blank row per station checked.
 
     Neighbours are sought only among the stations whose record is long enough to show a shift. A
-    task holds one station's weeks at a time, which the calendar bounds.
+    task holds the records of one station and its neighbours at a time, which the calendar bounds.
     """
-
-    def examine(weekly: pa.Table) -> pa.Table:
-        axes = (weekly[name].to_numpy() for name in ("element", "neighbour_id", "week"))
-        labels, places = zip(*(np.unique(axis, return_inverse=True) for axis in axes))
-        gaps = np.full([len(own) for own in labels], np.nan)
-        gaps[places] = weekly["gap"].to_numpy()
-        search = BreakSearch(labels[2], gaps, criteria)
+    elements = np.array([name.upper() for name in TEMPERATURES])
+    silence = to_arrow_schema(as_struct(_TESTIMONY_SCHEMA)).empty_table()
+
+    def examine(records: pa.Table) -> pa.Table:
+        records = records.take(pc.sort_indices(records["neighbour_id"].is_valid()))
+        own, *others = (
+            np.stack([series[name].values.to_numpy() for name in ("day", *TEMPERATURES)])
+            for series in records["series"]
+        )
+        shared_weeks, gaps = weekly_gaps(own, others)
+        if not len(shared_weeks):
+            return silence
+        search = BreakSearch(shared_weeks, gaps, criteria)
         weeks, tests = search.run()
         told = element, neighbour, which = np.nonzero(~np.isnan(tests.scores))
         testimony = pa.table(
             {
-                "station_id": pa.repeat(weekly["station_id"][0], len(which)),
-                "element": pa.array(labels[0][element], pa.string()),
-                "neighbour_id": pa.array(labels[1][neighbour], pa.string()),
+                "station_id": pa.repeat(records["station_id"][0], len(which)),
+                "element": pa.array(elements[element], pa.string()),
+                "neighbour_id": records["neighbour_id"].take(neighbour + 1),
                 "week": weeks[which],
                 "evidence": tests.evidence[which],
                 "step": tests.steps[told],
                 "score": tests.scores[told],
             }
         )
-        blank = weekly.select(["station_id"]).slice(0, int(search.is_possible()))
+        blank = records.select(["station_id"]).slice(0, int(search.is_possible()))
         return pa.concat_tables([testimony, blank], promote_options="default")
 
-    needed_days = 2 * criteria.min_weeks * _MIN_DAYS_PER_WEEK
+    needed_days = 2 * criteria.min_weeks * MIN_DAYS_PER_WEEK
     long_records = days.groupBy("station_id").count().where(F.col("count") >= needed_days)
     eligible = materialise(located(stations).join(long_records, "station_id", "left_semi"))
-    weekly = _weekly_differences(days, nearest_neighbours(eligible))
-    return weekly.groupBy("station_id").applyInArrow(examine, _TESTIMONY_SCHEMA)
-
-
-def _weekly_differences(days: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """Each pair's trimmed mean difference per element and week, which a lone spike cannot move."""
-    compared = with_neighbour_values(plausible_days(days), neighbours, F.struct(*TEMPERATURES))
-    pairs = by_station(compared).select("*", F.inline("nearby"))
-    differences = pairs.select(
-        "station_id",
-        "neighbour_id",
-        F.floor(F.unix_date("obs_date") / 7).alias("week"),
-        stack_rows(
-            {"element": name.upper(), "gap": F.col(f"own.{name}") - F.col(f"theirs.{name}")}
-            for name in TEMPERATURES
-        ),
-    )
-    trimmed = F.try_divide(F.sum("gap") - F.min("gap") - F.max("gap"), F.count("*") - 2)
-    return (
-        differences.groupBy("station_id", "neighbour_id", "element", "week")
-        .agg(trimmed.alias("gap"), F.count("*").alias("days"))
-        .where(F.col("days") >= _MIN_DAYS_PER_WEEK)
+    compared = _compared_records(days, nearest_neighbours(eligible))
+    return compared.groupBy("station_id").applyInArrow(examine, _TESTIMONY_SCHEMA)
+
+
+def _compared_records(days: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """Per station, the plausible ``series`` of each neighbour, and its own under a null neighbour.
+
+    A whole record travels as one row of arrays, so no step handles a row per pair and day.
+    """
+    fields = ("day", *TEMPERATURES)
+    record = F.collect_list(F.struct(*fields))
+    packed = materialise(
+        by_station(plausible_days(days).withColumn("day", F.unix_date("obs_date")))
+        .groupBy("station_id")
+        .agg(F.struct(*(record[name].alias(name) for name in fields)).alias("series"))
     )
+    theirs = neighbour_series(packed, neighbours).select("station_id", "neighbour_id", "series")
+    own = packed.join(neighbours, "station_id", "left_semi")
+    return theirs.unionByName(own, allowMissingColumns=True)
 
 
 def _confirmed_shifts(testimony: DataFrame, criteria: ShiftCriteria) -> DataFrame:

@@ -4,7 +4,9 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData
 
+from stationlake.operators.breaks import weekly_gaps
 from stationlake.plans.climate.extremes import find_heat_waves
 from stationlake.plans.quality.homogenisation import (
     detect_level_shifts,
@@ -182,3 +184,32 @@ def test_two_shifts_within_a_year_are_both_found_and_removed(spark, tmp_path, st
     assert np.abs(10 * series.tmax_adjustment[moved] - (fault[-1] - fault)).mean() < 1.5
     assert not series.tmax_adjustment[~moved].any()
     assert (series.checked == (series.station_id != "remote")).all()
+
+
+def test_a_weekly_gap_needs_four_shared_days_and_drops_the_extreme_two():
+    own = np.array([[-1, -2, -3, -4, -7, 0, 1, 2, 3], [90, 1, 2, 6, 4, 5, 5, 5, 5]], float)
+    whole, brief = own[:, :-1] * [[1], [0]], np.array([[-1, 700], [0, 0]], float)
+
+    weeks, gaps = weekly_gaps(own, [whole, brief])
+
+    assert weeks.tolist() == [-1]
+    np.testing.assert_array_equal(gaps, [[[4], [np.nan]]])
+
+
+def test_records_are_compared_whole_and_not_as_a_row_per_week(spark, monkeypatch):
+    rows = readings("stepped", [100] * 211 + [150] * 200, start=START)
+    rows += readings("one", [100] * 411, start=START) + readings("two", [90] * 411, start=START)
+    rows += readings("earlier", [100] * 200, start=date(1960, 1, 1))
+    register = [(name, None, None, 50.0, 8.0) for name in ("stepped", "one", "two", "earlier")]
+    sizes, apply = [], GroupedData.applyInArrow
+
+    def count_and_apply(groups, *arguments):
+        sizes.extend(size for _, size in groups.count().collect())
+        return apply(groups, *arguments)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", count_and_apply)
+
+    shifts = detect_level_shifts(days_from(spark, rows), table(spark, register, STATIONS))
+
+    assert_same_rows(shifts.drop("score"), [("stepped", "TMAX", START + timedelta(211), 5.0, 2)])
+    assert sizes == [4] * 4
