@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a query holds up on a large archive."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,11 +9,16 @@ from pyspark.sql import functions as F
 from stationlake.catalog import named_queries
 from stationlake.operators.series import kept_by_station
 from stationlake.plans.climate.station_report import STATION_TABLES
-from stationlake.plans.preparation.station_days import read_exact_days
+from stationlake.plans.preparation.station_days import (
+    build_station_days,
+    in_portions,
+    read_exact_days,
+)
 from stationlake.plans.storage.archive import apply_messages, winning_messages
+from stationlake.sources.schemas import OBSERVATIONS
 from stationlake.sources.scratch import materialise
 from stationlake.sources.tables import read_table
-from tests.support import executed_plan
+from tests.support import executed_plan, readings, table, tuples
 
 QUERIES = named_queries()
 
@@ -126,3 +132,14 @@ def test_contributions_to_the_grid_are_summed_only_once_they_are_together(spark,
 
     steps = re.findall(r"(Aggregate|Exchange)(?:\(keys=\[| hashpartitioning\()\S*grid_lat", plan)
     assert steps == ["Aggregate", "Aggregate", "Exchange"]
+
+
+def test_the_days_that_one_task_ranks_do_not_grow_with_the_archive(spark, awkward_dir):
+    plan = executed_plan(QUERIES["extreme_days"](spark, awkward_dir))
+    assert re.search(r"Exchange hashpartitioning\(station_id.*REPARTITION_BY_NUM", plan)
+
+    for stations in (20, 80):
+        rows = [row for number in range(stations) for row in readings(f"S{number}", [1] * 100)]
+        days = build_station_days(in_portions(table(spark, rows, OBSERVATIONS), 400))
+        sizes = Counter(tuples(days.select(F.spark_partition_id())))
+        assert sizes.total() == stations * 100 and max(sizes.values()) < 300
