@@ -4,7 +4,7 @@ The keys of the other side set bits in a Bloom filter, which every task looks it
 row with one of those keys always finds its bits set. A few others do too, so the join still decides.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -19,13 +19,22 @@ _KEYS_PER_WORD = 4
 _WORDS_PER_PAGE = 1024
 # The filter stops growing at 64 MB. With more keys it lets more strangers through, and loses none.
 _MAX_PAGES = 8192
+_MATCHES = "sieve_matches"
 
 
-def sift(table: DataFrame, others: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def sift(
+    table: DataFrame,
+    others: DataFrame,
+    on: Sequence[str],
+    store: Callable[[DataFrame, str], DataFrame] | None = None,
+) -> tuple[DataFrame, DataFrame]:
     """The rows that may equal one of the others in the columns ``on``, and those that cannot.
 
     Null equals null, and the columns must have the same types on both sides. Both tables are read
     twice, so materialise them first if they are expensive.
+
+    With ``store``, the table is read once and both parts come from a stored copy. To make that,
+    ``store`` is given the rows and the name of an added column that is true in the first part.
     """
     pages = min(others.count() // (_KEYS_PER_WORD * _WORDS_PER_PAGE) + 1, _MAX_PAGES)
     words, digest, one = pages * _WORDS_PER_PAGE, F.col("sieve_hash"), F.lit(1).cast("long")
@@ -50,4 +59,7 @@ def sift(table: DataFrame, others: DataFrame, on: Sequence[str]) -> tuple[DataFr
     )
     looked_up = hashed(table).join(F.broadcast(sieve), word % pages == F.col("sieve_page"))
     found = F.get("sieve_words", (word / pages).cast("int")).bitwiseAND(bits) == bits
-    return looked_up.where(found)[table.columns], looked_up.where(~found)[table.columns]
+    marked, matches = looked_up.select(*table.columns, found.alias(_MATCHES)), F.col(_MATCHES)
+    if store:
+        marked = store(marked, _MATCHES)
+    return marked.where(matches)[table.columns], marked.where(~matches)[table.columns]

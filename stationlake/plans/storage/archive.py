@@ -2,7 +2,7 @@
 
 import logging
 import re
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,20 +95,34 @@ def commit_corrected(
     winners: DataFrame,
     replacing: Collection[Month],
     notes: dict,
-    added: DataFrame | None = None,
+    additions: Callable[[DataFrame], DataFrame] | None = None,
+    added_months: Collection[Month] | None = None,
 ) -> None:
     """Commit the archived and the added readings with the winners applied.
 
-    Only archived readings that a winner may concern are joined. The others go straight from their
-    old files to the new ones, unless they are so mixed that they must be gathered by month first.
+    Only archived readings that a winner may concern are joined. The pass that sets them apart takes
+    the others straight from their old files to the new ones, unless they are so mixed that they
+    must be gathered by month first.
+
+    ``additions`` is given the archived readings, at least those of ``added_months``, and returns
+    the readings to add.
     """
-    concerned, others = sift(archived, winners, READING_KEY)
-    # Dating these few anew spares their scan from parsing the date of every reading.
-    concerned = with_month(concerned)
-    rows = apply_messages(concerned if added is None else concerned.unionByName(added), winners)
+
+    def corrected(concerned: DataFrame, known: DataFrame) -> DataFrame:
+        rows = concerned.unionByName(additions(known)) if additions else concerned
+        return apply_messages(rows, winners)
+
     if lies_by_month(archived):
-        table.commit(rows, replacing, notes, carried=others)
+        with table.drafting() as draft:
+            held_back, others = sift(archived, winners, READING_KEY, store=draft.write)
+            concerned = with_month(held_back)
+            # The draft has a folder per month, so the other months are not read again.
+            known = in_months(concerned.unionByName(others), added_months)
+            table.commit(corrected(concerned, known), replacing, notes, draft=draft)
     else:
+        concerned, others = sift(archived, winners, READING_KEY)
+        # Dating these few anew spares their scan from parsing the date of every reading.
+        rows = corrected(with_month(concerned), archived)
         table.commit(rows.unionByName(others), replacing, notes)
 
 

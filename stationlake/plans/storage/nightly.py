@@ -4,10 +4,13 @@ Every step compares its input with what its last commit noted. A run therefore c
 that changed, and one that follows a stop does just the steps that are left.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.catalog import named_query
+from stationlake.operators.filters import require
 from stationlake.operators.sieve import sift
 from stationlake.plans.preparation.station_days import TEMPERATURES
 from stationlake.plans.storage.archive import commit_corrected, winning_messages
@@ -76,12 +79,14 @@ def _admit(spark: SparkSession, data_dir: str, aside: PartitionedTable) -> DataF
     sources = (table_path(data_dir, name) for name in ("observation_lines", "deliveries"))
     notes = {"inputs": [file_state(spark, path) for path in sources]}
     if aside.version().notes != notes:
-        # An outer join could not broadcast the refused files, and would shuffle every line.
+        # A full join could not broadcast the refused files, and would shuffle every line.
         absent = refused.where("found_lines = 0").select("file_name", "reason")
-        present = lines.join(refused.select(*absent.columns), "file_name")
-        whole_files = present.unionByName(absent, allowMissingColumns=True)
-        single_lines = accepted.where(misshapen).withColumn("reason", F.lit("field_count"))
-        aside.commit(whole_files.unionByName(single_lines), _WHOLE_TABLE, notes)
+        present = (
+            lines.join(refused.select(*absent.columns), "file_name", "left")
+            .withColumn("reason", F.coalesce("reason", F.when(misshapen, "field_count")))
+            .transform(require, "reason")
+        )
+        aside.commit(present.unionByName(absent, allowMissingColumns=True), _WHOLE_TABLE, notes)
     readings = parse_lines(accepted.where(~misshapen)).select(*OBSERVATIONS.names)
     return materialise(with_month(readings.distinct()))
 
@@ -90,8 +95,8 @@ def _absorb(
     table: PartitionedTable, data_dir: str, delivered: DataFrame, winners: DataFrame
 ) -> None:
     """In one commit, rewrite the months that have other deliveries or winners than last time."""
-    version = table.version()
-    digests = month_digests(delivered) + month_digests(winners)
+    version, delivery_digests = table.version(), month_digests(delivered)
+    digests = delivery_digests + month_digests(winners)
     if version.number < 0:
         months, archived = None, scan_months(table.spark, table_path(data_dir, "observations"))
     else:
@@ -99,8 +104,15 @@ def _absorb(
         months = {entry[:2] for entry in set(map(tuple, digests)) - absorbed}
         archived = table.read(months)
     if months != set():
-        added, notes = _not_archived(in_months(delivered, months), archived), {"absorbed": digests}
-        commit_corrected(table, archived, in_months(winners, months), months or (), notes, added)
+        commit_corrected(
+            table,
+            archived,
+            in_months(winners, months),
+            replacing=months or (),
+            notes={"absorbed": digests},
+            additions=partial(_not_archived, in_months(delivered, months)),
+            added_months={(year, month) for year, month, _ in delivery_digests},
+        )
 
 
 def _not_archived(delivered: DataFrame, archived: DataFrame) -> DataFrame:

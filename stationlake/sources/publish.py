@@ -51,16 +51,23 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     )
 
 
+def staging_folder(spark: SparkSession, path: str) -> OwnFolder:
+    """A new folder beside ``path`` that no reader sees."""
+    return OwnFolder(spark, Folder(spark, path).sibling(f"_staging-{uuid.uuid4().hex}").path)
+
+
 def write_if_absent(
     table: DataFrame,
     path: str,
     file_format: str = "parquet",
     partition_by: Sequence[str] = (),
     complete: Callable[[Folder], None] | None = None,
+    staging: OwnFolder | None = None,
 ) -> bool:
     """Publish a table unless a finished one is there. Returns whether this call published it.
 
     ``complete`` may add to the written folder what has to appear together with the rows.
+    ``staging`` is a hidden folder on the same file system that holds the table's first files.
     """
     spark = table.sparkSession
     if is_finished(spark, path):
@@ -68,7 +75,7 @@ def write_if_absent(
         return False
 
     target = Folder(spark, path)
-    staging = OwnFolder(spark, target.sibling(f"_staging-{uuid.uuid4().hex}").path)
+    staging = staging or staging_folder(spark, path)
     try:
         table.write.format(file_format).partitionBy(*partition_by).mode("append").save(staging.path)
         if complete:

@@ -8,16 +8,16 @@ deleted here; ``superseded()`` lists what a retention policy may drop.
 """
 
 import json
-from collections.abc import Collection, Iterable, Mapping, Sequence
-from contextlib import nullcontext
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, nullcontext
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stationlake.sources.folders import Folder, child
-from stationlake.sources.publish import write_if_absent, writing_unsorted
+from stationlake.sources.folders import Folder, OwnFolder, child
+from stationlake.sources.publish import staging_folder, write_if_absent, writing_unsorted
 from stationlake.sources.tables import as_struct, empty_table
 
 COMMIT = "commit"
@@ -27,6 +27,7 @@ DELETED = "deleted"
 Partition = tuple[int | None, ...]
 
 _PART = "part"
+_HELD_BACK = "held_back"
 _MANIFEST = "_manifest.json"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -39,6 +40,28 @@ class Version(NamedTuple):
     notes: dict[str, Any]
 
 
+class Draft:
+    """The first files of a commit, which can be read while its other rows are worked out."""
+
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str]):
+        self._spark, self._path, self._partition_by = spark, path, partition_by
+        self.kept = OwnFolder(spark, child(path, f"{_HELD_BACK}=false"))
+
+    def write(self, rows: DataFrame, held_back: str) -> DataFrame:
+        """Store rows in one pass, without a shuffle, and return the stored copy.
+
+        Each task writes a file to every partition that it has rows of, so those should be few.
+        Rows that are true in the column ``held_back`` stay out of the commit. They lose their
+        partition values, so that they take just one more file in a task.
+        """
+        values = {name: F.when(~F.col(held_back), F.col(name)) for name in self._partition_by}
+        rows = rows.withColumns(values).withColumnRenamed(held_back, _HELD_BACK)
+        with writing_unsorted(self._spark):
+            rows.write.partitionBy(_HELD_BACK, *self._partition_by).parquet(self._path, "append")
+        stored = self._spark.read.schema(rows.schema).parquet(self._path)
+        return stored.withColumnRenamed(_HELD_BACK, held_back)
+
+
 class PartitionedTable:
     """A table whose partitions are extended or replaced; without partition columns it is one."""
 
@@ -65,6 +88,15 @@ class PartitionedTable:
         commits, notes = json.loads(Folder(self.spark, self.folder(number)).read(_MANIFEST))
         return Version(number, {tuple(partition): own for partition, own in commits}, notes)
 
+    @contextmanager
+    def drafting(self) -> Iterator[Draft]:
+        """Begin a commit. What :meth:`commit` has not taken when the block ends is discarded."""
+        staging = staging_folder(self.spark, self.folder(0))
+        try:
+            yield Draft(self.spark, child(staging.path, "draft"), self._partition_by)
+        finally:
+            staging.remove()
+
     def commit(
         self,
         rows: DataFrame,
@@ -72,14 +104,13 @@ class PartitionedTable:
         notes: Mapping[str, Any] | None = None,
         number: int | None = None,
         attached: Mapping[str, DataFrame] | None = None,
-        carried: DataFrame | None = None,
+        draft: Draft | None = None,
     ) -> None:
         """In one step, empty the partitions in ``replacing``, add the rows and update the notes.
 
         This makes the next commit, or commit ``number`` unless that exists already. ``attached``
         tables are kept in its folder under their names, which must begin with an underscore.
-        ``carried`` rows are added too, but without a shuffle: each of their tasks writes a file to
-        every partition that it has rows of, so those should be few.
+        The files of a ``draft`` become part of the commit without being read or copied.
         """
         base = self.version(number)
         chosen = base.number + 1 if number is None else number
@@ -97,11 +128,10 @@ class PartitionedTable:
 
         # Rebalancing splits a large partition over many tasks and leaves a small one whole.
         rows = rows.select(*self.schema.names).hint("rebalance", *self._partition_by)
-        if carried is not None:
-            rows = carried.select(*self.schema.names).union(rows)
-        with nullcontext() if carried is None else writing_unsorted(rows.sparkSession):
+        begun = draft.kept if draft else None
+        with writing_unsorted(rows.sparkSession) if draft else nullcontext():
             written = write_if_absent(
-                rows, self.folder(chosen), "parquet", self._partition_by, complete
+                rows, self.folder(chosen), "parquet", self._partition_by, complete, begun
             )
         if number is None and not written:
             raise FileExistsError(f"Another writer took commit {chosen} of {self.path}")

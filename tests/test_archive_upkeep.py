@@ -1,6 +1,7 @@
 """Jobs that change an archive or follow it: what they keep, read and write when run again."""
 
 import gzip
+import re
 from datetime import date, datetime
 from pathlib import Path
 
@@ -9,7 +10,12 @@ import pytest
 
 from stationlake.plans.dependency.report import write_dependency_report
 from stationlake.plans.preparation.station_days import build_station_days
-from stationlake.plans.storage.archive import merge_feed, partition_by_month
+from stationlake.plans.storage.archive import (
+    commit_corrected,
+    merge_feed,
+    partition_by_month,
+    winning_messages,
+)
 from stationlake.plans.storage.deliveries import reconcile
 from stationlake.plans.storage.ingest import copy_to_orc, load_csv
 from stationlake.plans.storage.nightly import set_aside, update_archive
@@ -326,3 +332,68 @@ def test_a_merge_gathers_readings_whose_months_are_mixed(spark, tmp_path, stored
 
     assert highs(merged) == [21] + [50] * 71
     assert len(merged.inputFiles()) == 72
+
+
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The plans of all tables that are written, intermediate ones included."""
+    frame = type(spark.range(0))
+    plans, writer = [], frame.write.fget
+
+    def note_and_write(rows):
+        plans.append(executed_plan(rows))
+        return writer(rows)
+
+    monkeypatch.setattr(frame, "write", property(note_and_write))
+    return plans
+
+
+def test_the_nightly_update_rewrites_odd_readings_in_one_pass(spark, tmp_path, written_plans):
+    archive, report = str(tmp_path / "archive"), str(tmp_path / "report")
+    odd = [(None, "20240115", "TMAX", 1), ("A", None, "TMAX", 2), ("A", "soon", None, None)] * 2
+    # The lines are made up: five archived readings, a new one sent twice, and three broken lines.
+    texts = [",20240115,TMAX,1,,,,", "A,,TMAX,2,,,,", "A,soon,,,,,,", "A,20240115,TMIN,0,,,,"]
+    texts += ["A,20240215,TMAX,20,,,,", "A,,TMAX,3,,,,", "A,,TMAX,3,,,,", "A,cut", "", None]
+    lines = [*((n, "f", text) for n, text in enumerate(texts)), (20, "unasked", "A,cut")]
+    folder = write_tables(
+        tmp_path / "data",
+        observations=[*QUARTER, *day("20240215", 20), *odd],
+        observation_lines=lines,
+        deliveries=[("f", datetime(2025, 1, 1), len(texts))],
+        observation_feed=[message(1, "20240215", 21)] * 2 + [message(2, None, None)],
+    )
+
+    update_archive(spark, folder, archive, report)
+
+    scanned = re.findall(r"FileScan .*/(\w+)\.parquet", "\n".join(written_plans))
+    assert (scanned.count("observations"), scanned.count("observation_lines")) == (1, 3)
+    february = [*day("20240215", 21), ("A", "20240215", "TMIN", 0)]
+    wanted = [*QUARTER[:2], *february, *QUARTER[4:], *odd, ("A", None, "TMAX", 3)]
+    assert_same_rows(scan_archive(spark, archive), arrow_table(wanted, OBSERVATIONS))
+    found = tuples(set_aside(spark, report).read()["line_id", "reason"])
+    assert found == [(7, "field_count"), (20, "unannounced")]
+
+
+def test_additions_see_only_their_months_and_a_stop_leaves_no_draft(
+    spark, tmp_path, stored, stop_before
+):
+    target, seen = tmp_path / "archive", []
+    feed = spark.read.parquet(stored("feed", [message(1, "20240215", 21)], OBSERVATION_FEED))
+
+    def add_nothing(known):
+        seen.extend(highs(known))
+        return known.limit(0)
+
+    with stop_before("commit=0"):
+        commit_corrected(
+            monthly_archive(spark, str(target)),
+            scan_months(spark, stored("quarter", QUARTER)),
+            winning_messages(feed),
+            replacing=(),
+            notes={},
+            additions=add_nothing,
+            added_months={(2024, 2), (None, None)},
+        )
+
+    assert seen == [20, 99]
+    assert list(target.iterdir()) == []
