Search for conflicting readings in tasks of a fixed size

Symptom: The tasks of conflicting_readings grew with the archive, so a large one spills.
Evidence: On 14.6 million readings, counting by key, value and source still left 13.0 million rows. They filled a hash table on each side of one shuffle (151 and 201 MB a task), then a sort after another (221 MB).
Fix: Shuffle the readings once, by key, into tasks of about 500,000 and sort them there. A first pass counts rows in a fixed number of hash buckets, to size the tasks and find hot keys; only those are still combined before the shuffle.
Effect: at 1 GB of input CPU 1808 -> 1052 s, shuffle 5.67 -> 2.86 GB, spill 1.47 -> 0.00 GB, read 0.47 -> 0.93 GB, longest task 41 -> 13 s, peak JVM execution memory of a task 973 -> 839 MB; at 6 GB of input CPU 7432 -> 4552 s, shuffle 34.34 -> 17.96 GB, spill 9.91 -> 0.00 GB, read 2.81 -> 5.58 GB, longest task 36 -> 14 s, peak JVM execution memory of a task 940 -> 839 MB; with hot keys, at 1 GB of input CPU 1487 -> 1071 s, shuffle 5.11 -> 2.58 GB, spill 1.09 -> 0.00 GB, read 0.47 -> 0.92 GB, longest task 39 -> 13 s, peak JVM execution memory of a task 940 -> 839 MB.

@@ -9,6 +9,7 @@ from stationlake.catalog import named_query
 from stationlake.functions.generators import stack_rows
 from stationlake.functions.parsing import parse_date
 from stationlake.operators.filters import TEMPERATURE_ELEMENTS, quality_filter, require
+from stationlake.operators.gathering import gather_by_key
 from stationlake.operators.profile import profile_columns, row_count
 from stationlake.sources.schemas import READING_KEY, TABLES
 from stationlake.sources.tables import read_table
@@ -43,18 +44,20 @@ def cleaning_funnel(observations: DataFrame) -> DataFrame:
 def find_conflicts(observations: DataFrame) -> DataFrame:
     """The keys whose trusted readings hold more than one value, with statistics of them.
 
-    Readings are counted by key, value and source first, which shrinks a hot key before any
-    shuffle. Ranks within the key then count what is distinct, without holding it in memory.
+    Readings are gathered by key in tasks of a fixed size, a hot key's as counts by value and
+    source. Ranks within the key then count what is distinct, without holding it in memory.
     """
     value, source, rows = F.col("value"), F.col("s_flag"), F.col("count")
     same_key = Window.partitionBy(*READING_KEY)
+    # With the same order, the extremes and the ranks of values share one sort.
+    by_value = same_key.orderBy(value)
+    all_values = by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    trusted = require(quality_filter(observations), *READING_KEY, "value")
     return (
-        require(quality_filter(observations), *READING_KEY, "value")
-        .groupBy(*READING_KEY, value, source)
-        .count()
-        .withColumn("disputed", F.min(value).over(same_key) < F.max(value).over(same_key))
+        gather_by_key(trusted.select(*READING_KEY, value, source), READING_KEY)
+        .withColumn("disputed", F.min(value).over(all_values) < F.max(value).over(all_values))
         .where("disputed")
-        .withColumn("value_rank", F.dense_rank().over(same_key.orderBy(value)))
+        .withColumn("value_rank", F.dense_rank().over(by_value))
         .withColumn("source_rank", F.dense_rank().over(same_key.orderBy(source)))
         .groupBy(*READING_KEY)
         .agg(

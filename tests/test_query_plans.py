@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stationlake.catalog import named_queries
+from stationlake.operators import gathering
 from stationlake.operators.series import kept_by_station
 from stationlake.plans.climate.station_report import STATION_TABLES
 from stationlake.plans.preparation.station_days import (
@@ -14,11 +15,12 @@ from stationlake.plans.preparation.station_days import (
     in_portions,
     read_exact_days,
 )
+from stationlake.plans.quality.readings import find_conflicts
 from stationlake.plans.storage.archive import apply_messages, winning_messages
 from stationlake.sources.schemas import OBSERVATIONS
 from stationlake.sources.scratch import materialise
 from stationlake.sources.tables import read_table
-from tests.support import executed_plan, readings, table, tuples
+from tests.support import executed_plan, readings, shuffled_rows, table, tuples
 
 QUERIES = named_queries()
 
@@ -143,3 +145,31 @@ def test_the_days_that_one_task_ranks_do_not_grow_with_the_archive(spark, awkwar
         days = build_station_days(in_portions(table(spark, rows, OBSERVATIONS), 400))
         sizes = Counter(tuples(days.select(F.spark_partition_id())))
         assert sizes.total() == stations * 100 and max(sizes.values()) < 300
+
+
+@pytest.mark.parametrize("tasks_per_core", [2, 6])
+def test_conflicts_are_sought_in_tasks_of_a_fixed_size(spark, monkeypatch, tasks_per_core):
+    monkeypatch.setattr(gathering, "_ROWS_PER_TASK", 200)
+    tasks = tasks_per_core * spark.sparkContext.defaultParallelism
+    rows = [row for number in range(tasks) for row in readings(f"S{number}", [1] * 100)]
+
+    plan = executed_plan(find_conflicts(table(spark, rows, OBSERVATIONS)))
+
+    assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan) == [str(tasks)]
+    assert "Aggregate" not in plan[plan.index("Window") :]
+
+
+def test_a_hot_key_shrinks_before_the_search_for_conflicts(spark, monkeypatch):
+    monkeypatch.setattr(gathering, "_ROWS_PER_TASK", 200)
+    told = [(1, "S"), (1, None), (2, "S"), (8, "T"), (None, "U")]
+    keys = [("hot", "soon", "TMAX"), (None, "soon", "TMAX"), ("A", None, "TMAX"), ("A", "", None)]
+    keys = keys * 2000 + [("A", "", "")] * 2
+    rows = [(*key, value, None, None, source) for key in keys for value, source in told]
+
+    conflicts = find_conflicts(table(spark, rows + readings("B", [[3] * 900]), OBSERVATIONS))
+
+    assert shuffled_rows(conflicts) < 800
+    assert tuples(conflicts) == [
+        ("A", "", "", 8, 3, 2, 1, 8, 3.0),
+        ("hot", "soon", "TMAX", 8000, 3, 2, 1, 8, 3.0),
+    ]
