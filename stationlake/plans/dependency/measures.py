Shuffle the readings once when correlating elements

Symptom: element_pair_correlation shuffled 386 MB to read 53 MB.
Evidence: It shuffled by station, date and element (198 MB) and again by station and date (188 MB). Neither combined much: 14.6 million readings became 12.7 and then 11.6 million rows.
Fix: Gather the readings by station and date once, so that the daily means and each day's list of elements are made in the same task. The number of tasks follows the number of readings, and hot days are still combined before the shuffle. No broadcast is forced.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1709 -> 1099 s, shuffle 4.61 -> 1.93 GB, spill 0.07 -> 0.00 GB, read 0.46 -> 0.92 GB, longest task 36 -> 12 s, peak JVM execution memory of a task 940 -> 772 MB; at 6 GB of input CPU 7928 -> 5134 s, shuffle 28.50 -> 12.06 GB, spill 0.13 -> 0.00 GB, read 2.77 -> 8.30 GB, longest task 26 -> 12 s, peak JVM execution memory of a task 940 -> 772 MB; with hot keys, at 1 GB of input CPU 1436 -> 1130 s, shuffle 3.79 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.92 GB, longest task 30 -> 14 s, peak JVM execution memory of a task 839 -> 772 MB.

@@ -7,6 +7,7 @@ from stationlake.catalog import named_query
 from stationlake.functions.statistics import corr_strength, pearson
 from stationlake.operators.correlation import pairwise_pearson, pearson_matrix, spearman_matrix
 from stationlake.operators.filters import quality_filter, require
+from stationlake.operators.gathering import gather_by_key
 from stationlake.plans.preparation.daily_records import MEASURE_LABELS, MEASURES, read_clean_records
 from stationlake.plans.preparation.station_days import TEMPERATURES, station_days, with_real_date
 from stationlake.sources.tables import read_table
@@ -40,13 +41,18 @@ def correlate_anomalies(days: DataFrame) -> DataFrame:
 
 
 def correlate_elements(observations: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The correlation of each two catalogued elements over the station-days that have both."""
-    day = ["station_id", "date_int"]
+    """The correlation of each two catalogued elements over the station-days that have both.
+
+    One shuffle by station-day serves both to average each element and to list a day's elements.
+    """
+    day, rows = ["station_id", "date_int"], F.col("count")
     days = (
         require(quality_filter(observations), *day, "value")
         .join(catalog, "element", "left_semi")
+        .select(*day, "element", "value")
+        .transform(gather_by_key, day)
         .groupBy(*day, F.col("element").alias("name"))
-        .agg((F.sum("value") / F.count("*")).alias("value"))
+        .agg((F.sum(F.col("value") * rows) / F.sum(rows)).alias("value"))
         .groupBy(*day)
         .agg(F.collect_list(F.struct("name", "value")).alias("measured"))
         .transform(with_real_date)

@@ -10,6 +10,7 @@ from stationlake.catalog import named_queries
 from stationlake.operators import gathering
 from stationlake.operators.series import kept_by_station
 from stationlake.plans.climate.station_report import STATION_TABLES
+from stationlake.plans.dependency.measures import correlate_elements
 from stationlake.plans.preparation.station_days import (
     build_station_days,
     in_portions,
@@ -20,7 +21,8 @@ from stationlake.plans.storage.archive import apply_messages, winning_messages
 from stationlake.sources.schemas import OBSERVATIONS
 from stationlake.sources.scratch import materialise
 from stationlake.sources.tables import read_table
-from tests.support import executed_plan, readings, shuffled_rows, table, tuples
+from tests.awkward_tables import INT_MAX
+from tests.support import assert_same_rows, executed_plan, readings, shuffled_rows, table, tuples
 
 QUERIES = named_queries()
 
@@ -173,3 +175,44 @@ def test_a_hot_key_shrinks_before_the_search_for_conflicts(spark, monkeypatch):
         ("A", "", "", 8, 3, 2, 1, 8, 3.0),
         ("hot", "soon", "TMAX", 8000, 3, 2, 1, 8, 3.0),
     ]
+
+
+def catalog_of(spark, *elements):
+    return table(spark, [(element,) for element in elements], "element string")
+
+
+def test_elements_are_paired_after_one_shuffle_that_a_hot_day_does_not_swell(spark, monkeypatch):
+    monkeypatch.setattr(gathering, "_ROWS_PER_TASK", 2000)
+    rows = readings("A", range(1000), range(0, -1000, -1)) + readings("hot", [[0, 2] * 5000], [-1])
+    observations = table(spark, rows, OBSERVATIONS).coalesce(2)
+
+    pairs = correlate_elements(observations, catalog_of(spark, "TMAX", "TMIN"))
+
+    assert shuffled_rows(pairs) < 2500
+    assert_same_rows(pairs, [("TMAX", "TMIN", 1001, -1)])
+
+
+@pytest.mark.parametrize("rows_per_task", [40, 4000])
+def test_odd_readings_are_paired_alike_on_hot_and_other_days(spark, monkeypatch, rows_per_task):
+    monkeypatch.setattr(gathering, "_ROWS_PER_TASK", rows_per_task)
+    series = {
+        "T": [[0], [INT_MAX] * 30 + [0] * 30, [INT_MAX, None]],
+        "t": [[4], [0] * 3 + [8], [0]],
+        "flat": [[7], [7], [None]],
+    }
+    rows = [
+        (station, date_int, element, value, None, flag)
+        for element, days in series.items()
+        for number, values in enumerate(days, 1)
+        for value in values
+        for station in ("A", None)
+        for date_int in (f"2024010{number}", f"2024023{number}", None)
+        for flag in (None, " ")
+    ]
+    rows += [("A", "20240101", element, 5) for element in (None, "unlisted")]
+    observations = table(spark, rows, OBSERVATIONS)
+
+    pairs = correlate_elements(observations, catalog_of(spark, *series, "T", None))
+
+    assert_same_rows(pairs, [("T", "flat", 2, None), ("T", "t", 3, -1), ("flat", "t", 2, None)])
+    assert tuples(correlate_elements(observations, catalog_of(spark))) == []
